@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from chartprep.functions.names import quoted
 
@@ -49,6 +50,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def number_sql(field: StructField) -> str:
+    """SQL for a column's value as a number, null if it is NaN or unreadable.
+
+    Whole-number columns need no guard. Leaving it out keeps the code generated for a wide table small enough for the
+    JVM to compile, which makes it several times faster.
+    """
+    name = quoted(field.name)
+    return name if isinstance(field.dataType, IntegralType) else f"nanvl(try_cast({name} AS DOUBLE), NULL)"
+
+
 def double_sql(value: float) -> str:
     """SQL for exactly this double, infinities and NaN included."""
     return f"CAST('{float(value)!r}' AS DOUBLE)"

@@ -5,13 +5,15 @@ as a plain substring; any other term matches only where no word character touche
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
-from operator import add, or_
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartprep.functions.names import quoted
 from chartprep.functions.text import match_count, or_empty
 from chartprep.presets import DRUG_SUFFIXES, NEGATION_CUES
 
@@ -21,6 +23,9 @@ SEPARATOR = r"[^\p{L}\p{N}_]"
 # Java looks behind by whole code points only if the pattern itself holds one beyond U+FFFF. U+10000 is a letter.
 _WORD_CHARACTER_BEHIND = "[\\p{L}\\p{N}_\U00010000]"
 
+# A search for one term skips through the text, so about this many cost as much as one pass that tests every position.
+_WORTH_A_SHARED_PASS = 20
+
 
 def lowered(text: Column | str) -> Column:
     """The text as the other functions here expect it: lower-cased, with null as ``''``."""
@@ -32,36 +37,79 @@ def is_word(term: str) -> bool:
     return re.fullmatch(r"\w+", term) is not None
 
 
-def term_pattern(term: str) -> str:
-    """A Java pattern for the term. It leads with the literal so that the engine can skip through the text."""
-    literal = re.escape(term)
-    return literal if " " in term else f"{literal}(?!{WORD_CHARACTER})(?<!{_WORD_CHARACTER_BEHIND}{literal})"
+def _edges(term: str) -> str:
+    """A pattern that checks what touches the term, placed after it so that it runs only on a match."""
+    return "" if " " in term else f"(?!{WORD_CHARACTER})(?<!{_WORD_CHARACTER_BEHIND}{re.escape(term)})"
+
+
+def _any_of(terms: Sequence[str], depth: int = 0) -> str:
+    """A pattern for sorted, distinct terms that tests each shared beginning once. Their first ``depth`` are matched."""
+    if len(terms) == 1 or depth > 8:
+        branches = [re.escape(term[depth:]) + _edges(term) for term in terms]
+    else:
+        groups = groupby(terms, lambda term: term[depth : depth + 1])
+        branches = [re.escape(letter) + _any_of(list(group), depth + 1) for letter, group in groups]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _letters_at(terms: Collection[str], places: Iterable[int]) -> str:
+    """One character class per place. These cheap tests rule out most positions before any term is tried."""
+    return "".join(f"[{''.join(sorted({re.escape(term[place]) for term in terms}))}]" for place in places)
+
 
+def _could_start(terms: Collection[str]) -> str:
+    return f"(?={_letters_at(terms, range(min(4, *map(len, terms))))})"
 
-def occurrences(text: Column | str, terms: Iterable[str]) -> Column:
-    """Total matches of the terms, each counted by itself. One search per term, so meant for a handful."""
-    counts = [match_count(text, term_pattern(term)) for term in terms if term]
-    return reduce(add, counts) if counts else F.lit(0).cast("long")
+
+def term_searches(text: str, terms: Iterable[str]) -> list[Column]:
+    """Passes over the named column that between them list every occurrence of the terms, each as an array.
+
+    A term is counted from the left without overlapping itself, and independently of all others. Many words share one
+    pass, and many longer terms another. That second pass sees one term per position and remembers no earlier match,
+    so a term that extends another or can overlap itself is searched for alone.
+    """
+    distinct = set(filter(None, terms))
+    words = set(filter(is_word, distinct))
+    longer = distinct - words
+    separable = {
+        term for term in longer if not any(term[:n] in longer or term.endswith(term[:n]) for n in range(1, len(term)))
+    }
+    searches, alone = [], distinct
+    if len(words) >= _WORTH_A_SHARED_PASS:
+        candidates = f"regexp_extract_all({quoted(text)}, r'{WORD_CHARACTER}{{{min(map(len, words))},}}', 0)"
+        listed = ", ".join(f"'{word}'" for word in sorted(words))
+        searches.append(F.expr(f"filter({candidates}, word -> word IN ({listed}))"))
+        alone = alone - words
+    if len(separable) >= _WORTH_A_SHARED_PASS:
+        pattern = f"{_could_start(separable)}(?=({_any_of(sorted(separable))}))"
+        searches.append(F.regexp_extract_all(quoted(text), F.lit(pattern), 1))
+        alone = alone - separable
+    return searches + [F.regexp_extract_all(quoted(text), F.lit(_any_of([term])), 0) for term in sorted(alone)]
+
+
+def occurrences(text: str, terms: Iterable[str]) -> Column:
+    """An array that holds each term as often as it occurs in the named column."""
+    return F.concat(F.array().cast("array<string>"), *term_searches(text, terms))
 
 
 def mentions_any(text: Column | str, terms: Iterable[str]) -> Column:
-    """Whether at least one of the terms occurs."""
-    return reduce(or_, [F.rlike(text, F.lit(term_pattern(term))) for term in terms if term], F.lit(False))
+    """Whether at least one of a few terms occurs."""
+    return reduce(or_, [F.rlike(text, F.lit(_any_of([term]))) for term in terms if term], F.lit(False))
 
 
-def listed_words(text: Column | str, words: Sequence[str]) -> Column:
-    """Every occurrence of one of ``words``, found in a single pass however many they are."""
-    long_enough = f"{WORD_CHARACTER}{{{min(map(len, words))},}}"
-    return F.filter(F.regexp_extract_all(text, F.lit(long_enough), 0), lambda word: word.isin(*words))
+def cut_before_words(text: Column | str, words: Collection[str] = ()) -> Column:
+    """Text of any case, cut before each word that could lower-case to one of ``words``, or before every word."""
+    # Beyond ASCII, Java's caseless matching misses a few letters that lower-casing would change.
+    if not words or not all(map(str.isascii, words)):
+        return F.split(text, f"(?<!{_WORD_CHARACTER_BEHIND})(?={WORD_CHARACTER})")
+    return F.split(text, rf"(?iu){_could_start(words)}(?<!\w)(?={_any_of(sorted(set(words)))})")
 
 
 def suffix_count(text: Column | str, suffixes: Sequence[str] = DRUG_SUFFIXES) -> Column:
     """Number of runs of ASCII letters and hyphens that end in one of the suffixes."""
     if not suffixes or not all(re.fullmatch(r"[a-z]{3,}", suffix) for suffix in suffixes):
         raise ValueError("suffixes must each be three or more lower-case ASCII letters")
-    # Three cheap character tests rule out most positions before the suffixes are tried one by one.
-    last_letters = "".join(f"[{''.join(sorted({suffix[i] for suffix in suffixes}))}]" for i in (-3, -2, -1))
-    return match_count(text, f"{last_letters}(?![a-z-])(?<={'|'.join(suffixes)})")
+    return match_count(text, f"{_letters_at(suffixes, (-3, -2, -1))}(?![a-z-])(?<={'|'.join(suffixes)})")
 
 
 def negation_count(text: Column | str, cues: Sequence[str] = NEGATION_CUES) -> Column:
@@ -72,11 +120,5 @@ def negation_count(text: Column | str, cues: Sequence[str] = NEGATION_CUES) -> C
     """
     if not cues or not all(map(is_word, cues)):
         raise ValueError("negation cues must each be one word")
-    initials = "".join(sorted({cue[0] for cue in cues}))
     padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return match_count(padded, rf" (?=[{initials}])({'|'.join(cues)})(?: \1)?(?= )")
-
-
-def words_and_gaps(text: Column | str) -> Column:
-    """The text cut into words and the stretches between them; joined again, they give the text."""
-    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+|{SEPARATOR}+"), 0)
+    return match_count(padded, rf" {_could_start(cues)}({'|'.join(cues)})(?: \1)?(?= )")

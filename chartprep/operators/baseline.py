@@ -29,7 +29,9 @@ class BaselineModel:
     def score(self, df: DataFrame) -> DataFrame:
         """Replace the features by the ``probability`` that the label is 1."""
         scaled = standardize(finite_or_zero(df, self.scaler.features), self.scaler)
-        terms = [f"{double_sql(w)} * {quoted(name)}" for name, w in zip(self.scaler.features, self.weights, strict=True)]
+        terms = [
+            f"{double_sql(w)} * {quoted(name)}" for name, w in zip(self.scaler.features, self.weights, strict=True)
+        ]
         log_odds = f"nanvl({' + '.join(terms)}, 0D) + {double_sql(self.intercept)}"
         return scaled.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))")).drop(*self.scaler.features)
 

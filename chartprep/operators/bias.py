@@ -30,7 +30,9 @@ ADULT_AGE = 18
 # How many of each dimension's largest groups are compared. Age has five brackets of adults.
 MAIN_GROUPS = {"gender": 2, "ethnicity": 5, "insurance": 4, "age": 5}
 
-_KEYWORD_RATES = {"disease_rate": "kw_chronic_disease", "symptom_rate": "kw_symptoms", "medication_rate": "kw_medications"}
+_KEYWORD_RATES = {
+    "disease_rate": "kw_chronic_disease", "symptom_rate": "kw_symptoms", "medication_rate": "kw_medications"
+}
 
 
 def length_column(cohort: DataFrame) -> str:
@@ -53,7 +55,7 @@ def plot_statistics(cohort: DataFrame, ethnicities: int = PLOTTED_ETHNICITIES) -
     """The numbers behind three plots: note length by gender and by ethnicity, and abnormal labs against age."""
     key = ["analysis", "group_value"]
     boxes = box_stats(plotted_lengths(cohort, ethnicities=ethnicities), key, "length")
-    line = fit_line(cohort, "age_at_admission", "abnormal_lab_count").selectExpr(
+    line = fit_line(coerce_numbers(cohort), "age_at_admission", "abnormal_lab_count").selectExpr(
         "'labs_by_age' AS analysis", "'all' AS group_value", "n", "slope", "intercept"
     )
     return boxes.unpivot(key, None, "statistic", "observed").union(line.unpivot(key, None, "statistic", "observed"))
@@ -175,6 +177,9 @@ def keyword_rates_by_group(notes: DataFrame, dimensions: Sequence[str] = DIMENSI
         .agg(
             F.count("*").alias("note_count"),
             F.sum("tokens").alias("token_count"),
-            *[F.expr(f"try_divide(1000 * sum({hits}), sum(tokens)) AS {rate}") for rate, hits in _KEYWORD_RATES.items()],
+            *[
+                F.expr(f"try_divide(1000 * sum({hits}), sum(tokens)) AS {rate}")
+                for rate, hits in _KEYWORD_RATES.items()
+            ],
         )
     )

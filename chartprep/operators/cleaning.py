@@ -57,6 +57,8 @@ def with_normalized_text(df: DataFrame) -> DataFrame:
 
 def keep_first_delivery(df: DataFrame) -> DataFrame:
     """One row per ``hadm_id``, null being one key: the lowest ``row_id`` or, lacking that column, the first in file."""
+    if "hadm_id" not in df.columns:
+        return df
     if "row_id" in df.columns:
         return first_per_key(df, "hadm_id", ["row_id"])
     return first_per_key(df.withColumn("_row", F.monotonically_increasing_id()), "hadm_id", ["_row"]).drop("_row")
@@ -73,9 +75,7 @@ def usable_stays(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS, deduplicate: b
     Turn ``deduplicate`` off if no admission can repeat. That saves shuffling the text.
     """
     stays = drop_stubs(_with_typed_ids(raw), min_chars)
-    if deduplicate and "hadm_id" in raw.columns:
-        stays = keep_first_delivery(stays)
-    return with_normalized_text(blanks_to_null(stays))
+    return with_normalized_text(blanks_to_null(keep_first_delivery(stays) if deduplicate else stays))
 
 
 def tidy(stays: DataFrame) -> DataFrame:
@@ -85,8 +85,11 @@ def tidy(stays: DataFrame) -> DataFrame:
 
 
 def clean_notes(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS) -> DataFrame:
-    """The cleaned table. Stubs go before duplicates do, so an early stub never displaces a later full note."""
-    return tidy(usable_stays(raw, min_chars))
+    """The cleaned table. Stubs go before duplicates do, so an early stub never displaces a later full note.
+
+    Notes are measured before they are deduplicated, so a caller that needs only their lengths shuffles no text.
+    """
+    return tidy(keep_first_delivery(usable_stays(raw, min_chars, deduplicate=False)))
 
 
 def cleaning_summary(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS) -> DataFrame:

@@ -111,8 +111,8 @@ def lab_counts(labs: DataFrame, lab_items: DataFrame) -> DataFrame:
 
 def summarize_lab_tallies(tallies: DataFrame, lab_items: DataFrame, listed: int = presets.LABS_IN_SUMMARY) -> DataFrame:
     """``summarize_labs`` from one tally per admission and test, so no admission's list outgrows the dictionary."""
-    tests = "collect_list(struct(first_charttime IS NULL, first_charttime, itemid, label)) FILTER (WHERE label IS NOT NULL)"
-    labels = f"array_distinct(sort_array({tests}).label)"
+    test = "struct(first_charttime IS NULL, first_charttime, itemid, label)"
+    labels = f"array_distinct(sort_array(collect_list({test}) FILTER (WHERE label IS NOT NULL)).label)"
     return (
         with_lab_labels(tallies, lab_items)
         .groupBy("hadm_id")
@@ -128,7 +128,8 @@ def summarize_labs(labs: DataFrame, lab_items: DataFrame, listed: int = presets.
 def summarize_diagnoses(diagnoses: DataFrame, listed: int = presets.CODES_IN_SUMMARY) -> DataFrame:
     """Per admission: ``top_diagnoses``, its first distinct codes by priority, and the number of prioritized rows."""
     counts = diagnoses.groupBy("hadm_id").agg(F.count("seq_num").alias("diagnosis_count"))
-    codes = diagnoses.where("icd9_code IS NOT NULL").groupBy("hadm_id", "icd9_code").agg(F.min("seq_num").alias("seq_num"))
+    coded = diagnoses.where("icd9_code IS NOT NULL")
+    codes = coded.groupBy("hadm_id", "icd9_code").agg(F.min("seq_num").alias("seq_num"))
     leading = (
         top_per_key(codes, "hadm_id", [F.asc_nulls_last("seq_num"), "icd9_code"], listed)
         .groupBy("hadm_id")

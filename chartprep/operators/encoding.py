@@ -104,12 +104,13 @@ def fit_vocabulary(df: DataFrame, specs: Sequence[OneHot] = ONE_HOT_COLUMNS, alw
 
 def encode(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the vocabulary's columns by their indicators, which go last."""
-    categories = df.withColumns({column: vocabulary.category(column) for column in vocabulary.prefixes})
-    indicators = {
-        indicator.name: F.equal_null(quoted(indicator.column), F.lit(indicator.category)).cast("tinyint")
-        for indicator in vocabulary.indicators
-    }
-    return categories.withColumns(indicators).drop(*vocabulary.prefixes)
+    places, indicators = {}, {}
+    for column in vocabulary.prefixes:
+        categories = F.lit([indicator.category for indicator in vocabulary.of(column)]).cast("array<string>")
+        places[column] = F.array_position(categories, vocabulary.category(column))
+        for place, indicator in enumerate(vocabulary.of(column), start=1):
+            indicators[indicator.name] = F.expr(f"tinyint({quoted(column)} = {place})")
+    return df.withColumns(places).withColumns(indicators).drop(*places)
 
 
 def decode(df: DataFrame, prefix: str) -> Column:

@@ -29,7 +29,7 @@ def _if_present(df: DataFrame, column: str, measure: Column) -> Column:
 
 
 def ingest_checks(raw: DataFrame) -> DataFrame:
-    """One row on a raw cohort: its shape, empty texts and repeated admissions, and how many of these warrant warnings."""
+    """One row on a raw cohort: its shape, empty texts and repeated admissions, and the number of warnings."""
     return (
         raw.agg(
             F.count("*").alias("total_rows"),
@@ -43,7 +43,10 @@ def ingest_checks(raw: DataFrame) -> DataFrame:
 
 
 def health_checks(cleaned: DataFrame) -> DataFrame:
-    """One row per check of the cleaned table: what was ``observed`` and whether it ``passed``. Nothing to measure passes."""
+    """One row per check of the cleaned table: what was ``observed`` and whether it ``passed``.
+
+    A check with nothing to measure passes.
+    """
     missing = sum(name not in cleaned.columns for name in ("hadm_id", "cleaned_text"))
     checks = {
         "missing_columns": (F.lit(missing), "= 0"),
@@ -87,7 +90,9 @@ def record_integrity(raw: DataFrame, plausible_chars: tuple[int, int] = PLAUSIBL
     )
 
 
-def quality_score(findings: DataFrame, aspects: Mapping[str, tuple[float, Sequence[str]]] = QUALITY_ASPECTS) -> DataFrame:
+def quality_score(
+    findings: DataFrame, aspects: Mapping[str, tuple[float, Sequence[str]]] = QUALITY_ASPECTS
+) -> DataFrame:
     """Condense ``record_integrity`` into a ``quality_score`` from 0 to 100, the weighted mean of one score per aspect.
 
     An aspect loses one of its 100 for each finding per hundred rows. An empty cohort is of no use and scores 0.

@@ -1,8 +1,9 @@
 """Match notes against a lexicon of any size, kept as a table. ``functions.terms`` says what a match is.
 
-Matching is an equi-join, so its cost grows with the text and hardly with the lexicon. A note is cut before every
-character that is not part of a word. Each cell then holds a ``word``, perhaps empty, and knows as much of the
-``following`` text as the longest term needs. A term is likewise a first word, its ``head``, and the ``tail`` after it.
+A lexicon of moderate size becomes a few searches within each note. A larger one is matched by an equi-join, whose cost
+grows with the text and hardly with the lexicon. For that, a note is cut before every character that is not part of a
+word. Each cell then holds a ``word``, perhaps empty, and as much of the ``following`` text as the longest term needs.
+A term is likewise a first word, its ``head``, and the ``tail`` after it.
 
 A bounded term joins on its head, which must be a whole word. A phrase may start and end inside words, so it joins on a
 few characters either side of the end of its head. The rest is checked on the joined rows.
@@ -13,9 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartprep.functions.terms import SEPARATOR, WORD_CHARACTER, lowered
+from chartprep.functions.terms import SEPARATOR, WORD_CHARACTER, lowered, term_searches
 from chartprep.operators.joins import lookup
 
+# A lexicon goes into the query plan itself only if it has at most this many terms, and needs at most so many searches.
+MAX_INLINE_TERMS = 5_000
+_MAX_SEARCHES = 100
+
 # A phrase joins on the greatest of these numbers of characters that it has on both sides.
 _PHRASE_WIDTHS = (4, 2, 0)
 _WHOLE_WORD = -1
@@ -58,11 +63,7 @@ def _keyed_cells(notes: DataFrame, ids: Sequence[str], text: str, reach: int, wi
     )
 
 
-def term_hits(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str] = ("row_id",), text: str = "text") -> DataFrame:
-    """The number of ``hits`` for each note, named by ``ids``, and each ``term`` of the lexicon that occurs in it.
-
-    Runs a job over the lexicon to learn how far its terms reach and which join keys they need.
-    """
+def _joined_hits(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
     terms = _parsed_terms(lexicon)
     reach, widths = terms.agg(F.max("reach"), F.collect_set("width")).first()
     cells = _keyed_cells(notes, ids, text, reach or 0, sorted(widths) or [_WHOLE_WORD])
@@ -82,6 +83,29 @@ def term_hits(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str] = ("row_i
     return matches.groupBy(*ids, "term").agg(F.expr(hits).alias("hits"))
 
 
+def term_hits(
+    notes: DataFrame,
+    lexicon: DataFrame,
+    ids: Sequence[str] = ("row_id",),
+    text: str = "text",
+    max_inline: int = MAX_INLINE_TERMS,
+) -> DataFrame:
+    """The number of ``hits`` for each note, named by ``ids``, and each ``term`` of the lexicon that occurs in it.
+
+    Runs a job over the lexicon to choose the way of matching.
+    """
+    first_terms = [row.term for row in lexicon.select("term").take(max_inline + 1)]
+    searches = term_searches("lowered", first_terms) if len(first_terms) <= max_inline else []
+    if not 0 < len(searches) <= _MAX_SEARCHES:
+        return _joined_hits(notes, lexicon, ids, text)
+    return (
+        notes.select(*ids, lowered(text).alias("lowered"))
+        .select(*ids, F.explode(F.concat(*searches)).alias("term"))
+        .groupBy(*ids, "term")
+        .agg(F.count("*").alias("hits"))
+    )
+
+
 def family_hits(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Total ``hits`` per note and term ``family``. A term counts once for every lexicon row that lists it."""
     listings = lexicon.groupBy("term", "family").agg(F.count("*").alias("listings"))

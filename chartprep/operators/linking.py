@@ -31,7 +31,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_flat(links: DataFrame) -> bool:
     """Whether each patient is either the centre of its group or has a single link, to that centre."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (patient, is_high)")
-    return ends.groupBy("patient").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+    patients = ends.groupBy("patient").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
+    return patients.where("tangled").isEmpty()
 
 
 def linked_patient_groups(pairs: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def fit_line(points: DataFrame, x: str, y: str) -> DataFrame:
 def _line_at_each_x(points: DataFrame, x: str, y: str) -> DataFrame:
     line = fit_line(points, x, y).select(F.struct("*")).scalar()
     per_x = _complete_pairs(points, x, y).groupBy("x").agg(F.count("*").alias("points"))
-    return per_x.withColumn("line", line).selectExpr("x", "points", "line.*", "line.intercept + line.slope * x AS fitted")
+    with_line = per_x.withColumn("line", line).select("x", "points", "line.*")
+    return with_line.withColumn("fitted", F.expr("intercept + slope * x"))
 
 
 def trend_with_band(points: DataFrame, x: str, y: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartprep.errors import require_columns
 from chartprep.functions.names import quoted
-from chartprep.functions.numbers import double_sql
+from chartprep.functions.numbers import double_sql, number_sql
 from chartprep.functions.stats import deviation
 from chartprep.operators.reshaping import melt_numbers, numeric_features, slot_name
 from chartprep.sources.files import read_json, write_json
@@ -40,20 +40,23 @@ class Scaler:
         return cls(read_json(spark, f"{folder}/feature_order.json")["feature_order"], saved["train_rows"], mean, std)
 
 
-def _zero_filled_sql(name: str) -> str:
-    return f"nanvl(coalesce(try_cast({quoted(name)} AS DOUBLE), 0D), 0D)"
+def _zero_filled_sql(df: DataFrame, name: str) -> str:
+    number = number_sql(df.schema[name])
+    return f"if({number} IS NULL, 0D, {number})"
 
 
 def zero_filled(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features as doubles, with null, NaN and unreadable values as 0."""
-    return df.withColumns({name: F.expr(_zero_filled_sql(name)) for name in features})
+    return df.withColumns({name: F.expr(_zero_filled_sql(df, name)) for name in features})
 
 
 def finite_or_zero(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The numeric features as doubles, with null, NaN and infinite values as 0."""
     values = {name: f"CAST({quoted(name)} AS DOUBLE)" for name in features}
     infinity = double_sql(math.inf)
-    return df.withColumns({name: F.expr(f"if(abs({value}) < {infinity}, {value}, 0D)") for name, value in values.items()})
+    return df.withColumns(
+        {name: F.expr(f"if(abs({value}) < {infinity}, {value}, 0D)") for name, value in values.items()}
+    )
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str] | None = None) -> Scaler:
@@ -61,7 +64,7 @@ def fit_scaler(train: DataFrame, features: Sequence[str] | None = None) -> Scale
     features = numeric_features(train) if features is None else list(features)
     if not features:
         raise ValueError("there is no numeric feature to scale")
-    cells = melt_numbers(zero_filled(train, features), features)
+    cells = zero_filled(melt_numbers(train, features), ["value"])
     measured = cells.groupBy("slot").agg(F.count("*"), F.avg("value"), deviation("value")).collect()
     train_rows, mean, std = 0, dict.fromkeys(features), dict.fromkeys(features)
     for slot, rows, slot_mean, slot_std in measured:
@@ -77,7 +80,7 @@ def standardize(df: DataFrame, scaler: Scaler) -> DataFrame:
         mean, std = scaler.mean[name], scaler.std[name]
         if std is None or not 0 < std < math.inf:
             return "0D"
-        return f"({_zero_filled_sql(name)} - {double_sql(mean)}) / {double_sql(std)}"
+        return f"({_zero_filled_sql(df, name)} - {double_sql(mean)}) / {double_sql(std)}"
 
     return df.withColumns({name: F.expr(z_score(name)) for name in scaler.features})
 

@@ -1,12 +1,13 @@
 """Cut notes into sections and spell out their abbreviations."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartprep.functions.terms import WORD_CHARACTER, words_and_gaps
+from chartprep.functions.terms import WORD_CHARACTER, cut_before_words
 from chartprep.functions.text import normalize, normalized_token_count, strip_markers, trim_space
 from chartprep.operators.reshaping import slot_name
 from chartprep.presets import SECTION_HEADINGS
@@ -14,8 +15,6 @@ from chartprep.presets import SECTION_HEADINGS
 # Up to this many abbreviations go into the query plan itself. A longer list is joined to the notes' words instead.
 MAX_INLINE_ABBREVIATIONS = 500
 
-Expansion = Callable[[Column], Column]
-
 
 def section_column(heading: str) -> str:
     """Name of the column that holds a section."""
@@ -56,27 +55,49 @@ def extract_sections(notes: DataFrame, headings: Sequence[str] = SECTION_HEADING
     )
 
 
-def _with_expansions(notes: DataFrame, abbreviations: DataFrame, max_inline: int) -> tuple[DataFrame, Expansion]:
-    """The notes, and a function that gives the long form of a word of their ``text``, or null. Runs a small job."""
+class _Speller(NamedTuple):
+    """Spells out words by a map from short to long forms. Knowing ``short_forms`` spares it looking up every word."""
+
+    long_forms: Column
+    short_forms: Sequence[str] = ()
+
+    def pieces(self, text: Column | str) -> Column:
+        """The text as an array of stretches, each with the ``expansion`` of its first ``word`` and the ``rest``."""
+
+        def parsed(piece: Column, word: Column) -> Column:
+            expansion = F.try_element_at(self.long_forms, F.lower(word))
+            rest = F.substr(piece, F.length(word) + 1)
+            return F.struct(word.alias("word"), expansion.alias("expansion"), rest.alias("rest"))
+
+        first_word = f"^{WORD_CHARACTER}*"
+        cut = F.transform(
+            cut_before_words(text, self.short_forms),
+            lambda piece: F.struct(piece.alias("piece"), F.regexp_extract(piece, first_word, 0).alias("word")),
+        )
+        return F.transform(cut, lambda item: parsed(item["piece"], item["word"]))
+
+
+def _joined(pieces: Column | str) -> Column:
+    spelled = F.transform(pieces, lambda piece: F.concat(F.coalesce(piece["expansion"], piece["word"]), piece["rest"]))
+    return F.array_join(spelled, "")
+
+
+def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_inline: int) -> tuple[DataFrame, _Speller]:
+    """The notes and a speller for their ``text``. Runs a job to see whether the abbreviations are few."""
     usable = abbreviations.where(F.rlike("abbreviation", F.lit(rf"^{WORD_CHARACTER}+\z")))
     entries = usable.select("abbreviation", "expansion").take(max_inline + 1)
     if 0 < len(entries) <= max_inline:
         short_forms, long_forms = map(list, zip(*entries, strict=True))
-        inline = F.map_from_arrays(F.lit(short_forms), F.lit(long_forms))
-        return notes, lambda word: F.when(F.lower(word).isin(short_forms), F.try_element_at(inline, F.lower(word)))
+        return notes, _Speller(F.map_from_arrays(F.lit(short_forms), F.lit(long_forms)), short_forms)
 
-    words = F.array_distinct(F.transform(words_and_gaps("text"), F.lower))
+    words = F.transform(F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}+"), 0), F.lower)
     used_in_note = (
-        notes.select("row_id", F.explode(words).alias("abbreviation"))
+        notes.select("row_id", F.explode(F.array_distinct(words)).alias("abbreviation"))
         .join(usable, "abbreviation")
         .groupBy("row_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("abbreviation", "expansion"))).alias("_expansions"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("abbreviation", "expansion"))).alias("_long_forms"))
     )
-    return notes.join(used_in_note, "row_id", "left"), lambda word: F.try_element_at("_expansions", F.lower(word))
-
-
-def _spelled_out(pieces: Column | str, expansion: Expansion) -> Column:
-    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(expansion(piece), piece)), "")
+    return notes.join(used_in_note, "row_id", "left"), _Speller(F.col("_long_forms"))
 
 
 def expand_abbreviations(
@@ -86,12 +107,11 @@ def expand_abbreviations(
 
     Each whole word whose lower-case form is listed is replaced, and inserted text is not expanded again.
     """
-    prepared, expansion = _with_expansions(notes, abbreviations, max_inline)
-    replaced = F.filter("_pieces", lambda piece: F.isnotnull(expansion(piece)))
-    return prepared.withColumn("_pieces", words_and_gaps("text")).select(
+    prepared, speller = _with_speller(notes, abbreviations, max_inline)
+    return prepared.withColumn("_pieces", speller.pieces("text")).select(
         *notes.columns,
-        _spelled_out("_pieces", expansion).alias("expanded_text"),
-        F.zeroifnull(F.array_size(replaced)).cast("long").alias("replacements"),
+        _joined("_pieces").alias("expanded_text"),
+        F.expr("bigint(coalesce(array_size(array_compact(_pieces.expansion)), 0)) AS replacements"),
     )
 
 
@@ -106,8 +126,8 @@ def structure_notes(
     ``completeness`` is the share of sections that have content, and ``word_count`` the words in all of them.
     """
     unmarked = notes.withColumn("text", strip_markers("text"))
-    prepared, expansion = _with_expansions(unmarked, abbreviations, max_inline)
-    sections = F.transform("_bodies", lambda body: normalize(_spelled_out(words_and_gaps(body), expansion)))
+    prepared, speller = _with_speller(unmarked, abbreviations, max_inline)
+    sections = F.transform("_bodies", lambda body: normalize(_joined(speller.pieces(body))))
     filled = F.filter("_sections", lambda section: section != "")
     return (
         _with_bodies(prepared, "text", headings)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +33,25 @@ def with_shape(df: DataFrame, text: str, long_from: int = presets.LONG_NOTE_TOKE
 def with_keyword_counts(
     df: DataFrame, text: str, lexicons: Mapping[str, Sequence[str]] = presets.KEYWORD_LEXICONS
 ) -> DataFrame:
-    """Add one column per lexicon with the total occurrences of its terms, each counted by itself.
+    """Add one column per lexicon with the total occurrences of its terms. A term that is listed twice counts twice.
 
-    One pass finds the single words of all lexicons, and each other term takes a search of its own. For many phrases,
-    or a lexicon kept as a table, see ``operators.lexicon``.
+    All lexicons share the same passes over the text. For a large lexicon kept as a table, see ``operators.lexicon``.
     """
-    words = {
-        name: [term for term, copies in Counter(lexicon).items() if copies == 1 and terms.is_word(term)]
-        for name, lexicon in lexicons.items()
-    }
-    all_words = sorted(set().union(*words.values()))
 
-    def count(name: str) -> Column:
-        others = terms.occurrences("_lowered", [term for term in lexicons[name] if term not in words[name]])
-        return others + F.size(F.filter("_found", lambda word: word.isin(words[name]))) if words[name] else others
+    def total(lexicon: Sequence[str]) -> Column:
+        if not lexicon:
+            return F.lit(0).cast("long")
+        distinct = sorted(set(lexicon))
+        hits = F.size(F.filter("_found", lambda term: term.isin(distinct))).cast("long")
+        listed_again = list((Counter(lexicon) - Counter(distinct)).elements())
+        return hits + total(listed_again) if listed_again else hits
 
-    prepared = df.withColumn("_lowered", terms.lowered(text))
-    if all_words:
-        prepared = prepared.withColumn("_found", terms.listed_words("_lowered", all_words))
-    return prepared.withColumns({name: count(name) for name in lexicons}).drop("_lowered", "_found")
+    return (
+        df.withColumn("_lowered", terms.lowered(text))
+        .withColumn("_found", terms.occurrences("_lowered", chain(*lexicons.values())))
+        .withColumns({name: total(lexicon) for name, lexicon in lexicons.items()})
+        .drop("_lowered", "_found")
+    )
 
 
 def with_suffix_hits(df: DataFrame, text: str, suffixes: Sequence[str] = presets.DRUG_SUFFIXES) -> DataFrame:
@@ -80,14 +81,14 @@ def with_wording_scores(
     urgency_cues: Sequence[str] = presets.URGENCY_CUES,
 ) -> DataFrame:
     """Add scores for complexity (word and sentence length), section completeness and urgency."""
-    lowered = terms.lowered(text)
     words = F.size("_tokens")
-    sections = sum(terms.mentions_any(lowered, cues).cast("int") for cues in section_cues.values())
+    sections = sum(terms.mentions_any("_lowered", cues).cast("int") for cues in section_cues.values())
     scores = {
         "word_count": words.cast("long"),
         "mean_word_length": ratio_or_zero(F.length(F.array_join("_tokens", "")), words),
         "words_per_sentence": ratio_or_zero(words, sentence_count(text)),
         "section_share": sections / len(section_cues),
-        "urgency_hits": terms.occurrences(lowered, urgency_cues),
+        "urgency_hits": F.size(terms.occurrences("_lowered", urgency_cues)).cast("long"),
     }
-    return df.withColumn("_tokens", tokens(text)).withColumns(scores).drop("_tokens")
+    shared = {"_tokens": tokens(text), "_lowered": terms.lowered(text)}
+    return df.withColumns(shared).withColumns(scores).drop(*shared)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartprep import presets
 from chartprep.functions.names import quoted
-from chartprep.functions.numbers import double_sql
+from chartprep.functions.numbers import double_sql, number_sql
 from chartprep.operators.joins import flag_repeated
 from chartprep.operators.profiling import surplus_rows
 
@@ -30,32 +30,34 @@ class Rules:
         """For each bounded column, the SQL condition that its value is missing, unreadable or out of bounds."""
 
         def condition(name: str, bounds: presets.Bounds) -> str:
-            above_low = f"{_number(name)} {'>' if bounds.low_open else '>='} {double_sql(bounds.low)}"
-            below_high = f"{_number(name)} {'<' if bounds.high_open else '<='} {double_sql(bounds.high)}"
-            return f"({above_low} AND {below_high}) IS NOT TRUE"
+            number = number_sql(df.schema[name])
+            above_low = f"{number} {'>' if bounds.low_open else '>='} {double_sql(bounds.low)}"
+            below_high = f"{number} {'<' if bounds.high_open else '<='} {double_sql(bounds.high)}"
+            return f"(({above_low} AND {below_high}) IS NOT TRUE)"
 
         present = set(df.columns)
         return {name: condition(name, bounds) for name, bounds in self.bounds.items() if name in present}
 
     def non_binary(self, df: DataFrame) -> dict[str, str]:
         """For each indicator, the SQL condition that it is neither 0 nor 1."""
-        return {name: f"({_number(name)} IN (0D, 1D)) IS NOT TRUE" for name in self.indicators(df)}
+        numbers = {name: number_sql(df.schema[name]) for name in self.indicators(df)}
+        return {name: f"(NOT ({number} <=> 0 OR {number} <=> 1))" for name, number in numbers.items()}
 
     def unset(self, df: DataFrame) -> dict[str, str]:
         """For each indicator, the SQL condition that it is null or NaN."""
-        return {name: f"({quoted(name)} IS NULL OR isnan({_number(name)}))" for name in self.indicators(df)}
+        return {name: f"({number_sql(df.schema[name])} IS NULL)" for name in self.indicators(df)}
 
     def row_faults(self, df: DataFrame) -> dict[str, str]:
         """The SQL condition of every fault that a row can have by itself, by the fault's name."""
         kinds = {"bad": self.out_of_range(df), "nonbinary": self.non_binary(df), "nan": self.unset(df)}
         return {f"{name}__{kind}": fault for kind, faults in kinds.items() for name, fault in faults.items()}
 
-
-DEFAULT_RULES = Rules()
+    def any_fault(self, df: DataFrame) -> str:
+        """The SQL condition that a row has one of the ``row_faults``."""
+        return f"({' OR '.join(['false', *self.out_of_range(df).values(), *self.non_binary(df).values()])})"
 
 
-def _number(name: str) -> str:
-    return f"try_cast({quoted(name)} AS DOUBLE)"
+DEFAULT_RULES = Rules()
 
 
 def _how_many(conditions: Iterable[str]) -> str:
@@ -126,14 +128,18 @@ def row_issues(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ids of each row that breaks a rule, with one 0/1 column per rule. Every row of a repeated key is listed."""
     ids = [name for name in dict.fromkeys([*presets.ID_COLUMNS, rules.key]) if name in df.columns]
     faults = rules.row_faults(df)
-    # Most rows are sound. They carry a null through the search for repeated keys, rather than dozens of zeros.
-    judged = df.selectExpr(*ids, f"CAST(array({', '.join(faults.values())}) AS ARRAY<BOOLEAN>) AS faults")
-    judged = judged.withColumn("faults", F.expr("if(array_contains(faults, true), faults, NULL)"))
-    flags = [f"tinyint(faults[{slot}] IS TRUE) AS {quoted(name)}" for slot, name in enumerate(faults)]
+    flags = [f"tinyint({condition}) AS {quoted(name)}" for name, condition in faults.items()]
+    faulty = df.where(rules.any_fault(df))
     if rules.key not in df.columns:
-        return judged.where("faults IS NOT NULL").selectExpr(*ids, *flags)
-    failing = flag_repeated(judged, rules.key, "repeated").where("repeated OR faults IS NOT NULL")
-    return failing.selectExpr(*ids, f"tinyint(repeated) AS {quoted(rules.key + '__duplicate')}", *flags)
+        return faulty.selectExpr(*ids, *flags)
+    # Most rows are sound. Kept apart, they take only their ids into the search for repeated keys.
+    sound = flag_repeated(df.where(f"NOT {rules.any_fault(df)}"), rules.key, "_repeated", among=df).where("_repeated")
+    leading = [*ids, f"tinyint(_repeated) AS {quoted(rules.key + '__duplicate')}"]
+    return (
+        flag_repeated(faulty, rules.key, "_repeated", among=df)
+        .selectExpr(*leading, *flags)
+        .union(sound.selectExpr(*leading, *["0Y"] * len(flags)))
+    )
 
 
 def _names_that_hold(conditions: Mapping[str, str]) -> Column:
@@ -148,7 +154,7 @@ def issue_names(issues: DataFrame) -> Column:
 
 
 def with_faults(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Judge each row alone, as a stream must: count its ``range_faults`` and ``indicator_faults``, name its ``faults``."""
+    """Judge each row alone: count its ``range_faults`` and ``indicator_faults``, and name its ``faults``."""
     return df.withColumns(
         {
             "range_faults": F.expr(_how_many(rules.out_of_range(df).values())),

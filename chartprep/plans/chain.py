@@ -83,7 +83,9 @@ def _stages(settings: ChainSettings) -> dict[str, _Stage]:
     splitting = {"ratios": settings.ratios, "seed": settings.seed, "stratify": settings.stratify}
     validation_report = f"{settings.report_dir}/validation_report.json"
     return {
-        "raw": _Stage(acquire, [settings.source_dir, settings.raw_dir], {"limit": settings.admission_limit, **stored}, []),
+        "raw": _Stage(
+            acquire, [settings.source_dir, settings.raw_dir], {"limit": settings.admission_limit, **stored}, []
+        ),
         "cleaned": _Stage(preprocess, [tables["raw"], processed], {"keep_intermediate": False, **stored}, ["raw"]),
         "features": _Stage(
             featurize, [tables["cleaned"], processed], {"with_sections": settings.with_sections, **stored}, ["cleaned"]
@@ -93,7 +95,9 @@ def _stages(settings: ChainSettings) -> dict[str, _Stage]:
         ),
         "bias": _Stage(analyze_bias, [tables["cleaned"], settings.report_dir], {}, ["cleaned"]),
         "splits": _Stage(split, [tables["features"], processed], {**splitting, **stored}, ["features"]),
-        "pack": _Stage(pack, [processed, settings.model_dir], {"parquet": settings.pack_parquet}, ["splits", "cleaned"]),
+        "pack": _Stage(
+            pack, [processed, settings.model_dir], {"parquet": settings.pack_parquet}, ["splits", "cleaned"]
+        ),
     }
 
 

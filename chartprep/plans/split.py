@@ -83,6 +83,7 @@ def extend_split(
     try:
         assignment = read_table(spark, assignment_table)
     except FileNotFoundError:
-        return write_table(splitting.split_by_patient(rows.select("subject_id").distinct(), ratios, seed), assignment_table)
+        everyone = rows.select("subject_id").distinct()
+        return write_table(splitting.split_by_patient(everyone, ratios, seed), assignment_table)
     newcomers = splitting.assign_new_patients(assignment, rows, ratios, seed)
     return assignment if newcomers.isEmpty() else write_table(assignment.unionByName(newcomers), assignment_table)

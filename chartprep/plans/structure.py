@@ -19,10 +19,11 @@ def structure(
     """
     summaries = discharge_summaries(read_table(spark, source))
     structured = write_table(structure_notes(summaries, read_table(spark, abbreviations)), f"{output_dir}/structured")
+    found = [F.count(name).alias(name) for name in map(section_column, SECTION_HEADINGS)]
     report = structured.agg(
         F.count("*").alias("notes_processed"),
         F.avg("completeness").alias("mean_completeness"),
-        F.struct(*[F.count(name).alias(name) for name in map(section_column, SECTION_HEADINGS)]).alias("sections_found"),
+        F.struct(*found).alias("sections_found"),
     )
     write_json(spark, f"{output_dir}/structure_report.json", report.first().asDict(recursive=True))
     return structured

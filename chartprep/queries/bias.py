@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartprep.operators import bias, cohort, regression
-from chartprep.operators.cleaning import clean_notes
 from chartprep.operators.integrity import PLAUSIBLE_NOTE_CHARS
 from chartprep.operators.profiling import outliers
 from chartprep.plans.bias import PLOTTED_COLUMNS, analyze_bias, profile_groups
+from chartprep.queries.cleaning import cleaned_extract
 from chartprep.sources.scratch import materialize, scratch_folder
 from chartprep.sources.tables import read_source, read_sources
 
@@ -21,8 +21,7 @@ LENGTH_PREDICTORS = (
 
 
 def _cleaned_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_notes(read_source(spark, data_dir, "cohort_extract"))
-    return materialize(cleaned.select("hadm_id", "text_chars", *PLOTTED_COLUMNS))
+    return materialize(cleaned_extract(spark, data_dir).select("hadm_id", "text_chars", *PLOTTED_COLUMNS))
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,9 @@ def overall_bias_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_length_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of whether delivered notes differ in length between female and male patients."""
     test = bias.welch_test(read_source(spark, data_dir, "cohort_extract"), "cleaned_length", "gender", "F", "M")
-    return test.withColumnsRenamed({"n_first": "n_f", "n_second": "n_m", "mean_first": "mean_f", "mean_second": "mean_m"})
+    return test.withColumnsRenamed(
+        {"n_first": "n_f", "n_second": "n_m", "mean_first": "mean_f", "mean_second": "mean_m"}
+    )
 
 
 def lab_testing_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

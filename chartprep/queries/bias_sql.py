@@ -94,7 +94,9 @@ GROUP_PROFILE = sql.union_all(
     for dimension, value in _PROFILE_GROUPS.items()
 )
 
-_MAIN_GROUPS = {"gender": ("gender", 2), "ethnicity": ("ethnicity", 5), "insurance": ("insurance", 4), "age": (_ADULT_BRACKET, 5)}
+_MAIN_GROUPS = {
+    "gender": ("gender", 2), "ethnicity": ("ethnicity", 5), "insurance": ("insurance", 4), "age": (_ADULT_BRACKET, 5)
+}
 
 GROUP_VARIATION = sql.union_all(
     f"""SELECT '{dimension}' AS dimension, count(*) AS group_count, avg(mean) AS mean_of_means,
@@ -114,7 +116,8 @@ FROM (SELECT dimension, least(abs(cv_percent), 100) AS score FROM ({GROUP_VARIAT
 
 LAB_TESTING_BY_GROUP = f"""
 WITH tested AS (
-    SELECT *, coalesce(total_labs, 0) AS labs FROM ({ADMISSION_DEMOGRAPHICS}) LEFT JOIN ({LAB_SUMMARIES}) USING (hadm_id)
+    SELECT *, coalesce(total_labs, 0) AS labs
+    FROM ({ADMISSION_DEMOGRAPHICS}) LEFT JOIN ({LAB_SUMMARIES}) USING (hadm_id)
 )
 """ + sql.union_all(
     f"""SELECT '{name}' AS dimension, coalesce({name}, 'UNKNOWN') AS group_value, count(*) AS admission_count,

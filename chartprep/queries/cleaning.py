@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chartprep.operators import cleaning
 from chartprep.plans.preprocess import preprocess
 from chartprep.sources.scratch import scratch_folder
-from chartprep.sources.tables import read_source, source_path
+from chartprep.sources.tables import read_source, source_path, spread
+
+
+def cleaned_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``preprocess_notes``, without storing anything."""
+    return cleaning.clean_notes(spread(read_source(spark, data_dir, "cohort_extract")))
 
 
 def preprocess_notes(spark: SparkSession, data_dir: str) -> DataFrame:

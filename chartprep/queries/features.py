@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartprep.operators.cleaning import clean_notes
 from chartprep.operators.cohort import with_gender
 from chartprep.operators.encoding import Vocabulary, decode, encode, fit_vocabulary
 from chartprep.operators.features import with_severity
 from chartprep.operators.splitting import with_split
 from chartprep.plans.featurize import VOCABULARY_FILE, featurize
 from chartprep.presets import ONE_HOT_COLUMNS
+from chartprep.queries.cleaning import cleaned_extract
 from chartprep.sources.scratch import materialize, scratch_folder
 from chartprep.sources.store import write_table
 from chartprep.sources.tables import read_source, read_sources, small_table, spread
@@ -16,7 +16,7 @@ from chartprep.sources.tables import read_source, read_sources, small_table, spr
 
 def engineer_features(spark: SparkSession, data_dir: str, with_sections: bool = False) -> DataFrame:
     """The features of the cleaned delivered cohort, with the one-hot columns that are set listed in ``indicators``."""
-    cleaned = materialize(clean_notes(read_source(spark, data_dir, "cohort_extract")))
+    cleaned = materialize(cleaned_extract(spark, data_dir))
     folder = scratch_folder(spark, "features")
     features = featurize(spark, spread(cleaned, "hadm_id"), folder, with_sections)
     vocabulary = Vocabulary.load(spark, f"{folder}/{VOCABULARY_FILE}")
@@ -31,9 +31,9 @@ def engineer_section_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered stay's abnormal lab ratio, number of distinct codes and comorbidity score."""
-    return with_severity(read_source(spark, data_dir, "cohort_extract")).select(
-        "row_id", "total_labs", "abnormal_lab_count", "abnormal_lab_ratio", "diagnosis_unique_count", "comorbidity_score"
-    )
+    stays = with_severity(read_source(spark, data_dir, "cohort_extract"))
+    measures = ["abnormal_lab_ratio", "diagnosis_unique_count", "comorbidity_score"]
+    return stays.select("row_id", "total_labs", "abnormal_lab_count", *measures)
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = fit_vocabulary(admissions)
     encoded = encode(admissions.select("hadm_id", *vocabulary.prefixes), vocabulary)
     stored = write_table(encoded, f"{scratch_folder(spark, 'encoded')}/admissions")
-    return stored.select("hadm_id", vocabulary.encoded_labels().alias("indicators"), vocabulary.encoded().alias("encoded"))
+    return stored.select(
+        "hadm_id", vocabulary.encoded_labels().alias("indicators"), vocabulary.encoded().alias("encoded")
+    )
 
 
 def one_hot_from_train(spark: SparkSession, data_dir: str) -> DataFrame:

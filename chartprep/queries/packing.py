@@ -45,13 +45,14 @@ def sources_to_model_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.load(spark, f"{settings.processed_dir}/{VOCABULARY_FILE}")
     labels = {indicator.name: indicator.label for indicator in vocabulary.indicators}
     values = F.array(*map(quoted, features))
-    raw = scaling.zero_filled(read_table(spark, settings.tables["splits"]), features).select("hadm_id", values.alias("raw"))
-    scaled = read_table(spark, settings.tables["pack"]).withColumn("scaled", values)
+    raw = scaling.zero_filled(read_table(spark, settings.tables["splits"]), features)
     return (
-        scaled.join(raw, "hadm_id")
-        .selectExpr("subject_id", "hadm_id", "split", "posexplode(arrays_zip(raw, scaled)) AS (slot, value)")
+        read_table(spark, settings.tables["pack"])
+        .withColumn("scaled_value", values)
+        .join(raw.select("hadm_id", values.alias("raw_value")), "hadm_id")
+        .selectExpr("subject_id", "hadm_id", "split", "posexplode(arrays_zip(raw_value, scaled_value)) AS (slot, pair)")
         .withColumn("feature", slot_name([labels.get(name, name) for name in features]))
-        .selectExpr("subject_id", "hadm_id", "split", "feature", "value.raw AS raw_value", "value.scaled AS scaled_value")
+        .select("subject_id", "hadm_id", "split", "feature", "pair.*")
     )
 
 

@@ -30,7 +30,8 @@ WHERE place <= 10
 def _described(table: str, columns: Iterable[str]) -> str:
     return f"""
     SELECT feature AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum,
-           quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS maximum
+           quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
+           max(x) AS maximum
     FROM (SELECT feature, CASE WHEN isfinite(value) THEN value END AS x FROM {sql.cells(table, columns, "row_id")})
     GROUP BY feature
     """

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartprep.functions.text import char_count
 from chartprep.operators import integrity, joins, validation
-from chartprep.operators.cleaning import clean_notes
 from chartprep.operators.cohort import discharge_summaries
 from chartprep.operators.profiling import outliers
 from chartprep.operators.reshaping import stack
 from chartprep.plans.validate import audit, validate
 from chartprep.presets import ID_COLUMNS
+from chartprep.queries.cleaning import cleaned_extract
 from chartprep.sources.scratch import materialize, scratch_folder
 from chartprep.sources.store import write_table
 from chartprep.sources.tables import Hospital, read_source, read_sources, small_table, source_path
@@ -37,7 +37,7 @@ def ingest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the delivered cohort looks healthy once it is cleaned."""
-    return integrity.health_checks(clean_notes(read_source(spark, data_dir, "cohort_extract")))
+    return integrity.health_checks(cleaned_extract(spark, data_dir))
 
 
 def one_to_one_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ def _column_count(table: str, condition: str) -> str:
 
 def _metrics(table: str, metrics: dict[str, str]) -> str:
     counts = ", ".join(f"({count})::BIGINT" for count in metrics.values())
-    return f"SELECT unnest({list(metrics)}) AS metric, unnest(counts) AS observed FROM (SELECT [{counts}] AS counts FROM {table})"
+    return f"""SELECT unnest({list(metrics)}) AS metric, unnest(counts) AS observed
+               FROM (SELECT [{counts}] AS counts FROM {table})"""
 
 
 _CRITICAL = f"column_name IN {CRITICAL_FEATURE_COLUMNS}"
@@ -52,7 +53,8 @@ WITH counted AS (
            {sql.count_where("cleaned_text = ''")} AS empty_texts, {sql.surplus_rows("hadm_id")} AS duplicate_hadm_ids
     FROM cohort_extract
 )
-SELECT *, (empty_texts > 0)::BIGINT + (duplicate_hadm_ids > 0)::BIGINT AS warnings, warnings = 0 AS is_valid FROM counted
+SELECT *, (empty_texts > 0)::BIGINT + (duplicate_hadm_ids > 0)::BIGINT AS warnings, warnings = 0 AS is_valid
+FROM counted
 """
 
 _HEALTH = {
@@ -66,7 +68,8 @@ _HEALTH = {
 }
 
 HEALTH_CHECKS = f"WITH cleaned AS MATERIALIZED ({CLEANED_NOTES})\n" + sql.union_all(
-    f"SELECT '{name}' AS check_name, ({value})::DOUBLE AS observed, coalesce({value} {test}, true) AS passed FROM cleaned"
+    f"""SELECT '{name}' AS check_name, ({value})::DOUBLE AS observed, coalesce({value} {test}, true) AS passed
+        FROM cleaned"""
     for name, (value, test) in _HEALTH.items()
 )
 
@@ -90,7 +93,8 @@ RECORD_INTEGRITY = _metrics(
         "missing_text": sql.count_where("coalesce(cleaned_text, '') = ''"),
         "text_too_short": sql.count_where("length(cleaned_text) BETWEEN 1 AND 99"),
         "text_too_long": sql.count_where("length(cleaned_text) > 100000"),
-        "duplicate_records": "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM cohort_extract))",
+        "duplicate_records": """count(*) - (SELECT count(*) FROM (
+            SELECT DISTINCT * EXCLUDE (row_id) FROM cohort_extract))""",
         "admissions_with_several_patients": """SELECT count(hadm_id) FROM (
             SELECT hadm_id FROM cohort_extract GROUP BY hadm_id HAVING count(DISTINCT subject_id) > 1)""",
     },

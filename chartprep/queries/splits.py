@@ -43,7 +43,8 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_admission_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered stays of each admission type fall in each frozen split."""
-    return splitting.label_counts(splitting.with_split(*read_sources(spark, data_dir, "cohort_extract", "frozen_splits")))
+    stays = splitting.with_split(*read_sources(spark, data_dir, "cohort_extract", "frozen_splits"))
+    return splitting.label_counts(stays)
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ WITH finite AS (
     SELECT split, feature, CASE WHEN isfinite(value) THEN value ELSE 0 END AS value
     FROM {sql.cells(sql.ASSIGNED_FEATURES, sql.FEATURES, "split")}
 ),
-measured AS (SELECT split, feature, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS std FROM finite GROUP BY ALL)
+measured AS (
+    SELECT split, feature, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS std FROM finite GROUP BY ALL
+)
 SELECT held.split, feature, held.n AS row_count, held.mean AS split_mean, train.mean AS train_mean,
        {sql.ratio_or_zero("held.mean - train.mean", "train.std")} AS scaled_gap
 FROM measured AS held LEFT JOIN (SELECT * FROM measured WHERE split = 'train') AS train USING (feature)

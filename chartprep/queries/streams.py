@@ -1,5 +1,7 @@
 """What each streaming job has stored after the tables were replayed through it, with a restart between deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartprep.operators.reshaping import melt_numbers, slot_name
@@ -20,45 +22,45 @@ def _new_table(spark: SparkSession, name: str) -> str:
 def stream_clean_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharge summaries, cleaned as they are filed."""
     table = _new_table(spark, "cleaned_summaries")
-    replay([read_source(spark, data_dir, "noteevents")], lambda notes: note_jobs.clean_summaries(notes, table))
+    replay(spark, data_dir, ["noteevents"], partial(note_jobs.clean_summaries, table=table))
     return spark.read.parquet(table)
 
 
 def stream_longest_note(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's longest discharge summary, kept current as notes arrive."""
     table = _new_table(spark, "longest_summaries")
-    replay([read_source(spark, data_dir, "noteevents")], lambda notes: note_jobs.track_longest_summaries(notes, table))
+    replay(spark, data_dir, ["noteevents"], partial(note_jobs.track_longest_summaries, table=table))
     return note_jobs.longest_summary_table(table).read(spark)
 
 
 def stream_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's first usable note, kept current as stays are delivered."""
     table = _new_table(spark, "delivered_stays")
-    replay([read_source(spark, data_dir, "cohort_extract")], lambda stays: note_jobs.merge_deliveries(stays, table))
+    replay(spark, data_dir, ["cohort_extract"], partial(note_jobs.merge_deliveries, table=table))
     return note_jobs.delivered_stay_table(table).read(spark)
 
 
 def stream_new_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharge summaries paired with their admissions as both arrive."""
-    admissions, notes, patients = read_sources(spark, data_dir, "admissions", "noteevents", "patients")
     table = _new_table(spark, "paired_summaries")
-    replay([admissions, notes], lambda *streams: note_jobs.pair_with_admissions(*streams, patients, table))
+    start = partial(note_jobs.pair_with_admissions, patients=read_source(spark, data_dir, "patients"), table=table)
+    replay(spark, data_dir, ["admissions", "noteevents"], start)
     return spark.read.parquet(table)
 
 
 def stream_lab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's lab counts, kept current as results arrive."""
-    labs, lab_items = read_sources(spark, data_dir, "labevents", "d_labitems")
     table = _new_table(spark, "lab_counts")
-    replay([labs], lambda results: monitors.track_lab_counts(results, lab_items, table))
+    start = partial(monitors.track_lab_counts, lab_items=read_source(spark, data_dir, "d_labitems"), table=table)
+    replay(spark, data_dir, ["labevents"], start)
     return monitors.lab_count_table(table).read(spark)
 
 
 def stream_bias_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly discharge summary lengths by gender, kept current as notes arrive."""
-    notes, patients = read_sources(spark, data_dir, "noteevents", "patients")
     table = _new_table(spark, "monthly_lengths")
-    replay([notes], lambda filed: monitors.track_monthly_lengths(filed, patients, table))
+    start = partial(monitors.track_monthly_lengths, patients=read_source(spark, data_dir, "patients"), table=table)
+    replay(spark, data_dir, ["noteevents"], start)
     figures = monitors.monthly_length_table(table).read(spark)
     return figures.select("month_start", "gender", "note_count", "mean_length", "std_length")
 
@@ -66,8 +68,8 @@ def stream_bias_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving feature row's faults, and whether it was accepted or quarantined."""
     accepted, quarantine = _new_table(spark, "accepted"), _new_table(spark, "quarantine")
-    features = read_source(spark, data_dir, "feature_extract")
-    replay([features], lambda rows: feature_jobs.screen_features(rows, accepted, quarantine))
+    start = partial(feature_jobs.screen_features, accepted_table=accepted, quarantine_table=quarantine)
+    replay(spark, data_dir, ["feature_extract"], start)
     held = spark.read.parquet(quarantine).selectExpr(
         "row_id", "hadm_id", "range_faults", "indicator_faults", "'quarantine' AS destination"
     )
@@ -80,7 +82,8 @@ def stream_scale_new_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir, table = scratch_folder(spark, "scaler"), _new_table(spark, "scaled")
     scaler = fit_scaler(with_split(features, frozen).where("split = 'train'"))
     scaler.save(spark, model_dir)
-    replay([features], lambda rows: feature_jobs.scale_new_patients(rows, frozen, model_dir, table))
+    start = partial(feature_jobs.scale_new_patients, assignment=frozen, model_dir=model_dir, table=table)
+    replay(spark, data_dir, ["feature_extract"], start)
     cells = melt_numbers(spark.read.parquet(table), scaler.features, keep=["row_id", "subject_id"])
     return cells.withColumn("feature", slot_name(scaler.features)).selectExpr(
         "row_id", "subject_id", "feature", "value AS scaled_value"

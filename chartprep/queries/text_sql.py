@@ -106,7 +106,8 @@ def _spelled_out(table: str, ids: str, text: str) -> str:
     pieces AS (SELECT {ids}, unnest(pieces) AS piece, unnest(range(len(pieces))) AS piece_no FROM cut),
     joined AS (
         SELECT {ids}, string_agg(coalesce(expansion, piece), '' ORDER BY piece_no) AS spelled, count(expansion) AS n
-        FROM pieces LEFT JOIN abbreviations ON abbreviation = lower(piece) AND regexp_full_match(abbreviation, '{sql.WORD}+')
+        FROM pieces
+        LEFT JOIN abbreviations ON abbreviation = lower(piece) AND regexp_full_match(abbreviation, '{sql.WORD}+')
         GROUP BY ALL
     )
     SELECT {ids}, coalesce(spelled, {text}) AS expanded_text, coalesce(n, 0) AS replacements

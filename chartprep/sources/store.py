@@ -71,7 +71,8 @@ def current_version(spark: SparkSession, table: str) -> Version | None:
     for name in _version_names(spark, table):
         manifest = files.read_marker(spark, f"{table}/{name}/{_MANIFEST}")
         if manifest:
-            schema = StructType.fromJson(manifest["schema"])
+            fields = [{"name": column, "type": kind} for column, kind in manifest["columns"].items()]
+            schema = StructType.fromJson({"fields": fields})
             return Version(table, name, schema, manifest["formats"], manifest["part_column"], manifest["details"])
     return None
 
@@ -113,8 +114,9 @@ def write_table(
             if not files.exists(spark, folder):
                 _write_files(rows.drop(parts.column).limit(0), folder, file_format, quote_all, [])
 
-    manifest = {"formats": ordered, "part_column": version.part_column, "details": version.details}
-    files.write_json(spark, f"{table}/{name}/{_MANIFEST}", {**manifest, "schema": df.schema.jsonValue()})
+    columns = {field.name: field.dataType.jsonValue() for field in df.schema}
+    manifest = {"columns": columns, "formats": ordered, "part_column": version.part_column, "details": version.details}
+    files.write_json(spark, f"{table}/{name}/{_MANIFEST}", manifest)
     return rows
 
 

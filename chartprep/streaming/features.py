@@ -23,9 +23,8 @@ def screen_features(
     Fails at the start if a critical column is absent.
     """
     require_columns(features, rules.critical_columns, "the feature stream")
-    judged = with_faults(features, rules)
-    accepted = select_present(judged.where("range_faults + indicator_faults = 0"), features.columns)
-    quarantined = judged.where("range_faults + indicator_faults > 0")
+    accepted = features.where(f"NOT {rules.any_fault(features)}")
+    quarantined = with_faults(features.where(rules.any_fault(features)), rules)
     return [append_to(accepted, accepted_table, every), append_to(quarantined, quarantine_table, every)]
 
 

@@ -12,8 +12,8 @@ from chartprep.sources.keyed import KeyedTable
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The rows of the Parquet files that appear in a folder, or in those that match a glob pattern, as a stream."""
+    reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 

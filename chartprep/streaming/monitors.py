@@ -52,16 +52,20 @@ def monthly_length_table(table: str) -> KeyedTable:
     return KeyedTable(table, _add_lengths)
 
 
-def track_monthly_lengths(notes: DataFrame, patients: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
+def track_monthly_lengths(
+    notes: DataFrame, patients: DataFrame, table: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the count, mean and deviation of discharge summary lengths current, by month and gender.
 
     A late note corrects its own month. The table also holds the sums from which the figures follow.
     """
-    sums_of_one = (
-        cohort.discharge_summaries(notes)
-        .where("text IS NOT NULL AND charttime IS NOT NULL")
-        .selectExpr("trunc(date(charttime), 'month') AS month_start", "subject_id", "bigint(length(text)) AS length_sum")
-        .selectExpr("*", "1L AS note_count", "CAST(length_sum * length_sum AS DECIMAL(38)) AS square_sum")
+    dated = cohort.discharge_summaries(notes).where("text IS NOT NULL AND charttime IS NOT NULL")
+    sums_of_one = dated.selectExpr(
+        "trunc(date(charttime), 'month') AS month_start",
+        "subject_id",
+        "1L AS note_count",
+        "bigint(length(text)) AS length_sum",
+        "CAST(bigint(length(text)) * length(text) AS DECIMAL(38)) AS square_sum",
     )
 
     def by_gender(batch: DataFrame) -> DataFrame:

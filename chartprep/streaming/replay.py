@@ -1,40 +1,60 @@
-"""Run a streaming job over stored history, to fill its table or to compare it with a batch result."""
+"""Run a streaming job over stored history, to compare it with a batch result or to try it before it goes live."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartprep.sources import files
 from chartprep.sources.scratch import scratch_folder
+from chartprep.sources.tables import read_source, source_path
 from chartprep.streaming.io import read_arrivals
 
+# A table of this many files is streamed where it lies. A smaller one is first copied into one folder per delivery.
+_MANY_FILES = 64
+
+
+def _cut_into_deliveries(table: DataFrame, deliveries: int) -> str:
+    """A scratch folder with an empty ``inbox`` and, in ``waiting``, all rows in no particular order."""
+    spark = table.sparkSession
+    folder = scratch_folder(spark, "replay")
+    numbered = table.withColumn("delivery", F.pmod(F.xxhash64("*"), deliveries))
+    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    for delivery in range(deliveries):
+        if not files.exists(spark, f"{folder}/waiting/delivery={delivery}"):
+            table.limit(0).write.parquet(f"{folder}/waiting/delivery={delivery}")
+    files.make_folder(spark, f"{folder}/inbox")
+    return folder
+
 
 def replay(
-    history: Sequence[DataFrame], start: Callable[..., StreamingQuery | list[StreamingQuery]], deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    start: Callable[..., StreamingQuery | list[StreamingQuery]],
+    deliveries: int = 3,
 ) -> None:
-    """Feed every row of the tables, unchanged and in no particular order, to a job in several deliveries.
+    """Feed every row of the named tables, unchanged, to a job in several batches.
 
     ``start`` takes one stream per table and starts the job. It is called anew for each delivery, so the job stops and
     resumes from its checkpoint each time, as it would on a schedule.
     """
-    spark = history[0].sparkSession
-    folders = [scratch_folder(spark, "replay") for _ in history]
-    streams = []
-    for table, folder in zip(history, folders, strict=True):
-        numbered = table.withColumn("delivery", F.pmod(F.xxhash64("*"), deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        files.make_folder(spark, f"{folder}/inbox")
-        streams.append(read_arrivals(spark, f"{folder}/inbox", table.schema))
+    streams, staged = [], []
+    for name in names:
+        table = read_source(spark, data_dir, name)
+        file_count = len(table.inputFiles())
+        if file_count >= _MANY_FILES:
+            files_per_batch = math.ceil(file_count / deliveries)
+            streams.append(read_arrivals(spark, source_path(data_dir, name), table.schema, files_per_batch))
+        else:
+            staged.append(_cut_into_deliveries(table, deliveries))
+            streams.append(read_arrivals(spark, f"{staged[-1]}/inbox/*", table.schema))
 
     for delivery in range(deliveries):
-        for table, folder in zip(history, folders, strict=True):
-            waiting, arrived = f"{folder}/waiting/delivery={delivery}", f"{folder}/inbox/{delivery}"
-            if files.exists(spark, waiting):
-                files.move(spark, waiting, arrived)
-            else:
-                table.limit(0).write.parquet(arrived)
+        for folder in staged:
+            files.move(spark, f"{folder}/waiting/delivery={delivery}", f"{folder}/inbox/{delivery}")
         started = start(*streams)
         for query in started if isinstance(started, list) else [started]:
             query.awaitTermination()
