@@ -3,11 +3,15 @@ import os
 import pytest
 
 from chartprep.session import build_session
+from chartprep.sources.tables import small_table
+from tests.awkward_data import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -23,6 +27,34 @@ def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tiny_dir, tmp_path_factory):
+    tables = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(tiny_dir, tables)
+    return str(tables)
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a DataFrame from a schema and rows."""
+    return lambda schema, *rows: small_table(spark, rows, schema)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

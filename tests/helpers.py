@@ -1,5 +1,7 @@
 """Build small tables and compare results."""
 
+import csv
+import json
 import math
 from pathlib import Path
 
@@ -21,6 +23,20 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns], strict=True), key=order)
 
 
+def saved_json(path: str):
+    return json.loads(Path(path).read_text())
+
+
+def csv_records(folder: str) -> list[dict[str, str]]:
+    """The records of a folder of CSV files, as a reader other than Spark sees them."""
+    csv.field_size_limit(2**24)
+    records = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -110,3 +110,8 @@ each_case = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__
 @each_case
 def test_on_the_sample_tables(spark, data_dir, query, sql):
     assert assert_matches_sql(query(spark, data_dir), sql, data_dir) > 0
+
+
+@each_case
+def test_on_awkward_tables(spark, awkward_dir, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
