@@ -115,6 +115,8 @@ def summarize_lab_tallies(tallies: DataFrame, lab_items: DataFrame, listed: int
     labels = f"array_distinct(sort_array(collect_list({test}) FILTER (WHERE label IS NOT NULL)).label)"
     return (
         with_lab_labels(tallies, lab_items)
+        # An admission's tallies are scattered, so building partial lists before the shuffle would only add work.
+        .repartition("hadm_id")
         .groupBy("hadm_id")
         .agg(F.array_join(F.slice(F.expr(labels), 1, listed), "; ").alias("lab_summary"), *_lab_sums())
     )

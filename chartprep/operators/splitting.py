@@ -156,19 +156,29 @@ def assign_new_patients(
     return split_by_patient(_patients(rows).join(assignment, "subject_id", "left_anti"), ratios, seed)
 
 
-def split_report(rows: DataFrame, prefix: str = ADMISSION_TYPE_PREFIX) -> DataFrame:
-    """Rows, patients and the means of the ``prefix`` indicators to four places, for each split and for ``all``."""
-    indicators = [quoted(name) for name in rows.columns if name.startswith(prefix)]
+def split_report(
+    rows: DataFrame, assignment: DataFrame | None = None, prefix: str = ADMISSION_TYPE_PREFIX
+) -> DataFrame:
+    """Rows, patients and the means of the ``prefix`` indicators to four places, for each split and for ``all``.
+
+    Splits come from the ``assignment`` or, without one, from the rows' own ``split`` column.
+    """
+    indicators = dict(enumerate(quoted(name) for name in rows.columns if name.startswith(prefix)))
+    per_patient = rows.groupBy(["subject_id", "split"] if assignment is None else "subject_id").agg(
+        F.count("*").alias("row_count"),
+        *[F.expr(f"{total}({name}) AS {total}_{i}") for i, name in indicators.items() for total in ("sum", "count")],
+    )
     # Dividing decimals keeps an exact half exact, so that it goes to the even digit.
     means = [
-        F.expr(f"double(bround(try_divide(try_cast(sum({name}) AS DECIMAL(24, 6)), count({name})), 4)) AS {name}")
-        for name in indicators
+        F.expr(f"double(bround(try_divide(try_cast(sum(sum_{i}) AS DECIMAL(24, 6)), sum(count_{i})), 4)) AS {name}")
+        for i, name in indicators.items()
     ]
     measured = (
-        rows.where(F.col("split").isin(*SPLITS))
+        (per_patient if assignment is None else with_split(per_patient, assignment))
+        .where(F.col("split").isin(*SPLITS))
         .withColumn("split", F.explode(F.array("split", F.lit("all"))))
         .groupBy("split")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("subject_id").alias("patient_count"), *means)
+        .agg(F.sum("row_count").alias("row_count"), F.count("subject_id").alias("patient_count"), *means)
     )
     names = small_table(rows.sparkSession, [(name,) for name in (*SPLITS, "all")], "split STRING")
     return names.join(measured, "split", "left").fillna({"row_count": 0, "patient_count": 0})

@@ -59,7 +59,7 @@ def refresh(spark: SparkSession, source: str | Hospital, output_dir: str, delive
     notes.upsert(new_notes, delivery)
     labs.upsert(new_labs, delivery)
 
-    touched, diagnoses = None, hospital.diagnoses
+    touched, diagnoses = None, cohort.summarize_diagnoses(hospital.diagnoses)
     if earlier:
         touched = materialize(new_notes.select("hadm_id").union(new_labs.select("hadm_id")).distinct())
         diagnoses = diagnoses.join(touched, "hadm_id", "left_semi")
@@ -67,7 +67,7 @@ def refresh(spark: SparkSession, source: str | Hospital, output_dir: str, delive
         notes.read(spark, touched),
         cohort.demographics(hospital.admissions, hospital.patients),
         cohort.summarize_lab_tallies(labs.read(spark, touched), hospital.lab_items),
-        cohort.summarize_diagnoses(diagnoses),
+        diagnoses,
     )
     if earlier:
         changes = _changes(table.read(spark, touched), rebuilt)

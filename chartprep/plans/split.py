@@ -32,7 +32,7 @@ def split(
 
     Stores ``splits``, with one folder per split, and ``split_report.json``. ``stratify`` keeps the mix of admission
     types alike in all three, and adds each patient's type as ``stratum``. Rows without a patient are counted in the
-    report and left out.
+    report and left out. If the input has a plain ``admission_type`` column, ``split_labels`` counts its values.
     """
     features = read_table(spark, source)
     require_columns(features, ["subject_id"], "the feature table")
@@ -49,22 +49,18 @@ def split(
     if rejected:
         logger.warning("Rejected %d rows without a subject_id", rejected)
     settings = {"ratios": asdict(ratios), "seed": seed, "stratified": label is not None, "rejected_rows": rejected}
-    write_split_report(stored, output_dir, **settings)
+    write_split_report(splitting.split_report(stored), output_dir, **settings)
+    if "admission_type" in stored.columns:
+        write_table(splitting.label_counts(stored), f"{output_dir}/split_labels", ["json"])
     return stored
 
 
-def write_split_report(rows: DataFrame, output_dir: str, **context) -> DataFrame:
-    """Store and return the size and admission-type mix of each split.
-
-    Indicator means go into ``split_report.json``. A plain ``admission_type`` column is counted in ``split_labels``.
-    """
-    spark = rows.sparkSession
-    report = splitting.split_report(rows).toArrow()
-    by_split = {row.pop("split"): row for row in report.to_pylist()}
+def write_split_report(report: DataFrame, output_dir: str, **context) -> DataFrame:
+    """Store the four rows of a ``split_report``, and any ``context``, as ``split_report.json``. Returns the rows."""
+    spark, rows = report.sparkSession, report.toArrow()
+    by_split = {row.pop("split"): row for row in rows.to_pylist()}
     write_json(spark, f"{output_dir}/split_report.json", {**context, "splits": by_split})
-    if "admission_type" in rows.columns:
-        write_table(splitting.label_counts(rows), f"{output_dir}/split_labels", ["json"])
-    return spark.createDataFrame(report)
+    return spark.createDataFrame(rows)
 
 
 def extend_split(

@@ -100,14 +100,18 @@ RECORD_INTEGRITY = _metrics(
     },
 )
 
+
+def _aspect(findings: str) -> str:
+    return f"greatest(100 - 100 * ({findings}) / nullif(n['rows'], 0), 0)"
+
+
 QUALITY_SCORE = f"""
 WITH found AS (SELECT map(list(metric), list(observed)) AS n FROM ({RECORD_INTEGRITY})),
 aspects AS (
-    SELECT greatest(100 - 100 * (n['missing_subject_id'] + n['missing_hadm_id'] + n['missing_text']) / n['rows'], 0)
-               AS completeness,
-           100 - 100 * (n['text_too_short'] + n['text_too_long']) / n['rows'] AS plausibility,
-           100 - 100 * n['duplicate_records'] / n['rows'] AS uniqueness,
-           100 - 100 * n['admissions_with_several_patients'] / n['rows'] AS consistency,
+    SELECT {_aspect("n['missing_subject_id'] + n['missing_hadm_id'] + n['missing_text']")} AS completeness,
+           {_aspect("n['text_too_short'] + n['text_too_long']")} AS plausibility,
+           {_aspect("n['duplicate_records']")} AS uniqueness,
+           {_aspect("n['admissions_with_several_patients']")} AS consistency,
            n['rows'] AS row_count
     FROM found
 )

@@ -38,7 +38,8 @@ def patient_main_admission_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and admission-type mix of each frozen split and of all together."""
-    return write_split_report(assigned_features(spark, data_dir), scratch_folder(spark, "report"))
+    report = splitting.split_report(*read_sources(spark, data_dir, "feature_extract", "frozen_splits"))
+    return write_split_report(report, scratch_folder(spark, "report"))
 
 
 def split_admission_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with settings that suit these jobs. The library also works with any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write train, val and test side by side instead of sorting the notes by split first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The state of a stream-to-stream join never expires, so keep it off the heap and upload only what changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column takes longer than planning a wide feature table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,3 +28,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``; ``settings`` win over the defaults."""
     builder = SparkSession.builder.appName("chartprep").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. A streaming query that starts in the meantime keeps them."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartprep.session import session_settings
 from chartprep.sources import files
 from chartprep.sources.scratch import scratch_folder
 from chartprep.sources.tables import read_source, source_path
@@ -52,9 +53,15 @@ def replay(
             staged.append(_cut_into_deliveries(table, deliveries))
             streams.append(read_arrivals(spark, f"{staged[-1]}/inbox/*", table.schema))
 
+    # Each shuffle partition gets a state store, however empty, so a history of few files needs at most one per core.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if len(staged) == len(names):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+
     for delivery in range(deliveries):
         for folder in staged:
             files.move(spark, f"{folder}/waiting/delivery={delivery}", f"{folder}/inbox/{delivery}")
-        started = start(*streams)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            started = start(*streams)
         for query in started if isinstance(started, list) else [started]:
             query.awaitTermination()

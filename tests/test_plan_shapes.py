@@ -105,6 +105,7 @@ def test_a_hot_key_is_split_over_several_tasks(spark, configure, hospital):
     joins = {
         "scoping": cohort.scope_to_admissions(rows, spark.range(1000).selectExpr("id DIV 2 AS hadm_id")),
         "repeated keys": validation.row_issues(rows),
+        "demographics": cohort.demographics(stays, hospital.patients),
         "assigning": splitting.with_split(rows, assignment),
         "leakage": splitting.leakage(stays, assignment),
         "cohort": cohort.build_cohort(replace(hospital, admissions=stays.union(hospital.admissions))),
