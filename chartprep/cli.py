@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from chartprep.errors import ValidationError
+from chartprep.errors import MissingColumnsError, RepeatedKeyError, ValidationError
 from chartprep.operators.splitting import Ratios
 from chartprep.plans import acquire, bias, chain, featurize, pack, preprocess, refresh, split, structure, validate
 from chartprep.session import build_session
 from chartprep.sources.store import FORMATS
 
-# Exit status when strict validation fails. Any other failure ends with a traceback and status 1.
+# Exit statuses.
+UNUSABLE_INPUT = 1
 VALIDATION_FAILED = 2
 
 logger = logging.getLogger(__name__)
@@ -96,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     try:
         job(build_session(), **arguments)
-    except ValidationError as error:
+    except (FileNotFoundError, MissingColumnsError, RepeatedKeyError, ValidationError) as error:
         logger.error("%s", error)
-        return VALIDATION_FAILED
+        return VALIDATION_FAILED if isinstance(error, ValidationError) else UNUSABLE_INPUT
     return 0

@@ -16,9 +16,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches only this path. Spark's readers take patterns, whereas its writers take paths."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(location) or []
 
 
@@ -85,7 +89,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document saved by ``write_json``."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"no file at {path}")
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())

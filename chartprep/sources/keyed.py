@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartprep.sources.files import literal
 from chartprep.sources.store import Version, current_version, write_table
 
 
@@ -80,4 +81,5 @@ def _layers(version: Version) -> dict[str, int]:
 
 
 def _scan(spark: SparkSession, version: Version, names: Iterable[str]) -> DataFrame:
-    return spark.read.schema(version.schema).parquet(*[replace(version, name=name).folder() for name in names])
+    folders = [replace(version, name=name).folder() for name in names]
+    return spark.read.schema(version.schema).parquet(*map(literal, folders))

@@ -50,10 +50,11 @@ class Version:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the rows with the schema they were written with."""
+        path = files.literal(self.folder())
         if self.formats[0] == "csv":
-            rows = read_csv(spark, self.folder(), self.schema)
+            rows = read_csv(spark, path, self.schema)
         else:
-            rows = spark.read.schema(self.schema).format(self.formats[0]).load(self.folder())
+            rows = spark.read.schema(self.schema).format(self.formats[0]).load(path)
         if self.part_column is None:
             return rows
         # Spark puts the part column last, and reads an empty part name as null.

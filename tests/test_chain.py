@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from chartprep.cli import VALIDATION_FAILED, main
+from chartprep.cli import UNUSABLE_INPUT, VALIDATION_FAILED, main
 from chartprep.errors import ValidationError
 from chartprep.plans.chain import STAGES, ChainSettings, run_chain
 from chartprep.queries.cohort_sql import RAW_COHORT
@@ -96,6 +96,7 @@ def test_the_command_line_runs_the_chain_with_csv_between_stages(spark, tiny_dir
 def test_the_command_line_signals_failures(spark, tiny_dir, folder, capsys):
     arguments = ["validate", f"{tiny_dir}/feature_extract.parquet", f"{folder}/report.json", f"{folder}/issues"]
     assert (main(arguments), main([*arguments, "--strict"])) == (0, VALIDATION_FAILED)
+    assert main(["pack", f"{folder}/absent", folder]) == UNUSABLE_INPUT
     with pytest.raises(SystemExit):
         main(["split", "in", "out", "--ratios", "0.7,0.2"])
     assert "three shares" in capsys.readouterr().err

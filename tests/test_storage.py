@@ -46,7 +46,7 @@ def test_csv_from_elsewhere_gets_declared_types(spark, tmp_path, folder):
 
 
 def test_a_failed_write_leaves_the_earlier_version_current(spark, folder):
-    table = f"{folder}/numbers"
+    table = f"{folder}/numbers [1]"
     failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(F.col("id")).alias("id"))
     with pytest.raises(PySparkException):
         write_table(failing, table)
