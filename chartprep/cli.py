@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--ratios": {"type": _ratios, "help": "shares of train, val and test, such as 0.7,0.15,0.15"},
     "--seed": {"type": int, "help": "seed of the shuffle"},
     "--stratify": {"action": "store_true", "help": "keep the mix of admission types alike in all splits"},
+    "--start-from": {"help": "an earlier assignment for the first run to take over"},
     "--parquet": {"action": "store_true", "help": "write Parquet as well as CSV"},
     "--formats": {"nargs": "+", "choices": FORMATS, "help": "formats of the stored table"},
     "--resume": {"action": "store_true", "help": "skip the stages that an earlier attempt finished"},
@@ -71,7 +72,7 @@ _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "audit": (validate.audit, ["source", "output_dir"]),
     "structure": (structure.structure, ["source", "abbreviations", "output_dir"]),
     "refresh": (refresh.refresh, ["source", "output_dir", "delivery"]),
-    "extend-split": (split.extend_split, ["source", "assignment_table", "--ratios", "--seed"]),
+    "extend-split": (split.extend_split, ["source", "assignment_table", "--ratios", "--seed", "--start-from"]),
 }
 
 

@@ -1,4 +1,7 @@
-"""Safe references to columns whose names come from the data, such as ``ins_Self Pay`` or ``eth_N.A.``."""
+"""Handle column names that come from the data, such as ``ins_Self Pay`` or ``eth_N.A.``."""
+
+from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +15,10 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The column with exactly this name; a dot in it does not select a field."""
     return F.col(quoted(name))
+
+
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """Spark ignores case in column names, so ``ins_private`` after ``ins_Private`` becomes ``ins_private__2``."""
+    folded = {name.upper().casefold() for name in taken}
+    candidates = (wanted if number == 1 else f"{wanted}__{number}" for number in count(1))
+    return next(name for name in candidates if name.upper().casefold() not in folded)

@@ -5,7 +5,7 @@ as a plain substring; any other term matches only where no word character touche
 """
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import or_
@@ -25,6 +25,7 @@ _WORD_CHARACTER_BEHIND = "[\\p{L}\\p{N}_\U00010000]"
 
 # A search for one term skips through the text, so about this many cost as much as one pass that tests every position.
 _WORTH_A_SHARED_PASS = 20
+_LONGEST_SHARED_BEGINNING = 8
 
 
 def lowered(text: Column | str) -> Column:
@@ -42,13 +43,14 @@ def _edges(term: str) -> str:
     return "" if " " in term else f"(?!{WORD_CHARACTER})(?<!{_WORD_CHARACTER_BEHIND}{re.escape(term)})"
 
 
-def _any_of(terms: Sequence[str], depth: int = 0) -> str:
-    """A pattern for sorted, distinct terms that tests each shared beginning once. Their first ``depth`` are matched."""
-    if len(terms) == 1 or depth > 8:
-        branches = [re.escape(term[depth:]) + _edges(term) for term in terms]
+def _any_of(terms: Iterable[str], check: Callable[[str], str] = _edges, matched: int = 0) -> str:
+    """A pattern for the terms, each followed by its ``check``, that tests a beginning which several share only once."""
+    terms = sorted(set(terms))
+    if len(terms) == 1 or matched == _LONGEST_SHARED_BEGINNING:
+        branches = [re.escape(term[matched:]) + check(term) for term in terms]
     else:
-        groups = groupby(terms, lambda term: term[depth : depth + 1])
-        branches = [re.escape(letter) + _any_of(list(group), depth + 1) for letter, group in groups]
+        groups = groupby(terms, lambda term: term[matched : matched + 1])
+        branches = [re.escape(letter) + _any_of(group, check, matched + 1) for letter, group in groups]
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
@@ -61,6 +63,19 @@ def _could_start(terms: Collection[str]) -> str:
     return f"(?={_letters_at(terms, range(min(4, *map(len, terms))))})"
 
 
+def _is_ascii(text: Column | str) -> Column:
+    """Whether Java's ASCII word classes, which are much the faster, are exact for the text."""
+    return F.equal_null(F.octet_length(text), F.length(text))
+
+
+def _listed_words(text: str, words: Collection[str]) -> Column:
+    name, at_least = quoted(text), f"{{{min(map(len, words))},}}"
+    fast, general = (f"regexp_extract_all({name}, r'{letter}{at_least}', 0)" for letter in (r"\w", WORD_CHARACTER))
+    # Written as SQL because a long list takes seconds to pass to the JVM word by word. Words need no escaping.
+    listed = ", ".join(f"'{word}'" for word in sorted(words))
+    return F.expr(f"filter(if(octet_length({name}) = length({name}), {fast}, {general}), word -> word IN ({listed}))")
+
+
 def term_searches(text: str, terms: Iterable[str]) -> list[Column]:
     """Passes over the named column that between them list every occurrence of the terms, each as an array.
 
@@ -76,12 +91,10 @@ def term_searches(text: str, terms: Iterable[str]) -> list[Column]:
     }
     searches, alone = [], distinct
     if len(words) >= _WORTH_A_SHARED_PASS:
-        candidates = f"regexp_extract_all({quoted(text)}, r'{WORD_CHARACTER}{{{min(map(len, words))},}}', 0)"
-        listed = ", ".join(f"'{word}'" for word in sorted(words))
-        searches.append(F.expr(f"filter({candidates}, word -> word IN ({listed}))"))
+        searches.append(_listed_words(text, words))
         alone = alone - words
     if len(separable) >= _WORTH_A_SHARED_PASS:
-        pattern = f"{_could_start(separable)}(?=({_any_of(sorted(separable))}))"
+        pattern = f"{_could_start(separable)}(?=({_any_of(separable)}))"
         searches.append(F.regexp_extract_all(quoted(text), F.lit(pattern), 1))
         alone = alone - separable
     return searches + [F.regexp_extract_all(quoted(text), F.lit(_any_of([term])), 0) for term in sorted(alone)]
@@ -99,10 +112,13 @@ def mentions_any(text: Column | str, terms: Iterable[str]) -> Column:
 
 def cut_before_words(text: Column | str, words: Collection[str] = ()) -> Column:
     """Text of any case, cut before each word that could lower-case to one of ``words``, or before every word."""
+    any_word = f"(?<!{_WORD_CHARACTER_BEHIND})(?={WORD_CHARACTER})"
     # Beyond ASCII, Java's caseless matching misses a few letters that lower-casing would change.
     if not words or not all(map(str.isascii, words)):
-        return F.split(text, f"(?<!{_WORD_CHARACTER_BEHIND})(?={WORD_CHARACTER})")
-    return F.split(text, rf"(?iu){_could_start(words)}(?<!\w)(?={_any_of(sorted(set(words)))})")
+        return F.split(text, any_word)
+    listed = _any_of(words, check=lambda word: "")
+    general = F.split(text, rf"(?iu){_could_start(words)}(?<!\w)(?={listed}(?!\w)){any_word}")
+    return F.when(_is_ascii(text), F.split(text, rf"(?i)\b{_could_start(words)}(?={listed}\b)")).otherwise(general)
 
 
 def suffix_count(text: Column | str, suffixes: Sequence[str] = DRUG_SUFFIXES) -> Column:

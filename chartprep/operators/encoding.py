@@ -1,15 +1,14 @@
 """One-hot encoding. Fitting the vocabulary is apart from applying it, so that later data gets the same columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartprep.functions.demographics import or_unknown
-from chartprep.functions.names import named, quoted
+from chartprep.functions.names import named, quoted, unused_name
 from chartprep.operators.profiling import most_frequent
 from chartprep.operators.reshaping import melt_categories
 from chartprep.presets import ONE_HOT_COLUMNS, OTHER, OneHot
@@ -68,13 +67,6 @@ class Vocabulary:
         return cls(saved["prefixes"], [Indicator(**indicator) for indicator in saved["indicators"]])
 
 
-def _unused_name(label: str, taken: Iterable[str]) -> str:
-    """Spark ignores case in column names, so ``ins_private`` after ``ins_Private`` becomes ``ins_private__2``."""
-    folded = {name.upper().casefold() for name in taken}
-    candidates = (label if number == 1 else f"{label}__{number}" for number in count(1))
-    return next(name for name in candidates if name.upper().casefold() not in folded)
-
-
 def fit_vocabulary(df: DataFrame, specs: Sequence[OneHot] = ONE_HOT_COLUMNS, always_other: bool = False) -> Vocabulary:
     """Run one job that finds the most frequent values of each column that exists; ties go by code point.
 
@@ -97,13 +89,16 @@ def fit_vocabulary(df: DataFrame, specs: Sequence[OneHot] = ONE_HOT_COLUMNS, alw
             kept[OTHER] = kept.get(OTHER, 0) + other_rows
         for category in sorted(kept):
             label = f"{prefix}_{category}"
-            name = _unused_name(label, [*df.columns, *[indicator.name for indicator in indicators]])
+            name = unused_name(label, [*df.columns, *[indicator.name for indicator in indicators]])
             indicators.append(Indicator(column, category, label, name, kept[category]))
     return Vocabulary({spec.column: spec.prefix for spec in specs}, indicators)
 
 
 def encode(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the vocabulary's columns by their indicators, which go last."""
+    """Replace the vocabulary's columns by their indicators, which go last.
+
+    A value that the vocabulary does not know sets ``OTHER`` or, if there is no such indicator, none.
+    """
     places, indicators = {}, {}
     for column in vocabulary.prefixes:
         categories = F.lit([indicator.category for indicator in vocabulary.of(column)]).cast("array<string>")

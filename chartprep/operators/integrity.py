@@ -2,64 +2,67 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartprep.errors import require_columns
 from chartprep.functions.names import quoted
 from chartprep.functions.numbers import total
-from chartprep.operators.profiling import surplus_rows
+from chartprep.operators.cleaning import NUMBER_COLUMNS, coerce_and_count_losses
+from chartprep.operators.profiling import surplus_rows_sql
 
 RECORD_COLUMNS = ("subject_id", "hadm_id", "cleaned_text")
 
 # The least and greatest plausible length of a discharge summary.
 PLAUSIBLE_NOTE_CHARS = (100, 100_000)
 
-# Points out of 100 for each aspect of quality, and the findings of record_integrity that count against it.
-QUALITY_ASPECTS = {
-    "completeness": (30, ("missing_subject_id", "missing_hadm_id", "missing_text")),
-    "plausibility": (20, ("text_too_short", "text_too_long")),
-    "uniqueness": (25, ("duplicate_records",)),
-    "consistency": (25, ("admissions_with_several_patients",)),
+MAX_PLAUSIBLE_AGE = 110
+
+# Points out of 100 that each aspect contributes to the quality score.
+QUALITY_WEIGHTS = {"completeness": 30, "note_length": 20, "numbers": 15, "uniqueness": 20, "consistency": 15}
+
+# Checks of the cleaned table: the column that each needs, what it measures, and what the measure must be to pass.
+HEALTH_CHECKS = {
+    "min_text_chars": ("text_chars", "min(text_chars)", ">= 20"),
+    "duplicate_hadm_id": ("hadm_id", surplus_rows_sql("hadm_id"), "= 0"),
+    "min_age": ("age_at_admission", "min(age_at_admission)", ">= 0"),
+    "max_age": ("age_at_admission", "max(age_at_admission)", f"<= {MAX_PLAUSIBLE_AGE}"),
+    "mean_tokens": ("text_tokens", "avg(text_tokens)", ">= 50"),
+    "missing_lab_share": ("lab_summary", "avg(int(lab_summary IS NULL))", "<= 0.15D"),
 }
 
 
-def _if_present(df: DataFrame, column: str, measure: Column) -> Column:
-    return measure if column in df.columns else F.max(F.lit(None).cast("long"))
+def _if_present(df: DataFrame, column: str, measure: str) -> str:
+    return measure if column in df.columns else "max(bigint(NULL))"
 
 
 def ingest_checks(raw: DataFrame) -> DataFrame:
     """One row on a raw cohort: its shape, empty texts and repeated admissions, and the number of warnings."""
+    empty_texts = _if_present(raw, "cleaned_text", "count_if(cleaned_text = '')")
+    duplicates = _if_present(raw, "hadm_id", surplus_rows_sql("hadm_id"))
     return (
-        raw.agg(
-            F.count("*").alias("total_rows"),
-            F.lit(len(raw.drop("row_id").columns)).cast("long").alias("total_columns"),
-            _if_present(raw, "cleaned_text", F.expr("count_if(cleaned_text = '')")).alias("empty_texts"),
-            _if_present(raw, "hadm_id", surplus_rows("hadm_id")).alias("duplicate_hadm_ids"),
+        raw.selectExpr(
+            "count(*) AS total_rows",
+            f"{len(raw.drop('row_id').columns)}L AS total_columns",
+            f"{empty_texts} AS empty_texts",
+            f"{duplicates} AS duplicate_hadm_ids",
         )
         .withColumn("warnings", F.expr("if(empty_texts > 0, 1L, 0L) + if(duplicate_hadm_ids > 0, 1L, 0L)"))
         .withColumn("is_valid", F.expr("warnings = 0"))
     )
 
 
-def health_checks(cleaned: DataFrame) -> DataFrame:
-    """One row per check of the cleaned table: what was ``observed`` and whether it ``passed``.
+def health_checks(cleaned: DataFrame, checks: Mapping[str, tuple[str, str, str]] = HEALTH_CHECKS) -> DataFrame:
+    """One row per check, and one for missing columns: what was ``observed`` and whether it ``passed``.
 
     A check with nothing to measure passes.
     """
     missing = sum(name not in cleaned.columns for name in ("hadm_id", "cleaned_text"))
-    checks = {
-        "missing_columns": (F.lit(missing), "= 0"),
-        "min_text_chars": (_if_present(cleaned, "text_chars", F.min("text_chars")), ">= 20"),
-        "duplicate_hadm_id": (_if_present(cleaned, "hadm_id", surplus_rows("hadm_id")), "= 0"),
-        "min_age": (_if_present(cleaned, "age_at_admission", F.min("age_at_admission")), ">= 0"),
-        "max_age": (_if_present(cleaned, "age_at_admission", F.max("age_at_admission")), "<= 110"),
-        "mean_tokens": (_if_present(cleaned, "text_tokens", F.avg("text_tokens")), ">= 50"),
-        "missing_lab_share": (_if_present(cleaned, "lab_summary", F.expr("avg(int(lab_summary IS NULL))")), "<= 0.15D"),
-    }
-    observed = cleaned.agg(*[measure.alias(name) for name, (measure, _) in checks.items()])
-    rows = ", ".join(f"'{name}', double({name}), ({name} {test}) IS NOT FALSE" for name, (_, test) in checks.items())
-    return observed.selectExpr(f"stack({len(checks)}, {rows}) AS (check_name, observed, passed)")
+    measures = [f"{_if_present(cleaned, column, measure)} AS {name}" for name, (column, measure, _) in checks.items()]
+    observed = cleaned.selectExpr(f"{missing} AS missing_columns", *measures)
+    tests = {"missing_columns": "= 0"} | {name: test for name, (_, _, test) in checks.items()}
+    rows = ", ".join(f"'{name}', double({name}), ({name} {test}) IS NOT FALSE" for name, test in tests.items())
+    return observed.selectExpr(f"stack({len(tests)}, {rows}) AS (check_name, observed, passed)")
 
 
 def record_integrity(raw: DataFrame, plausible_chars: tuple[int, int] = PLAUSIBLE_NOTE_CHARS) -> DataFrame:
@@ -90,23 +93,38 @@ def record_integrity(raw: DataFrame, plausible_chars: tuple[int, int] = PLAUSIBL
     )
 
 
-def quality_score(
-    findings: DataFrame, aspects: Mapping[str, tuple[float, Sequence[str]]] = QUALITY_ASPECTS
-) -> DataFrame:
-    """Condense ``record_integrity`` into a ``quality_score`` from 0 to 100, the weighted mean of one score per aspect.
+def quality_score(raw: DataFrame, weights: Mapping[str, float] = QUALITY_WEIGHTS) -> DataFrame:
+    """One row with a ``quality_score`` from 0 to 100: the weighted mean percentage of rows that pass each aspect.
+
+    - ``completeness``: the row has a patient, an admission and a note.
+    - ``note_length``: its note, if any, is of plausible length.
+    - ``numbers``: those that it has are readable and possible.
+    - ``uniqueness``: it is not a further row of its admission.
+    - ``consistency``: no other patient claims its admission.
 
-    An aspect loses one of its 100 for each finding per hundred rows. An empty cohort is of no use and scores 0.
+    An empty cohort is of no use and scores 0.
     """
-    scores = findings.selectExpr(
-        "rows AS row_count",
-        *[
-            f"100D * greatest(1D - try_divide({' + '.join(faults)}, rows), 0D) AS {aspect}"
-            for aspect, (_, faults) in aspects.items()
-        ],
+    require_columns(raw, RECORD_COLUMNS, "the cohort")
+    absent = {name: F.lit(None).cast("long") for name in NUMBER_COLUMNS if name not in raw.columns}
+    stays = coerce_and_count_losses(raw.withColumns(absent)).withColumn("_chars", F.length("cleaned_text"))
+    shortest, longest = PLAUSIBLE_NOTE_CHARS
+    failing_rows = {
+        "completeness": "count_if(subject_id IS NULL OR hadm_id IS NULL OR coalesce(_chars, 0) = 0)",
+        "note_length": f"count_if(_chars > 0 AND _chars NOT BETWEEN {shortest} AND {longest})",
+        "numbers": f"""count_if(unreadable > 0 OR least({", ".join(NUMBER_COLUMNS)}) < 0
+            OR age_at_admission > {MAX_PLAUSIBLE_AGE} OR abnormal_lab_count > total_labs)""",
+        "uniqueness": "greatest(count(hadm_id) - 1, 0)",
+        "consistency": "if(min(subject_id) < max(subject_id), count(hadm_id), 0)",
+    }
+    per_admission = stays.groupBy("hadm_id").agg(
+        F.count("*").alias("n"), *[F.expr(f"{failing_rows[aspect]} AS {aspect}") for aspect in weights]
+    )
+    scores = per_admission.selectExpr(
+        *[f"coalesce(100 - try_divide(100 * sum({aspect}), sum(n)), 0) AS {aspect}" for aspect in weights],
+        "coalesce(sum(n), 0) AS row_count",
     )
-    points = sum(weight for weight, _ in aspects.values())
-    overall = sum(F.col(aspect) * weight for aspect, (weight, _) in aspects.items()) / points
-    return scores.select(overall.alias("quality_score"), *aspects, "row_count")
+    overall = sum(F.col(aspect) * weight for aspect, weight in weights.items()) / sum(weights.values())
+    return scores.select(overall.alias("quality_score"), "*")
 
 
 def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

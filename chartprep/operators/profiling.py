@@ -46,9 +46,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
 
     The counts are exact: they are combined before the shuffle, so a sketch would save nothing.
     """
-    values = df.select(column).dropna()
-    counts = values.groupBy(column).agg(F.count("*").alias("row_count"))
-    with_total = counts.withColumn("total_rows", values.agg(F.count("*")).scalar())
+    counts = df.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("row_count"))
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("row_count")).scalar())
     return with_total.where(F.col("row_count") / F.col("total_rows") >= min_share)
 
 
@@ -191,7 +190,7 @@ def key_profile(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def surplus_rows(key: str) -> Column:
-    """Aggregate: the number of rows beyond the first of each key, null being one key."""
+def surplus_rows_sql(key: str) -> str:
+    """SQL for an aggregate: the number of rows beyond the first of each key, null being one key."""
     name = quoted(key)
-    return F.expr(f"count(*) - count(DISTINCT {name}) - least(count(*) - count({name}), 1)")
+    return f"count(*) - count(DISTINCT {name}) - least(count(*) - count({name}), 1)"

@@ -21,23 +21,18 @@ def section_column(heading: str) -> str:
     return re.sub(r"\W+", "_", heading)
 
 
-def _with_bodies(notes: DataFrame, text: str, headings: Sequence[str]) -> DataFrame:
-    """Add ``_bodies``: for each heading the untrimmed text after its first occurrence, or null."""
+def _cut_at_headings(notes: DataFrame, headings: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The notes, and an array with the untrimmed text after the first occurrence of each heading, or null."""
     before_heading = rf"\n[ \t]*+(?=(?i:{'|'.join(map(re.escape, headings))}):)"
     # The two line feeds let a heading open the text, and keep the piece before the first heading from looking like one.
-    pieces = F.split(F.concat(F.lit("\n\n"), text), before_heading)
+    pieces = F.split(F.concat(F.lit("\n\n"), "text"), before_heading)
     titles = F.transform("_pieces", lambda piece: F.lower(F.substring_index(piece, ":", 1)))
 
     def body(heading: Column) -> Column:
         piece = F.get("_pieces", (F.array_position("_titles", F.lower(heading)) - 1).cast("int"))
         return F.substr(piece, F.length(heading) + 2)
 
-    return (
-        notes.withColumn("_pieces", pieces)
-        .withColumn("_titles", titles)
-        .withColumn("_bodies", F.transform(F.lit(list(headings)), body))
-        .drop("_pieces", "_titles")
-    )
+    return notes.withColumn("_pieces", pieces).withColumn("_titles", titles), F.transform(F.lit(list(headings)), body)
 
 
 def extract_sections(notes: DataFrame, headings: Sequence[str] = SECTION_HEADINGS) -> DataFrame:
@@ -46,11 +41,10 @@ def extract_sections(notes: DataFrame, headings: Sequence[str] = SECTION_HEADING
     A heading counts, in any ASCII case, at the start of a line and directly before a colon. A body runs to the next
     heading that counts. A repeated heading ends the body before it but gives no second row.
     """
+    cut, bodies = _cut_at_headings(notes, headings)
     return (
-        _with_bodies(notes, "text", headings)
-        # An inner explode would add a filter on the array, which Spark would compute a second time at the scan.
-        .select("row_id", F.posexplode_outer("_bodies").alias("slot", "body"))
-        .where("(body IS NULL) IS FALSE")
+        cut.select("row_id", F.posexplode(bodies).alias("slot", "body"))
+        .where("body IS NOT NULL")
         .select("row_id", slot_name(headings).alias("section"), trim_space("body").alias("body"))
     )
 
@@ -61,25 +55,16 @@ class _Speller(NamedTuple):
     long_forms: Column
     short_forms: Sequence[str] = ()
 
-    def pieces(self, text: Column | str) -> Column:
-        """The text as an array of stretches, each with the ``expansion`` of its first ``word`` and the ``rest``."""
-
-        def parsed(piece: Column, word: Column) -> Column:
-            expansion = F.try_element_at(self.long_forms, F.lower(word))
-            rest = F.substr(piece, F.length(word) + 1)
-            return F.struct(word.alias("word"), expansion.alias("expansion"), rest.alias("rest"))
+    def stretches(self, text: Column | str) -> Column:
+        """The spelled-out text as an array of stretches, each with its ``text`` and whether a word was ``replaced``."""
 
-        first_word = f"^{WORD_CHARACTER}*"
-        cut = F.transform(
-            cut_before_words(text, self.short_forms),
-            lambda piece: F.struct(piece.alias("piece"), F.regexp_extract(piece, first_word, 0).alias("word")),
-        )
-        return F.transform(cut, lambda item: parsed(item["piece"], item["word"]))
+        def spell(stretch: Column) -> Column:
+            word = F.regexp_extract(stretch, f"^{WORD_CHARACTER}*", 0)
+            long_form = F.try_element_at(self.long_forms, F.lower(word))
+            spelled = F.concat(long_form, F.substr(stretch, F.length(word) + 1))
+            return F.struct(F.coalesce(spelled, stretch).alias("text"), F.isnotnull(long_form).alias("replaced"))
 
-
-def _joined(pieces: Column | str) -> Column:
-    spelled = F.transform(pieces, lambda piece: F.concat(F.coalesce(piece["expansion"], piece["word"]), piece["rest"]))
-    return F.array_join(spelled, "")
+        return F.transform(cut_before_words(text, self.short_forms), spell)
 
 
 def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_inline: int) -> tuple[DataFrame, _Speller]:
@@ -108,10 +93,11 @@ def expand_abbreviations(
     Each whole word whose lower-case form is listed is replaced, and inserted text is not expanded again.
     """
     prepared, speller = _with_speller(notes, abbreviations, max_inline)
-    return prepared.withColumn("_pieces", speller.pieces("text")).select(
+    replaced = F.array_remove("_stretches.replaced", False)
+    return prepared.withColumn("_stretches", speller.stretches("text")).select(
         *notes.columns,
-        _joined("_pieces").alias("expanded_text"),
-        F.expr("bigint(coalesce(array_size(array_compact(_pieces.expansion)), 0)) AS replacements"),
+        F.array_join("_stretches.text", "").alias("expanded_text"),
+        F.zeroifnull(F.array_size(replaced)).cast("long").alias("replacements"),
     )
 
 
@@ -125,19 +111,15 @@ def structure_notes(
 
     ``completeness`` is the share of sections that have content, and ``word_count`` the words in all of them.
     """
-    unmarked = notes.withColumn("text", strip_markers("text"))
-    prepared, speller = _with_speller(unmarked, abbreviations, max_inline)
-    sections = F.transform("_bodies", lambda body: normalize(_joined(speller.pieces(body))))
+    prepared, speller = _with_speller(notes.withColumn("text", strip_markers("text")), abbreviations, max_inline)
+    cut, bodies = _cut_at_headings(prepared, headings)
+    sections = F.transform(bodies, lambda body: normalize(F.array_join(speller.stretches(body)["text"], "")))
     filled = F.filter("_sections", lambda section: section != "")
-    return (
-        _with_bodies(prepared, "text", headings)
-        .withColumn("_sections", sections)
-        .select(
-            "row_id",
-            "subject_id",
-            "hadm_id",
-            *[F.get("_sections", slot).alias(section_column(heading)) for slot, heading in enumerate(headings)],
-            (F.size(filled) / len(headings)).alias("completeness"),
-            normalized_token_count(F.array_join(filled, " ")).alias("word_count"),
-        )
+    return cut.withColumn("_sections", sections).select(
+        "row_id",
+        "subject_id",
+        "hadm_id",
+        *[F.get("_sections", slot).alias(section_column(heading)) for slot, heading in enumerate(headings)],
+        (F.size(filled) / len(headings)).alias("completeness"),
+        normalized_token_count(F.array_join(filled, " ")).alias("word_count"),
     )

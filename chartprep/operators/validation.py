@@ -10,7 +10,7 @@ from chartprep import presets
 from chartprep.functions.names import quoted
 from chartprep.functions.numbers import double_sql, number_sql
 from chartprep.operators.joins import flag_repeated
-from chartprep.operators.profiling import surplus_rows
+from chartprep.operators.profiling import surplus_rows_sql
 
 
 @dataclass(frozen=True)
@@ -103,10 +103,11 @@ class ValidationReport:
 
 
 def validate(df: DataFrame, rules: Rules = DEFAULT_RULES) -> ValidationReport:
-    """Run one job that counts all faulty cells, and one that shuffles only the key to count its repeats."""
+    """Run one job that counts the table's faulty cells and repeated keys, in a single scan."""
     ranges = rules.out_of_range(df)
-    rows, non_binary, nulls, *out_of_range = df.selectExpr(
+    rows, duplicates, non_binary, nulls, *out_of_range = df.selectExpr(
         "count(*)",
+        surplus_rows_sql(rules.key) if rules.key in df.columns else "NULL",
         f"coalesce(sum({_how_many(rules.non_binary(df).values())}), 0) AS non_binary",
         f"coalesce(sum({_how_many(rules.unset(df).values())}), 0) AS nulls",
         *[f"count_if({condition})" for condition in ranges.values()],
@@ -116,7 +117,7 @@ def validate(df: DataFrame, rules: Rules = DEFAULT_RULES) -> ValidationReport:
         columns=len(df.drop("row_id").columns),
         missing_columns=[name for name in rules.critical_columns if name not in df.columns],
         key=rules.key,
-        duplicate_keys=df.agg(surplus_rows(rules.key)).first()[0] if rules.key in df.columns else None,
+        duplicate_keys=duplicates,
         range_issues=dict(zip(ranges, out_of_range, strict=True)),
         indicator_columns=len(rules.indicators(df)),
         non_binary_cells=non_binary,
@@ -124,17 +125,23 @@ def validate(df: DataFrame, rules: Rules = DEFAULT_RULES) -> ValidationReport:
     )
 
 
-def row_issues(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ids of each row that breaks a rule, with one 0/1 column per rule. Every row of a repeated key is listed."""
+def row_issues(df: DataFrame, rules: Rules = DEFAULT_RULES, keys_repeat: bool = True) -> DataFrame:
+    """The ids of each row that breaks a rule, with one 0/1 column per rule. Every row of a repeated key is listed.
+
+    Turn ``keys_repeat`` off if the keys are known to be unique. The result then needs no shuffle.
+    """
     ids = [name for name in dict.fromkeys([*presets.ID_COLUMNS, rules.key]) if name in df.columns]
     faults = rules.row_faults(df)
     flags = [f"tinyint({condition}) AS {quoted(name)}" for name, condition in faults.items()]
     faulty = df.where(rules.any_fault(df))
     if rules.key not in df.columns:
         return faulty.selectExpr(*ids, *flags)
+    duplicate = quoted(f"{rules.key}__duplicate")
+    if not keys_repeat:
+        return faulty.selectExpr(*ids, f"0Y AS {duplicate}", *flags)
     # Most rows are sound. Kept apart, they take only their ids into the search for repeated keys.
     sound = flag_repeated(df.where(f"NOT {rules.any_fault(df)}"), rules.key, "_repeated", among=df).where("_repeated")
-    leading = [*ids, f"tinyint(_repeated) AS {quoted(rules.key + '__duplicate')}"]
+    leading = [*ids, f"tinyint(_repeated) AS {duplicate}"]
     return (
         flag_repeated(faulty, rules.key, "_repeated", among=df)
         .selectExpr(*leading, *flags)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartprep.operators.cohort import build_cohort
 from chartprep.operators.integrity import ingest_checks
 from chartprep.sources.files import write_json
-from chartprep.sources.store import write_table
+from chartprep.sources.store import STAGE_FORMATS, write_table
 from chartprep.sources.tables import Hospital
 
 COHORT_TABLE = "cohort"
@@ -21,7 +21,7 @@ def acquire(
     source: str | Hospital,
     output_dir: str,
     limit: int | None = None,
-    formats: Sequence[str] = ("parquet", "csv"),
+    formats: Sequence[str] = STAGE_FORMATS,
 ) -> DataFrame:
     """Build the raw cohort, one row per admission that has a discharge summary.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartprep.errors import require_columns
 from chartprep.operators.encoding import Vocabulary, fit_vocabulary
 from chartprep.operators.features import build_features
-from chartprep.sources.store import read_table, write_table
+from chartprep.sources.store import STAGE_FORMATS, read_table, write_table
 
 FEATURE_TABLE = "features"
 VOCABULARY_FILE = "vocabulary.json"
@@ -19,7 +19,7 @@ def featurize(
     output_dir: str,
     with_sections: bool = False,
     vocabulary_path: str | None = None,
-    formats: Sequence[str] = ("csv",),
+    formats: Sequence[str] = STAGE_FORMATS,
 ) -> DataFrame:
     """Derive text shape, keyword counts, severity measures and one-hot demographics from the cleaned table.
 

@@ -9,7 +9,7 @@ from chartprep.operators.cleaning import cleaning_summary, tidy, usable_stays
 from chartprep.operators.integrity import health_checks
 from chartprep.presets import MIN_NOTE_CHARS
 from chartprep.sources.files import write_json
-from chartprep.sources.store import read_table, write_table
+from chartprep.sources.store import STAGE_FORMATS, read_table, write_table
 
 CLEANED_TABLE = "cleaned"
 INTERMEDIATE_TABLE = "deduplicated"
@@ -22,7 +22,7 @@ def preprocess(
     source: str | DataFrame,
     output_dir: str,
     min_chars: int = MIN_NOTE_CHARS,
-    formats: Sequence[str] = ("csv",),
+    formats: Sequence[str] = STAGE_FORMATS,
     keep_intermediate: bool = True,
 ) -> DataFrame:
     """Clean a raw cohort: normalize the text, drop stubs and repeated admissions, and type the numbers.

@@ -11,7 +11,7 @@ from chartprep.operators import splitting
 from chartprep.operators.splitting import DEFAULT_RATIOS, Ratios
 from chartprep.presets import SEED, SPLITS
 from chartprep.sources.files import write_json
-from chartprep.sources.store import Parts, read_table, write_table
+from chartprep.sources.store import STAGE_FORMATS, Parts, current_version, read_table, write_table
 
 SPLITS_TABLE = "splits"
 BY_SPLIT = Parts("split", SPLITS)
@@ -26,7 +26,7 @@ def split(
     ratios: Ratios = DEFAULT_RATIOS,
     seed: int = SEED,
     stratify: bool = False,
-    formats: Sequence[str] = ("csv",),
+    formats: Sequence[str] = STAGE_FORMATS,
 ) -> DataFrame:
     """Divide a feature table into train, val and test by patient.
 
@@ -69,17 +69,22 @@ def extend_split(
     assignment_table: str,
     ratios: Ratios = DEFAULT_RATIOS,
     seed: int = SEED,
+    start_from: str | DataFrame | None = None,
 ) -> DataFrame:
     """Add the input's new patients to a stored assignment of ``subject_id`` to ``split``, moving nobody.
 
-    The first run creates the assignment. A run that finds no new patient writes nothing.
+    The first run creates the assignment, taking over any earlier one given as ``start_from``. A later run that finds
+    no new patient writes nothing.
     """
     rows = read_table(spark, source)
     require_columns(rows, ["subject_id"], "the feature table")
-    try:
-        assignment = read_table(spark, assignment_table)
-    except FileNotFoundError:
-        everyone = rows.select("subject_id").distinct()
-        return write_table(splitting.split_by_patient(everyone, ratios, seed), assignment_table)
+    if stored := current_version(spark, assignment_table):
+        assignment = stored.read(spark)
+    elif start_from is not None:
+        assignment = read_table(spark, start_from).select("subject_id", "split")
+    else:
+        assignment = rows.selectExpr("subject_id", "'' AS split").limit(0)
     newcomers = splitting.assign_new_patients(assignment, rows, ratios, seed)
-    return assignment if newcomers.isEmpty() else write_table(assignment.unionByName(newcomers), assignment_table)
+    if stored and newcomers.isEmpty():
+        return assignment
+    return write_table(assignment.unionByName(newcomers), assignment_table)

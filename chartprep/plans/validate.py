@@ -30,7 +30,8 @@ def validate(
     features = read_table(spark, source)
     report = validation.validate(features, rules)
     if report.has_failing_rows:
-        write_table(validation.row_issues(features, rules), issues_table, ["csv"], quote_all=False)
+        issues = validation.row_issues(features, rules, keys_repeat=bool(report.duplicate_keys))
+        write_table(issues, issues_table, ["csv"], quote_all=False)
     document = {
         "metrics": report.metrics(),
         "missing_columns": report.missing_columns,
@@ -50,9 +51,8 @@ def audit(spark: SparkSession, source: str | DataFrame, output_dir: str) -> Data
 
     Stores ``integrity_report.json`` and the counts as ``integrity_summary``.
     """
-    counts = record_integrity(read_table(spark, source)).first().asDict()
-    findings = small_table(spark, [list(counts.values())], ", ".join(f"{name} BIGINT" for name in counts))
-    scores = quality_score(findings).first().asDict()
+    cohort = read_table(spark, source)
+    counts, scores = record_integrity(cohort).first().asDict(), quality_score(cohort).first().asDict()
     write_json(spark, f"{output_dir}/integrity_report.json", {"findings": counts, "scores": scores})
     summary = small_table(spark, list(counts.items()), "metric STRING, observed BIGINT")
     return write_table(summary.coalesce(1), f"{output_dir}/integrity_summary", ["csv"], quote_all=False)

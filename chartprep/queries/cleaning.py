@@ -15,7 +15,7 @@ def cleaned_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table: normalized text, no stubs, one row per admission and typed numbers."""
-    return preprocess(spark, source_path(data_dir, "cohort_extract"), scratch_folder(spark, "cleaned"))
+    return preprocess(spark, source_path(data_dir, "cohort_extract"), scratch_folder(spark, "cleaned"), formats=["csv"])
 
 
 def coerce_extract_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

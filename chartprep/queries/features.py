@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartprep.operators.cleaning import tidy, usable_stays
 from chartprep.operators.cohort import with_gender
 from chartprep.operators.encoding import Vocabulary, decode, encode, fit_vocabulary
 from chartprep.operators.features import with_severity
 from chartprep.operators.splitting import with_split
 from chartprep.plans.featurize import VOCABULARY_FILE, featurize
 from chartprep.presets import ONE_HOT_COLUMNS
-from chartprep.queries.cleaning import cleaned_extract
 from chartprep.sources.scratch import materialize, scratch_folder
 from chartprep.sources.store import write_table
 from chartprep.sources.tables import read_source, read_sources, small_table, spread
@@ -16,9 +16,9 @@ from chartprep.sources.tables import read_source, read_sources, small_table, spr
 
 def engineer_features(spark: SparkSession, data_dir: str, with_sections: bool = False) -> DataFrame:
     """The features of the cleaned delivered cohort, with the one-hot columns that are set listed in ``indicators``."""
-    cleaned = materialize(cleaned_extract(spark, data_dir))
+    cleaned = materialize(tidy(usable_stays(read_source(spark, data_dir, "cohort_extract"))))
     folder = scratch_folder(spark, "features")
-    features = featurize(spark, spread(cleaned, "hadm_id"), folder, with_sections)
+    features = featurize(spark, spread(cleaned, "hadm_id"), folder, with_sections, formats=["csv"])
     vocabulary = Vocabulary.load(spark, f"{folder}/{VOCABULARY_FILE}")
     one_hot = [indicator.name for indicator in vocabulary.indicators]
     return features.withColumn("indicators", vocabulary.encoded_labels()).drop(*one_hot)

@@ -59,8 +59,8 @@ def record_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overall_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One score from 0 to 100 for the delivered cohort, higher being better, and its four parts."""
-    return integrity.quality_score(integrity.record_integrity(read_source(spark, data_dir, "cohort_extract")))
+    """One score from 0 to 100 for the delivered cohort, higher being better, and its five parts."""
+    return integrity.quality_score(read_source(spark, data_dir, "cohort_extract"))
 
 
 def identifier_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

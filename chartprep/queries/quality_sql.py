@@ -2,7 +2,7 @@
 
 from chartprep.presets import CRITICAL_FEATURE_COLUMNS, FEATURE_BOUNDS
 from chartprep.queries import shared_sql as sql
-from chartprep.queries.cleaning_sql import CLEANED_NOTES
+from chartprep.queries.cleaning_sql import CLEANED_NOTES, COERCED_NUMBERS
 
 
 def _column_count(table: str, condition: str) -> str:
@@ -100,22 +100,27 @@ RECORD_INTEGRITY = _metrics(
     },
 )
 
-
-def _aspect(findings: str) -> str:
-    return f"greatest(100 - 100 * ({findings}) / nullif(n['rows'], 0), 0)"
-
+_ASPECT_FAULTS = {
+    "completeness": "subject_id IS NULL OR hadm_id IS NULL OR coalesce(cleaned_text, '') = ''",
+    "note_length": "length(cleaned_text) BETWEEN 1 AND 99 OR length(cleaned_text) > 100000",
+    "numbers": """unreadable > 0 OR age_at_admission NOT BETWEEN 0 AND 110 OR total_labs < 0 OR diagnosis_count < 0
+        OR abnormal_lab_count < 0 OR abnormal_lab_count > total_labs""",
+    "uniqueness": "hadm_id IS NOT NULL AND row_number() OVER (PARTITION BY hadm_id) > 1",
+    "consistency": "hadm_id IS NOT NULL AND count(DISTINCT subject_id) OVER (PARTITION BY hadm_id) > 1",
+}
 
 QUALITY_SCORE = f"""
-WITH found AS (SELECT map(list(metric), list(observed)) AS n FROM ({RECORD_INTEGRITY})),
+WITH judged AS (
+    SELECT {", ".join(f"if({fault}, 0, 100) AS {aspect}" for aspect, fault in _ASPECT_FAULTS.items())}
+    FROM ({COERCED_NUMBERS}) JOIN (SELECT row_id, subject_id, cleaned_text FROM cohort_extract) USING (row_id)
+),
 aspects AS (
-    SELECT {_aspect("n['missing_subject_id'] + n['missing_hadm_id'] + n['missing_text']")} AS completeness,
-           {_aspect("n['text_too_short'] + n['text_too_long']")} AS plausibility,
-           {_aspect("n['duplicate_records']")} AS uniqueness,
-           {_aspect("n['admissions_with_several_patients']")} AS consistency,
-           n['rows'] AS row_count
-    FROM found
+    SELECT {", ".join(f"coalesce(avg({aspect}), 0) AS {aspect}" for aspect in _ASPECT_FAULTS)}, count(*) AS row_count
+    FROM judged
 )
-SELECT 0.3 * completeness + 0.2 * plausibility + 0.25 * uniqueness + 0.25 * consistency AS quality_score, * FROM aspects
+SELECT 0.3 * completeness + 0.2 * note_length + 0.15 * numbers + 0.2 * uniqueness + 0.15 * consistency
+           AS quality_score, *
+FROM aspects
 """
 
 _LINKS = {

@@ -8,7 +8,6 @@ from chartprep.operators.scaling import feature_balance
 from chartprep.plans.split import extend_split, split, write_split_report
 from chartprep.presets import ID_COLUMNS
 from chartprep.sources.scratch import scratch_folder
-from chartprep.sources.store import write_table
 from chartprep.sources.tables import read_source, read_sources, source_path
 
 
@@ -17,16 +16,19 @@ def assigned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.with_split(*read_sources(spark, data_dir, "feature_extract", "frozen_splits"))
 
 
+def _split_delivered(spark: SparkSession, data_dir: str, stratify: bool) -> DataFrame:
+    source = source_path(data_dir, "feature_extract")
+    return split(spark, source, scratch_folder(spark, "splits"), stratify=stratify, formats=["csv"])
+
+
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered feature row's place in a 70/15/15 split by patient."""
-    stored = split(spark, source_path(data_dir, "feature_extract"), scratch_folder(spark, "splits"))
-    return stored.select(*ID_COLUMNS, "split")
+    return _split_delivered(spark, data_dir, stratify=False).select(*ID_COLUMNS, "split")
 
 
 def split_dataset_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """``split_dataset`` with the same mix of admission types in all three splits."""
-    stored = split(spark, source_path(data_dir, "feature_extract"), scratch_folder(spark, "splits"), stratify=True)
-    return stored.select(*ID_COLUMNS, "stratum", "split")
+    return _split_delivered(spark, data_dir, stratify=True).select(*ID_COLUMNS, "stratum", "split")
 
 
 def patient_main_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,6 @@ def split_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_frozen_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's split before and after the newly delivered ones join a stored copy of the frozen assignment."""
     features, frozen = read_sources(spark, data_dir, "feature_extract", "frozen_splits")
-    table = f"{scratch_folder(spark, 'assignment')}/patients"
-    write_table(frozen, table)
+    extended = extend_split(spark, features, scratch_folder(spark, "assignment"), start_from=frozen)
     previous = frozen.withColumnRenamed("split", "previous_split")
-    extended = splitting.with_split(extend_split(spark, features, table), previous, "left")
-    return extended.select("subject_id", "previous_split", "split")
+    return splitting.with_split(extended, previous, "left").select("subject_id", "previous_split", "split")

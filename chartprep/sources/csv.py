@@ -4,13 +4,14 @@ Quotes, backslashes, line breaks, outer white space and words such as ``NA`` all
 that an empty string reads back as null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chartprep.functions.names import quoted
+from chartprep.errors import MissingColumnsError
+from chartprep.functions.names import named, quoted, unused_name
 from chartprep.functions.numbers import parse_whole_number
 from chartprep.sources.schemas import stage_column_type
 
@@ -40,20 +41,32 @@ def read_csv(
     return rows.select(*map(quoted, columns)) if columns else rows
 
 
-def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
+def _typed(name: str, kind: str) -> Column:
+    if kind == "bigint":
+        return parse_whole_number(name)
+    # A flag written as 1.0 is 1. One written as 0.5 must not pass for 0, so it becomes null.
+    is_flag = kind in ("tinyint", "smallint")
+    return (F.regexp_replace(quoted(name), r"\.0*$", "") if is_flag else named(name)).try_cast(kind)
+
+
+def read_delivered_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a stage table that another tool wrote as CSV, with any kind of record end.
 
-    The header says which columns there are, and each gets its declared type. Nothing is inferred from the values, so
-    codes keep their leading zeros. A count written as ``12.0`` is 12, and an unreadable value is null.
+    The header says which columns there are, and each gets its declared type; ``types`` declares any of your own.
+    Nothing is inferred from the values, so codes keep their leading zeros. A count written as ``12.0`` is 12, and an
+    unreadable value is null.
     """
-    dialect = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
-    header = spark.read.options(**{**dialect, "header": False}, multiLine=True).csv(path).first()
-    names = [name or f"_c{position}" for position, name in enumerate(header)]
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.options(**dialect, multiLine=True, mode="FAILFAST").schema(as_text).csv(path)
+    dialect = {option: value for option, value in _DIALECT.items() if option not in ("lineSep", "header")}
+    header = spark.read.options(**dialect).csv(path, multiLine=True).first()
+    if header is None:
+        raise MissingColumnsError(f"{path} has no header")
+    names: list[str] = []
+    for title in header:
+        names.append(unused_name(title or "unnamed", names))
 
-    def typed(name: str):
-        kind = stage_column_type(name)
-        return (parse_whole_number(name) if kind.endswith("int") else F.expr(quoted(name))).try_cast(kind).alias(name)
-
-    return rows.select(*map(typed, names))
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    # Unless a column had to be renamed, Spark can check that every file has this same header.
+    rows = spark.read.options(**dialect).csv(
+        path, as_text, header=True, multiLine=True, mode="FAILFAST", enforceSchema=names != list(header)
+    )
+    return rows.withColumns({name: _typed(name, (types or {}).get(name) or stage_column_type(name)) for name in names})

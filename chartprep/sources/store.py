@@ -22,6 +22,9 @@ from chartprep.sources.csv import read_csv, read_delivered_csv, write_csv
 # The formats of stored tables, the best to read first.
 FORMATS = ("parquet", "json", "csv")
 
+# What a stage stores unless told otherwise: Parquet for the next stage, and CSV for people and other tools.
+STAGE_FORMATS = ("parquet", "csv")
+
 _MANIFEST = "_manifest.json"
 
 
@@ -101,6 +104,8 @@ def write_table(
         raise ValueError(f"formats must be among {FORMATS}, got {formats}")
     spark = df.sparkSession
     taken = _version_names(spark, table)
+    if not taken and files.holds(spark, table, "*.{parquet,json,csv}"):
+        raise FileExistsError(f"{table} holds other data; a stored table needs a folder of its own")
     name = f"v{int(taken[0][1:]) + 1 if taken else 1:06d}"
     ordered = [file_format for file_format in FORMATS if file_format in formats]
     version = Version(table, name, df.schema, ordered, parts.column if parts else None, dict(details or {}))

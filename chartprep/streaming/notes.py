@@ -43,10 +43,11 @@ def delivered_stay_table(table: str) -> KeyedTable:
 
 def merge_deliveries(stays: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
     """Keep each admission's usable row of lowest ``row_id``, normalized, and count its usable ``deliveries``."""
-    usable = with_normalized_text(drop_stubs(stays)).selectExpr(
-        "hadm_id", "row_id", "subject_id", "cleaned_text", "text_chars", "1L AS deliveries"
+    usable = drop_stubs(stays).selectExpr("hadm_id", "row_id", "subject_id", "cleaned_text", "1L AS deliveries")
+    # A batch is read twice, to pick and to count. Normalizing within the batch lets the count skip that work.
+    return upsert_into(
+        usable, delivered_stay_table(table), every, lambda batch: with_normalized_text(batch).drop("text_tokens")
     )
-    return upsert_into(usable, delivered_stay_table(table), every)
 
 
 def pair_with_admissions(

@@ -23,7 +23,7 @@ TIMES = (None, *[datetime(year, month, 1, 0, 0, 0, month - 1) for year in (2122,
 
 _ROWS = {
     "patients": 24, "admissions": 50, "noteevents": 240, "labevents": 900, "d_labitems": 18, "diagnoses_icd": 300,
-    "cohort_extract": 150, "feature_extract": 120, "frozen_splits": 20,
+    "cohort_extract": 150, "feature_extract": 400, "frozen_splits": 20,
 }
 _TERMS = ("pain", "pain", "chest pain", "no no", "no", "x-ray", "b.i.d", "April", "", " ", "-", "absent", "é")
 _ABBREVIATIONS = {
@@ -32,7 +32,9 @@ _ABBREVIATIONS = {
 
 
 def random_text(rng: random.Random, longest: int = 60) -> str:
-    return "".join(rng.choices(FRAGMENTS, k=rng.randint(0, longest)))
+    """About half the texts are pure ASCII, for which some functions have a way of their own."""
+    fragments = rng.choice([FRAGMENTS, list(filter(str.isascii, FRAGMENTS))])
+    return "".join(rng.choices(fragments, k=rng.randint(0, longest)))
 
 
 def random_texts(count: int, seed: int = 0) -> list[str | None]:
@@ -50,7 +52,9 @@ def _value(rng: random.Random, table: str, field: pa.Field):
     if pa.types.is_timestamp(field.type):
         return rng.choice(BIRTHS if name == "dob" else TIMES)
     if table == "feature_extract" and name in FEATURES and rng.random() < 0.97:
-        return rng.randint(0, 1) if name in (*INDICATORS, "abnormal_lab_ratio") else rng.randint(1, 20)
+        if name in (*INDICATORS, "abnormal_lab_ratio"):
+            return rng.randint(0, 1)
+        return rng.randint(1, 2000 if name == "text_chars" else 20)
     if not pa.types.is_string(field.type):
         return rng.choice([None, -1, 0, 1, 2, 3, float("nan") if pa.types.is_floating(field.type) else 100])
     choices = {
@@ -82,6 +86,10 @@ def write_awkward_tables(layout_dir: str, folder: Path, seed: int = 0) -> None:
     for note in tables["noteevents"]:
         if rng.random() < 0.8:
             note["subject_id"] = owners.get(note["hadm_id"])
+    # Emergencies mention more symptoms, which gives a model something to learn.
+    for record in tables["feature_extract"]:
+        if record["adm_emergency"] == 1 and record["kw_symptoms"]:
+            record["kw_symptoms"] += 8
     for table, rows in tables.items():
         schema = pq.read_schema(f"{layout_dir}/{table}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")

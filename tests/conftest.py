@@ -11,7 +11,10 @@ from tests.awkward_data import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +38,12 @@ def awkward_dir(tiny_dir, tmp_path_factory):
     return str(tables)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request):
+    """Run a test on the sample tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Build a DataFrame from a schema and rows."""

@@ -27,10 +27,8 @@ def test_p_values_against_closed_forms_and_tables(table):
         assert row.p == pytest.approx(row.expected, abs=1e-5)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_the_gender_test_against_numpy(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    stays = run_sql("SELECT gender, cleaned_length FROM cohort_extract", folder).to_pandas().dropna()
+def test_the_gender_test_against_numpy(spark, either_dir):
+    stays = run_sql("SELECT gender, cleaned_length FROM cohort_extract", either_dir).to_pandas().dropna()
     women, men = (stays.cleaned_length[stays.gender == gender] for gender in "FM")
     a, b = women.var() / len(women), men.var() / len(men)
     t = (women.mean() - men.mean()) / math.sqrt(a + b)
@@ -38,7 +36,7 @@ def test_the_gender_test_against_numpy(spark, request, tables):
     grid = np.linspace(0, abs(t), 100_001)
     peak = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
     p = 1 - 2 * np.trapezoid(peak * (1 + grid**2 / df) ** (-(df + 1) / 2), grid)
-    [found] = rows_of(queries.gender_length_test(spark, folder))
+    [found] = rows_of(queries.gender_length_test(spark, either_dir))
     assert found == pytest.approx((len(women), len(men), women.mean(), men.mean(), t, df, p), abs=1e-6)
 
 
@@ -68,9 +66,13 @@ def assert_close_to_plain_resampling(band, x, y):
         assert limits == pytest.approx(ideal, abs=0.1 * (ideal[1] - ideal[0]))
 
 
-def test_the_bootstrap_band_of_the_delivered_features(spark, data_dir):
-    points = run_sql("SELECT age_at_admission, abnormal_lab_count FROM feature_extract", data_dir).to_pandas().dropna()
-    assert_close_to_plain_resampling(rows_of(queries.bootstrap_trend_band(spark, data_dir)), *points.to_numpy(float).T)
+def test_the_bootstrap_band_of_the_delivered_features(spark, either_dir):
+    points = run_sql(
+        "SELECT age_at_admission, abnormal_lab_count FROM feature_extract", either_dir
+    ).to_pandas().dropna()
+    assert_close_to_plain_resampling(
+        rows_of(queries.bootstrap_trend_band(spark, either_dir)), *points.to_numpy(float).T
+    )
 
 
 def test_the_bootstrap_band_with_a_hot_point_and_an_outlier_under_any_partitioning(table, configure):
@@ -82,13 +84,13 @@ def test_the_bootstrap_band_with_a_hot_point_and_an_outlier_under_any_partitioni
     assert np.allclose(rows_of(regression.trend_with_bootstrap_band(points.repartition(3), "x", "y")), band)
 
 
-def test_adjusted_gaps_equal_least_squares(spark, data_dir):
+def test_adjusted_gaps_equal_least_squares(spark, either_dir):
     predictors = ", ".join(queries.LENGTH_PREDICTORS)
     sql = f"SELECT text_chars, {predictors} FROM feature_extract WHERE text_chars BETWEEN 100 AND 100000"
-    rows = run_sql(sql, data_dir).to_pandas().to_numpy(float)
+    rows = run_sql(sql, either_dir).to_pandas().to_numpy(float)
     rows = rows[np.isfinite(rows).all(axis=1)]
     solution = np.linalg.lstsq(np.column_stack([np.ones(len(rows)), rows[:, 1:]]), rows[:, 0])[0]
-    found = queries.adjusted_length_gaps(spark, data_dir).collect()
+    found = queries.adjusted_length_gaps(spark, either_dir).collect()
     assert [(row.term, row.rows_used) for row in found] == [
         (term, len(rows)) for term in ("intercept", *queries.LENGTH_PREDICTORS)
     ]

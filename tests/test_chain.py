@@ -21,11 +21,9 @@ def ran(reused):
     return [stage for stage, skipped in reused.items() if not skipped]
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_the_chain_against_sql_and_numpy(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_the_chain_against_sql_and_numpy(spark, either_dir):
     from_sources = SECTION_FEATURE_TABLE.replace(TYPED_EXTRACT, f"(SELECT hadm_id AS row_id, * FROM ({RAW_COHORT}))")
-    stays = run_sql(from_sources, folder).to_pylist()
+    stays = run_sql(from_sources, either_dir).to_pylist()
     indicators = {name for stay in stays for name in stay["indicators"]}
     expected = [
         (
@@ -37,7 +35,7 @@ def test_the_chain_against_sql_and_numpy(spark, request, tables):
         for stay in stays
         for name in (*MEASURES, *indicators)
     ]
-    packed = sources_to_model_pack(spark, folder)
+    packed = sources_to_model_pack(spark, either_dir)
     assert_same_rows(rows_of(packed, "hadm_id", "subject_id", "feature", "raw_value"), sorted(expected))
 
     cells = packed.toArrow().to_pandas()

@@ -85,10 +85,9 @@ def area_under_curve(labels, scores):
     return (np.sign(differences).mean() + 1) / 2
 
 
-def test_the_baseline_is_as_good_on_held_out_patients_as_newtons_method(spark, data_dir):
-    rows = run_sql(
-        f"SELECT * FROM {ASSIGNED_FEATURES} WHERE adm_emergency IN (0, 1) ORDER BY row_id", data_dir
-    ).to_pandas()
+def test_the_baseline_is_as_good_on_held_out_patients_as_newtons_method(spark, either_dir):
+    usable = "adm_emergency IN (0, 1) AND split IN ('train', 'val', 'test')"
+    rows = run_sql(f"SELECT * FROM {ASSIGNED_FEATURES} WHERE {usable} ORDER BY row_id", either_dir).to_pandas()
     in_train, labels = (rows.split == "train").to_numpy(), rows.adm_emergency.to_numpy()
     x = np.nan_to_num(rows[list(MEASURES)].to_numpy(float), posinf=0, neginf=0)
     x = np.column_stack([np.ones(len(x)), (x - x[in_train].mean(0)) / np.maximum(x[in_train].std(0), 1e-12)])
@@ -98,7 +97,7 @@ def test_the_baseline_is_as_good_on_held_out_patients_as_newtons_method(spark, d
         weights += np.linalg.pinv((x[in_train].T * p * (1 - p)) @ x[in_train]) @ x[in_train].T @ (labels[in_train] - p)
 
     ids, _, held_out_labels, probabilities = map(
-        np.array, zip(*rows_of(baseline_emergency_model(spark, data_dir)), strict=True)
+        np.array, zip(*rows_of(baseline_emergency_model(spark, either_dir)), strict=True)
     )
     assert list(ids) == list(rows.row_id[~in_train]) and ((probabilities >= 0) & (probabilities <= 1)).all()
     plain = area_under_curve(labels[~in_train], x[~in_train] @ weights)

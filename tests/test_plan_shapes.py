@@ -69,8 +69,8 @@ def test_features_and_plain_splits_need_no_shuffle(spark, tiny_dir, capsys):
 def test_costly_text_work_is_not_repeated_in_a_filter(spark, hospital, tiny_dir):
     assert plan(clean_notes(read_source(spark, tiny_dir, "cohort_extract"))).count("regexp_replace(") == 1
     assert plan(extract_sections(hospital.notes)).count("split(") == 1
-    assert plan(text.expand_abbreviations(spark, tiny_dir)).count("split(") == 1
-    assert plan(text.lexicon_counts(spark, tiny_dir)).count("{3,}") == 1
+    assert plan(text.expand_abbreviations(spark, tiny_dir)).count(r"(?i)\b") == 1
+    assert plan(text.lexicon_counts(spark, tiny_dir)).count(r"\w{3,}") == 1
 
 
 @pytest.mark.parametrize(

@@ -69,23 +69,21 @@ def assert_quartiles_within_one_percent(estimates, groups):
             assert (values < estimate).mean() <= share + 0.01 and (values <= estimate).mean() >= share - 0.01
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_estimates_against_exact_figures(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_estimates_against_exact_figures(spark, either_dir):
     lengths = """SELECT coalesce(category, 'UNKNOWN'), coalesce(ethnicity, 'UNKNOWN'), list(length(text))
                  FROM noteevents JOIN admissions USING (hadm_id) WHERE text IS NOT NULL GROUP BY ALL"""
     assert_quartiles_within_one_percent(
-        queries.approx_length_quartiles(spark, folder), run_sql(lengths, folder).to_pylist()
+        queries.approx_length_quartiles(spark, either_dir), run_sql(lengths, either_dir).to_pylist()
     )
     results = r"""SELECT itemid, list(value::DOUBLE) FROM labevents
                   WHERE itemid IS NOT NULL AND regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?') GROUP BY ALL"""
     assert_quartiles_within_one_percent(
-        queries.approx_lab_value_profile(spark, folder), run_sql(results, folder).to_pylist()
+        queries.approx_lab_value_profile(spark, either_dir), run_sql(results, either_dir).to_pylist()
     )
     coverage = """SELECT itemid, label, count(*) AS result_count, count(DISTINCT hadm_id) AS admissions_tested,
                          count(DISTINCT hadm_id) FILTER (WHERE flag = 'abnormal') AS admissions_abnormal
                   FROM labevents JOIN d_labitems USING (itemid) WHERE hadm_id IS NOT NULL GROUP BY ALL"""
-    assert_matches_sql(queries.approx_lab_coverage(spark, folder), coverage, folder)
+    assert_matches_sql(queries.approx_lab_coverage(spark, either_dir), coverage, either_dir)
 
 
 def test_coverage_of_a_common_test_is_close_and_unmoved_by_repeats(spark, table):

@@ -110,7 +110,9 @@ def test_the_job_writes_each_split_and_reports_rejected_rows(spark, table, folde
     split(spark, rows, folder, stratify=True)
     version = current_version(spark, f"{folder}/splits")
     written = {
-        name: Counter(record["admission_type"] for record in csv_records(version.folder(part=name))) for name in SPLITS
+        name: Counter(
+            record["admission_type"] for record in csv_records(version.folder("csv", name))
+        ) for name in SPLITS
     }
     assert written == {"train": {"a": 14, "b": 14}, "val": {"a": 3, "b": 3}, "test": {"a": 3, "b": 3}}
     report = saved_json(f"{folder}/split_report.json")

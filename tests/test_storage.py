@@ -3,11 +3,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chartprep.errors import MissingColumnsError
 from chartprep.sources import files
-from chartprep.sources.csv import read_csv, write_csv
+from chartprep.sources.csv import read_csv, read_delivered_csv, write_csv
 from chartprep.sources.keyed import KeyedTable
 from chartprep.sources.scratch import scratch_folder
 from chartprep.sources.store import Parts, current_version, read_table, superseded_folders, write_table
@@ -45,6 +47,28 @@ def test_csv_from_elsewhere_gets_declared_types(spark, tmp_path, folder):
         assert rows_of(read_table(spark, source)) == [(7, "0401", 1, datetime(2121, 1, 2, 3, 4, 5), None)]
 
 
+def test_csv_columns_that_differ_by_case_or_are_your_own(spark, tmp_path, folder):
+    (tmp_path / "features.csv").write_text(",ins_Private,ins_private,weight\n0,1.0,0.5,71.5\n")
+    rows = read_delivered_csv(spark, folder, {"weight": "double"})
+    assert rows.first().asDict() == {"unnamed": "0", "ins_Private": 1, "ins_private__2": None, "weight": 71.5}
+
+
+def test_csv_files_must_have_a_header_and_agree_on_it(spark, tmp_path, folder):
+    (tmp_path / "a.csv").write_text("")
+    with pytest.raises(MissingColumnsError):
+        read_table(spark, folder)
+    (tmp_path / "a.csv").write_text("hadm_id,subject_id\n1,2\n")
+    (tmp_path / "b.csv").write_text("subject_id,hadm_id\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_table(spark, folder).collect()
+
+
+def test_a_table_is_not_stored_among_other_data(spark, folder):
+    spark.range(1).write.parquet(f"{folder}/theirs")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), f"{folder}/theirs")
+
+
 def test_a_failed_write_leaves_the_earlier_version_current(spark, folder):
     table = f"{folder}/numbers [1]"
     failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(F.col("id")).alias("id"))

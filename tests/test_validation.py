@@ -79,11 +79,12 @@ def test_the_quality_score_falls_with_each_finding(spark, table, folder):
     sound = [(number, number, "x" * 100) for number in range(3)]
 
     def score(*rows):
-        return integrity.quality_score(integrity.record_integrity(table(schema, *rows))).first().quality_score
+        return integrity.quality_score(table(schema, *rows)).first().quality_score
 
-    assert [
-        score(*sound), score(*sound, (9, 9, "short")), score(*sound, (None, None, None)), score()
-    ] == [100, 95, 77.5, 0]
+    assert (score(*sound), score()) == (100, 0)
+    assert score(*sound, (9, 9, "short")) == 95
+    assert score(*sound, (None, None, None)) == 92.5
+    assert score(*sound, (9, 0, "x" * 100)) == 87.5
 
     audit(spark, table(schema, *sound, sound[0]), folder)
     assert saved_json(f"{folder}/integrity_report.json")["scores"]["uniqueness"] == 75
