@@ -18,7 +18,12 @@ def named(name: str) -> Column:
 
 
 def unused_name(wanted: str, taken: Iterable[str]) -> str:
-    """Spark ignores case in column names, so ``ins_private`` after ``ins_Private`` becomes ``ins_private__2``."""
+    """A column name close to the wanted one that Spark cannot mistake.
+
+    Spark ignores case, so ``ins_private`` after ``ins_Private`` becomes ``ins_private__2``. It also fills in
+    ``${...}`` from its settings and environment, even within a quoted name, so that opening is broken up.
+    """
+    wanted = wanted.replace("${", "$_{")
     folded = {name.upper().casefold() for name in taken}
     candidates = (wanted if number == 1 else f"{wanted}__{number}" for number in count(1))
     return next(name for name in candidates if name.upper().casefold() not in folded)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from chartprep import presets
 from chartprep.functions.demographics import capped_age
 from chartprep.functions.text import char_count, normalizes_to_at_least, strip_markers
-from chartprep.operators.joins import lookup, require_unique
+from chartprep.operators.joins import require_unique
 from chartprep.operators.ordering import first_per_key, top_per_key
+from chartprep.sources.scratch import materialize
 from chartprep.sources.tables import Hospital
 
 DEMOGRAPHICS = ("gender", "ethnicity", "insurance", "language", "marital_status", "admission_type")
@@ -75,8 +76,11 @@ def match_to_stays(summaries: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def scope_to_admissions(events: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows whose ``hadm_id`` occurs in ``cohort``, however often it does."""
-    return lookup(events, cohort.select("hadm_id").distinct(), "hadm_id", "left_semi")
+    """The rows whose ``hadm_id`` occurs in ``cohort``, however often it does.
+
+    Runs a job to store the ids. Spark then knows their true size, and if they are few it leaves the events unshuffled.
+    """
+    return events.join(materialize(cohort.select("hadm_id").distinct()), "hadm_id", "left_semi")
 
 
 def with_lab_labels(labs: DataFrame, lab_items: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from chartprep.sources.files import read_json, write_json
 
 
 class Indicator(NamedTuple):
-    """One 0/1 column. ``name`` is its ``label``, with a numbered suffix if Spark would confuse it with another."""
+    """One 0/1 column. ``name`` is its ``label``, altered only if Spark would mistake it for something else."""
 
     column: str
     category: str

@@ -18,10 +18,10 @@ def _by_frequency() -> list[Column]:
     return [F.desc("row_count"), F.asc("category")]
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of each non-null ``category`` of each ``column_name``, in one scan."""
-    cells = melt_categories(df, columns).where("category IS NOT NULL")
-    return cells.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
+def value_counts(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The ``row_count`` of each non-null ``category`` of each ``column_name``. A row may stand for ``weight`` rows."""
+    cells = melt_categories(df, columns, [weight] if weight else []).where("category IS NOT NULL")
+    return cells.groupBy("column_name", "category").agg((F.sum(weight) if weight else F.count("*")).alias("row_count"))
 
 
 def most_frequent(counts: DataFrame, k: int) -> DataFrame:

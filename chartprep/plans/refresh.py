@@ -1,8 +1,8 @@
 """Keep a stored cohort current as deliveries of new notes and labs arrive.
 
 A cohort row does not say enough to be updated: its lab list has lost its times, and an admission may be absent only
-because its longest note names another patient. So two small ledgers are kept beside it, with each admission's longest
-note and its tally per lab test. A delivery updates them, and only the admissions that it touches are rebuilt. Earlier
+because its longest note names another patient. So two ledgers are kept beside it, with each admission's longest note
+and its tally per lab test. A delivery updates them, and only the admissions that it touches are rebuilt. Earlier
 notes and labs are never read again.
 """
 
@@ -42,7 +42,9 @@ def read_refreshed(spark: SparkSession, folder: str) -> DataFrame:
 def refresh(spark: SparkSession, source: str | Hospital, output_dir: str, delivery: str) -> DataFrame:
     """Merge a delivery of notes and labs into a stored cohort, inserting, updating and deleting by admission.
 
-    The source holds the new notes and labs, and the other four tables whole. The first delivery creates the cohort.
+    The source holds the new notes and labs, and the other four tables whole. A change in those four reaches an
+    admission with its next note or lab. The first delivery creates the cohort.
+
     Labs have no key, so a delivery is known by its name: merging the same name again changes nothing. A merge that
     stops leaves the earlier cohort readable, and running it again completes it.
     """

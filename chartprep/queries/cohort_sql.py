@@ -110,16 +110,18 @@ WITH RECURSIVE pairs AS (
     SELECT * FROM (SELECT subject_id, hadm_id FROM admissions UNION SELECT subject_id, hadm_id FROM noteevents)
     WHERE subject_id IS NOT NULL
 ),
-reached(subject_id, hadm_id) AS (
-    SELECT * FROM pairs
-    UNION
-    SELECT reached.subject_id, onward.hadm_id
-    FROM reached JOIN pairs AS shared USING (hadm_id) JOIN pairs AS onward ON onward.subject_id = shared.subject_id
+shared AS (
+    SELECT subject_id, min(subject_id) OVER (PARTITION BY hadm_id) AS other FROM pairs WHERE hadm_id IS NOT NULL
 ),
-grouped AS (
-    SELECT reached.subject_id, least(reached.subject_id, min(pairs.subject_id)) AS group_id
-    FROM reached LEFT JOIN pairs USING (hadm_id)
-    GROUP BY reached.subject_id
+links AS (SELECT subject_id, other FROM shared UNION SELECT other, subject_id FROM shared),
+grouped(subject_id, group_id) USING KEY (subject_id) AS (
+    SELECT DISTINCT subject_id, subject_id FROM pairs
+    UNION ALL
+    SELECT links.other, min(changed.group_id)
+    FROM grouped AS changed
+    JOIN links USING (subject_id)
+    JOIN recurring.grouped AS so_far ON so_far.subject_id = links.other AND changed.group_id < so_far.group_id
+    GROUP BY links.other
 )
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
 """

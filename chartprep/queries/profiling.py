@@ -24,11 +24,12 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     admissions, diagnoses, labs, lab_items = read_sources(
         spark, data_dir, "admissions", "diagnoses_icd", "labevents", "d_labitems"
     )
+    tests = with_lab_labels(labs.groupBy("itemid").count(), lab_items)
     counts = union_all(
         [
             profiling.value_counts(admissions, ["ethnicity"]),
             profiling.value_counts(diagnoses, ["icd9_code"]),
-            profiling.value_counts(with_lab_labels(labs, lab_items), ["label"]),
+            profiling.value_counts(tests, ["label"], weight="count"),
         ]
     )
     return profiling.most_frequent(counts, k).select("column_name", "place", "category", "row_count")

@@ -49,8 +49,13 @@ FROM measured
 
 
 def _with_edges(text: str) -> str:
-    """Mark the ends of the text and both sides of each separator, so that a bounded match is a plain substring."""
-    return rf"(chr(2) || regexp_replace({text}, '[^\p{{L}}\p{{N}}_]', chr(1) || '\0' || chr(2), 'g') || chr(1))"
+    """Mark both ends of every word, so that a bounded match is a plain substring. An empty word gets other marks."""
+    marked = rf"chr(2) || regexp_replace({text}, '[^\p{{L}}\p{{N}}_]', chr(1) || '\0' || chr(2), 'g') || chr(1)"
+    return f"replace({marked}, chr(2) || chr(1), chr(3) || chr(3))"
+
+
+# Two adjacent matches of a term such as "*" each take half of the empty word between them.
+_EDGED_TERM = rf"regexp_replace({_with_edges('term')}, '^\x03|\x03$', '', 'g')"
 
 
 def _term_hits(notes: str) -> str:
@@ -60,7 +65,7 @@ def _term_hits(notes: str) -> str:
     )
     SELECT row_id, subject_id, term,
            CASE WHEN contains(term, ' ') THEN {sql.substring_count("plain", "term")}
-                ELSE {sql.substring_count("edged", _with_edges("term"))} END AS hits
+                ELSE {sql.substring_count("edged", _EDGED_TERM)} END AS hits
     FROM texts JOIN (SELECT DISTINCT term FROM term_lexicon WHERE term <> '') ON contains(plain, term)
     """
 

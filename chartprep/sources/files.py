@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -37,9 +38,13 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
-def entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names of the folder's entries that match the glob pattern; none if the folder is absent."""
-    return [status.getPath().getName() for status in _glob(spark, folder, pattern)]
+def last_entries(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names of the folder's entries that match the glob pattern, from the last in order; none if it is absent.
+
+    Each name is fetched only when asked for, so the first comes quickly even among many thousands.
+    """
+    matches = _glob(spark, folder, pattern)
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,13 +2,13 @@
 
 Each write goes to a new numbered folder, and a small manifest written last makes it the current version::
 
-    cohort/v000001/parquet/   cohort/v000001/csv/   cohort/v000001/_manifest.json
+    cohort/v00000001/parquet/   cohort/v00000001/csv/   cohort/v00000001/_manifest.json
 
 So readers never see half-written output, and a failed run leaves the earlier table in place. Nothing is deleted:
 ``superseded_folders`` lists what a retention policy may drop. A table must have one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ FORMATS = ("parquet", "json", "csv")
 STAGE_FORMATS = ("parquet", "csv")
 
 _MANIFEST = "_manifest.json"
+_VERSION_DIGITS = 8
 
 
 class Parts(NamedTuple):
@@ -64,10 +65,9 @@ class Version:
         return rows.fillna({self.part_column: ""}).selectExpr(*map(quoted, self.schema.names))
 
 
-def _version_names(spark: SparkSession, table: str) -> list[str]:
+def _version_names(spark: SparkSession, table: str) -> Iterator[str]:
     """Folders of finished and unfinished writes, the newest first."""
-    names = [name for name in files.entries(spark, table, "v[0-9]*") if name[1:].isdigit()]
-    return sorted(names, key=lambda name: int(name[1:]), reverse=True)
+    return files.last_entries(spark, table, "v" + "[0-9]" * _VERSION_DIGITS)
 
 
 def current_version(spark: SparkSession, table: str) -> Version | None:
@@ -103,10 +103,10 @@ def write_table(
     if not formats or set(formats) - set(FORMATS):
         raise ValueError(f"formats must be among {FORMATS}, got {formats}")
     spark = df.sparkSession
-    taken = _version_names(spark, table)
-    if not taken and files.holds(spark, table, "*.{parquet,json,csv}"):
+    newest = next(_version_names(spark, table), None)
+    if not newest and files.holds(spark, table, "*.{parquet,json,csv}"):
         raise FileExistsError(f"{table} holds other data; a stored table needs a folder of its own")
-    name = f"v{int(taken[0][1:]) + 1 if taken else 1:06d}"
+    name = f"v{int(newest[1:]) + 1 if newest else 1:0{_VERSION_DIGITS}d}"
     ordered = [file_format for file_format in FORMATS if file_format in formats]
     version = Version(table, name, df.schema, ordered, parts.column if parts else None, dict(details or {}))
 
@@ -134,7 +134,7 @@ def read_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
         if version.details.get("builds_on"):
             raise ValueError(f"{source} has deliveries that are not folded in yet; read it through its KeyedTable")
         return version.read(spark)
-    if not files.exists(spark, source) or _version_names(spark, source):
+    if not files.exists(spark, source) or any(_version_names(spark, source)):
         raise FileNotFoundError(f"no finished table at {source}")
     if source.endswith((".csv", ".csv.gz")) or files.holds(spark, source, "*.{csv,csv.gz}"):
         return read_delivered_csv(spark, source)
@@ -146,6 +146,5 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     version = current_version(spark, table)
     if version is None:
         return []
-    names = _version_names(spark, table)
     needed = version.details.get("builds_on", {})
-    return [f"{table}/{name}" for name in names[names.index(version.name) + 1 :] if name not in needed]
+    return [f"{table}/{name}" for name in _version_names(spark, table) if name < version.name and name not in needed]

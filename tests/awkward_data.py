@@ -25,7 +25,7 @@ _ROWS = {
     "patients": 24, "admissions": 50, "noteevents": 240, "labevents": 900, "d_labitems": 18, "diagnoses_icd": 300,
     "cohort_extract": 150, "feature_extract": 400, "frozen_splits": 20,
 }
-_TERMS = ("pain", "pain", "chest pain", "no no", "no", "x-ray", "b.i.d", "April", "", " ", "-", "absent", "é")
+_TERMS = ("pain", "pain", "chest pain", "no no", "no", "x-ray", "b.i.d", "April", "", " ", "-", "*", "absent", "é")
 _ABBREVIATIONS = {
     "pt": "patient", "ivf": "iv  fluids", "iv": "intravenous", "nv": "n\\v", "usd": "$", "-": "to", "CHF": "x"
 }

@@ -55,7 +55,7 @@ def test_resuming_redoes_only_what_is_unfinished_or_out_of_date(spark, tiny_dir,
     run_chain(spark, settings, stages=["raw", "cleaned"])
     cleaned = read_table(spark, settings.tables["cleaned"])
     # What a stop inside the feature stage leaves behind: data files, but no manifest.
-    cleaned.limit(5).write.parquet(f"{settings.tables['features']}/v000001/parquet")
+    cleaned.limit(5).write.parquet(f"{settings.tables['features']}/v00000001/parquet")
     with pytest.raises(FileNotFoundError):
         run_chain(spark, settings, stages=["splits"])
 

@@ -37,7 +37,7 @@ def test_other_exists_only_if_needed_and_merges_with_a_real_other(kinds):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_awkward_categories_get_columns_of_their_own(spark, kinds, folder, file_format):
-    values = ["a", "A", "a__2", "a ", "", "N.A.", "`q`", 'x/y, "z"']
+    values = ["a", "A", "a__2", "a ", "", "N.A.", "`q`", "${env:HOME}", 'x/y, "z"']
     rows = kinds(*values)
     fit_vocabulary(rows, [OneHot("kind", 9, "p")]).save(spark, f"{folder}/vocabulary.json")
     vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary.json")

@@ -134,7 +134,7 @@ def test_extending_moves_nobody_and_a_second_run_changes_nothing(spark, patients
     assert first.items() <= second.items()
     assert sizes({patient: name for patient, name in second.items() if patient not in first}) == [62, 13, 15]
     assert assignment(extend_split(spark, patients(110), table)) == second
-    assert current_version(spark, table).name == "v000002"
+    assert current_version(spark, table).name == "v00000002"
 
 
 def test_splitting_the_delivered_features(spark, awkward_dir):

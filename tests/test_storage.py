@@ -82,13 +82,13 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, folder):
     assert read_table(spark, table).count() == 2
     write_table(spark.range(3), table, ["csv", "json"])
     assert read_table(spark, table).count() == 3
-    assert superseded_folders(spark, table) == [f"{table}/v00000{number}" for number in (3, 2, 1)]
+    assert superseded_folders(spark, table) == [f"{table}/v0000000{number}" for number in (3, 2, 1)]
 
 
 def test_a_manifest_that_was_cut_off_does_not_count(spark, folder):
     for rows in (1, 2):
         write_table(spark.range(rows), folder)
-    Path(f"{folder}/v000002/_manifest.json").write_text('{"columns": {')
+    Path(f"{folder}/v00000002/_manifest.json").write_text('{"columns": {')
     assert read_table(spark, folder).count() == 1
 
 
@@ -104,8 +104,8 @@ def test_a_keyed_table_merges_each_delivery_once_and_keeps_few_layers(spark, tab
     expected = [(0, 4), (1, 3), (None, 14)]
     assert rows_of(counts.read(spark)) == expected
     assert rows_of(counts.read(spark, table("key BIGINT", (1,)))) == [(1, 3)]
-    assert current_version(spark, folder).details["builds_on"] == {"v000004": 4, "v000006": 2}
-    assert superseded_folders(spark, folder) == [f"{folder}/v00000{number}" for number in (5, 3, 2, 1)]
+    assert current_version(spark, folder).details["builds_on"] == {"v00000004": 4, "v00000006": 2}
+    assert superseded_folders(spark, folder) == [f"{folder}/v0000000{number}" for number in (5, 3, 2, 1)]
 
     with pytest.raises(ValueError, match="KeyedTable"):
         read_table(spark, folder)
