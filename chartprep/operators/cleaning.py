@@ -95,8 +95,8 @@ def clean_notes(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS) -> DataFrame:
 def cleaning_summary(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS) -> DataFrame:
     """One row that accounts for all rows in: dropped as short, dropped as duplicates or kept."""
     key = F.struct("hadm_id") if "hadm_id" in raw.columns else F.monotonically_increasing_id()
-    judged = _with_typed_ids(raw).select(F.when(normalizes_to_at_least("cleaned_text", min_chars), key).alias("key"))
-    return judged.selectExpr(
+    checked = _with_typed_ids(raw).select(F.when(normalizes_to_at_least("cleaned_text", min_chars), key).alias("key"))
+    return checked.selectExpr(
         "count(*) AS rows_in",
         "count(*) - count(key) AS dropped_short",
         "count(key) - count(DISTINCT key) AS dropped_duplicates",

@@ -191,7 +191,7 @@ def build_cohort(hospital: Hospital, limit: int | None = None) -> DataFrame:
 
 def attrition(notes: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Notes and patients left after each rule on the way to the cleaned cohort, and the notes that the rule drops."""
-    # Texts are judged during the scan, so only a flag is shuffled. Each row says in which steps its note counts.
+    # Texts are checked during the scan, so only a flag is shuffled. Each row says in which steps its note counts.
     is_summary = F.col("category") == presets.DISCHARGE_CATEGORY
     filed = notes.select(
         "subject_id",

@@ -161,7 +161,7 @@ def issue_names(issues: DataFrame) -> Column:
 
 
 def with_faults(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Judge each row alone: count its ``range_faults`` and ``indicator_faults``, and name its ``faults``."""
+    """Check each row alone: count its ``range_faults`` and ``indicator_faults``, and name its ``faults``."""
     return df.withColumns(
         {
             "range_faults": F.expr(_how_many(rules.out_of_range(df).values())),

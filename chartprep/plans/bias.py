@@ -28,7 +28,7 @@ def profile_groups(spark: SparkSession, source: str | DataFrame, output_dir: str
 
 
 def report_bias(spark: SparkSession, source: str | DataFrame, output_dir: str) -> dict:
-    """Profile the demographic groups and judge how much their documentation differs.
+    """Profile the demographic groups and measure how much their documentation differs.
 
     Stores ``group_profile`` and ``bias_report.json``, which holds the variation between groups, a test of the gap in
     note length between genders, and the overall score.

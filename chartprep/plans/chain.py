@@ -1,9 +1,10 @@
 """The whole chain, from the source tables to model-ready datasets, with a way to resume it after a stop."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -71,33 +72,28 @@ class ChainSettings:
 
 
 class _Stage(NamedTuple):
-    job: Callable
-    locations: Sequence[str]
-    options: Mapping[str, Any]
-    reads: Sequence[str]
+    """A job with all its arguments but the session, and the stages whose tables it reads."""
+
+    job: partial
+    reads: Sequence[str] = ()
 
 
 def _stages(settings: ChainSettings) -> dict[str, _Stage]:
-    tables, processed = settings.tables, settings.processed_dir
-    stored = {"formats": list(settings.stage_formats)}
-    splitting = {"ratios": settings.ratios, "seed": settings.seed, "stratify": settings.stratify}
-    validation_report = f"{settings.report_dir}/validation_report.json"
+    tables, formats = settings.tables, list(settings.stage_formats)
+    raw = {"output_dir": settings.raw_dir, "formats": formats, "limit": settings.admission_limit}
+    processed = {"output_dir": settings.processed_dir, "formats": formats}
+    featurizing = {**processed, "with_sections": settings.with_sections}
+    reporting = {"report_path": f"{settings.report_dir}/validation_report.json", "issues_table": tables["validation"]}
+    splitting = {**processed, "ratios": settings.ratios, "seed": settings.seed, "stratify": settings.stratify}
+    packing = {"input_dir": settings.processed_dir, "output_dir": settings.model_dir, "parquet": settings.pack_parquet}
     return {
-        "raw": _Stage(
-            acquire, [settings.source_dir, settings.raw_dir], {"limit": settings.admission_limit, **stored}, []
-        ),
-        "cleaned": _Stage(preprocess, [tables["raw"], processed], {"keep_intermediate": False, **stored}, ["raw"]),
-        "features": _Stage(
-            featurize, [tables["cleaned"], processed], {"with_sections": settings.with_sections, **stored}, ["cleaned"]
-        ),
-        "validation": _Stage(
-            validate, [tables["features"], validation_report, tables["validation"]], {"strict": True}, ["features"]
-        ),
-        "bias": _Stage(analyze_bias, [tables["cleaned"], settings.report_dir], {}, ["cleaned"]),
-        "splits": _Stage(split, [tables["features"], processed], {**splitting, **stored}, ["features"]),
-        "pack": _Stage(
-            pack, [processed, settings.model_dir], {"parquet": settings.pack_parquet}, ["splits", "cleaned"]
-        ),
+        "raw": _Stage(partial(acquire, source=settings.source_dir, **raw)),
+        "cleaned": _Stage(partial(preprocess, source=tables["raw"], keep_intermediate=False, **processed), ["raw"]),
+        "features": _Stage(partial(featurize, source=tables["cleaned"], **featurizing), ["cleaned"]),
+        "validation": _Stage(partial(validate, source=tables["features"], strict=True, **reporting), ["features"]),
+        "bias": _Stage(partial(analyze_bias, source=tables["cleaned"], output_dir=settings.report_dir), ["cleaned"]),
+        "splits": _Stage(partial(split, source=tables["features"], **splitting), ["features"]),
+        "pack": _Stage(partial(pack, **packing), ["splits", "cleaned"]),
     }
 
 
@@ -105,8 +101,7 @@ def _completion_record(spark: SparkSession, settings: ChainSettings, name: str,
     """What must stay the same for a finished stage to remain valid: its arguments, its inputs and its output."""
     versions = {table: current_version(spark, settings.tables[table]) for table in (*stage.reads, name)}
     return {
-        "locations": list(stage.locations),
-        "options": {option: repr(value) for option, value in stage.options.items()},
+        "arguments": {argument: repr(value) for argument, value in stage.job.keywords.items()},
         "versions": {table: version.name if version else None for table, version in versions.items()},
     }
 
@@ -130,6 +125,6 @@ def run_chain(
         reused[name] = resume and read_marker(spark, marker) == _completion_record(spark, settings, name, stage)
         logger.info("Stage %s: %s", name, "already finished" if reused[name] else "running")
         if not reused[name]:
-            stage.job(spark, *stage.locations, **stage.options)
+            stage.job(spark)
             write_json(spark, marker, _completion_record(spark, settings, name, stage))
     return reused

@@ -28,9 +28,9 @@ FROM {TYPED_EXTRACT} AS typed JOIN cohort_extract AS raw USING (row_id)
 """
 
 CLEANING_SUMMARY = f"""
-WITH judged AS (SELECT hadm_id, length({normalized("cleaned_text")}) >= 50 AS usable FROM cohort_extract)
+WITH checked AS (SELECT hadm_id, length({normalized("cleaned_text")}) >= 50 AS usable FROM cohort_extract)
 SELECT count(*) AS rows_in, {count_where("NOT usable")} AS dropped_short,
        {count_where("usable")} - count(DISTINCT [hadm_id]) FILTER (WHERE usable) AS dropped_duplicates,
        count(DISTINCT [hadm_id]) FILTER (WHERE usable) AS rows_out
-FROM judged
+FROM checked
 """

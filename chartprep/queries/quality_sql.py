@@ -39,12 +39,12 @@ _ISSUES = {
 }
 
 ROW_ISSUES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT row_id, subject_id, hadm_id,
            [{", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in _ISSUES.items())}] AS found
     FROM (SELECT *, count(*) OVER (PARTITION BY hadm_id) AS copies FROM feature_extract)
 )
-SELECT row_id, subject_id, hadm_id, list_sort(list_distinct(found)) AS issues FROM judged WHERE list_count(found) > 0
+SELECT row_id, subject_id, hadm_id, list_sort(list_distinct(found)) AS issues FROM checked WHERE list_count(found) > 0
 """
 
 INGEST_CHECKS = f"""
@@ -110,13 +110,13 @@ _ASPECT_FAULTS = {
 }
 
 QUALITY_SCORE = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT {", ".join(f"if({fault}, 0, 100) AS {aspect}" for aspect, fault in _ASPECT_FAULTS.items())}
     FROM ({COERCED_NUMBERS}) JOIN (SELECT row_id, subject_id, cleaned_text FROM cohort_extract) USING (row_id)
 ),
 aspects AS (
     SELECT {", ".join(f"coalesce(avg({aspect}), 0) AS {aspect}" for aspect in _ASPECT_FAULTS)}, count(*) AS row_count
-    FROM judged
+    FROM checked
 )
 SELECT 0.3 * completeness + 0.2 * note_length + 0.15 * numbers + 0.2 * uniqueness + 0.15 * consistency
            AS quality_score, *

@@ -1,6 +1,7 @@
 """Streaming jobs, built from the same operators as the batch jobs.
 
-Each takes streaming DataFrames and the location of a table, and returns the started query. By default it processes
-what has arrived and stops, which suits a schedule; pass ``every="1 minute"`` to keep it running. Progress is kept
-with the table, so starting a job again resumes it without losing or repeating rows. No row is ever too late.
+Each takes streaming DataFrames and the location of a table, and returns the query or queries that it started. By
+default it processes what has arrived and stops, which suits a schedule; pass ``every="1 minute"`` to keep it running.
+Progress is kept with the table, so starting a job again resumes it without losing or repeating rows. No row is ever
+too late.
 """

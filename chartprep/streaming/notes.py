@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chartprep.operators import cohort
 from chartprep.operators.cleaning import drop_stubs, keep_first_delivery, with_normalized_text
 from chartprep.sources.keyed import KeyedTable
-from chartprep.streaming.io import append_to, upsert_into
+from chartprep.streaming.io import append_to, read_arrivals, upsert_into
 
 
 def clean_summaries(notes: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
@@ -52,20 +52,26 @@ def merge_deliveries(stays: DataFrame, table: str, every: str | None = None) ->
 
 def pair_with_admissions(
     admissions: DataFrame, notes: DataFrame, patients: DataFrame, table: str, every: str | None = None, salts: int = 8
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append each discharge summary with its admission's demographics, whichever of the two arrives first.
 
-    Either side may be any amount late, so both stay in the join's state for good. That state holds ids and lengths
-    but no text; on a cluster, keep it in Spark's RocksDB state store. The notes of one admission are spread over
-    ``salts`` partitions, each with a copy of the admission. Do not change that number once the job has run.
+    One query adds the demographics and appends to ``<table>_stays``. It is kept apart because Spark can split a hot
+    patient only in a query without state. Unless ``every`` is given, this function waits for it to finish.
+
+    A second query joins those stays to the notes. Either may be any amount late, so both stay in its state for good.
+    That state holds no text; on a cluster, keep it in Spark's RocksDB state store. The notes of one admission are
+    spread over ``salts`` partitions, each with a copy of the stay. Do not change that number once the job has run.
     """
-    stays = (
-        cohort.demographics(admissions, patients)
-        .select("subject_id", "hadm_id", "gender", "admission_type", "admittime", "age_at_admission")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
+    columns = ["subject_id", "hadm_id", "gender", "admission_type", "admittime", "age_at_admission"]
+    new_stays = cohort.demographics(admissions, patients).select(*columns)
+    adding_demographics = append_to(new_stays, f"{table}_stays", every)
+    if every is None:
+        adding_demographics.awaitTermination()
+
+    stays = read_arrivals(notes.sparkSession, f"{table}_stays", new_stays.schema)
+    copies = stays.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     summaries = cohort.measured_summaries(notes).select(
         "row_id", "subject_id", "hadm_id", "original_length", F.pmod(F.hash("row_id"), salts).alias("salt")
     )
-    paired = summaries.join(stays, ["hadm_id", "subject_id", "salt"])
-    return append_to(paired.select("row_id", *stays.drop("salt").columns, "original_length"), table, every)
+    paired = summaries.join(copies, ["hadm_id", "subject_id", "salt"]).select("row_id", *columns, "original_length")
+    return [adding_demographics, append_to(paired, table, every)]

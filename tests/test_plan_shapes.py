@@ -13,6 +13,8 @@ from chartprep.operators.integrity import record_integrity
 from chartprep.operators.structuring import extract_sections
 from chartprep.queries import bias, profiling, quality, splits, text
 from chartprep.sources.tables import Hospital, read_source, spread
+from chartprep.streaming.io import read_arrivals
+from chartprep.streaming.notes import pair_with_admissions
 
 
 @pytest.fixture(autouse=True)
@@ -87,7 +89,9 @@ def test_no_python_no_cross_join_and_no_window_over_everything(spark, tiny_dir,
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", physical)
 
 
-def test_a_hot_key_is_split_over_several_tasks(spark, configure, hospital):
+@pytest.fixture
+def rows(spark, configure):
+    """Rows of which a third share one admission and one patient, in a session that counts so few as a hot key."""
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -97,10 +101,16 @@ def test_a_hot_key_is_split_over_several_tasks(spark, configure, hospital):
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    # A third of the rows share one admission and one patient.
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS row_id", "if(id % 3 = 0, 0, id) AS hadm_id")
-    rows = rows.selectExpr("*", "hadm_id AS subject_id")
-    stays = rows.selectExpr("row_id AS hadm_id", "subject_id").to(hospital.admissions.schema)
+    events = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS row_id", "if(id % 3 = 0, 0, id) AS hadm_id")
+    return events.selectExpr("*", "hadm_id AS subject_id")
+
+
+@pytest.fixture
+def stays(rows, hospital):
+    return rows.selectExpr("row_id AS hadm_id", "subject_id").to(hospital.admissions.schema)
+
+
+def test_a_hot_key_is_split_over_several_tasks(spark, rows, stays, hospital):
     assignment = spark.range(1000).selectExpr("id AS subject_id", "'train' AS split")
     joins = {
         "scoping": cohort.scope_to_admissions(rows, spark.range(1000).selectExpr("id DIV 2 AS hadm_id")),
@@ -113,3 +123,14 @@ def test_a_hot_key_is_split_over_several_tasks(spark, configure, hospital):
     for name, joined in joins.items():
         joined.toArrow()
         assert "skew=true" in plan(joined), name
+
+
+def test_a_hot_patient_in_a_stream_is_split_too(spark, stays, hospital, folder, capsys):
+    streams = []
+    for name, table in {"admissions": stays, "notes": hospital.notes}.items():
+        table.write.parquet(f"{folder}/{name}")
+        streams.append(read_arrivals(spark, f"{folder}/{name}", table.schema))
+    adding_demographics, pairing = pair_with_admissions(*streams, hospital.patients, f"{folder}/paired")
+    pairing.stop()
+    adding_demographics.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -91,12 +91,28 @@ def test_notes_and_admissions_pair_up_in_either_order_across_a_restart(spark, ta
     ]:
         admitted.send((stay, 1, *[None] * 6))
         filed.send(*new_notes)
-        notes.pair_with_admissions(admitted.stream, filed.stream, patients, output).awaitTermination()
+        for query in notes.pair_with_admissions(admitted.stream, filed.stream, patients, output):
+            query.awaitTermination()
     assert rows_of(spark.read.parquet(output), "row_id", "hadm_id") == [
         (1, 20), *[(row_id, 10) for row_id in range(2, 30)]
     ]
 
 
+def test_pairing_can_keep_running(spark, table, inbox, output):
+    filed, admitted = inbox("noteevents"), inbox("admissions")
+    patients = table(TABLE_SCHEMAS["patients"], (1, "F", None))
+    queries = notes.pair_with_admissions(admitted.stream, filed.stream, patients, output, every="100 milliseconds")
+    try:
+        filed.send(summary(1, 10, "text"))
+        admitted.send((10, 1, *[None] * 6))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_of(spark.read.parquet(output), "row_id", "gender", "original_length") == [(1, "F", 4)]
+
+
 def test_rows_are_accepted_or_quarantined_whole(spark, inbox, output):
     rows = inbox("features", "row_id BIGINT, size BIGINT, adm_a TINYINT, remark STRING")
     with pytest.raises(MissingColumnsError):
