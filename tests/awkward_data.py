@@ -86,6 +86,7 @@ def write_awkward_tables(layout_dir: str, folder: Path, seed: int = 0) -> None:
     for note in tables["noteevents"]:
         if rng.random() < 0.8:
             note["subject_id"] = owners.get(note["hadm_id"])
+    tables["noteevents"][0] |= {"category": "Discharge summary", "text": "".join(FRAGMENTS) * 50}
     # Emergencies mention more symptoms, which gives a model something to learn.
     for record in tables["feature_extract"]:
         if record["adm_emergency"] == 1 and record["kw_symptoms"]:

@@ -1,5 +1,7 @@
 """Every analysis that SQL can state returns the same columns, types and rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartprep.queries import (
@@ -104,14 +106,22 @@ CASES = [
     (streams.stream_scale_new_patients, streams_sql.SCALED_NEW_PATIENTS),
 ]
 
-each_case = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """Start all selected comparisons, a few at a time. On small tables one query alone leaves most cores idle."""
+    folders = {"sample": data_dir, "awkward": awkward_dir}
+
+    def compare(query, sql, tables):
+        return assert_matches_sql(query(spark, folders[tables]), sql, folders[tables])
 
-@each_case
-def test_on_the_sample_tables(spark, data_dir, query, sql):
-    assert assert_matches_sql(query(spark, data_dir), sql, data_dir) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_case
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
+def test_matches_sql(request, comparisons, query, sql, tables):
+    assert comparisons[request.node.name].result() > 0, "two empty results prove nothing"
