@@ -2,7 +2,7 @@
 
 These are the connected components of a graph. They are found with the alternating large-star and small-star steps of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the number of links never grows, and even a
-long chain flattens in a few passes. A link is a row with a ``high`` and a ``low`` patient id.
+long chain flattens in a few passes. A link is a row with a ``high`` and a ``low`` id.
 """
 
 from pyspark.sql import DataFrame
@@ -13,26 +13,34 @@ from chartprep.sources.scratch import materialize
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("patient")).agg(F.min("low").alias("lowest"))
+    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to its own lowest neighbour."""
-    moved = lookup(links, _lowest_neighbours(links), F.expr("low = patient"), "left")
+    moved = lookup(links, _lowest_neighbours(links), F.expr("low = node"), "left")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each patient and all its lower neighbours to the lowest of them."""
-    moved = lookup(links, _lowest_neighbours(links), F.expr("high = patient"))
+    """Link each id and all its lower neighbours to the lowest of them."""
+    moved = lookup(links, _lowest_neighbours(links), F.expr("high = node"))
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _is_flat(links: DataFrame) -> bool:
-    """Whether each patient is either the centre of its group or has a single link, to that centre."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (patient, is_high)")
-    patients = ends.groupBy("patient").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
-    return patients.where("tangled").isEmpty()
+    """Whether each id is either the centre of its group or has a single link, to that centre."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
+    return nodes.where("tangled").isEmpty()
+
+
+def flatten_links(links: DataFrame) -> DataFrame:
+    """Replace the links by one from each id, ``high``, to the least id that it is connected to, ``low``."""
+    links = materialize(links.distinct())
+    while not _is_flat(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
 
 
 def linked_patient_groups(pairs: DataFrame) -> DataFrame:
@@ -43,9 +51,7 @@ def linked_patient_groups(pairs: DataFrame) -> DataFrame:
     pairs = materialize(pairs.select("subject_id", "hadm_id").where("subject_id IS NOT NULL").distinct())
     shared = pairs.groupBy("hadm_id").agg(F.min("subject_id").alias("low"), F.count("*").alias("n")).where("n > 1")
     links = lookup(pairs, shared, "hadm_id").selectExpr("subject_id AS high", "low").where("high > low")
-    links = materialize(links.distinct())
-    while not _is_flat(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = flatten_links(links)
 
     members = pairs.select("subject_id").distinct().join(links, F.expr("subject_id = high"), "left")
     sizes = links.groupBy(F.col("low").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))

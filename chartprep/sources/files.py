@@ -17,6 +17,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same to every machine and library."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def literal(path: str) -> str:
     """A glob pattern that matches only this path. Spark's readers take patterns, whereas its writers take paths."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -79,17 +85,21 @@ def _with_plain_numbers(value: Any) -> Any:
     return str(value) if isinstance(value, float) and not math.isfinite(value) else value
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Save a report or a fitted state. JSON has no NaN or infinity, so these become strings that ``float`` reads."""
-    content = json.dumps(_with_plain_numbers(document), indent=2) + "\n"
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Save a report or a fitted state. JSON has no NaN or infinity, so these become strings that ``float`` reads."""
+    write_bytes(spark, path, (json.dumps(_with_plain_numbers(document), indent=2) + "\n").encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document saved by ``write_json``."""
     file_system, location = _resolve(spark, path)
