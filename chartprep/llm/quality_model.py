@@ -60,7 +60,8 @@ def fit_quality_model(
     """
     usable = isolated(labels, "doc_id", label).where(F.col(label).isin(0, 1))
     targets = usable.groupBy("doc_id").agg(F.avg(label).alias("target"))
-    # Each task keeps only its own first rows, so the sample is never sorted as a whole.
+    # Thinning the labels first keeps the join and the final cut small, however many there are.
+    targets = targets.where(F.pmod(F.xxhash64("doc_id"), max(targets.count(), 1)) < max_train_rows)
     sample = lookup(features, targets, "doc_id").orderBy(F.xxhash64("doc_id"), "features").limit(max_train_rows)
     values, targets = (column.combine_chunks() for column in sample.select("features", "target").toArrow().columns)
     return fit_additive_model(_matrix(values), targets.to_numpy())
