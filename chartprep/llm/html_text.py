@@ -5,6 +5,7 @@ is a window of a few lines, and its size is the length of their text. Sliding do
 running text begins and dives to zero where it ends. The heaviest stretch between a surge and a dive is the article.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate, groupby
@@ -17,6 +18,8 @@ from chartprep.llm.corpus import isolated, whole_text
 from chartprep.llm.html_lines import Element, Page
 
 _MENU_LINKS = 3
+# Headings of the boxes that follow an article.
+_AFTERWORD = re.compile(r"(?i)(\d+ |reader )?(comments|replies|related (articles|posts|stories))( \(\d+\))?:?")
 
 
 def _within(page: Page, elements: Iterable[Element]) -> list[bool]:
@@ -33,12 +36,16 @@ def _blanked(page: Page, in_article: list[bool]) -> list[bool]:
     chars = list(accumulate((len(line.text) for line in page.lines), initial=0))
     titles = list(accumulate((line.is_title for line in page.lines), initial=0))
 
-    def wraps_page(element: Element) -> bool:
-        has_most_text = 2 * (chars[element.stop] - chars[element.first]) > chars[-1]
-        has_title = titles[element.stop] > titles[element.first]
-        return has_most_text and has_title and element.name not in ("header", "nav", "aside", "footer")
+    def is_furniture(element: Element) -> bool:
+        if titles[element.stop] > titles[element.first] and element.name not in ("header", "nav", "aside", "footer"):
+            wraps_page = 2 * (chars[element.stop] - chars[element.first]) > chars[-1]
+            return element.is_furniture and not wraps_page
+        if element.is_furniture or element.stop - element.first < 2:
+            return element.is_furniture
+        heading = page.lines[element.first]
+        return not heading.is_mostly_links and _AFTERWORD.fullmatch(heading.text) is not None
 
-    blank = _within(page, (element for element in page.elements if element.is_furniture and not wraps_page(element)))
+    blank = _within(page, filter(is_furniture, page.elements))
     for is_links, numbered in groupby(enumerate(page.lines), lambda numbered: numbered[1].is_mostly_links):
         numbers, lines = zip(*numbered, strict=True)
         if is_links and sum(line.n_links for line in lines) >= _MENU_LINKS:
