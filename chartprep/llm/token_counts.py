@@ -88,19 +88,20 @@ class _PrefixCounter:
 
     def _plain_counts(self, text: str, before: int) -> list[int]:
         """The count of each prefix of a text without special tokens, starting from ``before`` for the empty one."""
-        counts, previous = [before], 0
+        counts, base, previous_start, previous_base = [before], before, 0, before
         for word, (start, end) in self._splitter.pre_tokenize_str(text):
-            by_byte, base = self._word_counts(word), counts[-1]
+            by_byte = self._word_counts(word)
+            next_base = base + by_byte[-1]
             if len(word) == end - start:
                 counts += [base + count for count in by_byte[1:]]
             else:
                 counts += [base + by_byte[size] for size in accumulate(len(char.encode()) for char in text[start:end])]
             # Two prefixes fall into other words than the whole: white space that no word follows, half a contraction.
             if start and text[start - 1 : start + 1].isspace():
-                counts[start + 1] = counts[previous] + self._total(text[previous : start + 1])
+                counts[start + 1] = previous_base + self._total(text[previous_start : start + 1])
             elif word in _LONG_CONTRACTIONS:
                 counts[start + 2] = base + self._total(word[:2])
-            previous = start
+            previous_start, previous_base, base = start, base, next_base
         return counts
 
     def _total(self, text: str) -> int:
