@@ -9,12 +9,11 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from chartprep.llm.batches import cut_bytes, strings, utf8_bytes
 
-_LONGEST_KEPT = 40
-_ENTRY_BYTES = 140
-_MEMO_BYTES = 96 * 2**20
+_MEMO_BYTES = 56 * 2**20
 
 # The last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -48,33 +47,34 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class SegmentMemo:
     """Turns texts into numbers, given a function that packs the numbers of each of some segments into bytes.
 
-    Results are remembered up to a fixed amount of memory. Then the later half is forgotten: frequent words come
-    early, or come back.
+    Results are remembered in Arrow arrays of bounded size. When these are full, the most used half is kept.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], dtype: str):
         self._compute, self._dtype = compute, np.dtype(dtype)
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._known = pa.record_batch({"segment": pa.array([], pa.string()), "result": pa.array([], pa.binary())})
+        self._uses = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts end to end, and the offsets at which those of each start and the last end."""
         segments, firsts = split_segments(texts)
         coded = segments.dictionary_encode()
-        packed = pa.array(self._look_up(strings(coded.dictionary)), pa.large_binary()).take(coded.indices)
+        packed = self._look_up(coded.dictionary).cast(pa.large_binary()).take(coded.indices)
         offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1)[firsts] // self._dtype.itemsize
         return np.frombuffer(packed.buffers()[2] or b"", self._dtype, offsets[-1]), offsets
 
-    def _look_up(self, segments: list[str]) -> list[bytes]:
-        results = list(map(self._known.get, segments))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._compute([segments[index] for index in missing]), strict=True):
-            results[index] = result
-            if len(segment := segments[index]) <= _LONGEST_KEPT:
-                self._known[segment] = result
-                self._size += _ENTRY_BYTES + len(segment) + len(result)
-        if self._size > _MEMO_BYTES:
-            while self._size > _MEMO_BYTES // 2:
-                segment, result = self._known.popitem()
-                self._size -= _ENTRY_BYTES + len(segment) + len(result)
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        wanted_at = pc.index_in(self._known["segment"], distinct)
+        found = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[wanted_at.drop_null().to_numpy()] = found
+        self._uses[found] += 1
+        if len(missing := distinct.filter(rows < 0)):
+            rows[rows < 0] = len(self._known) + np.arange(len(missing))
+            learned = pa.record_batch([missing, list(self._compute(strings(missing)))], self._known.schema)
+            self._known, self._uses = pa.concat_batches([self._known, learned]), np.pad(self._uses, (0, len(missing)))
+        results = self._known["result"].take(rows)
+        while self._known.nbytes > _MEMO_BYTES:
+            kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2])
+            self._known, self._uses = self._known.take(kept), self._uses[kept] // 2
         return results

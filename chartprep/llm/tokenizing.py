@@ -2,18 +2,18 @@
 
 import os
 from functools import lru_cache
-from itertools import chain, pairwise, product
+from itertools import batched, chain, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from chartprep.llm.batches import strings
 from chartprep.llm.segments import SegmentMemo
 
-# Holds the edge of a segment, so that no segment can hold it.
-_SEPARATOR = "\x01x y\x02"
-_SEGMENTS_PER_CALL = 256
+# The library is much faster on one text than on many short ones, so words are joined by a rare word of one token.
+_SEPARATOR = " ^"
+_WORDS_PER_CALL = 128
 _PROBE = "".join(chain.from_iterable(product(["the", "A", "é", "7", ".", ",", "'s", " ", "\n"], repeat=3)))
 
 
@@ -40,12 +40,10 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.largest_id = max(self.tokenizer.get_vocab().values())
-        expected = self._ids([_PROBE])[0]
-        self.tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._separator_id = self.tokenizer.token_to_id(_SEPARATOR)
+        self._separator_ids = self._ids([_SEPARATOR])[0]
         self._encode = SegmentMemo(self._segment_ids, "<u4")
-        if self._encode(pa.array([_PROBE]))[0].tolist() != expected:
-            self.tokenizer, self._encode = load_tokenizer(path), self._whole_ids
+        if self._encode(pa.array([_PROBE]))[0].tolist() != self._ids([_PROBE])[0]:
+            self._encode = self._whole_ids
 
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets at which each starts and the last ends."""
@@ -56,12 +54,17 @@ class Encoder:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _segment_ids(self, segments: list[str]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            ids = np.array(self._ids([_SEPARATOR.join(segments[first : first + _SEGMENTS_PER_CALL])])[0], "<u4")
-            separators, data = [-1, *np.flatnonzero(ids == self._separator_id).tolist(), len(ids)], ids.tobytes()
-            packed += [data[4 * before + 4 : 4 * after] for before, after in pairwise(separators)]
-        return packed
+        packed = {}
+        joinable = [segment for segment in segments if segment[0] in " \n" and not segment[-1].isspace()]
+        for words in batched(joinable if len(self._separator_ids) == 1 else (), _WORDS_PER_CALL):
+            ids = np.array(self._ids([_SEPARATOR.join(words)])[0], "<u4")
+            cuts, data = [-1, *np.flatnonzero(ids == self._separator_ids[0]).tolist(), len(ids)], ids.tobytes()
+            if len(cuts) == len(words) + 1:
+                parts = [data[4 * before + 4 : 4 * after] for before, after in pairwise(cuts)]
+                packed.update(zip(words, parts, strict=True))
+        others = [segment for segment in segments if segment not in packed]
+        packed.update(zip(others, [np.array(ids, "<u4").tobytes() for ids in self._ids(others)], strict=True))
+        return [packed[segment] for segment in segments]
 
     def _whole_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = self._ids(strings(texts))
