@@ -2,6 +2,7 @@
 
 A word is a maximal run of Unicode letters, numbers and underscores. A term with a space in it is a phrase and matches
 as a plain substring; any other term matches only where no word character touches it. Terms are taken literally.
+A cue, unlike a term, must be untouched even if it is a phrase.
 """
 
 import re
@@ -38,9 +39,13 @@ def is_word(term: str) -> bool:
     return re.fullmatch(r"\w+", term) is not None
 
 
-def _edges(term: str) -> str:
+def _untouched(term: str) -> str:
     """A pattern that checks what touches the term, placed after it so that it runs only on a match."""
-    return "" if " " in term else f"(?!{WORD_CHARACTER})(?<!{_WORD_CHARACTER_BEHIND}{re.escape(term)})"
+    return f"(?!{WORD_CHARACTER})(?<!{_WORD_CHARACTER_BEHIND}{re.escape(term)})"
+
+
+def _edges(term: str) -> str:
+    return "" if " " in term else _untouched(term)
 
 
 def _any_of(terms: Iterable[str], check: Callable[[str], str] = _edges, matched: int = 0) -> str:
@@ -105,9 +110,15 @@ def occurrences(text: str, terms: Iterable[str]) -> Column:
     return F.concat(F.array().cast("array<string>"), *term_searches(text, terms))
 
 
-def mentions_any(text: Column | str, terms: Iterable[str]) -> Column:
-    """Whether at least one of a few terms occurs."""
-    return reduce(or_, [F.rlike(text, F.lit(_any_of([term]))) for term in terms if term], F.lit(False))
+def mentions_any(text: Column | str, cues: Iterable[str]) -> Column:
+    """Whether at least one of a few cues occurs."""
+    return reduce(or_, [F.rlike(text, F.lit(_any_of([cue], _untouched))) for cue in cues if cue], F.lit(False))
+
+
+def mention_count(text: Column | str, cues: Iterable[str]) -> Column:
+    """How often a few cues occur in all."""
+    counts = [match_count(text, _any_of([cue], _untouched)) for cue in sorted(set(cues)) if cue]
+    return sum(counts, F.lit(0).cast("long"))
 
 
 def cut_before_words(text: Column | str, words: Collection[str] = ()) -> Column:

@@ -88,7 +88,7 @@ def with_wording_scores(
         "mean_word_length": ratio_or_zero(F.length(F.array_join("_tokens", "")), words),
         "words_per_sentence": ratio_or_zero(words, sentence_count(text)),
         "section_share": sections / len(section_cues),
-        "urgency_hits": F.size(terms.occurrences("_lowered", urgency_cues)).cast("long"),
+        "urgency_hits": terms.mention_count("_lowered", urgency_cues),
     }
     shared = {"_tokens": tokens(text), "_lowered": terms.lowered(text)}
     return df.withColumns(shared).withColumns(scores).drop(*shared)
