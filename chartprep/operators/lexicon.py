@@ -5,8 +5,8 @@ grows with the text and hardly with the lexicon. For that, a note is cut before
 word. Each cell then holds a ``word``, perhaps empty, and as much of the ``following`` text as the longest term needs.
 A term is likewise a first word, its ``head``, and the ``tail`` after it.
 
-A bounded term joins on its head, which must be a whole word. A phrase may start and end inside words, so it joins on a
-few characters either side of the end of its head. The rest is checked on the joined rows.
+A single word joins on itself. A longer term joins on a few characters either side of the end of its head, since a
+phrase may start and end inside words. The rest is checked on the joined rows.
 """
 
 from collections.abc import Sequence
@@ -21,18 +21,20 @@ from chartprep.operators.joins import lookup
 MAX_INLINE_TERMS = 5_000
 _MAX_SEARCHES = 100
 
-# A phrase joins on the greatest of these numbers of characters that it has on both sides.
-_PHRASE_WIDTHS = (4, 2, 0)
-_WHOLE_WORD = -1
+# A longer term joins on the greatest of these numbers of characters that its head has, and of those that its tail has.
+# So "vitamin d" joins on "amin d", and "c diff" on all of itself.
+_HEAD_WIDTHS = (4, 2, 1, 0)
+_TAIL_WIDTHS = (5, 3, 2, 1)
 
 
-def _join_key(word: str, following: str, width: str) -> Column:
-    return F.expr(f"if({width} = {_WHOLE_WORD}, {word}, right({word}, {width}) || left({following}, {width} + 1))")
+def _join_key(word: str, following: str) -> Column:
+    return F.expr(f"if(tail_width = 0, {word}, right({word}, head_width) || left({following}, tail_width))")
 
 
 def _parsed_terms(lexicon: DataFrame) -> DataFrame:
-    room = F.least(F.length("head"), F.length("tail") - 1)
-    phrase_width = F.coalesce(*[F.when(room >= width, width) for width in _PHRASE_WIDTHS])
+    def width(part: str, choices: Sequence[int]) -> Column:
+        return F.coalesce(*[F.when((F.col("reach") > 0) & (F.length(part) >= n), n) for n in choices], F.lit(0))
+
     return (
         lexicon.select("term")
         .where("term <> ''")
@@ -45,31 +47,38 @@ def _parsed_terms(lexicon: DataFrame) -> DataFrame:
             "length(element_at(words, -1)) AS last_word_length",
             "contains(term, ' ') AS is_phrase",
         )
-        .withColumn("width", F.when(F.col("is_phrase"), phrase_width).otherwise(_WHOLE_WORD))
-        .withColumn("key", _join_key("head", "tail", "width"))
+        .withColumns({"head_width": width("head", _HEAD_WIDTHS), "tail_width": width("tail", _TAIL_WIDTHS)})
+        .withColumn("key", _join_key("head", "tail"))
     )
 
 
-def _keyed_cells(notes: DataFrame, ids: Sequence[str], text: str, reach: int, widths: Sequence[int]) -> DataFrame:
+def _keyed_cells(notes: DataFrame, ids: Sequence[str], text: str, reach: int, widths: Sequence[tuple]) -> DataFrame:
     cells = F.regexp_extract_all(F.concat(F.lit(" "), lowered(text)), F.lit(f"{SEPARATOR}{WORD_CHARACTER}*"), 0)
     shifted = ", ".join(f"slice(cells, {ahead + 1}, size(cells))" for ahead in range(reach + 1))
     following = "".join(f", cell.`{ahead}`" for ahead in range(1, reach + 1))
+    shapes = ", ".join(f"struct({head} AS head_width, {tail} AS tail_width)" for head, tail in widths)
     return (
         notes.select(*ids, cells.alias("cells"))
         .selectExpr(*ids, f"posexplode(arrays_zip({shifted})) AS (cell_no, cell)")
-        .withColumn("width", F.explode(F.lit(list(widths))))
-        .selectExpr(*ids, "cell_no", "width", "substr(cell.`0`, 2) AS word", f"concat_ws(''{following}) AS following")
-        .withColumn("key", _join_key("word", "following", "width"))
+        .selectExpr(*ids, "cell_no", "substr(cell.`0`, 2) AS word", f"concat_ws(''{following}) AS following")
+        .selectExpr("*", f"inline(array({shapes}))")
+        .where("length(word) >= head_width")
+        .withColumn("key", _join_key("word", "following"))
     )
 
 
-def _joined_hits(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+def candidate_matches(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+    """The pairs of a cell and a term that share a join key."""
     terms = _parsed_terms(lexicon)
-    reach, widths = terms.agg(F.max("reach"), F.collect_set("width")).first()
-    cells = _keyed_cells(notes, ids, text, reach or 0, sorted(widths) or [_WHOLE_WORD])
-    matches = lookup(cells, terms.distinct(), ["width", "key"]).where(
+    reach, widths = terms.agg(F.max("reach"), F.collect_set(F.struct("head_width", "tail_width"))).first()
+    cells = _keyed_cells(notes, ids, text, reach or 0, sorted(widths) or [(0, 0)])
+    return lookup(cells, terms.distinct(), ["head_width", "tail_width", "key"])
+
+
+def _joined_hits(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+    matches = candidate_matches(notes, lexicon, ids, text).where(
         f"""reach = 0 OR (endswith(word, head) AND startswith(following, tail)
-            AND (is_phrase OR substr(following, length(tail) + 1, 1) NOT RLIKE r'{WORD_CHARACTER}'))"""
+            AND (is_phrase OR word = head AND substr(following, length(tail) + 1, 1) NOT RLIKE r'{WORD_CHARACTER}'))"""
     )
     # A term such as "no no" can overlap itself, so a match counts only if it starts after the last counted one ends.
     # A place in the note is a cell number and an offset into that cell's word, packed into one number.

@@ -1,6 +1,8 @@
 """Cut notes into sections and spell out their abbreviations."""
 
+import json
 import re
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,11 +11,14 @@ from pyspark.sql import functions as F
 
 from chartprep.functions.terms import WORD_CHARACTER, cut_before_words
 from chartprep.functions.text import normalize, normalized_token_count, strip_markers, trim_space
+from chartprep.operators.joins import lookup
 from chartprep.operators.reshaping import slot_name
 from chartprep.presets import SECTION_HEADINGS
 
-# Up to this many abbreviations go into the query plan itself. A longer list is joined to the notes' words instead.
-MAX_INLINE_ABBREVIATIONS = 500
+# Up to this many abbreviations, of so many bytes in all, go into the query plan itself. A longer list is joined to the
+# notes' words instead.
+MAX_INLINE_ABBREVIATIONS = 30_000
+_MAX_INLINE_BYTES = 2 * 2**20
 
 
 def section_column(heading: str) -> str:
@@ -50,7 +55,10 @@ def extract_sections(notes: DataFrame, headings: Sequence[str] = SECTION_HEADING
 
 
 class _Speller(NamedTuple):
-    """Spells out words by a map from short to long forms. Knowing ``short_forms`` spares it looking up every word."""
+    """Spells out words by maps from short to long forms. Knowing ``short_forms`` spares it looking up every word.
+
+    Spark searches a map entry by entry, so ``long_forms`` is an array of small maps, and a word's CRC-32 picks one.
+    """
 
     long_forms: Column
     short_forms: Sequence[str] = ()
@@ -60,29 +68,39 @@ class _Speller(NamedTuple):
 
         def spell(stretch: Column) -> Column:
             word = F.regexp_extract(stretch, f"^{WORD_CHARACTER}*", 0)
-            long_form = F.try_element_at(self.long_forms, F.lower(word))
+            bucket = F.try_mod(F.crc32(F.lower(word).cast("binary")), F.array_size(self.long_forms)).cast("int")
+            long_form = F.try_element_at(F.get(self.long_forms, bucket), F.lower(word))
             spelled = F.concat(long_form, F.substr(stretch, F.length(word) + 1))
             return F.struct(F.coalesce(spelled, stretch).alias("text"), F.isnotnull(long_form).alias("replaced"))
 
         return F.transform(cut_before_words(text, self.short_forms), spell)
 
 
-def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_inline: int) -> tuple[DataFrame, _Speller]:
-    """The notes and a speller for their ``text``. Runs a job to see whether the abbreviations are few."""
-    usable = abbreviations.where(F.rlike("abbreviation", F.lit(rf"^{WORD_CHARACTER}+\z")))
-    entries = usable.select("abbreviation", "expansion").take(max_inline + 1)
-    if 0 < len(entries) <= max_inline:
-        short_forms, long_forms = map(list, zip(*entries, strict=True))
-        return notes, _Speller(F.map_from_arrays(F.lit(short_forms), F.lit(long_forms)), short_forms)
+def _inline_speller(entries: Sequence[tuple[str, str]]) -> _Speller:
+    buckets = [{} for _ in range(len(entries) // 4 + 1)]
+    for short_form, long_form in entries:
+        buckets[zlib.crc32(short_form.encode()) % len(buckets)][short_form] = long_form
+    long_forms = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
+    return _Speller(long_forms, [short_form for short_form, _ in entries])
 
+
+def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_inline: int) -> tuple[DataFrame, _Speller]:
+    """The notes and a speller for their ``text``. Runs a job to measure the list of abbreviations."""
+    is_word = F.rlike("abbreviation", F.lit(rf"^{WORD_CHARACTER}+\z"))
+    usable = abbreviations.where(is_word).select("abbreviation", "expansion")
+    count, size = usable.selectExpr("count(*)", "coalesce(sum(octet_length(abbreviation || expansion)), 0)").first()
+    if count <= max_inline and size <= _MAX_INLINE_BYTES:
+        return notes, _inline_speller(usable.collect())
+
+    keyed = notes.withColumn("_digest", F.sha2("text", 256))
     words = F.transform(F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}+"), 0), F.lower)
-    used_in_note = (
-        notes.select("row_id", F.explode(F.array_distinct(words)).alias("abbreviation"))
+    used_in_text = (
+        keyed.select("_digest", F.explode(F.array_distinct(words)).alias("abbreviation"))
         .join(usable, "abbreviation")
-        .groupBy("row_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("abbreviation", "expansion"))).alias("_long_forms"))
+        .groupBy("_digest")
+        .agg(F.expr("array(map_from_entries(collect_set(struct(abbreviation, expansion)))) AS _long_forms"))
     )
-    return notes.join(used_in_note, "row_id", "left"), _Speller(F.col("_long_forms"))
+    return lookup(keyed, used_in_text, "_digest", "left"), _Speller(F.col("_long_forms"))
 
 
 def expand_abbreviations(

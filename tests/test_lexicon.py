@@ -2,10 +2,11 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
-from chartprep.operators.lexicon import MAX_INLINE_TERMS, family_hits, term_frequencies, term_hits
+from chartprep.operators.lexicon import MAX_INLINE_TERMS, candidate_matches, family_hits, term_frequencies, term_hits
 from tests.awkward_data import random_texts
 from tests.helpers import rows_of
 from tests.test_text import count_term
@@ -45,6 +46,19 @@ def test_an_empty_lexicon_matches_nothing(table, max_inline):
     check(table, ["some text"], [], max_inline)
 
 
+def test_a_large_lexicon_with_short_words_joins_hardly_more_rows_than_match(table):
+    rng = random.Random(2)
+    words = sorted({"".join(rng.choices(ascii_lowercase, k=rng.randint(4, 9))) for _ in range(18_100)})
+    phrases = [f"{word} {rng.choice(ascii_lowercase)}" for word in words[::18]]
+    phrases += [f"{rng.choice(ascii_lowercase)} {word}" for word in words[1::18]]
+    texts = [" ".join(rng.choice(rng.choice([words, phrases, ascii_lowercase])) for _ in range(300)) for _ in range(5)]
+    notes, lexicon = table("row_id BIGINT, text STRING", *enumerate(texts)), table("term STRING", *zip(words + phrases))
+    present = [(row_id, term) for row_id, text in enumerate(texts) for term in words + phrases if term in text]
+    expected = sorted((row_id, term, hits) for row_id, term in present if (hits := count_term(texts[row_id], term)))
+    assert rows_of(term_hits(notes, lexicon)) == expected
+    assert candidate_matches(notes, lexicon, ["row_id"], "text").count() < 1.1 * sum(hits for *_, hits in expected)
+
+
 def test_repeated_rows_count_per_family_but_not_in_frequencies(table):
     notes = table(
         "row_id BIGINT, subject_id BIGINT, text STRING", (1, 7, "Pain, pain"), (2, 7, "pain"), (3, None, "pain")
