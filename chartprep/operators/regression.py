@@ -77,21 +77,30 @@ def _resampled_lines(pairs: DataFrame, resamples: int, seed: int) -> DataFrame:
     """
     names = ["resample", "n", "x", "y", "xx", "xy", "min_x", "max_x"]
 
-    # These two are nested so that they travel with the task, and executors need not have the library installed.
-    def draw(copies: int, stream: int) -> np.ndarray:
-        generator = np.random.default_rng(stream % 2**64)
+    # These are nested so that they travel with the task, and executors need not have the library installed.
+    def random_bits(streams: np.ndarray) -> np.ndarray:
+        """A row of SplitMix64 numbers for each seed."""
+        bits = streams.view(np.uint64)[:, None] + np.arange(1, resamples + 2, dtype=np.uint64) * 0x9E3779B97F4A7C15
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            bits = (bits ^ bits >> shift) * factor
+        return bits
+
+    def draw(copies: int, streams: np.ndarray) -> np.ndarray:
         reach = int(8 * math.sqrt(copies)) + 12
         values = np.arange(max(copies - reach, 0), copies + reach)
         log_mass = np.cumsum(np.log(copies / np.maximum(values, 1)))
         cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-        slices = (np.arange(resamples) + generator.random()) / resamples
-        return generator.permutation(values[np.searchsorted(cumulative, slices * cumulative[-1])])
+        bits = random_bits(streams)
+        slices = (bits[:, 1:].argsort() + (bits[:, :1] >> 32) / 2**32) / resamples
+        return values[np.searchsorted(cumulative, slices * cumulative[-1])]
 
     def weighted_sums(batches):
         sums, min_x, max_x = np.zeros((5, resamples)), np.full(resamples, np.inf), np.full(resamples, -np.inf)
-        for batch in batches:
-            x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
-            weights = np.array(list(map(draw, batch["count"].to_pylist(), batch["stream"].to_pylist())), dtype=float)
+        for rows in (batch[first : first + 1024] for batch in batches for first in range(0, len(batch), 1024)):
+            x, y, counts, streams = (column.to_numpy() for column in rows.columns)
+            weights = np.empty((len(rows), resamples))
+            for copies in np.unique(counts):
+                weights[counts == copies] = draw(copies, streams[counts == copies])
             sums += np.array([np.ones_like(x), x, y, x * x, x * y]) @ weights
             min_x = np.minimum(min_x, np.where(weights > 0, x[:, None], np.inf).min(axis=0))
             max_x = np.maximum(max_x, np.where(weights > 0, x[:, None], -np.inf).max(axis=0))
