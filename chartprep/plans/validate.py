@@ -8,7 +8,7 @@ from chartprep.errors import ValidationError
 from chartprep.operators import validation
 from chartprep.operators.integrity import quality_score, record_integrity
 from chartprep.sources.files import write_json
-from chartprep.sources.store import read_table, write_table
+from chartprep.sources.store import current_version, read_table, write_table, write_without_rows
 from chartprep.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
@@ -24,14 +24,17 @@ def validate(
 ) -> validation.ValidationReport:
     """Check a feature table for required columns, unique admissions, value ranges and sound indicators.
 
-    Writes the report as JSON and, if any row fails, those rows as CSV with one flag per rule. In ``strict`` mode it
-    then raises ``ValidationError``, but only for a missing critical column or a repeated admission.
+    Writes the report as JSON and, if any row fails, those rows as CSV with one flag per rule. If none does, the issues
+    of an earlier run stop being current. In ``strict`` mode it then raises ``ValidationError``, but only for a missing
+    critical column or a repeated admission.
     """
     features = read_table(spark, source)
     report = validation.validate(features, rules)
     if report.has_failing_rows:
         issues = validation.row_issues(features, rules, keys_repeat=bool(report.duplicate_keys))
         write_table(issues, issues_table, ["csv"], quote_all=False)
+    elif current_version(spark, issues_table):
+        write_without_rows(spark, issues_table)
     document = {
         "metrics": report.metrics(),
         "missing_columns": report.missing_columns,

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from chartprep.sources.files import literal
-from chartprep.sources.store import Version, current_version, write_table
+from chartprep.sources.store import Version, current_version, require_version, write_table
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is in ``keys``."""
-        version = self._current(spark)
+        version = require_version(spark, self.path)
         layers = _layers(version)
         rows = _scan(spark, version, layers)
         if keys is not None:
@@ -62,18 +62,12 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Fold all layers into one, which any Parquet reader can then use as it is."""
-        version = self._current(spark)
+        version = require_version(spark, self.path)
         layers = _layers(version)
         if len(layers) > 1:
             details = {**version.details, "size": sum(layers.values()), "builds_on": {}}
             write_table(self.read(spark), self.path, details=details)
 
-    def _current(self, spark: SparkSession) -> Version:
-        version = current_version(spark, self.path)
-        if version is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return version
-
 
 def _layers(version: Version) -> dict[str, int]:
     """The versions that make up the table, the oldest first, each with its number of deliveries."""

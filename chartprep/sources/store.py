@@ -1,15 +1,18 @@
 """Stored tables, which a rerun replaces all at once or not at all.
 
-Each write goes to a new numbered folder, and a small manifest written last makes it the current version::
+Each write goes to a new numbered folder, together with any state that was fitted for it, such as a scaler. One small
+file at a fixed place, written last, makes it the current version and says where its files are::
 
-    cohort/v00000001/parquet/   cohort/v00000001/csv/   cohort/v00000001/_manifest.json
+    pack/_current.json
+    pack/v00000001/csv/   pack/v00000001/scaler.json   pack/v00000001/_manifest.json
 
 So readers never see half-written output, and a failed run leaves the earlier table in place. Nothing is deleted:
 ``superseded_folders`` lists what a retention policy may drop. A table must have one writer at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +29,12 @@ FORMATS = ("parquet", "json", "csv")
 STAGE_FORMATS = ("parquet", "csv")
 
 _MANIFEST = "_manifest.json"
+_POINTER = "_current.json"
 _VERSION_DIGITS = 8
 
+# Saves fitted state into a folder.
+type SaveState = Callable[[SparkSession, str], None]
+
 
 class Parts(NamedTuple):
     """Store one folder per value of ``column``. The ``expected`` values get theirs even if they have no rows."""
@@ -47,13 +54,25 @@ class Version:
     part_column: str | None
     details: Mapping
 
+    @property
+    def number(self) -> int:
+        """Versions are numbered from 1. A write that was stopped uses up a number."""
+        return int(self.name[1:])
+
+    @property
+    def root(self) -> str:
+        """The folder that holds the state saved with the rows."""
+        return f"{self.table}/{self.name}"
+
     def folder(self, file_format: str | None = None, part: str | None = None) -> str:
         """Where the files of one format are, or those of one part."""
-        folder = f"{self.table}/{self.name}/{file_format or self.formats[0]}"
+        folder = f"{self.root}/{file_format or self.formats[0]}"
         return folder if part is None else f"{folder}/{self.part_column}={part}"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the rows with the schema they were written with."""
+        if not self.formats:
+            return spark.createDataFrame([], self.schema)
         path = files.literal(self.folder())
         if self.formats[0] == "csv":
             rows = read_csv(spark, path, self.schema)
@@ -70,15 +89,55 @@ def _version_names(spark: SparkSession, table: str) -> Iterator[str]:
     return files.last_entries(spark, table, "v" + "[0-9]" * _VERSION_DIGITS)
 
 
+def _name(number: int) -> str:
+    return f"v{number:0{_VERSION_DIGITS}d}"
+
+
+def _finished(spark: SparkSession, table: str, name: str) -> Version | None:
+    manifest = files.read_marker(spark, f"{table}/{name}/{_MANIFEST}")
+    if not manifest:
+        return None
+    fields = [{"name": column, "type": kind} for column, kind in manifest["columns"].items()]
+    schema = StructType.fromJson({"fields": fields})
+    return Version(table, name, schema, manifest["formats"], manifest["part_column"], manifest["details"])
+
+
+def finished_versions(spark: SparkSession, table: str) -> Iterator[Version]:
+    """All finished writes, the newest first."""
+    return filter(None, (_finished(spark, table, name) for name in _version_names(spark, table)))
+
+
 def current_version(spark: SparkSession, table: str) -> Version | None:
-    """The newest finished write, if there is one."""
-    for name in _version_names(spark, table):
-        manifest = files.read_marker(spark, f"{table}/{name}/{_MANIFEST}")
-        if manifest:
-            fields = [{"name": column, "type": kind} for column, kind in manifest["columns"].items()]
-            schema = StructType.fromJson({"fields": fields})
-            return Version(table, name, schema, manifest["formats"], manifest["part_column"], manifest["details"])
-    return None
+    """The version that ``_current.json`` names, if any. Only if that file is lost or cut off are folders listed."""
+    pointer = files.read_marker(spark, f"{table}/{_POINTER}")
+    named = _finished(spark, table, _name(pointer["version"])) if pointer else None
+    return named or next(finished_versions(spark, table), None)
+
+
+def require_version(spark: SparkSession, table: str, number: int | None = None) -> Version:
+    """The version of that number, or the current one. It is an error if there is none."""
+    version = current_version(spark, table) if number is None else _finished(spark, table, _name(number))
+    if version is None:
+        raise FileNotFoundError(f"no finished {'table' if number is None else f'version {number}'} at {table}")
+    return version
+
+
+def _unused_name(spark: SparkSession, table: str) -> str:
+    version = current_version(spark, table)
+    if not version and files.holds(spark, table, "*.{parquet,json,csv}"):
+        raise FileExistsError(f"{table} holds other data; a stored table needs a folder of its own")
+    names = map(_name, count(version.number + 1 if version else 1))
+    return next(name for name in names if not files.exists(spark, f"{table}/{name}"))
+
+
+def _commit(spark: SparkSession, version: Version, save_state: SaveState | None) -> None:
+    if save_state:
+        save_state(spark, version.root)
+    columns = {field.name: field.dataType.jsonValue() for field in version.schema}
+    layout = {"formats": version.formats, "part_column": version.part_column}
+    files.write_json(spark, f"{version.root}/{_MANIFEST}", {"columns": columns, **layout, "details": version.details})
+    pointer = {"version": version.number, "folder": version.name, **layout}
+    files.write_json(spark, f"{version.table}/{_POINTER}", pointer)
 
 
 def _write_files(df: DataFrame, path: str, file_format: str, quote_all: bool, partition_by: list[str]) -> None:
@@ -95,18 +154,17 @@ def write_table(
     parts: Parts | None = None,
     quote_all: bool = True,
     details: Mapping | None = None,
+    save_state: SaveState | None = None,
 ) -> DataFrame:
     """Make ``df`` the current version of the table and return a scan of what was stored.
 
-    ``df`` is computed once; further formats are converted from the first.
+    ``df`` is computed once; further formats are converted from the first. What ``save_state`` writes becomes current
+    together with the rows.
     """
     if not formats or set(formats) - set(FORMATS):
         raise ValueError(f"formats must be among {FORMATS}, got {formats}")
     spark = df.sparkSession
-    newest = next(_version_names(spark, table), None)
-    if not newest and files.holds(spark, table, "*.{parquet,json,csv}"):
-        raise FileExistsError(f"{table} holds other data; a stored table needs a folder of its own")
-    name = f"v{int(newest[1:]) + 1 if newest else 1:0{_VERSION_DIGITS}d}"
+    name = _unused_name(spark, table)
     ordered = [file_format for file_format in FORMATS if file_format in formats]
     version = Version(table, name, df.schema, ordered, parts.column if parts else None, dict(details or {}))
 
@@ -120,12 +178,17 @@ def write_table(
             if not files.exists(spark, folder):
                 _write_files(rows.drop(parts.column).limit(0), folder, file_format, quote_all, [])
 
-    columns = {field.name: field.dataType.jsonValue() for field in df.schema}
-    manifest = {"columns": columns, "formats": ordered, "part_column": version.part_column, "details": version.details}
-    files.write_json(spark, f"{table}/{name}/{_MANIFEST}", manifest)
+    _commit(spark, version, save_state)
     return rows
 
 
+def write_without_rows(spark: SparkSession, table: str, save_state: SaveState | None = None) -> None:
+    """Make a version current that has no data files: to empty a table, or to replace saved state all at once."""
+    earlier = current_version(spark, table)
+    schema = earlier.schema if earlier else StructType()
+    _commit(spark, Version(table, _unused_name(spark, table), schema, [], None, {}), save_state)
+
+
 def read_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The input of a job: a stored table, a CSV or Parquet file or folder from elsewhere, or a DataFrame as it is."""
     if isinstance(source, DataFrame):

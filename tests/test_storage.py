@@ -113,6 +113,21 @@ def test_a_keyed_table_merges_each_delivery_once_and_keeps_few_layers(spark, tab
     assert rows_of(read_table(spark, folder)) == expected
 
 
+def test_an_upsert_finds_its_version_without_listing_folders(spark, folder, monkeypatch):
+    numbers = KeyedTable(folder, lambda rows: rows.distinct())
+    numbers.upsert(spark.range(2), "first")
+    monkeypatch.setattr(files, "_glob", None)
+    numbers.upsert(spark.range(3), "second")
+    assert numbers.read(spark).count() == 3
+
+
+def test_a_pointer_that_was_cut_off_leads_to_the_newest_finished_version(spark, folder):
+    for rows in (1, 2):
+        write_table(spark.range(rows), folder)
+    Path(f"{folder}/_current.json").write_text('{"vers')
+    assert read_table(spark, folder).count() == 2
+
+
 def test_scratch_space_is_shared_and_new(spark, folder):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")

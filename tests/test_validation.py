@@ -92,3 +92,10 @@ def test_the_quality_score_falls_with_each_finding(spark, table, folder):
     assert {"metric": "duplicate_records", "observed": "1"} in summary
     with pytest.raises(MissingColumnsError, match="subject_id"):
         audit(spark, table(schema).drop("subject_id"), folder)
+
+
+def test_a_sound_rerun_shows_no_issues(run, spark, features, folder):
+    run(features({"text_chars": 0}))
+    run(features({}))
+    version = current_version(spark, f"{folder}/issues")
+    assert version.read(spark).isEmpty() and not list(Path(version.root).rglob("*.csv"))
