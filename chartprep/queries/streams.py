@@ -45,7 +45,7 @@ def stream_new_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_table(spark, "paired_summaries")
     start = partial(note_jobs.pair_with_admissions, patients=read_source(spark, data_dir, "patients"), table=table)
     replay(spark, data_dir, ["admissions", "noteevents"], start)
-    return spark.read.parquet(table)
+    return note_jobs.appended_table(table).read(spark)
 
 
 def stream_lab_counts(spark: SparkSession, data_dir: str) -> DataFrame:

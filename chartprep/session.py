@@ -14,11 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write train, val and test side by side instead of sorting the notes by split first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The state of a stream-to-stream join never expires, so keep it off the heap and upload only what changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keep a sketch for each of several hundred lab tests in memory, instead of sorting the lab results.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Plans of wide feature tables are costly to annotate, print and compile, so do less of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -27,6 +27,13 @@ def append_to(stream: DataFrame, table: str, every: str | None = None) -> Stream
     return _writer(stream, table, every).format("parquet").start(table)
 
 
+def for_each_batch(
+    stream: DataFrame, table: str, store: Callable[[DataFrame, str], None], every: str | None = None
+) -> StreamingQuery:
+    """Pass each batch and its name to ``store``. After a restart, the last one may come again under the same name."""
+    return _writer(stream, table, every).foreachBatch(lambda batch, number: store(batch, f"batch-{number}")).start()
+
+
 def upsert_into(
     stream: DataFrame,
     table: KeyedTable,
@@ -38,8 +45,4 @@ def upsert_into(
     The table is the only state, so nothing has to expire. After a restart Spark may replay the last batch, which the
     table recognizes and skips.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(prepare(batch), f"batch-{batch_id}", remember=1)
-
-    return _writer(stream, table.path, every).foreachBatch(merge).start()
+    return for_each_batch(stream, table.path, lambda batch, name: table.upsert(prepare(batch), name, remember=1), every)

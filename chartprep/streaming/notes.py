@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chartprep.operators import cohort
 from chartprep.operators.cleaning import drop_stubs, keep_first_delivery, with_normalized_text
 from chartprep.sources.keyed import KeyedTable
-from chartprep.streaming.io import append_to, read_arrivals, upsert_into
+from chartprep.sources.store import current_version, write_table
+from chartprep.streaming.io import append_to, for_each_batch, upsert_into
 
 
 def clean_summaries(notes: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
@@ -50,28 +51,43 @@ def merge_deliveries(stays: DataFrame, table: str, every: str | None = None) ->
     )
 
 
+def appended_table(table: str) -> KeyedTable:
+    """A table that ``pair_with_admissions`` appends to. No key comes twice, so there is nothing to combine."""
+    return KeyedTable(table, lambda rows: rows)
+
+
 def pair_with_admissions(
-    admissions: DataFrame, notes: DataFrame, patients: DataFrame, table: str, every: str | None = None, salts: int = 8
-) -> list[StreamingQuery]:
+    admissions: DataFrame, notes: DataFrame, patients: DataFrame, table: str, every: str | None = None
+) -> StreamingQuery:
     """Append each discharge summary with its admission's demographics, whichever of the two arrives first.
 
-    One query adds the demographics and appends to ``<table>_stays``. It is kept apart because Spark can split a hot
-    patient only in a query without state. Unless ``every`` is given, this function waits for it to finish.
-
-    A second query joins those stays to the notes. Either may be any amount late, so both stay in its state for good.
-    That state holds no text; on a cluster, keep it in Spark's RocksDB state store. The notes of one admission are
-    spread over ``salts`` partitions, each with a copy of the stay. Do not change that number once the job has run.
+    Either may be any amount late. So ``<table>_stays`` holds each stay once, and ``<table>_waiting`` the summaries
+    that have no stay yet; neither holds text. They are joined as ordinary tables, where Spark can split a hot key.
     """
+    keys = ["hadm_id", "subject_id"]
     columns = ["subject_id", "hadm_id", "gender", "admission_type", "admittime", "age_at_admission"]
-    new_stays = cohort.demographics(admissions, patients).select(*columns)
-    adding_demographics = append_to(new_stays, f"{table}_stays", every)
-    if every is None:
-        adding_demographics.awaitTermination()
-
-    stays = read_arrivals(notes.sparkSession, f"{table}_stays", new_stays.schema)
-    copies = stays.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    summaries = cohort.measured_summaries(notes).select(
-        "row_id", "subject_id", "hadm_id", "original_length", F.pmod(F.hash("row_id"), salts).alias("salt")
+    stays, paired, waiting_table = appended_table(f"{table}_stays"), appended_table(table), f"{table}_waiting"
+
+    def pair(batch: DataFrame, name: str) -> None:
+        # The waiting list is replaced last. Until then a repeated batch sees the same list, and finds the same pairs.
+        spark = batch.sparkSession
+        waiting = current_version(spark, waiting_table)
+        if waiting and waiting.details["batch"] == name:
+            return
+        batch.persist()
+        try:
+            admitted, summaries = (batch.where(F.isnotnull(side)).select(f"{side}.*") for side in batch.columns)
+            stays.upsert(cohort.demographics(admitted, patients).select(*columns), name, remember=1)
+            known = stays.read(spark)
+            if waiting:
+                summaries = summaries.unionByName(waiting.read(spark))
+            paired.upsert(summaries.join(known, keys).select("row_id", *columns, "original_length"), name, remember=1)
+            write_table(summaries.join(known, keys, "left_anti"), waiting_table, details={"batch": name})
+        finally:
+            batch.unpersist()
+
+    filed = cohort.measured_summaries(notes).where("subject_id IS NOT NULL")
+    arrivals = admissions.select(F.struct("*").alias("admission")).unionByName(
+        filed.select(F.struct("row_id", *keys, "original_length").alias("summary")), allowMissingColumns=True
     )
-    paired = summaries.join(copies, ["hadm_id", "subject_id", "salt"]).select("row_id", *columns, "original_length")
-    return [adding_demographics, append_to(paired, table, every)]
+    return for_each_batch(arrivals, table, pair, every)

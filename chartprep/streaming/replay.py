@@ -1,21 +1,16 @@
 """Run a streaming job over stored history, to compare it with a batch result or to try it before it goes live."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartprep.session import session_settings
 from chartprep.sources import files
 from chartprep.sources.scratch import scratch_folder
-from chartprep.sources.tables import read_source, source_path
+from chartprep.sources.tables import read_sources
 from chartprep.streaming.io import read_arrivals
 
-# A table of this many files is streamed where it lies. A smaller one is first copied into one folder per delivery.
-_MANY_FILES = 64
-
 
 def _cut_into_deliveries(table: DataFrame, deliveries: int) -> str:
     """A scratch folder with an empty ``inbox`` and, in ``waiting``, all rows in no particular order."""
@@ -40,28 +35,15 @@ def replay(
     """Feed every row of the named tables, unchanged, to a job in several batches.
 
     ``start`` takes one stream per table and starts the job. It is called anew for each delivery, so the job stops and
-    resumes from its checkpoint each time, as it would on a schedule.
+    resumes from its checkpoint each time, as it would on a schedule. The deliveries are cut by copying each table
+    once to scratch space, without a shuffle; a live job reads its inbox directly.
     """
-    streams, staged = [], []
-    for name in names:
-        table = read_source(spark, data_dir, name)
-        file_count = len(table.inputFiles())
-        if file_count >= _MANY_FILES:
-            files_per_batch = math.ceil(file_count / deliveries)
-            streams.append(read_arrivals(spark, source_path(data_dir, name), table.schema, files_per_batch))
-        else:
-            staged.append(_cut_into_deliveries(table, deliveries))
-            streams.append(read_arrivals(spark, f"{staged[-1]}/inbox/*", table.schema))
-
-    # Each shuffle partition gets a state store, however empty, so a history of few files needs at most one per core.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if len(staged) == len(names):
-        partitions = min(partitions, spark.sparkContext.defaultParallelism)
-
+    tables = read_sources(spark, data_dir, *names)
+    folders = [_cut_into_deliveries(table, deliveries) for table in tables]
+    streams = [read_arrivals(spark, f"{at}/inbox/*", table.schema) for at, table in zip(folders, tables, strict=True)]
     for delivery in range(deliveries):
-        for folder in staged:
+        for folder in folders:
             files.move(spark, f"{folder}/waiting/delivery={delivery}", f"{folder}/inbox/{delivery}")
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            started = start(*streams)
+        started = start(*streams)
         for query in started if isinstance(started, list) else [started]:
             query.awaitTermination()

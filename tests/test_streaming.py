@@ -9,6 +9,7 @@ from chartprep.errors import MissingColumnsError
 from chartprep.operators.scaling import Scaler
 from chartprep.operators.validation import Rules
 from chartprep.presets import Bounds
+from chartprep.sources import store
 from chartprep.sources.keyed import KeyedTable
 from chartprep.sources.schemas import TABLE_SCHEMAS
 from chartprep.streaming import features, monitors, notes
@@ -83,34 +84,48 @@ def test_a_late_note_corrects_its_own_month(spark, table, inbox, output):
     assert figures == [(date(2121, 1, 1), 3, 3.0, 2.0), (date(2124, 1, 1), 1, 9.0, None)]
 
 
-def test_notes_and_admissions_pair_up_in_either_order_across_a_restart(spark, table, inbox, output):
+@pytest.mark.parametrize("stop_after", [None, "output_stays", "output", "output_waiting"])
+def test_notes_and_admissions_pair_up_once_in_either_order(spark, table, inbox, output, monkeypatch, stop_after):
     filed, admitted = inbox("noteevents"), inbox("admissions")
     patients = table(TABLE_SCHEMAS["patients"], (1, "F", None))
-    for stay, new_notes in [
-        (10, [summary(1, 20, "early")]), (20, [summary(row_id, 10, None) for row_id in range(2, 30)])
-    ]:
-        admitted.send((stay, 1, *[None] * 6))
-        filed.send(*new_notes)
-        for query in notes.pair_with_admissions(admitted.stream, filed.stream, patients, output):
-            query.awaitTermination()
-    assert rows_of(spark.read.parquet(output), "row_id", "hadm_id") == [
+    commit = store._commit
+
+    def run():
+        notes.pair_with_admissions(admitted.stream, filed.stream, patients, output).awaitTermination()
+
+    def crash_after_storing(session, version, save_state):
+        commit(session, version, save_state)
+        if version.table.endswith(stop_after):
+            raise OSError("lost before the batch was acknowledged")
+
+    admitted.send((10, 1, *[None] * 6))
+    filed.send(summary(1, 20, "early"), summary(0, 30, "never admitted"))
+    run()
+    admitted.send((20, 1, *[None] * 6))
+    filed.send(*[summary(row_id, 10, None) for row_id in range(2, 30)])
+    if stop_after:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(store, "_commit", crash_after_storing)
+            run()
+    run()
+    assert rows_of(notes.appended_table(output).read(spark), "row_id", "hadm_id") == [
         (1, 20), *[(row_id, 10) for row_id in range(2, 30)]
     ]
+    assert rows_of(notes.appended_table(f"{output}_stays").read(spark), "hadm_id") == [(10,), (20,)]
+    assert rows_of(store.read_table(spark, f"{output}_waiting"), "row_id") == [(0,)]
 
 
 def test_pairing_can_keep_running(spark, table, inbox, output):
     filed, admitted = inbox("noteevents"), inbox("admissions")
     patients = table(TABLE_SCHEMAS["patients"], (1, "F", None))
-    queries = notes.pair_with_admissions(admitted.stream, filed.stream, patients, output, every="100 milliseconds")
+    query = notes.pair_with_admissions(admitted.stream, filed.stream, patients, output, every="100 milliseconds")
     try:
         filed.send(summary(1, 10, "text"))
         admitted.send((10, 1, *[None] * 6))
-        for query in queries:
-            query.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
-    assert rows_of(spark.read.parquet(output), "row_id", "gender", "original_length") == [(1, "F", 4)]
+        query.stop()
+    assert rows_of(notes.appended_table(output).read(spark), "row_id", "gender", "original_length") == [(1, "F", 4)]
 
 
 def test_rows_are_accepted_or_quarantined_whole(spark, inbox, output):
@@ -134,10 +149,11 @@ def test_scaling_needs_every_saved_feature(spark, table, inbox, folder, output):
         )
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, folder, output):
-    spark.range(0, 140, 1, 70).write.parquet(f"{folder}/history.parquet")
+@pytest.mark.parametrize("file_count", [1, 63, 70])
+def test_each_start_of_a_replay_takes_new_rows(spark, folder, output, file_count):
+    spark.range(0, 140, 1, file_count).write.parquet(f"{folder}/history.parquet")
     queries = []
     replay(spark, folder, ["history"], lambda rows: queries.append(append_to(rows, output)) or queries[-1])
-    batches = [batch for query in queries for batch in query.recentProgress if batch.numInputRows]
-    assert len(batches) == 3 and "history.parquet" in batches[0].sources[0].description
+    rows_per_start = [sum(batch.numInputRows for batch in query.recentProgress) for query in queries]
+    assert len(rows_per_start) == 3 and min(rows_per_start) > 30
     assert rows_of(spark.read.parquet(output)) == [(number,) for number in range(140)]
