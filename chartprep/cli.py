@@ -8,8 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from chartprep.errors import MissingColumnsError, RepeatedKeyError, ValidationError
+from chartprep.operators.encoding import one_hot_specs
 from chartprep.operators.splitting import Ratios
-from chartprep.plans import acquire, bias, chain, featurize, pack, preprocess, refresh, split, structure, validate
+from chartprep.plans import (
+    acquire,
+    bias,
+    chain,
+    featurize,
+    pack,
+    prepare,
+    preprocess,
+    refresh,
+    split,
+    structure,
+    validate,
+)
 from chartprep.session import build_session
 from chartprep.sources.store import FORMATS
 
@@ -28,6 +41,15 @@ def _ratios(text: str) -> Ratios:
         raise argparse.ArgumentTypeError(f"expected three shares that sum to 1, got {text}") from error
 
 
+def _sizes(text: str) -> dict[str, int]:
+    try:
+        sizes = {column: int(size) for column, size in (entry.split("=") for entry in text.split(","))}
+        one_hot_specs(sizes)
+        return sizes
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"expected sizes such as ethnicity=5,language=3, got {text}") from error
+
+
 def _chain(spark: SparkSession, settings: str, **options) -> None:
     """Run the whole chain, from the source tables to model-ready datasets."""
     chain.run_chain(spark, chain.ChainSettings.load(spark, settings), **options)
@@ -41,13 +63,19 @@ _ARGUMENTS = {
     "settings": {"help": "JSON file with source_dir, output_dir and any other chain settings"},
     "abbreviations": {"help": "table of abbreviation and expansion"},
     "assignment_table": {"help": "stored table of subject_id and split"},
+    "assignment": {"help": "table of subject_id and split"},
+    "features": {"help": "a delivered feature table"},
+    "cohort": {"help": "the delivered raw cohort that holds the notes"},
+    "state_dir": {"help": "folder for the settings, vocabulary and scaler learned from train"},
+    "corrections": {"help": "folder of patient, admission and diagnosis corrections"},
     "delivery": {"help": "a name for this delivery; merging the same name again changes nothing"},
     "report_path": {"help": "JSON file for the findings"},
     "issues_table": {"help": "location for the failing rows"},
     "--limit": {"type": int, "help": "keep only this many of the smallest admission ids"},
     "--min-chars": {"type": int, "help": "drop notes shorter than this"},
     "--with-sections": {"action": "store_true", "help": "add section flags and negation density"},
-    "--vocabulary-path": {"help": "reuse the one-hot vocabulary of an earlier run"},
+    "--vocabulary-path": {"help": "reuse the vocabulary in this JSON file, or in this earlier output folder"},
+    "--one-hot-sizes": {"type": _sizes, "help": "values to keep per column, such as ethnicity=5,language=3"},
     "--strict": {"action": "store_true", "help": "fail for missing critical columns or repeated admissions"},
     "--ratios": {"type": _ratios, "help": "shares of train, val and test, such as 0.7,0.15,0.15"},
     "--seed": {"type": int, "help": "seed of the shuffle"},
@@ -59,19 +87,25 @@ _ARGUMENTS = {
     "--stages": {"nargs": "+", "choices": chain.STAGES, "help": "run only these stages"},
 }
 
+_FEATURE_OPTIONS = ("--with-sections", "--one-hot-sizes")
 _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "chain": (_chain, ["settings", "--resume", "--stages"]),
     "acquire": (acquire.acquire, ["source", "output_dir", "--limit", "--formats"]),
     "preprocess": (preprocess.preprocess, ["source", "output_dir", "--min-chars", "--formats"]),
-    "featurize": (featurize.featurize, ["source", "output_dir", "--with-sections", "--vocabulary-path", "--formats"]),
+    "featurize": (featurize.featurize, ["source", "output_dir", *_FEATURE_OPTIONS, "--vocabulary-path", "--formats"]),
     "validate": (validate.validate, ["source", "report_path", "issues_table", "--strict"]),
     "split": (split.split, ["source", "output_dir", "--ratios", "--seed", "--stratify", "--formats"]),
+    "split-linked": (split.split_linked, ["source", "output_dir", "--ratios", "--seed", "--formats"]),
     "pack": (pack.pack, ["input_dir", "output_dir", "--parquet"]),
+    "publish": (pack.publish, ["features", "assignment", "cohort", "output_dir", "--parquet"]),
+    "fit-preparation": (prepare.fit_preparation, ["source", "assignment", "state_dir", *_FEATURE_OPTIONS]),
+    "prepare": (prepare.prepare_stays, ["source", "state_dir", "output_dir", "--formats"]),
     "analyze-bias": (bias.analyze_bias, ["source", "output_dir"]),
     "report-bias": (bias.report_bias, ["source", "output_dir"]),
     "audit": (validate.audit, ["source", "output_dir"]),
     "structure": (structure.structure, ["source", "abbreviations", "output_dir"]),
     "refresh": (refresh.refresh, ["source", "output_dir", "delivery"]),
+    "correct": (refresh.correct, ["source", "corrections", "output_dir"]),
     "extend-split": (split.extend_split, ["source", "assignment_table", "--ratios", "--seed", "--start-from"]),
 }
 

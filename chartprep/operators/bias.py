@@ -149,6 +149,14 @@ def welch_test(df: DataFrame, value: str, column: str, first: str, second: str)
     return tested.withColumn("p_value", t_test_p_value(F.col("t_statistic"), F.col("degrees_of_freedom")))
 
 
+def gender_length_test(cohort: DataFrame) -> DataFrame:
+    """``welch_test`` of note length between female and male patients."""
+    test = welch_test(cohort, length_column(cohort), "gender", "F", "M")
+    return test.withColumnsRenamed(
+        {"n_first": "n_f", "n_second": "n_m", "mean_first": "mean_f", "mean_second": "mean_m"}
+    )
+
+
 def lab_testing_by_group(stays: DataFrame, lab_counts: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Per group: admissions, the share of them with labs, mean and median labs each, and the share of abnormal labs."""
     measures = ["total_labs", "abnormal_lab_count"]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -11,6 +12,7 @@ from chartprep.functions.names import quoted
 from chartprep.functions.numbers import parse_whole_number
 from chartprep.functions.text import char_count, normalize, normalized_token_count, normalizes_to_at_least, or_empty
 from chartprep.operators.cohort import DEMOGRAPHICS
+from chartprep.operators.joins import lookup
 from chartprep.operators.ordering import first_per_key
 from chartprep.operators.reshaping import select_present
 from chartprep.presets import MIN_NOTE_CHARS, UNKNOWN
@@ -55,13 +57,27 @@ def with_normalized_text(df: DataFrame) -> DataFrame:
     )
 
 
+def _with_file_position(df: DataFrame) -> DataFrame:
+    arrival = F.monotonically_increasing_id()
+    try:
+        return df.withColumn("_row", F.struct(F.input_file_name(), F.input_file_block_start(), arrival))
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        # A joined row comes from no one file.
+        return df.withColumn("_row", arrival)
+
+
 def keep_first_delivery(df: DataFrame) -> DataFrame:
-    """One row per ``hadm_id``, null being one key: the lowest ``row_id`` or, lacking that column, the first in file."""
+    """One row per ``hadm_id``, null being one key: that with the lowest ``row_id``.
+
+    Without that column, it is the first row of the first file by name.
+    """
     if "hadm_id" not in df.columns:
         return df
     if "row_id" in df.columns:
         return first_per_key(df, "hadm_id", ["row_id"])
-    return first_per_key(df.withColumn("_row", F.monotonically_increasing_id()), "hadm_id", ["_row"]).drop("_row")
+    return first_per_key(_with_file_position(df), "hadm_id", ["_row"]).drop("_row")
 
 
 def _with_typed_ids(raw: DataFrame) -> DataFrame:
@@ -92,6 +108,19 @@ def clean_notes(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS) -> DataFrame:
     return tidy(keep_first_delivery(usable_stays(raw, min_chars, deduplicate=False)))
 
 
+def with_first_note(rows: DataFrame, raw: DataFrame, min_chars: int = MIN_NOTE_CHARS) -> DataFrame:
+    """Add the ``cleaned_text`` that cleaning a raw cohort with a ``row_id`` keeps for each row's admission, or null.
+
+    The note is chosen by id and fetched by id. So text is shuffled once, and Spark can split a hot admission.
+    """
+    require_columns(raw, ["row_id", "hadm_id"], "the raw cohort")
+    stays = _with_typed_ids(raw)
+    chosen = drop_stubs(stays, min_chars).groupBy("hadm_id").agg(F.min("row_id").alias("_note"))
+    notes = stays.select(F.col("row_id").alias("_note"), "cleaned_text")
+    with_note = lookup(rows, chosen, "hadm_id", "left").join(notes, "_note", "left")
+    return with_note.withColumn("cleaned_text", normalize("cleaned_text")).drop("_note")
+
+
 def cleaning_summary(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS) -> DataFrame:
     """One row that accounts for all rows in: dropped as short, dropped as duplicates or kept."""
     key = F.struct("hadm_id") if "hadm_id" in raw.columns else F.monotonically_increasing_id()

@@ -6,14 +6,14 @@ cannot skew the joins, and note text crosses the network once.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartprep import presets
 from chartprep.functions.demographics import capped_age
 from chartprep.functions.text import char_count, normalizes_to_at_least, strip_markers
-from chartprep.operators.joins import require_unique
-from chartprep.operators.ordering import first_per_key, top_per_key
+from chartprep.operators.joins import repeated_keys, require_unique
+from chartprep.operators.ordering import first_per_key
 from chartprep.sources.scratch import materialize
 from chartprep.sources.tables import Hospital
 
@@ -133,16 +133,15 @@ def summarize_labs(labs: DataFrame, lab_items: DataFrame, listed: int = presets.
 
 def summarize_diagnoses(diagnoses: DataFrame, listed: int = presets.CODES_IN_SUMMARY) -> DataFrame:
     """Per admission: ``top_diagnoses``, its first distinct codes by priority, and the number of prioritized rows."""
-    counts = diagnoses.groupBy("hadm_id").agg(F.count("seq_num").alias("diagnosis_count"))
-    coded = diagnoses.where("icd9_code IS NOT NULL")
-    codes = coded.groupBy("hadm_id", "icd9_code").agg(F.min("seq_num").alias("seq_num"))
-    leading = (
-        top_per_key(codes, "hadm_id", [F.asc_nulls_last("seq_num"), "icd9_code"], listed)
-        .groupBy("hadm_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, icd9_code))).icd9_code AS codes"))
+    codes = diagnoses.groupBy("hadm_id", "icd9_code").agg(
+        F.min("seq_num").alias("first"), F.count("seq_num").alias("n")
     )
-    return counts.join(leading, "hadm_id", "left").selectExpr(
-        "hadm_id", "concat_ws(', ', codes) AS top_diagnoses", "diagnosis_count"
+    by_priority = Window.partitionBy("hadm_id").orderBy(F.isnull("icd9_code"), F.asc_nulls_last("first"), "icd9_code")
+    leading = f"sort_array(collect_list(struct(place, icd9_code)) FILTER (WHERE place <= {listed})).icd9_code"
+    return (
+        codes.withColumn("place", F.row_number().over(by_priority))
+        .groupBy("hadm_id")
+        .agg(F.expr(f"concat_ws(', ', {leading}) AS top_diagnoses"), F.expr("sum(n) AS diagnosis_count"))
     )
 
 
@@ -163,12 +162,20 @@ def first_admissions(hospital: Hospital, limit: int) -> Hospital:
     )
 
 
-def assemble_cohort(summaries: DataFrame, stays: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Merge the longest notes, the demographics and the two roll-ups one to one.
+def unique_stays(admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """``demographics``, after a job that fails if they would repeat a key.
 
-    Runs a job that fails if the demographics repeat a key. The other sides were reduced by key, so they cannot.
+    That job reads only the two id columns. The tables are joined for a closer look only if an id repeats.
     """
-    require_unique(stays, ["hadm_id", "subject_id"], "admissions joined to patients")
+    ids = admissions.select("hadm_id").unionByName(patients.select("subject_id"), allowMissingColumns=True)
+    stays = demographics(admissions, patients)
+    if not repeated_keys(ids, ids.columns).isEmpty():
+        require_unique(stays, ["hadm_id", "subject_id"], "admissions joined to patients")
+    return stays
+
+
+def assemble_cohort(summaries: DataFrame, stays: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Merge the longest notes, the ``unique_stays`` and the two roll-ups one to one."""
     return (
         without_markers(match_to_stays(summaries, stays))
         .join(labs, "hadm_id", "left")
@@ -183,7 +190,7 @@ def build_cohort(hospital: Hospital, limit: int | None = None) -> DataFrame:
         hospital = first_admissions(hospital, limit)
     return assemble_cohort(
         longest_summaries(hospital.notes),
-        demographics(hospital.admissions, hospital.patients),
+        unique_stays(hospital.admissions, hospital.patients),
         summarize_labs(hospital.labs, hospital.lab_items),
         summarize_diagnoses(hospital.diagnoses),
     )

@@ -67,6 +67,15 @@ class Vocabulary:
         return cls(saved["prefixes"], [Indicator(**indicator) for indicator in saved["indicators"]])
 
 
+def one_hot_specs(sizes: Mapping[str, int] | None = None) -> list[OneHot]:
+    """The usual one-hot columns, those named in ``sizes`` keeping that many values instead of the usual number."""
+    sizes = sizes or {}
+    columns = [spec.column for spec in ONE_HOT_COLUMNS]
+    if any(column not in columns or size < 0 for column, size in sizes.items()):
+        raise ValueError(f"one-hot sizes must not be negative, and must be for {columns}; got {dict(sizes)}")
+    return [spec._replace(top=sizes.get(spec.column, spec.top)) for spec in ONE_HOT_COLUMNS]
+
+
 def fit_vocabulary(df: DataFrame, specs: Sequence[OneHot] = ONE_HOT_COLUMNS, always_other: bool = False) -> Vocabulary:
     """Run one job that finds the most frequent values of each column that exists; ties go by code point.
 

@@ -27,9 +27,9 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where("count > 1").select("_key.*", "count")
 
 
-def flag_repeated(df: DataFrame, key: str, flag: str, among: DataFrame | None = None) -> DataFrame:
-    """Add a boolean that is true on every row whose key repeats in ``df``, or in ``among``. Null equals null."""
-    repeated = repeated_keys(df if among is None else among, [key]).toDF("_repeated_key", "_copies")
+def flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a boolean that is true on every row whose key repeats. Null equals null."""
+    repeated = repeated_keys(df, [key]).toDF("_repeated_key", "_copies")
     joined = lookup(df, repeated, F.col(key).eqNullSafe(F.col("_repeated_key")), "left")
     return joined.withColumn(flag, F.isnotnull("_copies")).drop("_repeated_key", "_copies")
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from chartprep.functions.demographics import or_unknown
 from chartprep.functions.names import quoted
 from chartprep.operators.encoding import decode
+from chartprep.operators.joins import lookup
+from chartprep.operators.linking import linked_patient_groups
 from chartprep.operators.ordering import first_per_key, with_positions
 from chartprep.presets import ADMISSION_TYPE_PREFIX, SEED, SPLITS
+from chartprep.sources.scratch import materialize
 from chartprep.sources.tables import small_table
 
 # The leading bits of the hash cut the shuffled patients into 4,096 blocks of about equal size.
@@ -38,8 +41,8 @@ class Ratios:
 DEFAULT_RATIOS = Ratios()
 
 
-def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(str(seed)), F.col("subject_id").cast("string"))
+def _draw(seed: int, key: str = "subject_id") -> Column:
+    return F.xxhash64(F.lit(str(seed)), F.col(key).cast("string"))
 
 
 def _patients(rows: DataFrame) -> DataFrame:
@@ -143,6 +146,22 @@ def split_stratified(rows: DataFrame, label: Column, ratios: Ratios = DEFAULT_RA
     return with_split(known, stratified_assignment(strata, ratios, seed))
 
 
+def split_linked(rows: DataFrame, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEED) -> DataFrame:
+    """The rows that name a patient, with a ``split`` that is the same for all patients whom shared admissions link.
+
+    Adds each patient's ``group_id`` and ``group_size``. The groups are shuffled and lined up, and each goes where its
+    first patient falls, so a split misses its share by less than the largest group. Runs jobs to find the groups.
+    """
+    members = materialize(linked_patient_groups(rows))
+    groups = members.where("subject_id = group_id").drop("subject_id")
+    lined_up = with_positions(groups, [_draw(seed, "group_id"), "group_id"], weight="group_size")
+    val_start = F.floor(F.col("total") * ratios.train)
+    test_start = val_start + F.floor(F.col("total") * ratios.val)
+    place = F.when(F.col("position") < val_start, "train").when(F.col("position") < test_start, "val").otherwise("test")
+    assignment = materialize(lookup(members, lined_up.select("group_id", place.alias("split")), "group_id"))
+    return with_split(rows.drop("group_id", "group_size", "split"), assignment)
+
+
 def with_split(rows: DataFrame, assignment: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of a per-patient assignment. With ``how="left"``, rows of unassigned patients are kept."""
     added = [name for name in assignment.columns if name != "subject_id"]

@@ -139,13 +139,13 @@ def row_issues(df: DataFrame, rules: Rules = DEFAULT_RULES, keys_repeat: bool =
     duplicate = quoted(f"{rules.key}__duplicate")
     if not keys_repeat:
         return faulty.selectExpr(*ids, f"0Y AS {duplicate}", *flags)
-    # Most rows are sound. Kept apart, they take only their ids into the search for repeated keys.
-    sound = flag_repeated(df.where(f"NOT {rules.any_fault(df)}"), rules.key, "_repeated", among=df).where("_repeated")
-    leading = [*ids, f"tinyint(_repeated) AS {duplicate}"]
+    # Most rows are sound, and take only their ids and a null into the search for repeated keys.
+    packed = f"if({rules.any_fault(df)}, array({', '.join(faults.values())}), NULL) AS _faults"
+    unpacked = [f"tinyint(_faults[{place}] IS TRUE) AS {quoted(name)}" for place, name in enumerate(faults)]
     return (
-        flag_repeated(faulty, rules.key, "_repeated", among=df)
-        .selectExpr(*leading, *flags)
-        .union(sound.selectExpr(*leading, *["0Y"] * len(flags)))
+        flag_repeated(df.selectExpr(*ids, packed), rules.key, "_repeated")
+        .where("_repeated OR _faults IS NOT NULL")
+        .selectExpr(*ids, f"tinyint(_repeated) AS {duplicate}", *unpacked)
     )
 
 

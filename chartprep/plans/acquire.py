@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartprep.operators.cohort import build_cohort
 from chartprep.operators.integrity import ingest_checks
@@ -30,7 +31,9 @@ def acquire(
     """
     hospital = source if isinstance(source, Hospital) else Hospital.from_folder(spark, source)
     cohort = write_table(build_cohort(hospital, limit), f"{output_dir}/{COHORT_TABLE}", formats)
-    findings = ingest_checks(cohort).first().asDict()
+    # The stored lengths say which notes are empty, so no text is read again.
+    without_text = cohort.withColumn("cleaned_text", F.when(F.col("cleaned_length") == 0, ""))
+    findings = ingest_checks(without_text).first().asDict()
     write_json(spark, f"{output_dir}/ingest_report.json", findings)
     logger.log(logging.INFO if findings["is_valid"] else logging.WARNING, "Raw cohort: %s", findings)
     return cohort

@@ -1,13 +1,19 @@
 """Bias analysis: how documentation differs between demographic groups."""
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartprep.errors import require_columns
 from chartprep.operators import bias
-from chartprep.sources.files import write_json
+from chartprep.sources.files import write_bytes, write_json
 from chartprep.sources.store import Parts, read_table, write_table
+from chartprep.sources.tables import report_rows
 
 BIAS_TABLE = "bias"
+REPORT_FILE = "bias_report.json"
 PLOTTED_COLUMNS = ("gender", "ethnicity", "age_at_admission", "abnormal_lab_count")
 
 
@@ -22,24 +28,37 @@ def analyze_bias(spark: SparkSession, source: str | DataFrame, output_dir: str)
     return write_table(bias.plot_statistics(cohort), f"{output_dir}/{BIAS_TABLE}", ["csv"], by_analysis)
 
 
-def profile_groups(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:
-    """Store ``group_profile``, each demographic group's share, note length and abnormal labs, as JSON and CSV."""
-    return write_table(bias.group_profile(read_table(spark, source)), f"{output_dir}/group_profile", ["json", "csv"])
+def _summary(report: dict) -> bytes:
+    content = io.StringIO()
+    writer = csv.writer(content, lineterminator="\n")
+    writer.writerow(["dimension", "groups", "largest_group", "largest_share", "length_variation_percent"])
+    for dimension, variation in report["variation"].items():
+        shares = {name: group["share"] for name, group in report["groups"].get(dimension, {}).items()}
+        largest = max(shares, key=shares.get, default=None)
+        writer.writerow([dimension, len(shares), largest, shares.get(largest), variation["all"]["cv_percent"]])
+    return content.getvalue().encode()
 
 
 def report_bias(spark: SparkSession, source: str | DataFrame, output_dir: str) -> dict:
     """Profile the demographic groups and measure how much their documentation differs.
 
-    Stores ``group_profile`` and ``bias_report.json``, which holds the variation between groups, a test of the gap in
-    note length between genders, and the overall score.
+    Stores ``bias_report.json``: the overall score, then by dimension and group each group's share, note length and
+    abnormal labs, the variation between groups, and a test of the gap in note length between genders. Beside it goes
+    ``bias_summary.csv``, with one line per dimension. A rerun replaces both.
     """
     cohort = read_table(spark, source)
-    profile_groups(spark, cohort, output_dir)
-    variation = bias.group_variation(cohort).toArrow()
-    report = {
-        "score": bias.bias_score(spark.createDataFrame(variation)).first().asDict(),
-        "variation": variation.sort_by("dimension").to_pylist(),
-        "female_versus_male": bias.welch_test(cohort, bias.length_column(cohort), "gender", "F", "M").first().asDict(),
+    variation = spark.createDataFrame(bias.group_variation(cohort).toArrow())
+    sections = {
+        "groups": bias.group_profile(cohort),
+        "variation": variation.selectExpr("*", "'all' AS group_value"),
+        "test": bias.gender_length_test(cohort).selectExpr("*", "'gender' AS dimension", "'all' AS group_value"),
     }
-    write_json(spark, f"{output_dir}/bias_report.json", report)
+    report = {"score": bias.bias_score(variation).first().asDict()}
+    for name, table in sections.items():
+        report[name] = {}
+        keyed = table.select(*bias.GROUP, F.struct(*table.drop(*bias.GROUP).columns))
+        for dimension, group, figures in sorted(report_rows(keyed)):
+            report[name].setdefault(dimension, {})[group] = figures.asDict()
+    write_json(spark, f"{output_dir}/{REPORT_FILE}", report)
+    write_bytes(spark, f"{output_dir}/bias_summary.csv", _summary(report))
     return report

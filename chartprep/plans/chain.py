@@ -1,7 +1,7 @@
 """The whole chain, from the source tables to model-ready datasets, with a way to resume it after a stop."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -44,6 +44,7 @@ class ChainSettings:
     stratify: bool = False
     stage_formats: Sequence[str] = ("parquet",)
     pack_parquet: bool = True
+    one_hot_sizes: Mapping[str, int] | None = None
 
     @classmethod
     def under(cls, source_dir: str, output_dir: str, **options) -> "ChainSettings":
@@ -82,7 +83,7 @@ def _stages(settings: ChainSettings) -> dict[str, _Stage]:
     tables, formats = settings.tables, list(settings.stage_formats)
     raw = {"output_dir": settings.raw_dir, "formats": formats, "limit": settings.admission_limit}
     processed = {"output_dir": settings.processed_dir, "formats": formats}
-    featurizing = {**processed, "with_sections": settings.with_sections}
+    featurizing = {**processed, "with_sections": settings.with_sections, "one_hot_sizes": settings.one_hot_sizes}
     reporting = {"report_path": f"{settings.report_dir}/validation_report.json", "issues_table": tables["validation"]}
     splitting = {**processed, "ratios": settings.ratios, "seed": settings.seed, "stratify": settings.stratify}
     packing = {"input_dir": settings.processed_dir, "output_dir": settings.model_dir, "parquet": settings.pack_parquet}

@@ -1,18 +1,25 @@
 """Feature engineering: from the cleaned table to the feature table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartprep.errors import require_columns
-from chartprep.operators.encoding import Vocabulary, fit_vocabulary
+from chartprep.operators.encoding import Vocabulary, fit_vocabulary, one_hot_specs
 from chartprep.operators.features import build_features
-from chartprep.sources.store import STAGE_FORMATS, read_table, write_table
+from chartprep.sources.store import STAGE_FORMATS, read_table, require_version, write_table
 
 FEATURE_TABLE = "features"
 VOCABULARY_FILE = "vocabulary.json"
 
 
+def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+    """The vocabulary in a JSON file, or that of the current features in the output folder of ``featurize``."""
+    if not path.endswith(".json"):
+        path = f"{require_version(spark, f'{path}/{FEATURE_TABLE}').root}/{VOCABULARY_FILE}"
+    return Vocabulary.load(spark, path)
+
+
 def featurize(
     spark: SparkSession,
     source: str | DataFrame,
@@ -20,15 +27,21 @@ def featurize(
     with_sections: bool = False,
     vocabulary_path: str | None = None,
     formats: Sequence[str] = STAGE_FORMATS,
+    one_hot_sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Derive text shape, keyword counts, severity measures and one-hot demographics from the cleaned table.
 
-    Stores ``features`` and ``vocabulary.json``. ``with_sections`` adds section flags and negation density. Give the
-    ``vocabulary_path`` of an earlier run to get its indicator columns rather than fitting new ones.
+    Stores ``features`` with its ``vocabulary.json``. ``with_sections`` adds section flags and negation density, and
+    ``one_hot_sizes`` says how many values a column keeps. Give an earlier run's output folder or vocabulary file as
+    ``vocabulary_path`` to get its indicator columns rather than fitting new ones.
     """
     cleaned = read_table(spark, source)
     require_columns(cleaned, ["cleaned_text"], "the cleaned table")
-    vocabulary = Vocabulary.load(spark, vocabulary_path) if vocabulary_path else fit_vocabulary(cleaned)
-    features = write_table(build_features(cleaned, vocabulary, with_sections), f"{output_dir}/{FEATURE_TABLE}", formats)
-    vocabulary.save(spark, f"{output_dir}/{VOCABULARY_FILE}")
-    return features
+    specs = one_hot_specs(one_hot_sizes)
+    vocabulary = load_vocabulary(spark, vocabulary_path) if vocabulary_path else fit_vocabulary(cleaned, specs)
+    return write_table(
+        build_features(cleaned, vocabulary, with_sections),
+        f"{output_dir}/{FEATURE_TABLE}",
+        formats,
+        save_state=lambda session, folder: vocabulary.save(session, f"{folder}/{VOCABULARY_FILE}"),
+    )

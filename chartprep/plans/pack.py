@@ -1,15 +1,22 @@
 """Packing: from the splits and the cleaned text to standardized, model-ready datasets."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartprep.errors import require_columns
-from chartprep.operators.reshaping import numeric_features, select_present, stack
-from chartprep.operators.scaling import fit_scaler, standardize, zero_filled
+from chartprep.functions.text import char_count
+from chartprep.operators.cleaning import with_first_note
+from chartprep.operators.reshaping import melt_numbers, numeric_features, select_present, slot_name, stack, union_all
+from chartprep.operators.scaling import Scaler, fit_scaler, standardize, zero_filled
+from chartprep.operators.splitting import with_split
 from chartprep.plans.preprocess import CLEANED_TABLE
 from chartprep.plans.split import BY_SPLIT, SPLITS_TABLE
 from chartprep.presets import ID_COLUMNS, SPLITS
 from chartprep.sources import files
-from chartprep.sources.store import current_version, read_table, write_table
+from chartprep.sources.store import current_version, finished_versions, read_table, require_version, write_table
 
 PACK_TABLE = "pack"
 
@@ -27,7 +34,7 @@ def read_splits(spark: SparkSession, input_dir: str) -> DataFrame:
         for name in SPLITS:
             if not files.exists(spark, version.folder(part=name)):
                 raise FileNotFoundError(f"the {name} split is missing from {version.folder()}")
-        return version.read(spark)
+        return version.read(spark).drop("group_id", "group_size")
 
     splits = {name: _read_named(spark, input_dir, name) for name in SPLITS}
     features = numeric_features(splits["train"])
@@ -37,24 +44,76 @@ def read_splits(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack({name: zero_filled(select_present(rows, needed), features) for name, rows in splits.items()}, "split")
 
 
-def pack_rows(rows: DataFrame, cleaned: DataFrame, output_dir: str, parquet: bool = False) -> DataFrame:
-    """``pack`` for feature rows that have a ``split`` column, and a cleaned table with one row per admission."""
+def _store_pack(rows: DataFrame, add_text: Callable, output_dir: str, parquet: bool) -> DataFrame:
     require_columns(rows, ["hadm_id", "split"], "the splits")
-    require_columns(cleaned, ["hadm_id", "cleaned_text"], "the cleaned table")
     scaler = fit_scaler(rows.where("split = 'train'"))
-    scaled = standardize(select_present(rows, [*ID_COLUMNS, "split", *scaler.features]), scaler)
-    with_text = scaled.join(cleaned.select("hadm_id", "cleaned_text"), "hadm_id", "left")
-    packed = select_present(with_text, [*ID_COLUMNS, "split", "cleaned_text", *scaler.features])
+    with_text = add_text(select_present(rows, [*ID_COLUMNS, "split", *scaler.features]))
+    packed = select_present(standardize(with_text, scaler), [*ID_COLUMNS, "split", "cleaned_text", *scaler.features])
     formats = ["parquet", "csv"] if parquet else ["csv"]
-    stored = write_table(packed, f"{output_dir}/{PACK_TABLE}", formats, BY_SPLIT, quote_all=False)
-    scaler.save(rows.sparkSession, output_dir)
-    return stored
+    return write_table(packed, f"{output_dir}/{PACK_TABLE}", formats, BY_SPLIT, quote_all=False, save_state=scaler.save)
 
 
 def pack(spark: SparkSession, input_dir: str, output_dir: str, parquet: bool = False) -> DataFrame:
     """Give each split's rows their note text, and features standardized on the train split alone.
 
-    Reads ``splits`` and ``cleaned`` from the input folder. Stores ``pack``, with one folder per split, as CSV and on
-    request as Parquet too, and beside it ``feature_order.json`` and ``scaler.json``.
+    Reads ``splits`` and ``cleaned`` from the input folder. Stores a new version of ``pack``, with one folder per split
+    as CSV and on request as Parquet too, and with its own ``feature_order.json`` and ``scaler.json``.
+    """
+    splits, cleaned = read_splits(spark, input_dir), _read_named(spark, input_dir, CLEANED_TABLE)
+    require_columns(cleaned, ["hadm_id", "cleaned_text"], "the cleaned table")
+    texts = cleaned.select("hadm_id", "cleaned_text")
+    return _store_pack(splits, lambda rows: rows.join(texts, "hadm_id", "left"), output_dir, parquet)
+
+
+def publish(
+    spark: SparkSession,
+    features: str | DataFrame,
+    assignment: str | DataFrame,
+    cohort: str | DataFrame,
+    output_dir: str,
+    parquet: bool = False,
+) -> DataFrame:
+    """Release delivered features, under a given split and with their cleaned notes, as the next version of a pack.
+
+    The rows, their feature order and their scaler become current together or not at all. ``pack/_current.json`` always
+    names the current version, and earlier ones never change.
     """
-    return pack_rows(read_splits(spark, input_dir), _read_named(spark, input_dir, CLEANED_TABLE), output_dir, parquet)
+    rows = with_split(read_table(spark, features), read_table(spark, assignment).select("subject_id", "split"))
+    return _store_pack(rows, partial(with_first_note, raw=read_table(spark, cohort)), output_dir, parquet)
+
+
+def read_pack(spark: SparkSession, output_dir: str, version: int | None = None) -> tuple[DataFrame, Scaler]:
+    """The rows of the current pack, or of an earlier version, and the scaler that they were made with."""
+    stored = require_version(spark, f"{output_dir}/{PACK_TABLE}", version)
+    return stored.read(spark), Scaler.load(spark, stored.root)
+
+
+def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
+    """The scaler of the folder's current pack or, without a pack, one that was saved there by itself."""
+    stored = current_version(spark, f"{model_dir}/{PACK_TABLE}")
+    return Scaler.load(spark, stored.root if stored else model_dir)
+
+
+def pack_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each scaled value of each version with the mean and deviation behind it, to see what a release has changed."""
+    table = f"{output_dir}/{PACK_TABLE}"
+    current = require_version(spark, table).number
+
+    def cells(version: int) -> DataFrame:
+        rows, scaler = read_pack(spark, output_dir, version)
+        kept = [name for name in ID_COLUMNS if name in rows.columns] + ["split", "text_length"]
+        mean, std = (
+            F.get(F.lit([statistic[name] for name in scaler.features]).cast("array<double>"), "slot")
+            for statistic in (scaler.mean, scaler.std)
+        )
+        return melt_numbers(rows.withColumn("text_length", char_count("cleaned_text")), scaler.features, kept).select(
+            F.lit(version).cast("long").alias("version"),
+            *kept,
+            slot_name(scaler.features).alias("feature"),
+            F.col("value").alias("scaled_value"),
+            mean.alias("mean"),
+            std.alias("std"),
+            F.lit(version == current).alias("is_current"),
+        )
+
+    return union_all(cells(each.number) for each in finished_versions(spark, table) if each.number <= current)

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartprep.operators.cleaning import cleaning_summary, tidy, usable_stays
 from chartprep.operators.integrity import health_checks
@@ -31,13 +32,19 @@ def preprocess(
     ``cleaned_text`` is required of the input. A failed health check causes a warning, never an error.
     """
     raw = read_table(spark, source)
-    summary = cleaning_summary(raw, min_chars).first().asDict()
-    logger.info("Cleaning: %s", summary)
+    # With no least length the summary reads only ids. Unless some repeat, the text is then read once and not shuffled.
+    summary = cleaning_summary(raw, 0).first().asDict()
+    if summary["dropped_duplicates"]:
+        summary = cleaning_summary(raw, min_chars).first().asDict()
 
-    stays = usable_stays(raw, min_chars, deduplicate=summary["dropped_duplicates"] > 0)
+    kept = Observation()
+    stays = usable_stays(raw, min_chars, summary["dropped_duplicates"] > 0).observe(kept, F.count("*").alias("rows"))
     if keep_intermediate:
         stays = write_table(stays, f"{output_dir}/{INTERMEDIATE_TABLE}")
     cleaned = write_table(tidy(stays), f"{output_dir}/{CLEANED_TABLE}", formats)
+    summary["dropped_short"] += summary["rows_out"] - kept.get["rows"]
+    summary["rows_out"] = kept.get["rows"]
+    logger.info("Cleaning: %s", summary)
 
     # The checks need a few narrow columns, which the intermediate Parquet yields without parsing any text.
     checks = [check.asDict() for check in health_checks(tidy(stays) if keep_intermediate else cleaned).collect()]

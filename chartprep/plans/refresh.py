@@ -1,26 +1,80 @@
-"""Keep a stored cohort current as deliveries of new notes and labs arrive.
+"""Keep a stored cohort current as new notes and labs arrive, and as patients, admissions and diagnoses are corrected.
 
 A cohort row does not say enough to be updated: its lab list has lost its times, and an admission may be absent only
 because its longest note names another patient. So two ledgers are kept beside it, with each admission's longest note
 and its tally per lab test. A delivery updates them, and only the admissions that it touches are rebuilt. Earlier
-notes and labs are never read again.
+notes and labs are never read again. Three more ledgers keep the latest corrections, which the source tables lack.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartprep.operators import cohort
 from chartprep.operators.cohort import COHORT_COLUMNS
+from chartprep.operators.joins import lookup
 from chartprep.operators.ordering import first_per_key
+from chartprep.operators.reshaping import union_all
+from chartprep.sources import files
 from chartprep.sources.keyed import KeyedTable
 from chartprep.sources.scratch import materialize
-from chartprep.sources.tables import Hospital
+from chartprep.sources.tables import Hospital, read_source, source_path
+
+
+class _Target(NamedTuple):
+    """The table of a ``Hospital`` that some corrections are for, and the key by which they replace its rows."""
+
+    table: str
+    key: str
+
+
+_CORRECTED = {
+    "patient_corrections": _Target("patients", "subject_id"),
+    "admission_corrections": _Target("admissions", "hadm_id"),
+    "diagnosis_corrections": _Target("diagnoses", "hadm_id"),
+}
+
+
+def _hospital(spark: SparkSession, source: str | Hospital) -> Hospital:
+    return source if isinstance(source, Hospital) else Hospital.from_folder(spark, source)
 
 
 def _cohort_table(folder: str) -> KeyedTable:
     return KeyedTable(f"{folder}/cohort_rows", lambda rows: first_per_key(rows, "hadm_id", [F.desc("delivery_no")]))
 
 
+def _note_ledger(folder: str) -> KeyedTable:
+    return KeyedTable(f"{folder}/longest_notes", cohort.keep_longest)
+
+
+def _lab_ledger(folder: str) -> KeyedTable:
+    return KeyedTable(f"{folder}/lab_tallies", cohort.add_lab_tallies)
+
+
+def _correction_ledger(folder: str, name: str) -> KeyedTable:
+    """The rows of each key's highest revision. A revision that came in several deliveries counts once."""
+    rank = F.rank().over(Window.partitionBy(_CORRECTED[name].key).orderBy(F.desc("revision"), "delivery"))
+    return KeyedTable(f"{folder}/{name}", lambda rows: rows.withColumn("rank", rank).where("rank = 1").drop("rank"))
+
+
+def _corrected(spark: SparkSession, hospital: Hospital, folder: str) -> Hospital:
+    """The tables with all corrections merged so far in force."""
+    for name, (table, key) in _CORRECTED.items():
+        if (ledger := _correction_ledger(folder, name)).deliveries(spark):
+            rows, latest = getattr(hospital, table), ledger.read(spark)
+            untouched = lookup(rows, latest.select(key).distinct(), key, "left_anti")
+            replacements = latest.where("withdrawn IS NOT TRUE").select(rows.columns)
+            hospital = replace(hospital, **{table: untouched.unionByName(replacements)})
+    return hospital
+
+
+def _admission_ids(*tables: DataFrame) -> DataFrame:
+    return materialize(union_all(table.select("hadm_id") for table in tables).distinct())
+
+
 def _changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The rows that differ, with their ``merge_action``. A deleted admission keeps only its id."""
     values = f"struct({', '.join(name for name in COHORT_COLUMNS if name != 'hadm_id')})"
@@ -31,6 +85,22 @@ def _changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return changed.selectExpr("hadm_id", "after.*", f"{action} AS merge_action")
 
 
+def _rebuild(spark: SparkSession, hospital: Hospital, folder: str, touched: DataFrame | None, delivery: str) -> None:
+    """Build the touched admissions anew and store what has changed. Without ``touched``, store the first cohort."""
+    table, diagnoses = _cohort_table(folder), hospital.diagnoses
+    rebuilt = cohort.assemble_cohort(
+        _note_ledger(folder).read(spark, touched),
+        cohort.unique_stays(hospital.admissions, hospital.patients),
+        cohort.summarize_lab_tallies(_lab_ledger(folder).read(spark, touched), hospital.lab_items),
+        cohort.summarize_diagnoses(diagnoses if touched is None else diagnoses.join(touched, "hadm_id", "left_semi")),
+    )
+    if touched is None:
+        changes = rebuilt.withColumn("merge_action", F.lit("inserted"))
+    else:
+        changes = _changes(table.read(spark, touched), rebuilt)
+    table.upsert(changes.withColumn("delivery_no", F.lit(len(table.deliveries(spark)) + 1)), delivery)
+
+
 def read_refreshed(spark: SparkSession, folder: str) -> DataFrame:
     """The current cohort. ``merge_action`` says whether the last delivery inserted, updated or left a row unchanged."""
     table = _cohort_table(folder)
@@ -48,32 +118,46 @@ def refresh(spark: SparkSession, source: str | Hospital, output_dir: str, delive
     Labs have no key, so a delivery is known by its name: merging the same name again changes nothing. A merge that
     stops leaves the earlier cohort readable, and running it again completes it.
     """
-    hospital = source if isinstance(source, Hospital) else Hospital.from_folder(spark, source)
-    table = _cohort_table(output_dir)
-    earlier = table.deliveries(spark)
-    if delivery in earlier:
-        return read_refreshed(spark, output_dir)
-
-    new_notes = cohort.measured_summaries(hospital.notes).drop("category", "charttime")
-    new_labs = cohort.lab_tallies(hospital.labs)
-    notes = KeyedTable(f"{output_dir}/longest_notes", cohort.keep_longest)
-    labs = KeyedTable(f"{output_dir}/lab_tallies", cohort.add_lab_tallies)
-    notes.upsert(new_notes, delivery)
-    labs.upsert(new_labs, delivery)
-
-    touched, diagnoses = None, cohort.summarize_diagnoses(hospital.diagnoses)
-    if earlier:
-        touched = materialize(new_notes.select("hadm_id").union(new_labs.select("hadm_id")).distinct())
-        diagnoses = diagnoses.join(touched, "hadm_id", "left_semi")
-    rebuilt = cohort.assemble_cohort(
-        notes.read(spark, touched),
-        cohort.demographics(hospital.admissions, hospital.patients),
-        cohort.summarize_lab_tallies(labs.read(spark, touched), hospital.lab_items),
-        diagnoses,
-    )
-    if earlier:
-        changes = _changes(table.read(spark, touched), rebuilt)
-    else:
-        changes = rebuilt.withColumn("merge_action", F.lit("inserted"))
-    table.upsert(changes.withColumn("delivery_no", F.lit(len(earlier) + 1)), delivery)
+    hospital = _hospital(spark, source)
+    earlier = _cohort_table(output_dir).deliveries(spark)
+    if delivery not in earlier:
+        new_notes = cohort.measured_summaries(hospital.notes).drop("category", "charttime")
+        new_labs = cohort.lab_tallies(hospital.labs)
+        _note_ledger(output_dir).upsert(new_notes, delivery)
+        _lab_ledger(output_dir).upsert(new_labs, delivery)
+        touched = _admission_ids(new_notes, new_labs) if earlier else None
+        _rebuild(spark, _corrected(spark, hospital, output_dir), output_dir, touched, delivery)
+    return read_refreshed(spark, output_dir)
+
+
+def correct(
+    spark: SparkSession, source: str | Hospital, corrections: str | Mapping[str, DataFrame], output_dir: str
+) -> DataFrame:
+    """Merge corrected, added and withdrawn patients, admissions and diagnoses into a cohort that ``refresh`` stored.
+
+    ``corrections`` holds any of ``patient_corrections``, ``admission_corrections`` and ``diagnosis_corrections``. The
+    rows of a key's highest ``revision`` replace that key's source rows, and stay in force in all later merges.
+
+    Merging the same corrections again changes nothing. A merge that stops leaves the earlier cohort readable, and
+    running it again completes it.
+    """
+    earlier = _cohort_table(output_dir).deliveries(spark)
+    if isinstance(corrections, str):
+        sent = [name for name in _CORRECTED if files.exists(spark, source_path(corrections, name))]
+        corrections = {name: read_source(spark, corrections, name) for name in sent}
+    if not earlier or not corrections:
+        raise FileNotFoundError("found no corrections" if earlier else f"no stored cohort in {output_dir}")
+
+    keyed = {name: rows.dropna(subset=_CORRECTED[name].key) for name, rows in corrections.items()}
+    digests = union_all(rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("digest")) for rows in keyed.values())
+    delivery = f"corrections {digests.selectExpr('sum(CAST(digest AS DECIMAL(20)))').first()[0]}"
+    if delivery not in earlier:
+        for name, rows in keyed.items():
+            _correction_ledger(output_dir, name).upsert(rows.withColumn("delivery", F.lit(delivery)), delivery)
+        hospital = _corrected(spark, _hospital(spark, source), output_dir)
+        reached = [
+            rows if "hadm_id" in rows.columns else hospital.admissions.join(rows, "subject_id", "left_semi")
+            for rows in keyed.values()
+        ]
+        _rebuild(spark, hospital, output_dir, _admission_ids(*reached), delivery)
     return read_refreshed(spark, output_dir)

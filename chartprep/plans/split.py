@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chartprep.errors import require_columns
@@ -12,6 +13,7 @@ from chartprep.operators.splitting import DEFAULT_RATIOS, Ratios
 from chartprep.presets import SEED, SPLITS
 from chartprep.sources.files import write_json
 from chartprep.sources.store import STAGE_FORMATS, Parts, current_version, read_table, write_table
+from chartprep.sources.tables import report_rows
 
 SPLITS_TABLE = "splits"
 BY_SPLIT = Parts("split", SPLITS)
@@ -19,6 +21,24 @@ BY_SPLIT = Parts("split", SPLITS)
 logger = logging.getLogger(__name__)
 
 
+def _store_splits(
+    features: DataFrame, assigned: DataFrame, output_dir: str, formats: Sequence[str], **settings
+) -> DataFrame:
+    stored = write_table(assigned, f"{output_dir}/{SPLITS_TABLE}", formats, BY_SPLIT, quote_all=False)
+    # The report needs a few narrow columns, so it never parses the CSV that was just written.
+    columnar = stored if "parquet" in formats else assigned
+    if "admission_type" in stored.columns:
+        settings["admission_types"] = {name: {} for name in SPLITS}
+        for name, label, rows in sorted(report_rows(splitting.label_counts(columnar))):
+            settings["admission_types"][name][label] = rows
+    report = splitting.split_report(columnar).toArrow()
+    rejected = features.count() - max(report["row_count"].to_pylist())
+    if rejected:
+        logger.warning("Rejected %d rows without a subject_id", rejected)
+    write_split_report(features.sparkSession, report, output_dir, **settings, rejected_rows=rejected)
+    return stored
+
+
 def split(
     spark: SparkSession,
     source: str | DataFrame,
@@ -32,7 +52,7 @@ def split(
 
     Stores ``splits``, with one folder per split, and ``split_report.json``. ``stratify`` keeps the mix of admission
     types alike in all three, and adds each patient's type as ``stratum``. Rows without a patient are counted in the
-    report and left out. If the input has a plain ``admission_type`` column, ``split_labels`` counts its values.
+    report and left out. If the input has a plain ``admission_type`` column, the report counts its values too.
     """
     features = read_table(spark, source)
     require_columns(features, ["subject_id"], "the feature table")
@@ -43,24 +63,33 @@ def split(
         if stratify:
             logger.warning("Found neither admission_type nor its indicators; splitting without stratification")
         assigned = splitting.split_by_patient(features, ratios, seed)
-    stored = write_table(assigned, f"{output_dir}/{SPLITS_TABLE}", formats, BY_SPLIT, quote_all=False)
+    settings = {"ratios": asdict(ratios), "seed": seed, "stratified": label is not None}
+    return _store_splits(features, assigned, output_dir, formats, **settings)
 
-    rejected = features.where("subject_id IS NULL").count()
-    if rejected:
-        logger.warning("Rejected %d rows without a subject_id", rejected)
-    settings = {"ratios": asdict(ratios), "seed": seed, "stratified": label is not None, "rejected_rows": rejected}
-    write_split_report(splitting.split_report(stored), output_dir, **settings)
-    if "admission_type" in stored.columns:
-        write_table(splitting.label_counts(stored), f"{output_dir}/split_labels", ["json"])
-    return stored
+
+def split_linked(
+    spark: SparkSession,
+    source: str | DataFrame,
+    output_dir: str,
+    ratios: Ratios = DEFAULT_RATIOS,
+    seed: int = SEED,
+    formats: Sequence[str] = STAGE_FORMATS,
+) -> DataFrame:
+    """Divide a feature table so that patients who share an admission, directly or through others, stay together.
+
+    An admission that was delivered under two patients would otherwise reach two splits. Stores what ``split`` does,
+    with each patient's ``group_id`` and ``group_size`` as further columns.
+    """
+    features = read_table(spark, source)
+    require_columns(features, ["subject_id", "hadm_id"], "the feature table")
+    assigned = splitting.split_linked(features, ratios, seed)
+    return _store_splits(features, assigned, output_dir, formats, ratios=asdict(ratios), seed=seed)
 
 
-def write_split_report(report: DataFrame, output_dir: str, **context) -> DataFrame:
-    """Store the four rows of a ``split_report``, and any ``context``, as ``split_report.json``. Returns the rows."""
-    spark, rows = report.sparkSession, report.toArrow()
-    by_split = {row.pop("split"): row for row in rows.to_pylist()}
+def write_split_report(spark: SparkSession, report: pa.Table, output_dir: str, **context) -> None:
+    """Store the four rows of a ``split_report``, and any ``context``, as ``split_report.json``."""
+    by_split = {row.pop("split"): row for row in report.to_pylist()}
     write_json(spark, f"{output_dir}/split_report.json", {**context, "splits": by_split})
-    return spark.createDataFrame(rows)
 
 
 def extend_split(

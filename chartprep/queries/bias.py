@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from chartprep.operators import bias, cohort, regression
 from chartprep.operators.integrity import PLAUSIBLE_NOTE_CHARS
 from chartprep.operators.profiling import outliers
-from chartprep.plans.bias import PLOTTED_COLUMNS, analyze_bias, profile_groups
+from chartprep.plans import bias as bias_jobs
 from chartprep.queries.cleaning import cleaned_extract
+from chartprep.sources.files import read_json
 from chartprep.sources.scratch import materialize, scratch_folder
-from chartprep.sources.tables import read_source, read_sources
+from chartprep.sources.tables import read_source, read_sources, small_table
 
 _AGE_AND_LABS = ("age_at_admission", "abnormal_lab_count")
 
@@ -21,7 +22,7 @@ LENGTH_PREDICTORS = (
 
 
 def _cleaned_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cleaned_extract(spark, data_dir).select("hadm_id", "text_chars", *PLOTTED_COLUMNS))
+    return materialize(cleaned_extract(spark, data_dir).select("hadm_id", "text_chars", *bias_jobs.PLOTTED_COLUMNS))
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def _age_lab_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of note length by gender and ethnicity, and the trend of abnormal labs with age, as numbers."""
-    return analyze_bias(spark, _cleaned_measures(spark, data_dir), scratch_folder(spark, "bias"))
+    return bias_jobs.analyze_bias(spark, _cleaned_measures(spark, data_dir), scratch_folder(spark, "bias"))
 
 
 def length_outliers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,32 @@ def bootstrap_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.trend_with_bootstrap_band(read_source(spark, data_dir, "feature_extract"), *_AGE_AND_LABS)
 
 
-def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def _written_report(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict:
+    folder = output_dir or scratch_folder(spark, "bias")
+    bias_jobs.report_bias(spark, read_source(spark, data_dir, "cohort_extract"), folder)
+    return read_json(spark, f"{folder}/{bias_jobs.REPORT_FILE}")
+
+
+def report_bias(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every figure of the delivered cohort's written bias report, other than its score."""
+    report = _written_report(spark, data_dir, output_dir)
+    rows = [
+        (section, dimension, group, statistic, None if observed is None else float(observed))
+        for section in ("groups", "variation", "test")
+        for dimension, groups in report[section].items()
+        for group, figures in groups.items()
+        for statistic, observed in figures.items()
+    ]
+    schema = "section STRING, dimension STRING, group_value STRING, statistic STRING, observed DOUBLE"
+    return small_table(spark, rows, schema)
+
+
+def group_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each demographic group's share of the delivered cohort, mean note length and mean abnormal labs."""
-    return profile_groups(spark, read_source(spark, data_dir, "cohort_extract"), scratch_folder(spark, "groups"))
+    dimensions = _written_report(spark, data_dir, output_dir)["groups"].items()
+    rows = [(name, group, *figures.values()) for name, groups in dimensions for group, figures in groups.items()]
+    figures = "row_count BIGINT, share DOUBLE, mean_length DOUBLE, mean_abnormal_labs DOUBLE"
+    return small_table(spark, rows, f"dimension STRING, group_value STRING, {figures}")
 
 
 def group_variation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +104,7 @@ def overall_bias_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_length_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of whether delivered notes differ in length between female and male patients."""
-    test = bias.welch_test(read_source(spark, data_dir, "cohort_extract"), "cleaned_length", "gender", "F", "M")
-    return test.withColumnsRenamed(
-        {"n_first": "n_f", "n_second": "n_m", "mean_first": "mean_f", "mean_second": "mean_m"}
-    )
+    return bias.gender_length_test(read_source(spark, data_dir, "cohort_extract"))
 
 
 def lab_testing_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

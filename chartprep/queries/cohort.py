@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartprep.operators import cohort
 from chartprep.operators.linking import linked_patient_groups as link_patients
 from chartprep.plans.acquire import acquire
-from chartprep.plans.refresh import refresh
+from chartprep.plans.refresh import correct, refresh
 from chartprep.presets import STUDY_EXTRACT_ADMISSIONS
 from chartprep.sources.csv import read_csv, write_csv
 from chartprep.sources.scratch import scratch_folder
@@ -39,6 +39,13 @@ def refresh_cohort(spark: SparkSession, data_dir: str, since: str = "2124-01-01"
     return refresh(spark, delivery, folder, f"since {since}")
 
 
+def refresh_cohort_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort, with what the corrections to patients, admissions and diagnoses did to each of its rows."""
+    folder = scratch_folder(spark, "corrections")
+    refresh(spark, data_dir, folder, "before corrections")
+    return correct(spark, data_dir, data_dir, folder)
+
+
 def longest_discharge_note(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's main discharge summary, and the number of ``candidates`` that it was chosen from."""
     notes = read_source(spark, data_dir, "noteevents")

@@ -69,11 +69,7 @@ SELECT * FROM ({RAW_COHORT})
 WHERE hadm_id IN (SELECT DISTINCT hadm_id FROM {SUMMARIES} WHERE hadm_id IS NOT NULL ORDER BY hadm_id LIMIT 5000)
 """
 
-REFRESHED_COHORT = f"""
-WITH earlier_notes AS (SELECT * FROM noteevents WHERE charttime < TIMESTAMP '2124-01-01'),
-earlier_labs AS (SELECT * FROM labevents WHERE charttime < TIMESTAMP '2124-01-01'),
-earlier AS ({RAW_COHORT.replace("noteevents", "earlier_notes").replace("labevents", "earlier_labs")}),
-later AS ({RAW_COHORT})
+_MERGE_ACTIONS = """
 SELECT *,
        CASE WHEN hadm_id NOT IN (SELECT hadm_id FROM earlier) THEN 'inserted'
             WHEN hadm_id IN (SELECT hadm_id FROM (FROM later EXCEPT FROM earlier)) THEN 'updated'
@@ -81,6 +77,33 @@ SELECT *,
 FROM later
 """
 
+REFRESHED_COHORT = f"""
+WITH earlier_notes AS (SELECT * FROM noteevents WHERE charttime < TIMESTAMP '2124-01-01'),
+earlier_labs AS (SELECT * FROM labevents WHERE charttime < TIMESTAMP '2124-01-01'),
+earlier AS ({RAW_COHORT.replace("noteevents", "earlier_notes").replace("labevents", "earlier_labs")}),
+later AS ({RAW_COHORT})
+{_MERGE_ACTIONS}
+"""
+
+
+def _with_corrections(query: str) -> str:
+    for table, corrections, key in (
+        ("patients", "patient_corrections", "subject_id"),
+        ("admissions", "admission_corrections", "hadm_id"),
+        ("diagnoses_icd", "diagnosis_corrections", "hadm_id"),
+    ):
+        corrected = f"""(
+        FROM {table} ANTI JOIN {corrections} USING ({key})
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (revision, withdrawn) FROM {corrections}
+        WHERE {key} IS NOT NULL
+        QUALIFY revision = max(revision) OVER (PARTITION BY {key}) AND withdrawn IS NOT TRUE)"""
+        query = query.replace(table, corrected)
+    return query
+
+
+CORRECTED_COHORT = f"WITH earlier AS ({RAW_COHORT}), later AS ({_with_corrections(RAW_COHORT)}) {_MERGE_ACTIONS}"
+
 COHORT_ATTRITION = f"""
 WITH longest AS ({LONGEST_DISCHARGE_NOTE}),
 admitted AS (SELECT * FROM longest SEMI JOIN admissions USING (hadm_id, subject_id)),

@@ -1,4 +1,7 @@
-"""The feature table, and its severity measures and one-hot columns by themselves."""
+"""The feature table, and its severity measures and one-hot columns by themselves.
+
+Give an ``output_dir`` to keep a vocabulary for later runs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +10,7 @@ from chartprep.operators.cohort import with_gender
 from chartprep.operators.encoding import Vocabulary, decode, encode, fit_vocabulary
 from chartprep.operators.features import with_severity
 from chartprep.operators.splitting import with_split
-from chartprep.plans.featurize import VOCABULARY_FILE, featurize
+from chartprep.plans.featurize import VOCABULARY_FILE, featurize, load_vocabulary
 from chartprep.presets import ONE_HOT_COLUMNS
 from chartprep.sources.scratch import materialize, scratch_folder
 from chartprep.sources.store import write_table
@@ -19,7 +22,7 @@ def engineer_features(spark: SparkSession, data_dir: str, with_sections: bool =
     cleaned = materialize(tidy(usable_stays(read_source(spark, data_dir, "cohort_extract"))))
     folder = scratch_folder(spark, "features")
     features = featurize(spark, spread(cleaned, "hadm_id"), folder, with_sections, formats=["csv"])
-    vocabulary = Vocabulary.load(spark, f"{folder}/{VOCABULARY_FILE}")
+    vocabulary = load_vocabulary(spark, folder)
     one_hot = [indicator.name for indicator in vocabulary.indicators]
     return features.withColumn("indicators", vocabulary.encoded_labels()).drop(*one_hot)
 
@@ -36,10 +39,10 @@ def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.select("row_id", "total_labs", "abnormal_lab_count", *measures)
 
 
-def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved vocabulary of all admissions: each indicator, its place and the admissions that set it."""
     vocabulary = fit_vocabulary(with_gender(*read_sources(spark, data_dir, "admissions", "patients")))
-    vocabulary.save(spark, f"{scratch_folder(spark, 'vocabulary')}/{VOCABULARY_FILE}")
+    vocabulary.save(spark, f"{output_dir or scratch_folder(spark, 'vocabulary')}/{VOCABULARY_FILE}")
     rows = [
         (indicator.column, indicator.category, indicator.label, ordinal, indicator.row_count)
         for ordinal, indicator in enumerate(vocabulary.indicators, start=1)
@@ -59,10 +62,10 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_hot_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_from_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each delivered stay's indicators under a saved vocabulary that has seen only train patients."""
     stays = with_split(*read_sources(spark, data_dir, "cohort_extract", "frozen_splits"), how="left")
-    path = f"{scratch_folder(spark, 'vocabulary')}/{VOCABULARY_FILE}"
+    path = f"{output_dir or scratch_folder(spark, 'vocabulary')}/{VOCABULARY_FILE}"
     fit_vocabulary(stays.where("split = 'train'"), always_other=True).save(spark, path)
     return stays.select("row_id", "split", Vocabulary.load(spark, path).labels().alias("indicators"))
 

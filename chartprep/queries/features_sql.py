@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results in ``features``."""
+"""DuckDB SQL for the results in ``features``, and for the features of newly prepared stays."""
 
 from chartprep.presets import KEYWORD_LEXICONS, ONE_HOT_COLUMNS, SECTION_CUES, OneHot
 from chartprep.queries import shared_sql as sql
@@ -82,3 +82,37 @@ def _decoded(spec: OneHot) -> str:
 
 
 DECODED_CATEGORIES = f"SELECT row_id, {', '.join(map(_decoded, ONE_HOT_COLUMNS))} FROM feature_extract"
+
+
+def _feature_cells(stays: str) -> str:
+    """The measures of each cleaned stay, and the indicators that the vocabulary of train sets, as named values."""
+    specs = [spec._replace(top=5) if spec.column == "ethnicity" else spec for spec in ONE_HOT_COLUMNS]
+    labels = ", ".join(f"'{spec.prefix}_' || {_category(spec, 'cleaned_train')}" for spec in specs)
+    return f"""
+    SELECT subject_id, hadm_id, unnest({list(sql.MEASURES)}) AS feature,
+           unnest([{", ".join(map(sql.zero_filled, sql.MEASURES))}]) AS value
+    FROM ({SECTION_FEATURE_TABLE.replace("cohort_extract", stays)})
+    UNION ALL
+    SELECT subject_id, hadm_id, unnest([{labels}]), 1 FROM ({CLEANED_NOTES.replace("cohort_extract", stays)})"""
+
+
+PREPARED_NEW_STAYS = f"""
+WITH train_stays AS (FROM cohort_extract SEMI JOIN (FROM frozen_splits WHERE split = 'train') USING (subject_id)),
+new_stays AS (FROM cohort_extract ANTI JOIN frozen_splits USING (subject_id) WHERE subject_id IS NOT NULL),
+cleaned_train AS ({CLEANED_NOTES.replace("cohort_extract", "train_stays")}),
+cells AS (
+    SELECT *, true AS is_train FROM ({_feature_cells("train_stays")})
+    UNION ALL SELECT *, false FROM ({_feature_cells("new_stays")})
+),
+features AS (
+    SELECT feature, row_number() OVER (ORDER BY list_position({list(sql.MEASURES)}, feature),
+        list_position({[spec.prefix for spec in ONE_HOT_COLUMNS]}, split_part(feature, '_', 1)), feature) AS ordinal
+    FROM (SELECT DISTINCT feature FROM cells WHERE is_train)
+),
+stays AS (SELECT subject_id, hadm_id, is_train, map(list(feature), list(value)) AS found FROM cells GROUP BY ALL),
+filled AS (SELECT *, coalesce(found[feature], 0) AS raw_value FROM stays, features),
+scaler AS (SELECT feature, avg(raw_value) AS mean, stddev_pop(raw_value) AS std FROM filled WHERE is_train GROUP BY ALL)
+SELECT subject_id, hadm_id, feature, ordinal, raw_value, {sql.ratio_or_zero("raw_value - mean", "std")} AS scaled_value
+FROM filled JOIN scaler USING (feature)
+WHERE NOT is_train
+"""

@@ -1,4 +1,6 @@
-"""Model-ready data, and a first model on it."""
+"""Model-ready data, and a first model on it. Give an ``output_dir`` to keep what is saved for later runs."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,23 +8,23 @@ from pyspark.sql import functions as F
 from chartprep.functions.names import quoted
 from chartprep.operators import scaling
 from chartprep.operators.baseline import BaselineModel, fit_baseline
-from chartprep.operators.cleaning import usable_stays
 from chartprep.operators.encoding import Vocabulary
 from chartprep.operators.reshaping import numeric_features, slot_name
 from chartprep.plans.chain import ChainSettings, run_chain
-from chartprep.plans.featurize import VOCABULARY_FILE
-from chartprep.plans.pack import pack_rows
+from chartprep.plans.featurize import load_vocabulary
+from chartprep.plans.pack import publish, read_pack
+from chartprep.plans.prepare import UNSCALED_TABLE, fit_preparation, prepare_stays
 from chartprep.presets import INDICATOR_PREFIXES
 from chartprep.queries.splits import assigned_features
-from chartprep.sources.scratch import materialize, scratch_folder
+from chartprep.sources.scratch import scratch_folder
 from chartprep.sources.store import read_table
-from chartprep.sources.tables import read_source, small_table
+from chartprep.sources.tables import read_sources, small_table
 
 
-def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved scaler: each feature's place, and its mean and deviation over the frozen train split."""
     scaler = scaling.fit_scaler(assigned_features(spark, data_dir).where("split = 'train'"))
-    scaler.save(spark, scratch_folder(spark, "scaler"))
+    scaler.save(spark, output_dir or scratch_folder(spark, "scaler"))
     rows = [
         (name, ordinal, scaler.train_rows, scaler.mean[name], scaler.std[name])
         for ordinal, name in enumerate(scaler.features, start=1)
@@ -30,37 +32,54 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature STRING, ordinal BIGINT, train_rows BIGINT, mean DOUBLE, std DOUBLE")
 
 
-def pack_model_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_model_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered features under the frozen split, standardized on train and joined to their cleaned notes."""
-    texts = materialize(usable_stays(read_source(spark, data_dir, "cohort_extract")).select("hadm_id", "cleaned_text"))
-    return pack_rows(assigned_features(spark, data_dir), texts, scratch_folder(spark, "pack"))
+    inputs = read_sources(spark, data_dir, "feature_extract", "frozen_splits", "cohort_extract")
+    return publish(spark, *inputs, output_dir or scratch_folder(spark, "pack"))
 
 
-def sources_to_model_pack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain's result in long form: each admission's split, and each feature before and after scaling."""
-    settings = ChainSettings.under(data_dir, scratch_folder(spark, "chain"))
-    run_chain(spark, settings)
-
-    features = scaling.Scaler.load(spark, settings.model_dir).features
-    vocabulary = Vocabulary.load(spark, f"{settings.processed_dir}/{VOCABULARY_FILE}")
+def _before_and_after(raw: DataFrame, scaled: DataFrame, features: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+    """One row per stay and ``feature``, with its ``ordinal``, its ``raw_value`` and its ``scaled_value``."""
     labels = {indicator.name: indicator.label for indicator in vocabulary.indicators}
-    values = F.array(*map(quoted, features))
-    raw = scaling.zero_filled(read_table(spark, settings.tables["splits"]), features)
+    values, key = F.array(*map(quoted, features)), F.struct("hadm_id").alias("stay")
+    before = scaling.zero_filled(raw, features).select(key, values.alias("raw_value"))
     return (
-        read_table(spark, settings.tables["pack"])
-        .withColumn("scaled_value", values)
-        .join(raw.select("hadm_id", values.alias("raw_value")), "hadm_id")
-        .selectExpr("subject_id", "hadm_id", "split", "posexplode(arrays_zip(raw_value, scaled_value)) AS (slot, pair)")
+        scaled.select("*", key, values.alias("scaled_value"))
+        .join(before, "stay")
+        .selectExpr("*", "posexplode(arrays_zip(raw_value, scaled_value)) AS (slot, pair)")
+        .drop("raw_value", "scaled_value")
         .withColumn("feature", slot_name([labels.get(name, name) for name in features]))
-        .select("subject_id", "hadm_id", "split", "feature", "pair.*")
+        .selectExpr("*", "slot + 1L AS ordinal", "pair.*")
     )
 
 
-def baseline_emergency_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sources_to_model_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole chain's result in long form: each admission's split, and each feature before and after scaling."""
+    settings = ChainSettings.under(data_dir, output_dir or scratch_folder(spark, "chain"))
+    run_chain(spark, settings)
+    packed, scaler = read_pack(spark, settings.model_dir)
+    raw, vocabulary = read_table(spark, settings.tables["features"]), load_vocabulary(spark, settings.processed_dir)
+    cells = _before_and_after(raw, packed, scaler.features, vocabulary)
+    return cells.select("subject_id", "hadm_id", "split", "feature", "raw_value", "scaled_value")
+
+
+def prepare_new_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The delivered stays of patients outside the frozen split, prepared by what was saved from its train patients."""
+    stays, frozen = read_sources(spark, data_dir, "cohort_extract", "frozen_splits")
+    folder = output_dir or scratch_folder(spark, "prepared")
+    state = fit_preparation(spark, stays, frozen, f"{folder}/state", {"ethnicity": 5}, with_sections=True)
+    newcomers = stays.where("subject_id IS NOT NULL").join(frozen, "subject_id", "left_anti")
+    prepared = prepare_stays(spark, newcomers, f"{folder}/state", folder)
+    raw = read_table(spark, f"{folder}/{UNSCALED_TABLE}")
+    cells = _before_and_after(raw, prepared, state.scaler.features, state.vocabulary)
+    return cells.select("subject_id", "hadm_id", "feature", "ordinal", "raw_value", "scaled_value")
+
+
+def baseline_emergency_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The probability that each held-out admission was an emergency, by a saved model of the train patients."""
     rows = assigned_features(spark, data_dir).where("adm_emergency IN (0, 1)")
     measures = [name for name in numeric_features(rows) if not name.startswith(INDICATOR_PREFIXES)]
-    folder = scratch_folder(spark, "model")
+    folder = output_dir or scratch_folder(spark, "model")
     fit_baseline(rows.where("split = 'train'"), "adm_emergency", measures).save(spark, folder)
     scored = BaselineModel.load(spark, folder).score(rows.where("split IN ('val', 'test')"))
     return scored.selectExpr("row_id", "split", "adm_emergency AS label", "probability")

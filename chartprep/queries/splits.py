@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartprep.operators import splitting
 from chartprep.operators.scaling import feature_balance
-from chartprep.plans.split import extend_split, split, write_split_report
+from chartprep.plans.split import extend_split, split, split_linked, write_split_report
 from chartprep.presets import ID_COLUMNS
 from chartprep.sources.scratch import scratch_folder
 from chartprep.sources.tables import read_source, read_sources, source_path
@@ -31,6 +31,13 @@ def split_dataset_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_delivered(spark, data_dir, stratify=True).select(*ID_COLUMNS, "stratum", "split")
 
 
+def split_linked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``split_dataset`` without leaks: patients who share an admission form a group, and a group stays together."""
+    source = source_path(data_dir, "feature_extract")
+    stored = split_linked(spark, source, scratch_folder(spark, "splits"), formats=["csv"])
+    return stored.select(*ID_COLUMNS, "group_id", "group_size", "split")
+
+
 def patient_main_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's most common admission type; of tied types, the one they were admitted with first."""
     by_time = F.expr("struct(admittime IS NULL, admittime, hadm_id)")
@@ -40,8 +47,9 @@ def patient_main_admission_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and admission-type mix of each frozen split and of all together."""
-    report = splitting.split_report(*read_sources(spark, data_dir, "feature_extract", "frozen_splits"))
-    return write_split_report(report, scratch_folder(spark, "report"))
+    report = splitting.split_report(*read_sources(spark, data_dir, "feature_extract", "frozen_splits")).toArrow()
+    write_split_report(spark, report, scratch_folder(spark, "report"))
+    return spark.createDataFrame(report)
 
 
 def split_admission_types(spark: SparkSession, data_dir: str) -> DataFrame:

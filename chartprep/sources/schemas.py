@@ -15,6 +15,11 @@ TABLE_SCHEMAS = {
     "term_lexicon": "term STRING, family STRING",
     "abbreviations": "abbreviation STRING, expansion STRING",
 }
+# A correction gives a whole record of the table that it corrects.
+TABLE_SCHEMAS |= {
+    f"{record}_corrections": f"revision BIGINT, {TABLE_SCHEMAS[table]}, withdrawn BOOLEAN"
+    for record, table in {"patient": "patients", "admission": "admissions", "diagnosis": "diagnoses_icd"}.items()
+}
 
 # Types of the columns that stage tables can hold, other than indicators and strings.
 _STAGE_COLUMNS = {

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartprep.errors import require_columns
 from chartprep.operators.reshaping import select_present
-from chartprep.operators.scaling import Scaler, standardize
+from chartprep.operators.scaling import standardize
 from chartprep.operators.validation import DEFAULT_RULES, Rules, with_faults
+from chartprep.plans.pack import load_scaler
 from chartprep.presets import ID_COLUMNS
 from chartprep.streaming.io import append_to
 
@@ -35,6 +36,6 @@ def scale_new_patients(
 
     Fails at the start if the stream lacks one of the saved features.
     """
-    scaler = Scaler.load(features.sparkSession, model_dir)
+    scaler = load_scaler(features.sparkSession, model_dir)
     newcomers = features.where("subject_id IS NOT NULL").join(assignment, "subject_id", "left_anti")
     return append_to(select_present(standardize(newcomers, scaler), [*ID_COLUMNS, *scaler.features]), table, every)

@@ -67,6 +67,16 @@ def _value(rng: random.Random, table: str, field: pa.Field):
     return rng.choice(choices.get(name, NUMBERS if name in (*FEATURES, "value") else CATEGORIES))
 
 
+def _corrections(rng: random.Random, table: str, schema: pa.Schema) -> list[dict]:
+    rows = []
+    for revision in range(20):
+        shared = {"revision": revision, schema.names[1]: _value(rng, table, schema[1])}
+        for _ in range(rng.randint(1, 7) if table == "diagnosis_corrections" else 1):
+            values = {field.name: _value(rng, table, field) for field in schema}
+            rows.append(values | shared | {"withdrawn": rng.choice([None, None, False, True])})
+    return rng.sample(rows, len(rows))
+
+
 def write_awkward_tables(layout_dir: str, folder: Path, seed: int = 0) -> None:
     """Write one file per table, with the schema that it has in ``layout_dir``."""
     rng = random.Random(seed)
@@ -91,6 +101,8 @@ def write_awkward_tables(layout_dir: str, folder: Path, seed: int = 0) -> None:
     for record in tables["feature_extract"]:
         if record["adm_emergency"] == 1 and record["kw_symptoms"]:
             record["kw_symptoms"] += 8
+    for table in ("patient_corrections", "admission_corrections", "diagnosis_corrections"):
+        tables[table] = _corrections(rng, table, pq.read_schema(f"{layout_dir}/{table}.parquet"))
     for table, rows in tables.items():
         schema = pq.read_schema(f"{layout_dir}/{table}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")

@@ -10,9 +10,10 @@ from chartprep.functions.stats import t_test_p_value
 from chartprep.operators import bias, regression
 from chartprep.plans.bias import analyze_bias, report_bias
 from chartprep.queries import bias as queries
+from chartprep.queries import bias_sql
 from chartprep.sources.store import current_version
 from chartprep.sources.tables import source_path
-from tests.helpers import csv_records, rows_of, run_sql, saved_json
+from tests.helpers import assert_same_rows, csv_records, rows_of, run_sql, saved_json
 
 POINTS = "x BIGINT, y BIGINT"
 
@@ -128,13 +129,28 @@ def test_a_delivered_cohort_can_be_analysed_before_cleaning(spark, awkward_dir,
     report = report_bias(spark, source, folder)
     assert saved_json(f"{folder}/bias_report.json") == report
     assert report["score"]["bias_score"] == pytest.approx(
-        np.mean([min(row["cv_percent"], 100) for row in report["variation"]])
+        np.mean([min(row["all"]["cv_percent"], 100) for row in report["variation"].values()])
     )
-    shares = [
-        float(record["share"])
-        for record in csv_records(current_version(spark, f"{folder}/group_profile").folder("csv"))
+    shares = {name: [group["share"] for group in groups.values()] for name, groups in report["groups"].items()}
+    assert list(map(sum, shares.values())) == pytest.approx([1] * 4)
+    summary = {record["dimension"]: float(record["largest_share"]) for record in csv_records(folder)}
+    assert summary == {name: max(each) for name, each in shares.items()}
+
+
+def test_the_report_holds_the_figures_of_the_separate_analyses(spark, either_dir):
+    tables = {
+        "groups": run_sql(bias_sql.GROUP_PROFILE, either_dir),
+        "variation": run_sql(bias_sql.GROUP_VARIATION, either_dir),
+        "test": queries.gender_length_test(spark, either_dir).toArrow(),
+    }
+    expected = [
+        (section, row.get("dimension", "gender"), row.get("group_value", "all"), name, value)
+        for section, figures in tables.items()
+        for row in figures.to_pylist()
+        for name, value in row.items()
+        if name not in bias.GROUP
     ]
-    assert sum(shares) == pytest.approx(4)
+    assert_same_rows(rows_of(queries.report_bias(spark, either_dir)), sorted(expected))
 
 
 def test_the_bias_score_grows_with_the_gap(table):

@@ -9,6 +9,7 @@ import pytest
 from chartprep.cli import UNUSABLE_INPUT, VALIDATION_FAILED, main
 from chartprep.errors import ValidationError
 from chartprep.plans.chain import STAGES, ChainSettings, run_chain
+from chartprep.plans.pack import load_scaler
 from chartprep.queries.cohort_sql import RAW_COHORT
 from chartprep.queries.features_sql import SECTION_FEATURE_TABLE
 from chartprep.queries.packing import sources_to_model_pack
@@ -82,13 +83,15 @@ def test_the_command_line_runs_the_chain_with_csv_between_stages(spark, tiny_dir
         "ratios": [0.5, 0.25, 0.25],
         "stage_formats": ["csv"],
         "stratify": True,
+        "one_hot_sizes": {"language": 1},
     }
     (tmp_path / "settings.json").write_text(json.dumps(settings))
     assert main(["chain", f"{folder}/settings.json"]) == 0
     report = saved_json(f"{folder}/processed/split_report.json")
     assert report["stratified"] and report["ratios"]["val"] == 0.25
     assert read_table(spark, f"{folder}/model/pack").count() == report["splits"]["all"]["row_count"] > 0
-    assert Path(f"{folder}/report/validation_report.json").exists() and Path(f"{folder}/model/scaler.json").exists()
+    assert Path(f"{folder}/report/validation_report.json").exists()
+    assert sum(name.startswith("lang_") for name in load_scaler(spark, f"{folder}/model").features) == 2
 
 
 def test_the_command_line_signals_failures(spark, tiny_dir, folder, capsys):

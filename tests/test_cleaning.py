@@ -55,3 +55,10 @@ def test_only_the_text_is_required(spark, table, folder):
     assert {"check_name": "missing_columns", "observed": 1, "passed": False} in checks
     with pytest.raises(MissingColumnsError, match="cleaned_text"):
         preprocess(spark, table("hadm_id BIGINT", (1,)), folder)
+
+
+def test_the_first_file_by_name_wins_even_if_it_is_the_smaller(spark, tmp_path, folder):
+    (tmp_path / "raw").mkdir()
+    for number, size in enumerate([60, 5_000]):
+        (tmp_path / f"raw/part-{number}.csv").write_text(f"hadm_id,cleaned_text\n7,{'x' * size}\n7,{'y' * 70}\n")
+    assert rows_of(preprocess(spark, f"{folder}/raw", folder), "text_chars") == [(60,)]

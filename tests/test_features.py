@@ -5,7 +5,7 @@ import pytest
 from chartprep.errors import MissingColumnsError
 from chartprep.operators.encoding import Vocabulary, decode, encode, fit_vocabulary
 from chartprep.operators.features import BASE_FEATURES, SECTION_FEATURES, with_severity
-from chartprep.plans.featurize import featurize
+from chartprep.plans.featurize import featurize, load_vocabulary
 from chartprep.presets import OneHot
 from chartprep.queries.cleaning import cleaned_extract
 from chartprep.sources.store import current_version, write_table
@@ -64,7 +64,7 @@ def test_the_score_falls_back_to_distinct_codes_only_without_a_count_column(tabl
 def test_the_written_columns_are_in_order_and_each_row_sets_five_indicators(spark, tiny_dir, folder):
     featurize(spark, cleaned_extract(spark, tiny_dir), folder, with_sections=True)
     records = csv_records(current_version(spark, f"{folder}/features").folder("csv"))
-    indicators = list(counts(Vocabulary.load(spark, f"{folder}/vocabulary.json")))
+    indicators = list(counts(load_vocabulary(spark, folder)))
     passed_through = ["marital_status", "age_at_admission", "lab_summary", "top_diagnoses"]
     assert list(records[0]) == [
         "subject_id", "hadm_id", *BASE_FEATURES, *SECTION_FEATURES, *passed_through, *indicators
@@ -76,9 +76,7 @@ def test_lengths_are_derived_and_a_saved_vocabulary_keeps_the_columns(spark, tab
     schema = "cleaned_text STRING, gender STRING"
     first = featurize(spark, table(schema, ("No fever.", "F"), (None, "M")), f"{folder}/first")
     assert rows_of(first, "text_chars", "text_tokens", "kw_symptoms", "gender_F") == [(0, 0, 0, 0), (9, 2, 1, 1)]
-    second = featurize(
-        spark, table(schema, ("x", "M")), f"{folder}/second", vocabulary_path=f"{folder}/first/vocabulary.json"
-    )
+    second = featurize(spark, table(schema, ("x", "M")), f"{folder}/second", vocabulary_path=f"{folder}/first")
     assert second.columns == first.columns
 
 

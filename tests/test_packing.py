@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from chartprep.errors import MissingColumnsError
 from chartprep.operators.baseline import BaselineModel, fit_baseline
 from chartprep.operators.scaling import Scaler, fit_scaler, standardize
-from chartprep.plans.pack import pack
+from chartprep.plans.pack import load_scaler, pack, read_pack
 from chartprep.queries.packing import baseline_emergency_model
 from chartprep.queries.shared_sql import ASSIGNED_FEATURES, MEASURES
+from chartprep.sources import files
 from chartprep.sources.store import current_version
 from tests.helpers import csv_records, rows_of, run_sql, saved_json
 
@@ -60,8 +61,27 @@ def test_the_job_packs_splits_from_plain_files(spark, tmp_path, folder):
     [record] = csv_records(version.folder("csv", "val"))
     assert list(record) == ["subject_id", "hadm_id", "cleaned_text", "total_labs", "ins_Self Pay"]
     assert spark.read.parquet(version.folder("parquet", "test")).columns == list(record)
-    assert saved_json(f"{folder}/model/feature_order.json") == {"feature_order": ["total_labs", "ins_Self Pay"]}
-    assert saved_json(f"{folder}/model/scaler.json")["std"] == {"total_labs": 2, "ins_Self Pay": 0}
+    assert saved_json(f"{version.root}/feature_order.json") == {"feature_order": ["total_labs", "ins_Self Pay"]}
+    assert saved_json(f"{version.root}/scaler.json")["std"] == {"total_labs": 2, "ins_Self Pay": 0}
+
+
+@pytest.mark.parametrize("stop_at", ["scaler.json", "_manifest.json", "_current.json"])
+def test_a_pack_and_its_scaler_become_current_together(spark, tmp_path, folder, monkeypatch, stop_at):
+    def released(version=None):
+        rows, scaler = read_pack(spark, f"{folder}/model", version)
+        return rows.where("split = 'val'").first().total_labs, scaler.mean["total_labs"]
+
+    deliver(tmp_path)
+    pack(spark, folder, f"{folder}/model")
+    deliver(tmp_path, train=DELIVERED["train.csv"].replace("4.0", "12"))
+    write = files.write_bytes
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_bytes", lambda *call: 1 / 0 if call[1].endswith(stop_at) else write(*call))
+        pack(spark, folder, f"{folder}/model")
+    assert released() == (2.0, 2) and load_scaler(spark, f"{folder}/model").mean["total_labs"] == 2
+    pack(spark, folder, f"{folder}/model")
+    assert (released(), released(1)) == ((0.0, 6), (2.0, 2))
+    assert saved_json(f"{folder}/model/pack/_current.json")["folder"] == "v00000003"
 
 
 @pytest.mark.parametrize(

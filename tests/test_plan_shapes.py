@@ -4,14 +4,16 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartprep.operators import cohort, splitting, validation
-from chartprep.operators.cleaning import clean_notes
+from chartprep.operators.cleaning import clean_notes, with_first_note
 from chartprep.operators.encoding import Vocabulary
 from chartprep.operators.features import build_features
 from chartprep.operators.integrity import record_integrity
-from chartprep.operators.structuring import extract_sections
+from chartprep.operators.structuring import expand_abbreviations, extract_sections
 from chartprep.queries import bias, profiling, quality, splits, text
+from chartprep.sources.keyed import KeyedTable
 from chartprep.sources.tables import Hospital, read_source, spread
 from chartprep.streaming.io import read_arrivals
 from chartprep.streaming.notes import pair_with_admissions
@@ -75,6 +77,21 @@ def test_costly_text_work_is_not_repeated_in_a_filter(spark, hospital, tiny_dir)
     assert plan(text.lexicon_counts(spark, tiny_dir)).count(r"\w{3,}") == 1
 
 
+def test_tables_are_not_scanned_or_shuffled_more_often_than_needed(spark, hospital, tiny_dir, capsys):
+    features, stays = (read_source(spark, tiny_dir, name) for name in ("feature_extract", "cohort_extract"))
+    assert plan(cohort.summarize_diagnoses(hospital.diagnoses)).count("FileScan") == 1
+    assert plan(validation.row_issues(features)).count("FileScan") == 2
+    assert sum("cleaned_text" in columns for columns in shuffled_columns(with_first_note(features, stays), capsys)) == 1
+
+
+@pytest.mark.parametrize("count", [0, 5_000])
+def test_abbreviations_need_no_shuffle(table, count, capsys):
+    listed = table("abbreviation STRING, expansion STRING", *[(f"a{n}", f"long {n}") for n in range(count)])
+    expanded = expand_abbreviations(table("text STRING", ("A7 a5000 a4999",)).coalesce(1), listed)
+    assert shuffled_columns(expanded, capsys) == [] and "from_json" not in plan(expanded)
+    assert expanded.first().expanded_text == ("long 7 a5000 long 4999" if count else "A7 a5000 a4999")
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -117,6 +134,7 @@ def test_a_hot_key_is_split_over_several_tasks(spark, rows, stays, hospital):
         "repeated keys": validation.row_issues(rows),
         "demographics": cohort.demographics(stays, hospital.patients),
         "assigning": splitting.with_split(rows, assignment),
+        "first note": with_first_note(rows, hospital.notes.withColumnRenamed("text", "cleaned_text")),
         "leakage": splitting.leakage(stays, assignment),
         "cohort": cohort.build_cohort(replace(hospital, admissions=stays.union(hospital.admissions))),
     }
@@ -125,12 +143,19 @@ def test_a_hot_key_is_split_over_several_tasks(spark, rows, stays, hospital):
         assert "skew=true" in plan(joined), name
 
 
-def test_a_hot_patient_in_a_stream_is_split_too(spark, stays, hospital, folder, capsys):
-    streams = []
-    for name, table in {"admissions": stays, "notes": hospital.notes}.items():
+def test_a_hot_patient_and_a_hot_admission_in_a_stream_are_split_too(spark, rows, stays, hospital, folder, monkeypatch):
+    summaries = rows.withColumn("category", F.lit("Discharge summary")).to(hospital.notes.schema)
+    streams, plans = [], []
+    for name, table in {"admissions": stays.union(hospital.admissions), "notes": summaries}.items():
         table.write.parquet(f"{folder}/{name}")
         streams.append(read_arrivals(spark, f"{folder}/{name}", table.schema))
-    adding_demographics, pairing = pair_with_admissions(*streams, hospital.patients, f"{folder}/paired")
-    pairing.stop()
-    adding_demographics.explain()
-    assert "skew=true" in capsys.readouterr().out
+    upsert = KeyedTable.upsert
+
+    def note_the_plan(table, joined, *arguments, **options):
+        joined.toArrow()
+        plans.append(plan(joined))
+        upsert(table, joined, *arguments, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_the_plan)
+    pair_with_admissions(*streams, hospital.patients, f"{folder}/paired").awaitTermination()
+    assert ["skew=true" in each for each in plans] == [True, True]

@@ -32,6 +32,7 @@ CASES = [
     (cohort.acquire_cohort, cohort_sql.RAW_COHORT),
     (cohort.acquire_limited_cohort, cohort_sql.LIMITED_COHORT),
     (cohort.refresh_cohort, cohort_sql.REFRESHED_COHORT),
+    (cohort.refresh_cohort_demographics, cohort_sql.CORRECTED_COHORT),
     (cohort.longest_discharge_note, cohort_sql.LONGEST_DISCHARGE_NOTE),
     (cohort.admission_demographics, cohort_sql.ADMISSION_DEMOGRAPHICS),
     (cohort.cohort_lab_results, cohort_sql.COHORT_LAB_RESULTS),
@@ -80,6 +81,7 @@ CASES = [
     (splits.split_feature_balance, splits_sql.FEATURE_BALANCE),
     (packing.fit_scaler, packing_sql.TRAIN_SCALER),
     (packing.pack_model_data, packing_sql.MODEL_PACK),
+    (packing.prepare_new_stays, features_sql.PREPARED_NEW_STAYS),
     (profiling.category_counts, profiling_sql.CATEGORY_COUNTS),
     (profiling.top_categories, profiling_sql.TOP_CATEGORIES),
     (profiling.describe_numeric, profiling_sql.FEATURE_STATISTICS),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from chartprep.errors import MissingColumnsError
 from chartprep.operators import splitting
 from chartprep.operators.splitting import Ratios
-from chartprep.plans.split import extend_split, split
+from chartprep.plans.split import extend_split, split, split_linked
 from chartprep.presets import SPLITS
 from chartprep.queries import splits
 from chartprep.queries.features_sql import DECODED_CATEGORIES
-from chartprep.sources.store import current_version, read_table
+from chartprep.sources.store import Version, current_version
 from chartprep.sources.tables import read_source
 from tests.helpers import csv_records, rows_of, run_sql, saved_json
 
@@ -117,7 +117,7 @@ def test_the_job_writes_each_split_and_reports_rejected_rows(spark, table, folde
     assert written == {"train": {"a": 14, "b": 14}, "val": {"a": 3, "b": 3}, "test": {"a": 3, "b": 3}}
     report = saved_json(f"{folder}/split_report.json")
     assert (report["rejected_rows"], report["stratified"], report["splits"]["all"]["patient_count"]) == (1, True, 40)
-    assert ("val", "a", 3) in rows_of(read_table(spark, f"{folder}/split_labels"))
+    assert report["admission_types"] == written
 
 
 def test_without_labels_the_job_warns_and_splits_plainly(spark, patients, folder, caplog):
@@ -166,3 +166,24 @@ def test_extending_the_frozen_split(spark, awkward_dir):
     assert all(before == after for _, before, after in rows if before)
     newcomers = {patient: after for patient, before, after in rows if before is None}
     assert newcomers and sizes(newcomers) == plain_quotas(len(newcomers))
+
+
+def test_the_report_parses_no_csv(spark, patients, folder, monkeypatch):
+    monkeypatch.setattr(Version, "read", lambda version, session: session.createDataFrame([], version.schema))
+    split(spark, patients(20), folder, formats=["csv"])
+    assert saved_json(f"{folder}/split_report.json")["splits"]["train"]["patient_count"] == 14
+
+
+def test_linked_patients_stay_together_and_the_shares_are_nearly_exact(spark, table, folder):
+    chain = [(patient, 1_000 + patient + step) for patient in range(6) for step in (0, 1)]
+    pairs = [(patient, patient // 2) for patient in range(10, 70)]
+    rows = [*chain, *pairs, *[(patient, None) for patient in range(100, 234)], (None, 5)]
+    features = table("subject_id BIGINT, hadm_id BIGINT", *rows)
+    stored = split_linked(spark, features, folder)
+    assert set(rows_of(stored.where("subject_id < 6"), "group_id", "group_size")) == {(0, 6)}
+    assert splitting.leakage(features, stored.select("subject_id", "split").distinct()).where("leaks").isEmpty()
+    assert all(abs(size - target) < 6 for size, target in zip(sizes(assignment(stored)), [140, 30, 30], strict=True))
+    assert saved_json(f"{folder}/split_report.json")["rejected_rows"] == 1
+    assert assignment(splitting.split_linked(features.union(features).repartition(3))) == assignment(stored)
+    with pytest.raises(MissingColumnsError, match="hadm_id"):
+        split_linked(spark, features.drop("hadm_id"), folder)
