@@ -24,7 +24,9 @@ def whole_text(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if their ids repeat or are null. It sorts by ``doc_id``, nulls last."""
-    return F.expr("struct(doc_id IS NULL AS no_id, bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
+    # The cast gives the type that the key has once stored, so that a join with stored keys can keep its partitioning.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def _run_bounds(docs: DataFrame, place: Column, run_docs: int) -> list[int]:

@@ -78,4 +78,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     _, _, leaders = _grouped(own, shingle_words, max_distance)
     others = F.struct(*own.drop("text").columns).cast("string")
     single = first_per_key(own.withColumn("key", row_key()), "key", [others])
-    return single.join(leaders, F.expr("key = leader"), "left_semi").drop("key").toDF(*docs.columns)
+    # Spark would move a semi join below the window, and then shuffle the text for each of them.
+    return single.join(leaders, F.expr("key = leader")).select(own.columns).toDF(*docs.columns)
