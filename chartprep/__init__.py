@@ -7,6 +7,8 @@ The layers, from the bottom up:
 - ``operators``: DataFrame transformations.
 - ``plans`` and ``streaming``: batch and streaming jobs that read, transform and store.
 - ``queries``: ready-made analyses of a folder of tables.
+
+The optional subpackage ``llm`` prepares text corpora for language models. Nothing else depends on it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

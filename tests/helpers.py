@@ -1,8 +1,9 @@
-"""Build small tables and compare results."""
+"""Compare results, and inspect plans."""
 
 import csv
 import json
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -66,3 +67,15 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> int:
     assert df.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(rows_of(df), _sorted_rows(expected))
     return expected.num_rows
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(df, capsys):
+    """For each shuffle, the names of the columns that go through it."""
+    capsys.readouterr()
+    df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput(?: \[\d+\])?: \[(.*)\]", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

@@ -10,7 +10,7 @@ from chartprep.errors import RepeatedKeyError
 from chartprep.operators import cohort
 from chartprep.operators.joins import join_one_to_one
 from chartprep.plans.acquire import acquire
-from chartprep.plans.refresh import read_refreshed, refresh
+from chartprep.plans.refresh import correct, read_refreshed, refresh
 from chartprep.sources.schemas import TABLE_SCHEMAS
 from chartprep.sources.store import current_version, read_table
 from chartprep.sources.tables import Hospital
@@ -137,3 +137,32 @@ def test_a_delivery_is_merged_once_and_a_stopped_merge_does_no_harm(spark, sourc
     restored = replace(hospital, notes=source("noteevents", summary(12, 1, 20, "x" * 99)), labs=source("labevents"))
     actions = rows_of(refresh(spark, restored, folder, "third"), "hadm_id", "merge_action")
     assert actions == [(10, "unchanged"), (20, "inserted"), (30, "unchanged"), (40, "unchanged")]
+
+
+def test_corrections_stay_in_force_and_count_once(spark, source, hospital, folder):
+    def corrections(**tables):
+        return {f"{name}_corrections": source(f"{name}_corrections", *rows) for name, rows in tables.items()}
+
+    def state(merged):
+        return rows_of(merged, "hadm_id", "gender", "diagnosis_count", "merge_action")
+
+    recoded = [(5, 10, "250", 1, None), (5, 10, "250", 1, False), (5, 10, "struck", 2, True), (4, 10, "old", 1, None)]
+    first = corrections(
+        patient=[(9, 1, None, None, None), (3, 1, "U", None, None), (8, None, "X", None, None)],
+        admission=[(1, 20, *[None] * 7, True), (2, 40, 2, *[None] * 7)],
+        diagnosis=recoded,
+    )
+    with pytest.raises(FileNotFoundError):
+        correct(spark, hospital, first, folder)
+    stored = state(refresh(spark, hospital, folder, "history"))
+    with pytest.raises(RepeatedKeyError):
+        correct(spark, replace(hospital, admissions=hospital.admissions.union(hospital.admissions)), first, folder)
+    assert state(read_refreshed(spark, folder)) == stored
+
+    expected = [(10, None, 2, "updated"), (30, None, None, "updated"), (40, "M", None, "inserted")]
+    assert [state(correct(spark, hospital, first, folder)) for _ in range(2)] == [expected] * 2
+
+    second = corrections(patient=[(7, 1, "older", None, None), (10, 2, None, None, True)], diagnosis=recoded)
+    assert state(correct(spark, hospital, second, folder)) == [(*row[:3], "unchanged") for row in expected[:2]]
+    new_lab = replace(hospital, notes=source("noteevents"), labs=source("labevents", lab(10, 2)))
+    assert state(refresh(spark, new_lab, folder, "new lab"))[0] == (10, None, 2, "updated")

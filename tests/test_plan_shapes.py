@@ -17,6 +17,7 @@ from chartprep.sources.keyed import KeyedTable
 from chartprep.sources.tables import Hospital, read_source, spread
 from chartprep.streaming.io import read_arrivals
 from chartprep.streaming.notes import pair_with_admissions
+from tests.helpers import plan, shuffled_columns
 
 
 @pytest.fixture(autouse=True)
@@ -29,18 +30,6 @@ def hospital(spark, tiny_dir):
     return Hospital.from_folder(spark, tiny_dir)
 
 
-def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def shuffled_columns(df, capsys):
-    """For each shuffle, the names of the columns that go through it."""
-    capsys.readouterr()
-    df.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput(?: \[\d+\])?: \[(.*)\]", capsys.readouterr().out)
-    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
-
-
 def test_the_cohort_shuffles_note_text_once_and_only_each_partitions_longest(hospital, capsys):
     built = cohort.build_cohort(hospital)
     assert len([columns for columns in shuffled_columns(built, capsys) if columns & {"text", "cleaned_text"}]) == 1
@@ -143,6 +132,15 @@ def test_a_hot_key_is_split_over_several_tasks(spark, rows, stays, hospital):
         assert "skew=true" in plan(joined), name
 
 
+def test_a_hot_admission_is_split_when_note_lengths_are_profiled(spark, rows, hospital, folder):
+    notes = rows.selectExpr("*", "string(row_id) AS category").to(hospital.notes.schema)
+    notes.write.parquet(f"{folder}/noteevents.parquet")
+    spark.range(1, 9).toDF("hadm_id").to(hospital.admissions.schema).write.parquet(f"{folder}/admissions.parquet")
+    quartiles = profiling.approx_length_quartiles(spark, folder)
+    quartiles.toArrow()
+    assert "skew=true" in plan(quartiles)
+
+
 def test_a_hot_patient_and_a_hot_admission_in_a_stream_are_split_too(spark, rows, stays, hospital, folder, monkeypatch):
     summaries = rows.withColumn("category", F.lit("Discharge summary")).to(hospital.notes.schema)
     streams, plans = [], []
