@@ -55,12 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored as Parquet in the shared scratch folder.
+    """Apply the stages to the table ``documents``. They hand over Parquet in the shared scratch folder.
 
     Every stage reads whole texts, takes an empty table to an empty one, and is not confused by further columns,
     which all but the last pass on.
     """
     docs = spread(read_source(spark, sf_dir, "documents"), "doc_id")
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
