@@ -43,10 +43,30 @@ def _allowances(budget: int) -> list[int]:
     ]
 
 
-def _leaf_pairs(keys: np.ndarray, pairs: np.ndarray, depth: int, allowances: list[int]) -> Iterator[np.ndarray]:
-    """Walk pairs of nodes down to the leaves, depth first and a bounded number at a time.
+class _Forest:
+    """A union-find forest over the sorted keys."""
 
-    A node is a range of the sorted keys, and a column of ``pairs`` is two ranges and their errors so far.
+    def __init__(self, size: int):
+        self.roots, self._streaks = np.arange(size), np.arange(size)
+
+    def link(self, links: np.ndarray) -> None:
+        while (ends := self.roots[links[:, self.roots[links[0]] != self.roots[links[1]]]]).size:
+            np.minimum.at(self.roots, ends.max(axis=0), ends.min(axis=0))
+            while ((higher := self.roots[self.roots]) != self.roots).any():
+                self.roots = higher
+            self._streaks = np.cumsum(np.diff(self.roots, prepend=0) != 0)
+
+    def connects_all(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether all keys under both nodes of each pair are in one tree already."""
+        in_one_streak = (self._streaks[pairs[[0, 2]]] == self._streaks[pairs[[1, 3]] - 1]).all(axis=0)
+        return in_one_streak & (self.roots[pairs[0]] == self.roots[pairs[2]])
+
+
+def _walk_to_leaves(keys: np.ndarray, pairs: np.ndarray, depth: int, allowances: list[int]) -> _Forest:
+    """Walk pairs of nodes down, a bounded number at a time, and link those that reach the leaves.
+
+    A node is a range of the sorted keys, and a column of ``pairs`` is two ranges and their errors so far. The closest
+    pairs go first, so a dense cluster is soon connected, and its other pairs can be pruned as well.
     """
     changes = keys[1:] ^ keys[:-1]
     forks = {
@@ -59,28 +79,23 @@ def _leaf_pairs(keys: np.ndarray, pairs: np.ndarray, depth: int, allowances: lis
         middle = np.where(keys[start] >> (_BITS - 1 - level) & 1, start, np.minimum(fork, stop))
         return (start, middle), (middle, stop)
 
-    waiting = [(depth, pairs)]
+    forest, waiting = _Forest(len(keys)), [(depth, pairs)]
     while waiting:
         level, pairs = waiting.pop()
         if level == _BITS:
-            yield pairs[[0, 2]]
+            forest.link(pairs[[0, 2]])
             continue
+        pairs = pairs[:, ~forest.connects_all(pairs)]
         left, right = children(level, *pairs[:2]), children(level, *pairs[2:4])
         pairs = np.hstack([np.array([*left[a], *right[b], pairs[4] + (a != b)]) for a in (0, 1) for b in (0, 1)])
         left_start, left_stop, right_start, right_stop, errors = pairs
-        exists = (left_start < left_stop) & (right_start < right_stop)
-        # The last condition drops mirror images, and a single leaf paired with itself.
-        pairs = pairs[:, exists & (errors <= allowances[level]) & (right_stop - left_start > 1)]
-        waiting += [(level + 1, pairs[:, first : first + _FRONTIER]) for first in range(0, pairs.shape[1], _FRONTIER)]
-
-
-def _merged(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The root of each element of a union-find forest, after adding the links."""
-    while (ends := roots[links[:, roots[links[0]] != roots[links[1]]]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+        exists, is_mirrored = (left_start < left_stop) & (right_start < right_stop), right_start < left_start
+        pairs = pairs[:, exists & ~is_mirrored & (errors <= allowances[level])]
+        if pairs.shape[1] > _FRONTIER:
+            pairs = pairs[:, np.argsort(-pairs[4].astype(np.int8), kind="stable")]
+        parts = np.array_split(pairs, pairs.shape[1] // _FRONTIER + 1, axis=1)
+        waiting += [(level + 1, part) for part in parts if part.size]
+    return forest
 
 
 def _pair_starts(rows: np.ndarray) -> np.ndarray:
@@ -110,8 +125,8 @@ def _walk_in_task(depth: int, allowances: list[int], batches: Iterator[pa.Record
         middle = start + np.add.reduceat(node == lower_node, start, dtype=np.int64)
         errors = np.bitwise_count(flips[start].view(np.uint64))
         pairs = np.array([start, middle, np.where(errors, middle, start), stop, errors])
-        leaves = _leaf_pairs(keys.view(np.uint64), pairs[:, (start < middle) & (pairs[2] < stop)], depth, allowances)
-        roots = reduce(_merged, leaves, np.arange(len(keys)))
+        pairs = pairs[:, (start < middle) & (pairs[2] < stop)]
+        roots = _walk_to_leaves(keys.view(np.uint64), pairs, depth, allowances).roots
         ends = np.array([fingerprints, fingerprints[roots]])[:, roots != np.arange(len(keys))]
         yield pa.record_batch([ends.max(axis=0), ends.min(axis=0)], _LINKS)
 
