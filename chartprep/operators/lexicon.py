@@ -5,8 +5,9 @@ grows with the text and hardly with the lexicon. For that, a note is cut before
 word. Each cell then holds a ``word``, perhaps empty, and as much of the ``following`` text as the longest term needs.
 A term is likewise a first word, its ``head``, and the ``tail`` after it.
 
-A single word joins on itself. A longer term joins on a few characters either side of the end of its head, since a
-phrase may start and end inside words. The rest is checked on the joined rows.
+The key of a single word is that word. A phrase may start and end inside words, so the key of a longer term is a few
+characters either side of the end of its head. A first join, by key, says only how much text to cut out at a cell, and
+a second looks that text up. So rows do not multiply, however many terms share a key.
 """
 
 from collections.abc import Sequence
@@ -25,6 +26,7 @@ _MAX_SEARCHES = 100
 # So "vitamin d" joins on "amin d", and "c diff" on all of itself.
 _HEAD_WIDTHS = (4, 2, 1, 0)
 _TAIL_WIDTHS = (5, 3, 2, 1)
+_LENGTHS = ("head_length", "tail_length")
 
 
 def _join_key(word: str, following: str) -> Column:
@@ -47,6 +49,7 @@ def _parsed_terms(lexicon: DataFrame) -> DataFrame:
             "length(element_at(words, -1)) AS last_word_length",
             "contains(term, ' ') AS is_phrase",
         )
+        .withColumns({"head_length": F.length("head"), "tail_length": F.length("tail")})
         .withColumns({"head_width": width("head", _HEAD_WIDTHS), "tail_width": width("tail", _TAIL_WIDTHS)})
         .withColumn("key", _join_key("head", "tail"))
     )
@@ -67,18 +70,20 @@ def _keyed_cells(notes: DataFrame, ids: Sequence[str], text: str, reach: int, wi
     )
 
 
-def candidate_matches(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-    """The pairs of a cell and a term that share a join key."""
+def candidate_terms(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+    """The stretches of text that have the key and the lengths of some term. Each is a ``term`` to look up."""
     terms = _parsed_terms(lexicon)
     reach, widths = terms.agg(F.max("reach"), F.collect_set(F.struct("head_width", "tail_width"))).first()
     cells = _keyed_cells(notes, ids, text, reach or 0, sorted(widths) or [(0, 0)])
-    return lookup(cells, terms.distinct(), ["head_width", "tail_width", "key"])
+    key = ["head_width", "tail_width", "key"]
+    keyed = lookup(cells, terms.select(*key, *_LENGTHS).distinct(), key).drop(*key)
+    return keyed.withColumn("term", F.expr("right(word, head_length) || left(following, tail_length)"))
 
 
 def _joined_hits(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-    matches = candidate_matches(notes, lexicon, ids, text).where(
-        f"""reach = 0 OR (endswith(word, head) AND startswith(following, tail)
-            AND (is_phrase OR word = head AND substr(following, length(tail) + 1, 1) NOT RLIKE r'{WORD_CHARACTER}'))"""
+    candidates = candidate_terms(notes, lexicon, ids, text)
+    matches = lookup(candidates, _parsed_terms(lexicon).distinct(), ["term", *_LENGTHS]).where(
+        f"is_phrase OR word = head AND substr(following, tail_length + 1, 1) NOT RLIKE r'{WORD_CHARACTER}'"
     )
     # A term such as "no no" can overlap itself, so a match counts only if it starts after the last counted one ends.
     # A place in the note is a cell number and an offset into that cell's word, packed into one number.

@@ -6,7 +6,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from chartprep.operators.lexicon import MAX_INLINE_TERMS, candidate_matches, family_hits, term_frequencies, term_hits
+from chartprep.operators.lexicon import MAX_INLINE_TERMS, candidate_terms, family_hits, term_frequencies, term_hits
 from tests.awkward_data import random_texts
 from tests.helpers import rows_of
 from tests.test_text import count_term
@@ -56,7 +56,14 @@ def test_a_large_lexicon_with_short_words_joins_hardly_more_rows_than_match(tabl
     present = [(row_id, term) for row_id, text in enumerate(texts) for term in words + phrases if term in text]
     expected = sorted((row_id, term, hits) for row_id, term in present if (hits := count_term(texts[row_id], term)))
     assert rows_of(term_hits(notes, lexicon)) == expected
-    assert candidate_matches(notes, lexicon, ["row_id"], "text").count() < 1.1 * sum(hits for *_, hits in expected)
+    assert candidate_terms(notes, lexicon, ["row_id"], "text").count() < 1.1 * sum(hits for *_, hits in expected)
+
+
+def test_terms_that_share_a_key_do_not_multiply_rows(table):
+    lexicon = table("term STRING", *[(f"c diff{number}",) for number in range(1_000)])
+    notes = table("row_id BIGINT, text STRING", (1, "has C diff123"))
+    candidates = candidate_terms(notes, lexicon, ["row_id"], "text")
+    assert rows_of(candidates, "term") == [("c diff1",), ("c diff12",), ("c diff123",)]
 
 
 def test_repeated_rows_count_per_family_but_not_in_frequencies(table):
