@@ -1,14 +1,15 @@
 """Find near copies by SimHash (Charikar, 2002), and keep one document of each group."""
 
-import string
-from collections.abc import Iterator
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from chartprep.llm.batches import map_batches
+from chartprep.llm.batches import over_texts
 from chartprep.llm.corpus import isolated, row_key, whole_text
 from chartprep.llm.hamming_trie import hamming_links
 from chartprep.operators.joins import lookup
@@ -16,35 +17,36 @@ from chartprep.operators.linking import flatten_links
 from chartprep.operators.ordering import first_per_key
 from chartprep.sources.scratch import materialize
 
-_KEY = pa.struct([("no_id", pa.bool_()), ("doc_id", pa.int64()), ("text_hash", pa.int64())])
-_PRINTS = pa.schema([("key", _KEY), ("fingerprint", pa.int64())])
+_SEED = 42
 
 
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes, offsets = batch["hashes"].values.to_numpy(), batch["hashes"].offsets.to_numpy()
-        votes = np.empty((len(batch), 64), np.int64)
-        for row in range(len(batch)):
-            bits = np.unpackbits(hashes[offsets[row] : offsets[row + 1]].view(np.uint8)).reshape(-1, 64)
-            votes[row] = bits.sum(axis=0, dtype=np.min_scalar_type(len(bits)))
-        majority = np.packbits(2 * votes > np.diff(offsets)[:, None]).view(np.int64)
-        yield pa.record_batch([batch["key"].cast(_KEY), majority], _PRINTS)
+def _fingerprint(shingle_words: int, text: bytes) -> bytes:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*[words[first:] for first in range(min(shingle_words, len(words)))], strict=False))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+    return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
+    packed = b"".join(_fingerprint(shingle_words, text) for text in texts.cast(pa.binary()).to_pylist())
+    return pa.array(np.frombuffer(packed, np.int64))
+
+
+def simhash(text: Column, shingle_words: int = 4) -> Column:
+    """The 64 bits, as a long, that are set in the XXH64 of over half the word shingles of a text that is not null.
+
+    Words lie between ASCII white space, with A to Z lowered. Repeated shingles count again. A shorter text is one
+    shingle, and one without words gives 0.
+    """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]"), "")
-    first_words = f"slice(words, 1, greatest(size(words) - {shingle_words - 1}, 1))"
-    hashes = f"transform({first_words}, (word, at) -> xxhash64(concat_ws(' ', slice(words, at + 1, {shingle_words}))))"
-    shingled = docs.select(row_key().alias("key"), words.alias("words")).selectExpr("key", f"{hashes} AS hashes")
-    return map_batches(shingled, _majority_bits, _PRINTS)
+    return over_texts(partial(_fingerprints, shingle_words), pa.int64(), text)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The ``fingerprint`` of each row, the ``group`` of each fingerprint, and the key of each group's ``leader``."""
-    prints = materialize(_fingerprints(docs, shingle_words))
+    prints = materialize(docs.select(row_key().alias("key"), simhash(whole_text(), shingle_words).alias("fingerprint")))
     # Equal fingerprints are merged before the shuffle, so the most copied text enters the trie once.
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
     centres = flatten_links(hamming_links(distinct, max_distance))
@@ -56,9 +58,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """For each row: ``doc_id``, its ``fingerprint``, and ``component_id``, the least id that links lead to.
 
-    Words lie between ASCII white space, with A to Z lowered. A fingerprint has the 64 bits that are set in the XXH64
-    of over half the shingles, repeats included; a text too short for a shingle is one itself. Fingerprints are linked
-    if they differ in ``max_distance`` bits or fewer. No text is shuffled.
+    Fingerprints are linked if they differ in ``max_distance`` bits or fewer. No text is shuffled.
 
     Null and empty texts have fingerprint 0, which links like any other; long ones are read whole. Rows that repeat or
     share an id are grouped each by its own text. A null id is never the least, so ``component_id`` is null only if the
