@@ -26,14 +26,15 @@ _SELF_ENDING = frozenset("a dd dt li option td th".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
-# Words in a class, id or role that mark the furniture of a page, and those that mark its content.
+# Words in a class, id or role that mark the furniture of a page, its main area, and an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead
+    menu meta modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing
+    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_AREA_WORDS = frozenset(["content", "main"])
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # A class such as ``has-sidebar`` says what an element comes with, not what it is.
 _ASIDE_REMARK = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -49,29 +50,31 @@ class Line(NamedTuple):
 
 @dataclass(slots=True)
 class Element:
-    """An element, what its name and attributes suggest, and the range of lines in it."""
+    """An element, what its name and attributes suggest, and the range of lines in it. An article is also content."""
 
     name: str
     classes: str
     is_furniture: bool
     is_content: bool
+    is_article: bool
     first: int
     stop: int = 0
 
 
 @lru_cache(maxsize=1024)
-def _hints(labels: str) -> tuple[bool, bool]:
-    words = {word.lower() for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", labels))}
-    return bool(words & _FURNITURE_WORDS), bool(words & _CONTENT_WORDS)
+def _hints(name: str, labels: str, is_unseen: bool) -> tuple[bool, bool, bool]:
+    labels = "" if name in ("html", "body") else _ASIDE_REMARK.sub("", labels)
+    words = {name, *map(str.lower, _NAME_WORD.findall(labels))}
+    if is_unseen or name in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        return True, False, False
+    return False, bool(words & (_AREA_WORDS | _ARTICLE_WORDS)), bool(words & _ARTICLE_WORDS)
 
 
 def _element(name: str, attributes: str, first: int) -> Element:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join([values[key] for key in ("class", "id", "role", "itemprop") if key in values])
-    is_furniture, is_content = (False, False) if name in ("html", "body") else _hints(labels)
     is_unseen = "hidden" in values or _UNSEEN.search(values.get("style", "")) is not None
-    is_furniture = is_furniture or is_unseen or name in _FURNITURE_TAGS
-    return Element(name, values.get("class", ""), is_furniture, is_content or name in ("article", "main"), first)
+    return Element(name, values.get("class", ""), *_hints(name, labels, is_unseen), first)
 
 
 class Page:

@@ -31,8 +31,8 @@ def _within(page: Page, elements: Iterable[Element]) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _blanked(page: Page, in_article: list[bool]) -> list[bool]:
-    """Whether each line is furniture or a menu. An article's title is neither, even in a header of its own."""
+def _blanked(page: Page, marked: list[bool]) -> list[bool]:
+    """Whether each line is furniture or a menu. A title in marked content is neither, even in a header."""
     chars = list(accumulate((len(line.text) for line in page.lines), initial=0))
     titles = list(accumulate((line.is_title for line in page.lines), initial=0))
 
@@ -50,24 +50,25 @@ def _blanked(page: Page, in_article: list[bool]) -> list[bool]:
         numbers, lines = zip(*numbered, strict=True)
         if is_links and sum(line.n_links for line in lines) >= _MENU_LINKS:
             blank[numbers[0] : numbers[-1] + 1] = [True] * len(numbers)
-    return [blank[number] and not (line.is_title and in_article[number]) for number, line in enumerate(page.lines)]
+    return [blank[number] and not (line.is_title and marked[number]) for number, line in enumerate(page.lines)]
 
 
 def _columns(page: Page) -> list[Element | None]:
     """The column of each line: the article that it is in, or else the innermost container of several lines."""
-    containers = [
-        element
-        for element in reversed(page.elements)
-        if element.name in ("article", "main")
-        or (element.name in ("div", "td") and element.stop - element.first > (not element.is_content))
-    ]
+
+    def is_container(element: Element) -> bool:
+        if element.is_content:
+            return element.name in ("article", "main", "section", "div", "td")
+        return element.name in ("div", "td") and element.stop - element.first > 1 and not element.is_furniture
+
+    containers = list(filter(is_container, reversed(page.elements)))
     columns, around = [], []
     for number in range(len(page.lines)):
         while around and around[-1].stop <= number:
             around.pop()
         while containers and containers[-1].first <= number:
             element = containers.pop()
-            if element.stop > number and not (around and around[-1].name == "article"):
+            if element.stop > number and (element.name == "article" or not (around and around[-1].is_article)):
                 around.append(element)
         columns.append(around[-1] if around else None)
     return columns
@@ -91,29 +92,33 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The article of one page."""
     page = Page(html)
     lines, columns = page.lines, _columns(page)
-    in_article = [column is not None and column.name == "article" for column in columns]
-    blank, marked = _blanked(page, in_article), _within(page, (each for each in page.elements if each.is_content))
+    in_article = [column is not None and column.is_article for column in columns]
+    marked = [column is not None and column.is_content for column in columns]
+    blank = _blanked(page, marked)
     size = [0 if blank[number] or line.is_mostly_links else len(line.text) for number, line in enumerate(lines)]
     if not any(size):
         return ""
 
-    # A new column starts after a whole window of blanks, unless it follows its title. Nothing dives within an article.
-    numbers, sizes = [], []
+    # A new column starts after a whole window of blanks, unless it follows its title. Marked content has no dives.
+    numbers, sizes, after_title = [], [], False
     for number, column in enumerate(columns):
-        if number and column is not columns[number - 1] and (in_article[number] or not lines[number - 1].is_title):
+        if number and column is not columns[number - 1] and (lines[number].is_title or not after_title):
             numbers += [None] * window
             sizes += [0] * window
         numbers.append(None if blank[number] else number)
-        sizes.append(max(size[number], in_article[number]))
+        sizes.append(max(size[number], marked[number]))
+        after_title = lines[number].is_title and size[number]
 
     # A short article still has to surge, so the threshold sinks to the longest line of the marked content.
     longest = max((marked[number], size[number]) for number in range(len(lines)) if size[number])[1]
     found = [numbers[each.start : each.stop] for each in stretches(sizes, window, min(surge, longest))]
     found = [kept for each in found if (kept := [number for number in each if number is not None])]
 
+    in_content = _within(page, (element for element in page.elements if element.is_content))
+
     def weight(stretch: list[int]) -> tuple[bool, int]:
         has_title = any(lines[number].is_title for number in stretch)
-        chars = sum(size[number] * (1 + 2 * marked[number] + 2 * in_article[number]) for number in stretch)
+        chars = sum(size[number] * (1 + 2 * in_content[number] + 2 * in_article[number]) for number in stretch)
         return has_title and in_article[stretch[-1]], chars * (1 + 2 * has_title)
 
     def home(stretch: list[int]) -> object:
