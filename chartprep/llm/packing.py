@@ -138,9 +138,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, rules: Pac
     ``offset`` there, and its ``ids`` as little-endian uint32. Sequence ids rise with ``doc_id``; their upper 32 bits
     are the run, so that runs need not wait for each other. Text is shuffled once, and a rerun gives the same pieces.
 
-    Every row is packed: null ids last, equal ids by text, a null or empty text as the end id alone, a long one over as
-    many sequences as it needs. Of equally good cuts the later wins. Other columns are ignored, and an empty table
-    gives no pieces.
+    Every row is packed: null ids last, equal ids by text within a run, a null or empty text as the end id alone, a
+    long one over as many sequences as it needs. Of equally good cuts the later wins. Other columns are ignored, and an
+    empty table gives no pieces.
     """
     rules = rules or PackingRules()
     runs = in_ordered_runs(docs, rules.run_docs)

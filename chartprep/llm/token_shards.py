@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from chartprep.llm.batches import cut_bytes, map_batches, slices_by_run
 from chartprep.llm.corpus import in_ordered_runs
-from chartprep.llm.elias_fano import SAMPLE_EVERY, EliasFano
+from chartprep.llm.elias_fano import EliasFano
 from chartprep.llm.tokenizing import encoder
 from chartprep.sources import files
 
+_BATCH_DOCS, _BATCH_TOKENS = 1024, 2**20
 _MAGIC = b"CPTOKEN1"
 _FOOTER = struct.Struct("<QQQqB8s")
 _MANIFEST = pa.schema([("shard", pa.int64()), ("file", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
@@ -62,6 +63,15 @@ class Shard:
         doc_ids = pa.concat_arrays([known, pa.nulls(len(ids) - len(known), pa.int64())])
         return pa.record_batch([doc_ids, offsets[:-1] + tokens_before, np.diff(offsets), ids], _DOCUMENTS)
 
+    def batches(self, tokens_before: int = 0) -> Iterator[pa.RecordBatch]:
+        """All documents, in batches of a bounded number of tokens or of one document."""
+        first = 0
+        while first < len(self):
+            offsets = self._offsets.select(first, first + _BATCH_DOCS + 1)
+            count = max(int(np.searchsorted(offsets, offsets[0] + _BATCH_TOKENS)) - 1, 1)
+            yield self.documents(first, first + count, tokens_before)
+            first += count
+
 
 def _write_shard(uri: str, slices: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> tuple[int, int]:
     """Stream a run into a file and return its numbers of documents and tokens."""
@@ -96,8 +106,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     those of the attempts that succeeded, so a lost executor leaves only unlisted files. A folder that already has a
     manifest is refused.
 
-    Every row is written: null ids last, equal ids by text, a null or empty text as the end id alone, a long one whole.
-    Other columns are ignored, and an empty table gives a dataset without shards.
+    Every row is written: null ids last, equal ids by text within a shard, a null or empty text as the end id alone, a
+    long one whole. Other columns are ignored, and an empty table gives a dataset without shards.
     """
     spark = docs.sparkSession
     files.make_folder(spark, folder)
@@ -110,9 +120,7 @@ def _read_listed(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for listed in batch.to_pylist():
             file_system, path = _locate(f"{folder}/{listed['file']}")
             with file_system.open_input_file(path) as file:
-                shard = Shard(file)
-                for first in range(0, len(shard), SAMPLE_EVERY):
-                    yield shard.documents(first, first + SAMPLE_EVERY, listed["tokens_before"])
+                yield from Shard(file).batches(listed["tokens_before"])
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from chartprep.llm import corpus as corpus_module
-from chartprep.llm import queries
+from chartprep.llm import queries, token_shards
 from chartprep.llm.corpus import in_ordered_runs
 from chartprep.llm.elias_fano import EliasFano
 from chartprep.llm.token_shards import Shard, read_shards, write_shards
@@ -59,11 +59,14 @@ def test_many_shards_with_wide_ids_read_as_one_array(spark, odd_dir, word_tokeni
         write_shards(read_source(spark, odd_dir, "documents"), folder, WORD_FILE, 2)
 
 
-def test_a_trainer_can_fetch_one_document_without_spark(corpus, word_tokenizer, tmp_path):
+def test_a_trainer_can_fetch_documents_without_spark(corpus, word_tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_shards, "_BATCH_TOKENS", 100)
     write_shards(corpus(*[f"number {n}" for n in range(700)]), str(tmp_path), WORD_FILE, 2)
     (path,) = tmp_path.glob("*.tok")
     with pa.memory_map(str(path)) as file:
         (found,) = Shard(file).documents(600, 601).to_pylist()
+        batches = [batch["n_tokens"].to_pylist() for batch in Shard(file).batches()]
+    assert sum(map(len, batches)) == 700 and max(map(sum, batches)) <= 100
     expected = [*word_tokenizer.encode("number 600").ids, 2]
     assert found["doc_id"] == 600 and np.frombuffer(found["ids"], "<u4").tolist() == expected
     assert np.fromfile(path, "<u2", found["n_tokens"], offset=2 * found["start"]).tolist() == expected
