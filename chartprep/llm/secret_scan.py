@@ -109,7 +109,9 @@ def _spans(text: str, reach: int) -> list[tuple[str, int, int, bool]]:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that may hold a credential, and None for the others."""
-    return pc.if_else(pc.match_substring_regex(texts, _ANY_LEAD), texts, None).to_pylist()
+    # Not ``pc.if_else``: with a null branch, PyArrow 23 returns the wrong bytes for a sliced array.
+    has_lead = pc.match_substring_regex(texts, _ANY_LEAD).to_pylist()
+    return [text.as_py() if found else None for text, found in zip(texts, has_lead, strict=True)]
 
 
 def _scan(reach: int, texts: pa.Array) -> pa.Array:
