@@ -12,7 +12,7 @@ _SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # A run of white space, unless it is a lone plain space before a printable ASCII character and so needs no change.
 # Ruling out printable ASCII first is what makes this and the next pattern fast.
 _UNTIDY_SPACE = rf"[^!-~](?<! (?=[!-~]))(?<=[{_SPACE}])[{_SPACE}]*"
-_TOKEN = rf"[!-~[^{_SPACE}]]+"
+_OTHER_SPACE = rf"[^ -~](?<=[{_SPACE}])"
 _SENTENCE = rf"[^.!?{_SPACE}][^.!?]*"
 
 # "[**", anything but "]", then "**]". The second branch captures an opening that never closes, to be put back
@@ -71,12 +71,14 @@ def match_count(text: Column | str, pattern: str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The maximal runs of characters other than white space; empty for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
+    # Splitting at one plain character needs no regular expression, and most other white space is line feeds.
+    spaced = F.regexp_replace(F.replace(or_empty(text), F.lit("\n"), F.lit(" ")), _OTHER_SPACE, " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def token_count(text: Column | str) -> Column:
     """Number of ``tokens``."""
-    return match_count(text, _TOKEN)
+    return F.size(tokens(text)).cast("long")
 
 
 def normalized_token_count(normalized: Column | str) -> Column:
