@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartprep.operators.joins import lookup
-from chartprep.sources.scratch import materialize
+from chartprep.sources.scratch import Relay, materialize
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ def _is_flat(links: DataFrame) -> bool:
 
 def flatten_links(links: DataFrame) -> DataFrame:
     """Replace the links by one from each id, ``high``, to the least id that it is connected to, ``low``."""
-    links = materialize(links.distinct())
+    passes = Relay()
+    links = passes.advance(links.distinct())
     while not _is_flat(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
     return links
 
 

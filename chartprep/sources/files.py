@@ -70,6 +70,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+def release_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of this application's ``make_temporary_folder`` early. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     file_system, location = _resolve(spark, source)

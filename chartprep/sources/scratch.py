@@ -23,12 +23,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark), f"chartprep-{purpose}-{uuid.uuid4().hex}")
 
 
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(files.literal(f"{folder}/rows"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the table once into scratch space and return a scan of it.
 
     This cuts the lineage, fixes the rows for all later readers and gives the optimizer the table's true size.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, "table"))
+
+
+class Relay:
+    """Scratch space for a chain of steps that each need only the one before. It never holds more than two of them."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``. Once the table is stored whole, the previous one is freed and cannot be read again."""
+        folder = scratch_folder(df.sparkSession, "step")
+        stored = _store(df, folder)
+        if self._folder:
+            files.release_temporary_folder(df.sparkSession, self._folder)
+        self._folder = folder
+        return stored
