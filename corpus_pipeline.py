@@ -12,7 +12,7 @@ from chartprep.llm.near_dedup import drop_near_duplicates
 from chartprep.llm.quality_rules import drop_low_quality
 from chartprep.llm.queries import training_pieces
 from chartprep.llm.secret_scan import redact_secrets
-from chartprep.sources.scratch import materialize
+from chartprep.sources.scratch import Relay
 from chartprep.sources.tables import read_source, spread
 
 
@@ -58,10 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. They hand over Parquet in the shared scratch folder.
 
     Every stage reads whole texts, takes an empty table to an empty one, and is not confused by further columns,
-    which all but the last pass on.
+    which all but the last pass on. A stage's output is freed once the next one has written its own.
     """
     docs = spread(read_source(spark, sf_dir, "documents"), "doc_id")
     *earlier, (_, last) = STAGES
+    handover = Relay()
     for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = handover.advance(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
