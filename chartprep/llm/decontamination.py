@@ -5,7 +5,9 @@ each other form a passage. A passage that matches only as a template must also f
 one name or number in the item is one name or number in the document, and the other way round.
 
 A Bloom filter of bounded size lets through only the few windows that may match, so hardly anything is shuffled. A
-window that many items share is joined once, for the shortest of them, so a common phrase cannot multiply rows.
+window that many items share is first joined once, for the shortest of them, so a common phrase cannot multiply rows.
+That may be the wrong item. So a document that matches at length through shared windows, and is not yet shown to leak,
+is compared with each item that has them. Items that differ only in their values have one ``form``, and count as one.
 """
 
 from dataclasses import dataclass
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chartprep.llm.batches import over_texts
 from chartprep.llm.corpus import isolated, row_key, whole_text
-from chartprep.llm.templates import View, views
+from chartprep.llm.templates import View, forms, views
 from chartprep.sources.scratch import materialize
 
 _MAX_FILTER_BITS, _BITS_PER_WINDOW = 2**27, 64
@@ -84,13 +86,22 @@ def _windows(widths: list[int], bloom: np.ndarray | None, texts: pa.Array) -> pa
 
 
 def _benchmark_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """For each distinct ``hash``: the ``item_length``, ``item_id`` and ``item_slots`` of the shortest item with it."""
+    """For each ``hash`` and ``form``, the shortest ``item`` with them, and the values in the slots of that window.
+
+    The values are null if the item has the window several times, filled in different ways.
+    """
     widths = list(range(min(rules.min_item, rules.window), rules.window + 1))
-    windows = over_texts(partial(_windows, widths, None), pa.list_(_WINDOW), whole_text())
-    rows = isolated(benchmark, "item_id", "text").select("item_id", F.inline(windows))
+    rows = isolated(benchmark, "item_id", "text").select(
+        "item_id",
+        F.xxhash64("text").alias("item_hash"),
+        over_texts(forms, pa.int64(), whole_text()).alias("form"),
+        F.inline(over_texts(partial(_windows, widths, None), pa.list_(_WINDOW), whole_text())),
+    )
     whole = rows.where(f"stop - start >= least({rules.window}, text_length)")
-    owner = F.expr("min(struct(text_length AS item_length, item_id, slots AS item_slots)) AS owner")
-    return materialize(whole.groupBy("hash").agg(owner).select("hash", "owner.*"))
+    per_item = whole.groupBy("hash", "form", F.col("text_length").alias("item_length"), "item_id", "item_hash")
+    per_item = per_item.agg(F.expr("if(min(slots) = max(slots), min(slots), null) AS item_slots"))
+    shortest = F.min(F.struct("item_length", "item_id", "item_hash", "form", "item_slots"))
+    return materialize(per_item.groupBy("hash", "form").agg(shortest.alias("item")).drop("form"))
 
 
 def _bloom_filter(known: DataFrame, count: int) -> np.ndarray:
@@ -104,22 +115,23 @@ def _bloom_filter(known: DataFrame, count: int) -> np.ndarray:
     return bloom
 
 
-def _passages(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """Chain each document's matching windows, and keep the chains that are long enough and consistent."""
-    in_order = Window.partitionBy("key").orderBy("start", "stop", "hash")
+def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
+    """Chain each document's matching windows. Of the chains that are long enough, say whether each ``is_leak``."""
+    in_order = Window.partitionBy("key", *within).orderBy("start", "stop", "hash")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     placed = matches.withColumns(
         {
             "reached": F.max("stop").over(before),
             "copied_to": F.expr("max(if(size(slots) = 0, stop, null))").over(before),
-            "same_item": F.lag("item_id").over(in_order).eqNullSafe(F.col("item_id")),
+            "same_form": F.lag("form").over(in_order) == F.col("form"),
         }
     )
-    opens = F.expr(f"start >= reached AND NOT (same_item AND start - reached <= {rules.max_gap})")
-    pairs = "zip_with(item_slots, slots, (old, new) -> struct(xxhash64(item_id, old) old, xxhash64(item_id, new) new))"
-    passages = placed.withColumn("passage", F.count_if(opens).over(in_order)).groupBy("key", "passage")
+    opens = F.expr(f"start >= reached AND NOT (same_form AND start - reached <= {rules.max_gap})")
+    pairs = "zip_with(item_slots, slots, (old, new) -> struct(xxhash64(form, old) old, xxhash64(form, new) new))"
+    passages = placed.withColumn("passage", F.count_if(opens).over(in_order)).groupBy("key", *within, "passage")
     passages = passages.agg(
         F.collect_set("item_id").alias("item_ids"),
+        F.bool_or("is_shared").alias("is_shared"),
         F.expr(f"least({rules.min_tokens}, min(item_length)) AS needed"),
         F.expr(f"sum(least({rules.window}, greatest(stop - greatest(start, reached), 0))) AS matched"),
         F.expr("sum(if(size(slots) = 0, greatest(stop - greatest(start, copied_to), 0), 0)) AS copied"),
@@ -127,21 +139,34 @@ def _passages(matches: DataFrame, rules: LeakRules) -> DataFrame:
     )
     one_to_one = F.least(F.size(F.array_distinct("pairs.old")), F.size(F.array_distinct("pairs.new")))
     is_consistent = one_to_one >= rules.min_consistency * F.size("pairs")
-    return passages.where(F.expr("copied >= needed") | (F.expr("matched >= needed") & is_consistent))
+    long_enough = passages.where("greatest(matched, copied) >= needed")
+    return long_enough.withColumn("is_leak", F.expr("copied >= needed") | is_consistent)
+
+
+def _leaked_passages(matches: DataFrame, by_form: DataFrame, rules: LeakRules) -> DataFrame:
+    """The leaks that the shortest item of each window shows, and those that only another item with it does."""
+    evident = materialize(_passages(matches, rules).where("is_leak"))
+    doubted = _passages(matches.withColumn("form", F.lit(0)), rules).where("is_shared").select("key")
+    undecided = matches.join(doubted.join(evident, "key", "left_anti"), "key", "left_semi")
+    own = ["key", "hash", "start", "stop", "slots", "is_shared"]
+    with_every_form = undecided.select(own).join(by_form, "hash").select(*own, "item.*")
+    return evident.unionByName(_passages(with_every_form, rules, "form").where("is_leak").drop("form"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """The ``key`` of every row, and the findings for each key that leaks. Reads the text once."""
-    known = _benchmark_windows(benchmark, rules)
+    by_form = _benchmark_windows(benchmark, rules)
+    known = by_form.groupBy("hash").agg(F.min("item").alias("item"), F.expr("count(*) > 1 AS is_shared"))
+    known = materialize(known.select("hash", "is_shared", "item.*"))
     counts = dict(known.groupBy(F.least("item_length", F.lit(rules.window))).count().collect())
     search = partial(_windows, sorted({*counts, rules.window}), _bloom_filter(known, sum(counts.values())))
     windows = over_texts(search, pa.list_(_WINDOW), whole_text())
     scanned = materialize(docs.select(row_key().alias("key"), windows.alias("windows")))
-    matches = scanned.select("key", F.inline("windows")).distinct().join(known, "hash")
-    leaks = _passages(matches, rules).groupBy("key")
+    matches = materialize(scanned.select("key", F.inline("windows")).distinct().join(known, "hash"))
+    leaks = _leaked_passages(matches, by_form, rules).groupBy("key")
     return scanned.select("key"), leaks.agg(
         F.expr("if(bool_or(copied >= needed), 'copy', 'template') AS match"),
-        F.expr("sum(matched) AS matched_tokens"),
+        F.expr("max(greatest(matched, copied)) AS matched_tokens"),
         F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
     )
 
@@ -149,10 +174,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[Dat
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None = None) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, ``match`` (copy, template or null), ``matched_tokens``, ``item_ids``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts match nothing on either side; long ones are read
-    whole. Rows that repeat, or whose ids are equal or null, are judged each by its own text. Of items that tie for a
-    window the least id is named, and a null one is not. Other columns are ignored. An empty corpus gives an empty
-    table, and an empty benchmark clears every row.
+    ``benchmark`` has ``item_id`` and ``text``. ``matched_tokens`` is the size of the document's largest leak.
+
+    Null and empty texts match nothing on either side; long ones are read whole. Rows that repeat, or whose ids are
+    equal or null, are judged each by its own text. Of items that tie for a window the least id is named, and a null
+    one is not. Other columns are ignored. An empty corpus gives an empty table, and an empty benchmark clears every
+    row.
     """
     keys, leaks = _leaks(isolated(docs, "doc_id", "text"), benchmark, rules or LeakRules())
     return keys.join(materialize(leaks), "key", "left").selectExpr(

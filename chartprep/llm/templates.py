@@ -8,9 +8,11 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from xxhash import xxh64_intdigest
@@ -99,3 +101,13 @@ def views(texts: pa.Array) -> tuple[View, View]:
     values = np.diff(np.cumulative_sum(codes, include_initial=True)[places])
     template = View(np.where(kinds, kinds, words)[opens[:-1]], values, np.searchsorted(places, offsets), places)
     return View(words, words, offsets, np.arange(len(codes) + 1)), template
+
+
+def forms(texts: pa.Array) -> pa.Array:
+    """A hash that texts share if they have one template, and repeat their values in the same slots."""
+    symbols, values, offsets, _ = views(texts)[1]
+    hashes = [
+        xxh64_intdigest(symbols[start:stop].tobytes() + pd.factorize(values[start:stop])[0].tobytes())
+        for start, stop in pairwise(offsets)
+    ]
+    return pa.array(hashes, pa.uint64()).view(pa.int64())

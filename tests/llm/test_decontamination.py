@@ -71,6 +71,38 @@ def test_a_phrase_of_many_items_is_joined_once_and_a_full_filter_loses_nothing(m
     assert matches(items, [items[77], prose(4, 40)]) == [("copy", [0, 77]), (None, [])]
 
 
+def test_an_item_is_not_hidden_by_another_of_the_same_wording(matches):
+    text = "{} has {} pens and gives {} a few of them, so {} now has fewer pens than {} had before"
+    items = [text.format("Mia", 5, "Tom", "Mia", "Tom"), text.format("Mia", 5, "Tom", "Tom", "Mia")]
+    fillings = [("Ann", 9, "Raj", "Ann", "Raj"), ("Ann", 9, "Raj", "Raj", "Ann"), ("Ann", 9, "Raj", "Eve", "Bob")]
+    found = matches(items, [text.format(*filling) for filling in fillings])
+    assert found == [("template", [0]), ("template", [1]), (None, [])]
+
+
+def test_an_edited_copy_is_found_though_a_shorter_item_opens_alike(matches):
+    opening, rest = "read the short passage below and then say in your own", "why the river floods its banks in spring"
+    items = [f"{opening} way what happened", f"{opening} words {rest}"]
+    assert matches(items, [f"{opening} terms {rest}", f"{opening} terms"]) == [("copy", [1]), (None, [])]
+
+
+def test_an_item_may_repeat_a_phrase_with_other_values(matches):
+    text = "{} buys {} ripe apples from {} at the market on the hill. " * 3 + "Who has most?"
+    item = text.format("Mia", 1, "Tom", "Lea", 2, "Max", "Ida", 3, "Ben")
+    assert matches([item], [text.format("Ann", 7, "Raj", "Eve", 8, "Bob", "Zoe", 9, "Kim")]) == [("template", [0])]
+
+
+def test_a_copy_inside_one_long_name_counts_word_for_word(matches):
+    name = "Royal Northern Deep Sea Fishing Boat Owners Mutual Storm Damage Insurance Company Staff Choir"
+    assert matches([f"we heard that 3 of the {name} sang"], [f"we heard that 4 of the {name} sang"]) == [("copy", [0])]
+
+
+def test_items_that_differ_only_in_their_values_are_joined_as_one(table):
+    items = [TEMPLATE.format("Mia", "Tom", number, number + 1, "miles", "Mia", "Tom") for number in range(300)]
+    benchmark = table("item_id BIGINT, text STRING", *enumerate(items))
+    windows = decontamination._benchmark_windows(benchmark, decontamination.LeakRules())
+    assert set(counted(windows, "hash").values()) == {1}
+
+
 def test_rows_that_share_an_id_are_judged_apart(table):
     rows = [(1, ITEM), (1, ITEM), (1, "fine"), (None, ITEM), (None, None), (None, None)]
     docs = table("doc_id BIGINT, text STRING", *rows)
