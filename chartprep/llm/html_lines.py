@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -22,6 +23,7 @@ _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table td th tr ul""".split()
 )
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _SELF_ENDING = frozenset("a dd dt li option td th".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
@@ -35,46 +37,74 @@ _FURNITURE_WORDS = frozenset(
 )
 _AREA_WORDS = frozenset(["content", "main"])
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
-# A class such as ``has-sidebar`` says what an element comes with, not what it is.
-_ASIDE_REMARK = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# A class such as ``has-sidebar`` or ``comments-open`` says what an element comes with, not what it is.
+_ASIDE_REMARK = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]++[-_](?:open|closed|enabled)\b)")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Line(NamedTuple):
-    text: str
-    n_links: int
-    is_mostly_links: bool
-    is_title: bool
-
-
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element, what its name and attributes suggest, and the range of lines in it. An article is also content."""
+    """An element, what its name and attributes suggest, and the range of lines in it. An article is also content.
+
+    ``signs`` are the words that make it furniture. ``outer`` is the nearest furniture or content around it.
+    """
 
     name: str
     classes: str
-    is_furniture: bool
+    signs: frozenset[str]
     is_content: bool
     is_article: bool
+    outer: "Element | None"
     first: int
     stop: int = 0
 
+    @property
+    def is_furniture(self) -> bool:
+        return bool(self.signs)
+
+    @property
+    def area(self) -> "Element | None":
+        """The nearest furniture or content, which may be the element itself."""
+        return self if self.signs or self.is_content else self.outer
+
+    def surroundings(self) -> Iterator["Element"]:
+        """The furniture and content around the element, from the inside out."""
+        element = self
+        while element := element.outer:
+            yield element
+
+
+class Line(NamedTuple):
+    """A block of text. ``rank`` is 1 to 6 for a heading, whose ``parent`` is the element that it heads, and else 0."""
+
+    text: str
+    n_links: int
+    is_mostly_links: bool
+    rank: int
+    parent: Element | None
+    area: Element | None
+
+    @property
+    def is_title(self) -> bool:
+        return self.rank == 1
+
 
 @lru_cache(maxsize=1024)
-def _hints(name: str, labels: str, is_unseen: bool) -> tuple[bool, bool, bool]:
-    labels = "" if name in ("html", "body") else _ASIDE_REMARK.sub("", labels)
+def _hints(name: str, labels: str, is_unseen: bool) -> tuple[frozenset[str], bool, bool]:
+    labels = "" if name in ("html", "body", "main") else _ASIDE_REMARK.sub("", labels)
     words = {name, *map(str.lower, _NAME_WORD.findall(labels))}
-    if is_unseen or name in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return True, False, False
-    return False, bool(words & (_AREA_WORDS | _ARTICLE_WORDS)), bool(words & _ARTICLE_WORDS)
+    if signs := frozenset(["hidden"]) if is_unseen else _FURNITURE_WORDS & words | _FURNITURE_TAGS & {name}:
+        return signs, False, False
+    return signs, bool(words & (_AREA_WORDS | _ARTICLE_WORDS)), bool(words & _ARTICLE_WORDS)
 
 
-def _element(name: str, attributes: str, first: int) -> Element:
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join([values[key] for key in ("class", "id", "role", "itemprop") if key in values])
+def _element(name: str, values: dict[str, str], outer: Element | None, first: int) -> Element:
+    # The id of a heading only repeats its words, for links to point at.
+    keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role", "itemprop")
+    labels = " ".join([values[key] for key in keys if key in values])
     is_unseen = "hidden" in values or _UNSEEN.search(values.get("style", "")) is not None
-    return Element(name, values.get("class", ""), *_hints(name, labels, is_unseen), first)
+    return Element(name, values.get("class", ""), *_hints(name, labels, is_unseen), outer, first)
 
 
 class Page:
@@ -98,6 +128,9 @@ class Page:
         for element in self._open:
             element.stop = len(self.lines)
 
+    def _area(self) -> Element | None:
+        return self._open[-1].area if self._open else None
+
     def _add_text(self, text: str) -> None:
         if text and not self._muted:
             self._parts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
@@ -107,7 +140,9 @@ class Page:
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             is_mostly_links = len(" ".join(" ".join(self._link_parts).split())) > 0.6 * len(text)
-            self.lines.append(Line(text, len(self._link_parts), is_mostly_links, self._open_names["h1"] > 0))
+            rank = next((rank for rank, name in enumerate(_HEADINGS, 1) if self._open_names.get(name)), 0)
+            parent = self._open[-2] if rank and len(self._open) > 1 else None
+            self.lines.append(Line(text, len(self._link_parts), is_mostly_links, rank, parent, self._area()))
         self._parts, self._link_parts = [], []
 
     def _start(self, name: str, attributes: str) -> None:
@@ -120,7 +155,11 @@ class Page:
         if name in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         # Within a listing, classes such as ``comment`` only colour the code.
-        element = _element(name, "" if self._open_names["pre"] else attributes, len(self.lines))
+        pairs = [] if self._open_names["pre"] else _ATTRIBUTE.findall(attributes)
+        values = {key.lower(): value.strip("\"'") for key, value in pairs}
+        if name == "a" and "name" in values and "href" not in values:  # The target of a link, often left open.
+            return
+        element = _element(name, values, self._area(), len(self.lines))
         self._open.append(element)
         self._open_names[name] += 1
         if name in _BLOCKS:

@@ -6,6 +6,7 @@ running text begins and dives to zero where it ends. The heaviest stretch betwee
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate, groupby
@@ -18,6 +19,10 @@ from chartprep.llm.corpus import isolated, whole_text
 from chartprep.llm.html_lines import Element, Page
 
 _MENU_LINKS = 3
+# Signs of furniture that the frame of a whole page may bear as well, as in ``content-sidebar-wrap``.
+_LAYOUT_SIGNS = frozenset("form header menu nav side sidebar widget".split())
+# Parts of an article that often have a box of their own.
+_EXHIBITS = frozenset("blockquote figure pre table".split())
 # Headings of the boxes that follow an article.
 _AFTERWORD = re.compile(r"(?i)(\d+ |reader )?(comments|replies|related (articles|posts|stories))( \(\d+\))?:?")
 
@@ -31,8 +36,43 @@ def _within(page: Page, elements: Iterable[Element]) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _blanked(page: Page, marked: list[bool]) -> list[bool]:
-    """Whether each line is furniture or a menu. A title in marked content is neither, even in a header."""
+def _frames(page: Page) -> set[Element]:
+    """The elements that look like furniture, or were left open, but lie around the page's marked content."""
+    main = next((element for element in page.elements if element.name == "main"), None)
+    frames = {each for each in main.surroundings() if each.signs <= _LAYOUT_SIGNS} if main else set()
+    signs = {None: frozenset()}
+    for element in page.elements:
+        signs[element] = signs.get(element.outer, frozenset()) | (frozenset() if element in frames else element.signs)
+
+    chars, titled, headed = Counter(), set(), set()
+    for line in page.lines:
+        if line.area is None or (line.area.is_content and line.area in signs and signs[line.area] <= _LAYOUT_SIGNS):
+            chars[line.area] += 0 if line.is_mostly_links else len(line.text)
+            if line.rank:
+                (titled if line.is_title else headed).add(line.area)
+    has_open_article = any(element.is_article and not signs[element] for element in page.elements)
+
+    def claim(area: Element | None) -> tuple[bool, int]:
+        is_plausible = not signs[area] or ((area in titled or area in headed) and not has_open_article)
+        return is_plausible and area in titled, chars[area] * (is_plausible if signs[area] else 3)
+
+    best = max([None, *chars], key=claim)
+    return frames.union(best.surroundings()) if best else frames
+
+
+def _afterwords(page: Page) -> Iterator[bool]:
+    """Whether each line stands under a heading such as "Comments", before the next heading of that rank."""
+    rank = stop = 0
+    for number, line in enumerate(page.lines):
+        if line.rank and (number >= stop or line.rank <= rank):
+            rank, stop = line.rank, 0
+            if not line.is_title and not line.is_mostly_links and _AFTERWORD.fullmatch(line.text):
+                stop = line.parent.stop if line.parent else len(page.lines)
+        yield number < stop
+
+
+def _blanked(page: Page, marked: list[bool], in_article: list[bool]) -> list[bool]:
+    """Whether each line is furniture or a menu. A title in marked content is neither, nor are an article's headings."""
     chars = list(accumulate((len(line.text) for line in page.lines), initial=0))
     titles = list(accumulate((line.is_title for line in page.lines), initial=0))
 
@@ -45,7 +85,13 @@ def _blanked(page: Page, marked: list[bool]) -> list[bool]:
         heading = page.lines[element.first]
         return not heading.is_mostly_links and _AFTERWORD.fullmatch(heading.text) is not None
 
-    blank = _within(page, filter(is_furniture, page.elements))
+    furniture = set(filter(is_furniture, page.elements)) - _frames(page)
+    headers = {element for element in furniture if element.signs == {"header"}}
+    places = zip(page.lines, _within(page, furniture - headers), _afterwords(page), _within(page, headers), strict=True)
+    blank = [
+        in_box or in_afterword or (in_header and not (line.rank and in_article[number]))
+        for number, (line, in_box, in_afterword, in_header) in enumerate(places)
+    ]
     for is_links, numbered in groupby(enumerate(page.lines), lambda numbered: numbered[1].is_mostly_links):
         numbers, lines = zip(*numbered, strict=True)
         if is_links and sum(line.n_links for line in lines) >= _MENU_LINKS:
@@ -55,10 +101,13 @@ def _blanked(page: Page, marked: list[bool]) -> list[bool]:
 
 def _columns(page: Page) -> list[Element | None]:
     """The column of each line: the article that it is in, or else the innermost container of several lines."""
+    exhibits = {(element.first, element.stop) for element in page.elements if element.name in _EXHIBITS}
 
     def is_container(element: Element) -> bool:
         if element.is_content:
             return element.name in ("article", "main", "section", "div", "td")
+        if element.name == "div" and (element.first, element.stop) in exhibits:
+            return False
         return element.name in ("div", "td") and element.stop - element.first > 1 and not element.is_furniture
 
     containers = list(filter(is_container, reversed(page.elements)))
@@ -94,7 +143,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     lines, columns = page.lines, _columns(page)
     in_article = [column is not None and column.is_article for column in columns]
     marked = [column is not None and column.is_content for column in columns]
-    blank = _blanked(page, marked)
+    blank = _blanked(page, marked, in_article)
     size = [0 if blank[number] or line.is_mostly_links else len(line.text) for number, line in enumerate(lines)]
     if not any(size):
         return ""
