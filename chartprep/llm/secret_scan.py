@@ -42,6 +42,21 @@ def _setting(names: str, value: str) -> str:
     return rf"""\b(?:\w*_)?(?i:{names})["']? *[:=] *["']?{value}"""
 
 
+# A PEM block, which may be cut off, or stand in a JSON string with its line breaks escaped.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:\s|\\[nr])+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*|[A-Za-z0-9+/=]{16,}))+"
+    r"(?:[\s\\A-Za-z0-9+/=]*-----END [A-Z0-9 ]+-----)?"
+)
+# Tokens that announce themselves by a published prefix or header.
+_BEARER_TOKENS = (
+    r"\b(?:gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{22,})",  # GitHub
+    r"\bglpat-[\w-]{20,}",  # GitLab
+    r"\bxox[abprs]-\d+-[A-Za-z0-9-]{10,}",  # Slack
+    r"\b[sr]k_live_[A-Za-z0-9]{16,}",  # Stripe
+    r"\bAIza[\w-]{35,}",  # Google
+    r"""(?i:authorization["']? *[:=] *["']?(?:bearer|basic)) +[A-Za-z0-9+/_.=~-]{16,}""",  # HTTP
+)
 _KINDS = (
     _Kind(
         "assign",
@@ -53,6 +68,8 @@ _KINDS = (
     _Kind("access", is_secret=False, stands_alone=True, pattern="AKIA[A-Z0-9]{16,}"),
     _Kind("hex", is_secret=True, stands_alone=True, pattern="[0-9a-f]{24,}"),
     _Kind("url_login", is_secret=True, stands_alone=True, pattern=r"://[^\s/:@]*:[^\s/@]+@"),
+    _Kind("private_key", is_secret=True, stands_alone=True, pattern=_PRIVATE_KEY),
+    _Kind("bearer", is_secret=True, stands_alone=True, pattern="|".join(_BEARER_TOKENS)),
     _Kind(
         "password",
         is_secret=True,
@@ -134,8 +151,8 @@ def find_secrets(docs: DataFrame, reach: int = 400) -> DataFrame:
     """``doc_id`` and ``spans`` for each row. Parts are linked if under ``reach`` code points lie between them.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and whether it is ``linked``. The kinds
-    assign, access, hex and url_login stand alone; password, random, identifier and endpoint need a link. Spans are
-    ordered by start, and ties by kind in that order.
+    assign, access, hex, url_login, private_key and bearer stand alone; password, random, identifier and endpoint need a
+    link. Spans are ordered by start, and ties by kind in that order.
 
     Null and empty texts have no spans; long ones are read whole. Each row gives one row, whatever its id and however
     often it repeats. Other columns are ignored, and an empty table gives an empty one.
