@@ -2,7 +2,8 @@
 
 Windows of tokens, word for word and as templates, are joined by hash to those of the benchmark. Matches that follow
 each other form a passage. A passage that matches only as a template must also fill the slots consistently: what was
-one name or number in the item is one name or number in the document, and the other way round.
+one name or number in the item is one name or number in the document, and the other way round. An item that is shorter
+than a window is matched whole, by a window of its own width.
 
 A Bloom filter of bounded size lets through only the few windows that may match, so hardly anything is shuffled. A
 window that many items share is first joined once, for the shortest of them, so a common phrase cannot multiply rows.
@@ -26,7 +27,7 @@ from chartprep.sources.scratch import materialize
 _MAX_FILTER_BITS, _BITS_PER_WINDOW = 2**27, 64
 _PROBE_SHIFTS = (0, 18, 36)
 _WINDOW = pa.struct(
-    [*[(name, pa.int64()) for name in ("hash", "start", "stop", "text_length")], ("slots", pa.list_(pa.int64()))]
+    dict.fromkeys(("hash", "start", "stop", "width", "text_length"), pa.int64()) | {"slots": pa.list_(pa.int64())}
 )
 
 
@@ -35,8 +36,9 @@ class LeakRules:
     """What counts as a leak.
 
     A passage needs ``min_tokens`` tokens in matching windows, or all of a shorter item. Items of under ``min_item``
-    tokens could be anybody's words, and match nothing. ``min_consistency`` is the number of distinct slot values on
-    the poorer side over the number of distinct pairs of them; below 1, it forgives numbers that are equal by chance.
+    tokens could be anybody's words, and match nothing; in the length of a template, a slot counts as one token.
+    ``min_consistency`` is the number of distinct slot values on the poorer side over the number of distinct pairs of
+    them; below 1, it forgives numbers that are equal by chance.
     """
 
     window: int = 8
@@ -69,6 +71,7 @@ def _view_windows(view: View, width: int, slot_range: range, bloom: np.ndarray |
     columns = [
         hashes[starts].view(np.int64),
         *(view.places[[starts, starts + width]] - view.places[view.offsets[owner]]),
+        np.full(len(starts), width, np.int64),
         np.diff(view.offsets)[owner],
         pa.ListArray.from_arrays(edges, values.view(np.int64)),
     ]
@@ -76,10 +79,10 @@ def _view_windows(view: View, width: int, slot_range: range, bloom: np.ndarray |
 
 
 def _windows(widths: list[int], bloom: np.ndarray | None, texts: pa.Array) -> pa.Array:
-    """Each text's literal windows of all the widths, and its widest template windows that are half slots at most."""
+    """Each text's literal and template windows of all the widths. A template window without slots is a literal one."""
     literal, template = views(texts)
     found = [_view_windows(literal, width, range(1), bloom) for width in widths]
-    found.append(_view_windows(template, max(widths), range(1, max(widths) // 2 + 1), bloom))
+    found += [_view_windows(template, width, range(1, width + 1), bloom) for width in widths]
     owner = np.concatenate([owner for owner, _ in found])
     windows = pa.concat_arrays([windows for _, windows in found]).take(np.argsort(owner, kind="stable"))
     return pa.ListArray.from_arrays(np.searchsorted(np.sort(owner), np.arange(len(texts) + 1)), windows)
@@ -97,7 +100,7 @@ def _benchmark_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         over_texts(forms, pa.int64(), whole_text()).alias("form"),
         F.inline(over_texts(partial(_windows, widths, None), pa.list_(_WINDOW), whole_text())),
     )
-    whole = rows.where(f"stop - start >= least({rules.window}, text_length)")
+    whole = rows.where(f"width = least({rules.window}, text_length)")
     per_item = whole.groupBy("hash", "form", F.col("text_length").alias("item_length"), "item_id", "item_hash")
     per_item = per_item.agg(F.expr("if(min(slots) = max(slots), min(slots), null) AS item_slots"))
     shortest = F.min(F.struct("item_length", "item_id", "item_hash", "form", "item_slots"))
@@ -116,10 +119,15 @@ def _bloom_filter(known: DataFrame, count: int) -> np.ndarray:
 
 
 def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
-    """Chain each document's matching windows. Of the chains that are long enough, say whether each ``is_leak``."""
-    in_order = Window.partitionBy("key", *within).orderBy("start", "stop", "hash")
+    """Chain each document's matching windows. Of the chains that are long enough, say whether each ``is_leak``.
+
+    The template of a short item is a passage ``alone``: its neighbours can neither spoil it nor pass by its length.
+    """
+    alone = F.expr(f"if(size(slots) > 0 AND item_length < {rules.window}, array(start, stop), array())")
+    chain = ["key", *within, "alone"]
+    in_order = Window.partitionBy(*chain).orderBy("start", "stop", "hash")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = matches.withColumns(
+    placed = matches.withColumn("alone", alone).withColumns(
         {
             "reached": F.max("stop").over(before),
             "copied_to": F.expr("max(if(size(slots) = 0, stop, null))").over(before),
@@ -128,10 +136,10 @@ def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
     )
     opens = F.expr(f"start >= reached AND NOT (same_form AND start - reached <= {rules.max_gap})")
     pairs = "zip_with(item_slots, slots, (old, new) -> struct(xxhash64(form, old) old, xxhash64(form, new) new))"
-    passages = placed.withColumn("passage", F.count_if(opens).over(in_order)).groupBy("key", *within, "passage")
+    passages = placed.withColumn("passage", F.count_if(opens).over(in_order)).groupBy(*chain, "passage")
     passages = passages.agg(
         F.collect_set("item_id").alias("item_ids"),
-        F.bool_or("is_shared").alias("is_shared"),
+        F.expr("bool_or(is_shared) OR min(item_hash) != max(item_hash) AS is_shared"),
         F.expr(f"least({rules.min_tokens}, min(item_length)) AS needed"),
         F.expr(f"sum(least({rules.window}, greatest(stop - greatest(start, reached), 0))) AS matched"),
         F.expr("sum(if(size(slots) = 0, greatest(stop - greatest(start, copied_to), 0), 0)) AS copied"),

@@ -65,6 +65,48 @@ def test_short_items_match_whole_and_tiny_ones_never(matches):
     assert matches(items, [*items, "Who painted the blue"]) == [("copy", [0]), (None, []), (None, [])]
 
 
+def test_an_item_that_is_mostly_slots_is_found_with_other_values(matches):
+    race = "{} runs {} {} in {} minutes and {} runs {} {} in {} minutes. Who is faster?"
+    items = [race.format("Mia", 5, "km", 30, "Tom", 8, "km", 45), "Mia 1 kg, Tom 2 kg, Lea 3 kg, Max 4 kg: who won?"]
+    cases = {
+        race.format("Ann", 7, "miles", 50, "Raj", 9, "miles", 65): ("template", [0]),
+        race.format("Ann", 7, "miles", 7, "Ann", 7, "feet", 7): (None, []),
+        "Ann 5 lb, Raj 6 lb, Eve 7 lb, Bob 8 lb: who won?": ("template", [1]),
+    }
+    assert matches(items, cases) == list(cases.values())
+
+
+def test_a_short_item_is_found_whole_with_other_values(matches):
+    items = ["What is 15 percent of 80?", "What is 3 plus 3?", "What is 3 plus 4?", "How far can Ann Lee swim by noon?"]
+    cases = {
+        "What is 15 percent of 80?": ("copy", [0]),
+        "What is 20 percent of 90?": ("template", [0]),
+        "What is 20 percent of 90? What is thirty five percent of 70?": ("template", [0]),
+        "What is 20 percent of 20?": (None, []),
+        "What is one hundred twenty five percent of": (None, []),
+        "What is 7 plus 7?": ("template", [1]),
+        "What is 7 plus 9?": ("template", [2]),
+        "How far can Raj swim by noon?": ("template", [3]),
+        "How far can Raj swim by": (None, []),
+    }
+    assert matches(items, cases) == list(cases.values())
+
+
+def test_overlapping_matches_of_two_items_neither_make_nor_hide_a_leak(matches):
+    items = [
+        "What is 15 percent of 80?",
+        "say in a few plain words what is meant by the tide and why it turns",
+        "the ferry that leaves the north pier at dawn is always steered by Mia and never by Tom",
+        "Lea 1 kg, Max 2 kg, Ida 3 kg are the weights that the keeper wrote down",
+    ]
+    cases = {
+        "say in a few plain words what is 20 percent of 20": (None, []),
+        "pier at dawn is always steered by Ann and never by Raj 5 lb, Raj 5 oz, Raj 5 g": (None, []),
+        "the north pier at dawn is always steered by Ann and never by Raj 5 lb, Raj 5 oz, Raj 5 g": ("template", [2]),
+    }
+    assert matches(items, cases) == list(cases.values())
+
+
 def test_a_phrase_of_many_items_is_joined_once_and_a_full_filter_loses_nothing(matches, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 64)
     items = [f"{prose(3, 20)} {prose(100 + number, 20)}" for number in range(200)]
