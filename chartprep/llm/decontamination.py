@@ -7,7 +7,7 @@ than a window is matched whole, by a window of its own width.
 
 A Bloom filter of bounded size lets through only the few windows that may match, so hardly anything is shuffled. A
 window that many items share is first joined once, for the shortest of them, so a common phrase cannot multiply rows.
-That may be the wrong item. So a document that matches at length through shared windows, and is not yet shown to leak,
+That may be the wrong item. So a passage that matches at length through shared windows, and is not yet shown to leak,
 is compared with each item that has them. Items that differ only in their values have one ``form``, and count as one.
 """
 
@@ -118,14 +118,13 @@ def _bloom_filter(known: DataFrame, count: int) -> np.ndarray:
     return bloom
 
 
-def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
-    """Chain each document's matching windows. Of the chains that are long enough, say whether each ``is_leak``.
+def _chained(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
+    """Chain each document's matching windows, and give each the number of its ``passage``.
 
     The template of a short item is a passage ``alone``: its neighbours can neither spoil it nor pass by its length.
     """
     alone = F.expr(f"if(size(slots) > 0 AND item_length < {rules.window}, array(start, stop), array())")
-    chain = ["key", *within, "alone"]
-    in_order = Window.partitionBy(*chain).orderBy("start", "stop", "hash")
+    in_order = Window.partitionBy("key", *within, "alone").orderBy("start", "stop", "hash")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     placed = matches.withColumn("alone", alone).withColumns(
         {
@@ -135,8 +134,13 @@ def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
         }
     )
     opens = F.expr(f"start >= reached AND NOT (same_form AND start - reached <= {rules.max_gap})")
+    return placed.withColumn("passage", F.count_if(opens).over(in_order))
+
+
+def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
+    """The chains of matching windows that are long enough, and whether each ``is_leak``."""
     pairs = "zip_with(item_slots, slots, (old, new) -> struct(xxhash64(form, old) old, xxhash64(form, new) new))"
-    passages = placed.withColumn("passage", F.count_if(opens).over(in_order)).groupBy(*chain, "passage")
+    passages = _chained(matches, rules, *within).groupBy("key", *within, "alone", "passage")
     passages = passages.agg(
         F.collect_set("item_id").alias("item_ids"),
         F.expr("bool_or(is_shared) OR min(item_hash) != max(item_hash) AS is_shared"),
@@ -154,8 +158,10 @@ def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
 def _leaked_passages(matches: DataFrame, by_form: DataFrame, rules: LeakRules) -> DataFrame:
     """The leaks that the shortest item of each window shows, and those that only another item with it does."""
     evident = materialize(_passages(matches, rules).where("is_leak"))
-    doubted = _passages(matches.withColumn("form", F.lit(0)), rules).where("is_shared").select("key")
-    undecided = matches.join(doubted.join(evident, "key", "left_anti"), "key", "left_semi")
+    unproven = _chained(matches, rules).join(evident, ["key", "alone", "passage"], "left_anti")
+    unproven = materialize(unproven.select(matches.columns))
+    doubted = _passages(unproven.withColumn("form", F.lit(0)), rules).where("is_shared").select("key")
+    undecided = unproven.join(doubted, "key", "left_semi")
     own = ["key", "hash", "start", "stop", "slots", "is_shared"]
     with_every_form = undecided.select(own).join(by_form, "hash").select(*own, "item.*")
     return evident.unionByName(_passages(with_every_form, rules, "form").where("is_leak").drop("form"))

@@ -121,6 +121,16 @@ def test_an_item_is_not_hidden_by_another_of_the_same_wording(matches):
     assert found == [("template", [0]), ("template", [1]), (None, [])]
 
 
+def test_a_proven_leak_does_not_hide_another_in_the_same_document(corpus, table):
+    text = "{} has {} pens and gives {} a few of them, so {} now has fewer pens than {} had before"
+    copied, refilled = "Who painted the blue horses?", text.format("Ann", 9, "Raj", "Raj", "Ann")
+    items = [text.format("Mia", 5, "Tom", "Mia", "Tom"), text.format("Mia", 5, "Tom", "Tom", "Mia"), copied]
+    inconsistent = text.format("Ann", 9, "Raj", "Eve", "Bob")
+    docs = corpus(f"{copied} {prose(1, 30)} {refilled}", f"{refilled} {copied}", f"{copied} {inconsistent}")
+    found = sorted(find_contamination(docs, table("item_id BIGINT, text STRING", *enumerate(items))).collect())
+    assert [(row.item_ids, row.matched_tokens) for row in found] == [([1, 2], 21), ([1, 2], 21), ([2], 5)]
+
+
 def test_an_edited_copy_is_found_though_a_shorter_item_opens_alike(matches):
     opening, rest = "read the short passage below and then say in your own", "why the river floods its banks in spring"
     items = [f"{opening} way what happened", f"{opening} words {rest}"]
