@@ -2,9 +2,10 @@
 
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an endpoint). Some look like
 nothing else and are always reported. A user name, a URL or a random-looking word is harmless alone, and is reported
-only if an interval join finds its complement nearby in the same scope: a secret for an identifier or an endpoint,
-and either of those for a secret. A scope is a paragraph or an INI section. It never leaves its document, so the join
-runs where the text lies and nothing is shuffled.
+only if an interval join finds its complement in the same scope: a secret for an identifier or an endpoint, and either
+of those for a secret. A named setting says what it is, so it links over its whole scope. A ``bare`` random word or
+address could be anything, so it links only to what is nearby. A scope is a paragraph or an INI section. It never leaves
+its document, so the join runs where the text lies and nothing is shuffled.
 """
 
 import math
@@ -76,7 +77,13 @@ _KINDS = (
         stands_alone=False,
         pattern=_setting("pass(?:word|wd|phrase)?|pwd|secret|token|key", r"""[^\s"',;]{3,}"""),
     ),
-    _Kind("random", is_secret=True, stands_alone=False, pattern="[A-Za-z0-9+/_-]{20,}={0,2}", accepts=_looks_random),
+    _Kind(
+        "random",
+        is_secret=True,
+        stands_alone=False,
+        pattern="(?P<bare>[A-Za-z0-9+/_-]{20,}={0,2})",
+        accepts=_looks_random,
+    ),
     _Kind(
         "identifier",
         is_secret=False,
@@ -89,7 +96,7 @@ _KINDS = (
         is_secret=False,
         stands_alone=False,
         pattern=_setting("host(?:name)?|server|endpoint", r"""[^\s"'<>,;]{3,}""")
-        + r"""|\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b""",
+        + r"""|(?P<bare>\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b)""",
     ),
 )
 _PATTERNS = [re.compile(kind.pattern, re.ASCII) for kind in _KINDS]
@@ -107,19 +114,22 @@ def _overlaps_any(low: np.ndarray, high: np.ndarray, starts: np.ndarray, ends: n
 
 def _spans(text: str, reach: int) -> list[tuple[str, int, int, bool]]:
     parts = [
-        (match.start(), number, match.end())
+        (match.start(), number, match.end(), match.lastgroup == "bare")
         for number, (kind, pattern) in enumerate(zip(_KINDS, _PATTERNS, strict=True))
         for match in filter(kind.accepts, pattern.finditer(text))
     ]
-    parts = np.array(sorted(parts), np.int64).reshape(-1, 3)
+    parts = np.array(sorted(parts), np.int64).reshape(-1, 4)
     is_inside_another = parts[:, 2] <= np.maximum.accumulate(np.append(-1, parts[:, 2]))[:-1]
-    starts, kinds, ends = parts[_STANDS_ALONE[parts[:, 1]] | ~is_inside_another].T
+    starts, kinds, ends, bare = parts[_STANDS_ALONE[parts[:, 1]] | ~is_inside_another].T
 
     scopes = np.array([0, *(match.end() for match in _SCOPE_END.finditer(text)), len(text)])
     scope = np.searchsorted(scopes, starts, "right")
-    near = np.maximum(starts - reach, scopes[scope - 1]), np.minimum(ends + reach, scopes[scope])
-    is_secret = _IS_SECRET[kinds]
-    linked = np.where(is_secret, *[_overlaps_any(*near, starts[side], ends[side]) for side in (~is_secret, is_secret)])
+    whole = scopes[scope - 1], scopes[scope]
+    near = np.maximum(starts - reach, whole[0]), np.minimum(ends + reach, whole[1])
+    is_secret, linked = _IS_SECRET[kinds], np.zeros(len(kinds), bool)
+    for ranges, eligible in ((near, True), (whole, bare == 0)):
+        sides = (eligible & ~is_secret, eligible & is_secret)
+        linked |= eligible & np.where(is_secret, *[_overlaps_any(*ranges, starts[side], ends[side]) for side in sides])
     reported = np.flatnonzero(linked | _STANDS_ALONE[kinds])
     return [(_KINDS[kinds[index]].name, starts[index], ends[index], linked[index]) for index in reported]
 
@@ -148,7 +158,10 @@ def _redact(reach: int, marker: str, texts: pa.Array) -> pa.Array:
 
 
 def find_secrets(docs: DataFrame, reach: int = 400) -> DataFrame:
-    """``doc_id`` and ``spans`` for each row. Parts are linked if under ``reach`` code points lie between them.
+    """``doc_id`` and ``spans`` for each row.
+
+    Parts of one scope are linked at any distance, unless one of the two is a bare random word, URL or IP address with
+    port. Then under ``reach`` code points must lie between them.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and whether it is ``linked``. The kinds
     assign, access, hex, url_login, private_key and bearer stand alone; password, random, identifier and endpoint need a
