@@ -22,6 +22,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def words_of(text: Column) -> Column:
+    """The stretches of the text between ASCII white space."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+
 def row_key() -> Column:
     """Tells documents apart even if their ids repeat or are null. It sorts by ``doc_id``, nulls last."""
     # The cast gives the type that the key has once stored, so that a join with stored keys can keep its partitioning.

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartprep.llm.decontamination import find_contamination
+from chartprep.llm.filter_audit import COPY_FILTER, TEXT_FILTERS, audit_orders, filter_failures, with_marks
 from chartprep.llm.html_text import extract_main_text
 from chartprep.llm.license_scan import LICENSE_NAMES, find_licenses
+from chartprep.llm.mixing import MixRules, cyclic_weights, plan_mix
 from chartprep.llm.near_dedup import near_duplicate_groups
 from chartprep.llm.packing import pack_documents
+from chartprep.llm.periodic_runs import RunRules, find_runs, strongest_run
 from chartprep.llm.quality_model import fit_quality_model, quality_features, score_quality
 from chartprep.llm.quality_rules import judge_documents
 from chartprep.llm.secret_scan import find_secrets
@@ -124,3 +127,30 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each part of each document lies when the corpus is packed for training."""
     return training_pieces(read_source(spark, data_dir, "documents")).drop("ids")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at each step of all 120 orders, good and toxic included."""
+    marks = {"good": "quality = 1", "toxic": "toxic = 1"}
+    failures = with_marks(filter_failures(_documents(spark, data_dir)), read_source(spark, data_dir, "labels"), marks)
+    return audit_orders(failures, [*TEXT_FILTERS, COPY_FILTER], list(marks))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, if sources weigh 5, 2 and 1 in turn."""
+    weights = cyclic_weights(read_source(spark, data_dir, "documents"), (5, 2, 1))
+    return plan_mix(_documents(spark, data_dir), weights, MixRules(share=1.0, max_copies=3))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest one, and digests of all runs and of the collapsed text."""
+    found = find_runs(docs, RunRules(min_repeats=4, min_words=6))
+    lines = F.expr(r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')")
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

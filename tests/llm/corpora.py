@@ -1,6 +1,7 @@
 """Small corpora with everything that tends to go wrong. All texts and credentials are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -9,7 +10,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "fingerprint", "host", "kept", "n_words", "score", "spans", "run", "start", "row", "_other0", "a.b")
+CLASHING = (
+    "key", "fingerprint", "host", "kept", "n_words", "score", "spans", "run", "start", "row", "_other0", "a.b", "part",
+    "words", "good", "size", "group", "weight", "copies", "found",
+)
 QUESTION = "Mia buys 4 kg of pears at the market and then gives Tom half of what is left in the basket after lunch."
 
 
@@ -21,6 +25,11 @@ def prose(seed: int, n_words: int) -> str:
     return "".join(word + chance.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0] for word in words).strip()
 
 
+def words_in(text: str | None) -> list[str]:
+    """The stretches between ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def odd_documents() -> list[tuple]:
     """Rows of ``doc_id``, ``text``, ``lang`` and ``source``."""
     texts = [
@@ -68,7 +77,8 @@ def write_odd_tables(folder: Path) -> str:
     items = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (4, "one"), (None, prose(12, 30))]
     _write(folder, "benchmark", dict(item_id=number, text=text), items)
     labels = [(0, 0), (10, 0), (50, 1), (80, 1), (80, 0), (90, None), (None, 1), (500, 1), (500, 1), (7, 1), (140, 9)]
-    _write(folder, "labels", dict(doc_id=number, quality=pa.int32()), labels)
+    labels = [(*row, (1, 0, None)[place % 3]) for place, row in enumerate(labels)]
+    _write(folder, "labels", dict(doc_id=number, quality=pa.int32(), toxic=pa.int32()), labels)
     pages = [(1, None, None), (2, "u", ""), (None, "u", "<p>Hi"), (None, "u", "<p>Hi"), (3, "u", "<p>a b c" * 30_000)]
     _write(folder, "pages", dict(page_id=number, url=text, html=text), pages)
     return str(folder)

@@ -17,6 +17,8 @@ QUERIES = [
     queries.license_labels,
     queries.page_texts,
     queries.packed_pieces,
+    queries.filter_audit,
+    queries.source_mix,
     corpus_pipeline.run,
 ]
 

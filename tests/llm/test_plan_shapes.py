@@ -49,6 +49,8 @@ def text_shuffles(monkeypatch, capsys):
         (queries.quality_scores, 0),
         (queries.license_labels, 0),
         (queries.page_texts, 0),
+        (queries.filter_audit, 0),
+        (queries.source_mix, 0),
         (queries.token_shards, 1),
         (queries.packed_pieces, 1),
     ],
