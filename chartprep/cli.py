@@ -21,10 +21,11 @@ from chartprep.plans import (
     refresh,
     split,
     structure,
+    update,
     validate,
 )
 from chartprep.session import build_session
-from chartprep.sources.store import FORMATS
+from chartprep.sources.store import FORMATS, restore_exports
 
 # Exit statuses.
 UNUSABLE_INPUT = 1
@@ -69,8 +70,11 @@ _ARGUMENTS = {
     "state_dir": {"help": "folder for the settings, vocabulary and scaler learned from train"},
     "corrections": {"help": "folder of patient, admission and diagnosis corrections"},
     "delivery": {"help": "a name for this delivery; merging the same name again changes nothing"},
+    "delivered": {"help": "folder of new noteevents and labevents"},
+    "run": {"help": "the output folder of an earlier run of the chain"},
     "report_path": {"help": "JSON file for the findings"},
     "issues_table": {"help": "location for the failing rows"},
+    "table": {"help": "a stored table, such as out/splits"},
     "--limit": {"type": int, "help": "keep only this many of the smallest admission ids"},
     "--min-chars": {"type": int, "help": "drop notes shorter than this"},
     "--with-sections": {"action": "store_true", "help": "add section flags and negation density"},
@@ -79,7 +83,13 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail for missing critical columns or repeated admissions"},
     "--ratios": {"type": _ratios, "help": "shares of train, val and test, such as 0.7,0.15,0.15"},
     "--seed": {"type": int, "help": "seed of the shuffle"},
-    "--stratify": {"action": "store_true", "help": "keep the mix of admission types alike in all splits"},
+    "--stratify": {
+        "nargs": "?",
+        "const": True,
+        "metavar": "COLUMN",
+        "help": "keep the mix of this column alike in all splits; by default that of the admission types",
+    },
+    "--export": {"action": "store_true", "help": "keep the current files at train.csv, val.csv and test.csv"},
     "--start-from": {"help": "an earlier assignment for the first run to take over"},
     "--parquet": {"action": "store_true", "help": "write Parquet as well as CSV"},
     "--formats": {"nargs": "+", "choices": FORMATS, "help": "formats of the stored table"},
@@ -97,16 +107,19 @@ _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "split": (split.split, ["source", "output_dir", "--ratios", "--seed", "--stratify", "--formats"]),
     "split-linked": (split.split_linked, ["source", "output_dir", "--ratios", "--seed", "--formats"]),
     "pack": (pack.pack, ["input_dir", "output_dir", "--parquet"]),
-    "publish": (pack.publish, ["features", "assignment", "cohort", "output_dir", "--parquet"]),
+    "publish": (pack.publish, ["features", "assignment", "cohort", "output_dir", "--parquet", "--export"]),
     "fit-preparation": (prepare.fit_preparation, ["source", "assignment", "state_dir", *_FEATURE_OPTIONS]),
     "prepare": (prepare.prepare_stays, ["source", "state_dir", "output_dir", "--formats"]),
     "analyze-bias": (bias.analyze_bias, ["source", "output_dir"]),
     "report-bias": (bias.report_bias, ["source", "output_dir"]),
+    "dashboard": (bias.build_dashboard, ["source", "output_dir"]),
     "audit": (validate.audit, ["source", "output_dir"]),
     "structure": (structure.structure, ["source", "abbreviations", "output_dir"]),
     "refresh": (refresh.refresh, ["source", "output_dir", "delivery"]),
+    "update": (update.update_run, ["source", "delivered", "run"]),
     "correct": (refresh.correct, ["source", "corrections", "output_dir"]),
     "extend-split": (split.extend_split, ["source", "assignment_table", "--ratios", "--seed", "--start-from"]),
+    "restore-exports": (restore_exports, ["table"]),
 }
 
 
@@ -132,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     try:
         job(build_session(), **arguments)
-    except (FileNotFoundError, MissingColumnsError, RepeatedKeyError, ValidationError) as error:
+    except (FileExistsError, FileNotFoundError, MissingColumnsError, RepeatedKeyError, ValidationError) as error:
         logger.error("%s", error)
         return VALIDATION_FAILED if isinstance(error, ValidationError) else UNUSABLE_INPUT
     return 0

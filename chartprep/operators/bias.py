@@ -1,20 +1,21 @@
 """Compare how demographic groups are documented and tested.
 
-Results are in long form, with one row per ``dimension``, such as gender, and ``group_value``. Each takes one scan,
-whatever the number of dimensions.
+Most results are in long form, with one row per ``dimension``, such as gender, and ``group_value``. Each of those takes
+one scan, whatever the number of dimensions.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartprep.functions.demographics import age_bracket, or_unknown
-from chartprep.functions.stats import t_test_p_value
+from chartprep.functions.stats import QUARTILES, t_test_p_value
 from chartprep.functions.text import clean_note, normalized_token_count
 from chartprep.operators.cleaning import blanks_to_null, coerce_numbers
 from chartprep.operators.ordering import top_per_key
-from chartprep.operators.profiling import box_stats, keep_top_categories
+from chartprep.operators.profiling import box_stats, histogram_quartiles, keep_top_categories
 from chartprep.operators.regression import fit_line
 from chartprep.operators.reshaping import melt_categories, stack
 from chartprep.operators.text_features import with_keyword_counts
@@ -82,6 +83,48 @@ def group_profile(cohort: DataFrame) -> DataFrame:
     )
 
 
+def _combinations(dimensions: Sequence[str]) -> Column:
+    """One row for each subset of the dimensions, whose ``cell`` has the values of those and null for the others."""
+    choices = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in dimensions]
+    return F.explode(F.array(*[F.struct(*values) for values in product(*choices)])).alias("cell")
+
+
+def intersection_profile(cleaned: DataFrame, dimensions: Sequence[str] = (*DIMENSIONS, "age_group")) -> DataFrame:
+    """Rows, patients, note lengths and abnormal labs for each combination of groups, in each subset of the dimensions.
+
+    A null dimension means all its values; a missing value is the group ``UNKNOWN``. Quartiles and patient counts are
+    exact, and ``length_ratio`` compares the mean length with that of all rows.
+
+    Rows are reduced to a histogram of lengths, and to distinct patients, before they are counted under every subset.
+    Neither is gathered by combination before it is small, so the grand total is no more work for one task than any.
+    """
+    stays = coerce_numbers(cleaned).withColumn("age_group", age_bracket(F.col("age_at_admission")))
+    stays = stays.withColumns({name: or_unknown(F.expr(f"nullif(string({name}), '')")) for name in dimensions})
+    finest = stays.groupBy(*dimensions, "text_chars").agg(
+        F.expr("count(*) AS count"),
+        F.expr("sum(double(abnormal_lab_count)) AS labs"),
+        F.expr("count(abnormal_lab_count) AS tested"),
+    )
+    histograms = finest.select("*", _combinations(dimensions)).groupBy("cell", "text_chars")
+    figures = (
+        histograms.agg(*[F.sum(name).alias(name) for name in ("count", "labs", "tested")])
+        .groupBy("cell")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(text_chars * count) / sum(count) FILTER (WHERE text_chars IS NOT NULL) AS mean_length"),
+            *histogram_quartiles("text_chars"),
+            F.expr("try_divide(sum(labs), sum(tested)) AS mean_abnormal_labs"),
+        )
+    )
+    members = stays.select(*dimensions, "subject_id").distinct().select("subject_id", _combinations(dimensions))
+    patients = members.groupBy("cell").agg(F.count_distinct("subject_id").alias("patient_count"))
+    ratio = F.try_divide("mean_length", stays.agg(F.avg("text_chars")).scalar()).alias("length_ratio")
+    quartiles = [F.col(name).alias(f"{name}_length") for name in QUARTILES]
+    return figures.join(patients, "cell").select(
+        "cell.*", "row_count", "patient_count", "mean_length", *quartiles, ratio, "mean_abnormal_labs"
+    )
+
+
 def group_variation(cohort: DataFrame, main_groups: Mapping[str, int] = MAIN_GROUPS) -> DataFrame:
     """Per dimension, the coefficient of variation of mean note length between its main groups, in percent."""
     length = length_column(cohort)

@@ -94,9 +94,9 @@ def usable_stays(raw: DataFrame, min_chars: int = MIN_NOTE_CHARS, deduplicate: b
     return with_normalized_text(blanks_to_null(keep_first_delivery(stays) if deduplicate else stays))
 
 
-def tidy(stays: DataFrame) -> DataFrame:
+def tidy(stays: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS) -> DataFrame:
     """Keep the columns of the cleaned table that exist, type the numbers and fill in unknown languages."""
-    cleaned = coerce_numbers(select_present(stays, CLEANED_COLUMNS))
+    cleaned = coerce_numbers(select_present(stays, columns))
     return cleaned.fillna({"language": UNKNOWN}) if "language" in cleaned.columns else cleaned
 
 

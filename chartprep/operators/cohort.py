@@ -14,6 +14,7 @@ from chartprep.functions.demographics import capped_age
 from chartprep.functions.text import char_count, normalizes_to_at_least, strip_markers
 from chartprep.operators.joins import repeated_keys, require_unique
 from chartprep.operators.ordering import first_per_key
+from chartprep.operators.reshaping import union_all
 from chartprep.sources.scratch import materialize
 from chartprep.sources.tables import Hospital
 
@@ -75,12 +76,17 @@ def match_to_stays(summaries: DataFrame, stays: DataFrame) -> DataFrame:
     return summaries.join(owned, "hadm_id").where("subject_id BETWEEN _owner AND _owner").drop("_owner")
 
 
-def scope_to_admissions(events: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows whose ``hadm_id`` occurs in ``cohort``, however often it does.
+def admission_ids(*tables: DataFrame) -> DataFrame:
+    """The distinct ``hadm_id`` of the tables.
 
-    Runs a job to store the ids. Spark then knows their true size, and if they are few it leaves the events unshuffled.
+    Runs a job to store them. Spark then knows their true size, and if they are few it joins them without a shuffle.
     """
-    return events.join(materialize(cohort.select("hadm_id").distinct()), "hadm_id", "left_semi")
+    return materialize(union_all(table.select("hadm_id") for table in tables).distinct())
+
+
+def scope_to_admissions(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The rows whose ``hadm_id`` occurs in ``cohort``, however often it does. Runs a job."""
+    return events.join(admission_ids(cohort), "hadm_id", "left_semi")
 
 
 def with_lab_labels(labs: DataFrame, lab_items: DataFrame) -> DataFrame:
@@ -174,6 +180,12 @@ def unique_stays(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     return stays
 
 
+def unique_stays_of(ids: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """``unique_stays`` for some ``admission_ids``. Other admissions and patients are neither checked nor joined."""
+    own = materialize(admissions.join(ids, "hadm_id", "left_semi"))
+    return unique_stays(own, patients.join(own, "subject_id", "left_semi"))
+
+
 def assemble_cohort(summaries: DataFrame, stays: DataFrame, labs: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Merge the longest notes, the ``unique_stays`` and the two roll-ups one to one."""
     return (

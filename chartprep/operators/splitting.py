@@ -87,9 +87,16 @@ def split_rule(rows: DataFrame, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEE
     return F.when(before(cuts[0]), "train").when(before(cuts[1]), "val").otherwise("test")
 
 
-def split_by_patient(rows: DataFrame, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEED) -> DataFrame:
-    """The rows that name a patient, with the ``split`` that ``split_rule`` gives them."""
-    return rows.where("subject_id IS NOT NULL").withColumn("split", split_rule(rows, ratios, seed))
+def split_by_patient(
+    rows: DataFrame, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEED, keep_rejected: bool = False
+) -> DataFrame:
+    """The rows that name a patient, with the ``split`` that ``split_rule`` gives them.
+
+    With ``keep_rejected``, here and in the other ways to split, the remaining rows stay too, with a null split.
+    """
+    is_known = F.isnotnull("subject_id")
+    assigned = rows.withColumn("split", F.when(is_known, split_rule(rows, ratios, seed)))
+    return assigned if keep_rejected else assigned.where(is_known)
 
 
 def main_label(rows: DataFrame, label: Column, order: Column) -> DataFrame:
@@ -138,15 +145,20 @@ def stratified_assignment(strata: DataFrame, ratios: Ratios = DEFAULT_RATIOS, se
     )
 
 
-def split_stratified(rows: DataFrame, label: Column, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEED) -> DataFrame:
+def split_stratified(
+    rows: DataFrame, label: Column, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEED, keep_rejected: bool = False
+) -> DataFrame:
     """The rows that name a patient, with a ``split`` that balances ``stratum``, each patient's main ``label``."""
-    known = rows.where("subject_id IS NOT NULL").drop("stratum", "split")
+    known = rows.where("subject_id IS NOT NULL")
     arrival = next(name for name in ("row_id", "hadm_id", "subject_id") if name in rows.columns)
     strata = main_label(known, label, F.col(arrival)).selectExpr("subject_id", "label AS stratum")
-    return with_split(known, stratified_assignment(strata, ratios, seed))
+    assignment = stratified_assignment(strata, ratios, seed)
+    return with_split(rows.drop("stratum", "split"), assignment, "left" if keep_rejected else "inner")
 
 
-def split_linked(rows: DataFrame, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEED) -> DataFrame:
+def split_linked(
+    rows: DataFrame, ratios: Ratios = DEFAULT_RATIOS, seed: int = SEED, keep_rejected: bool = False
+) -> DataFrame:
     """The rows that name a patient, with a ``split`` that is the same for all patients whom shared admissions link.
 
     Adds each patient's ``group_id`` and ``group_size``. The groups are shuffled and lined up, and each goes where its
@@ -159,7 +171,7 @@ def split_linked(rows: DataFrame, ratios: Ratios = DEFAULT_RATIOS, seed: int = S
     test_start = val_start + F.floor(F.col("total") * ratios.val)
     place = F.when(F.col("position") < val_start, "train").when(F.col("position") < test_start, "val").otherwise("test")
     assignment = materialize(lookup(members, lined_up.select("group_id", place.alias("split")), "group_id"))
-    return with_split(rows.drop("group_id", "group_size", "split"), assignment)
+    return with_split(rows.drop("group_id", "group_size", "split"), assignment, "left" if keep_rejected else "inner")
 
 
 def with_split(rows: DataFrame, assignment: DataFrame, how: str = "inner") -> DataFrame:

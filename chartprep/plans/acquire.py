@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 from chartprep.operators.cohort import build_cohort
 from chartprep.operators.integrity import ingest_checks
 from chartprep.sources.files import write_json
-from chartprep.sources.store import STAGE_FORMATS, write_table
+from chartprep.sources.store import STAGE_FORMATS, Exports, Version, commit, stage_table
 from chartprep.sources.tables import Hospital
 
 COHORT_TABLE = "cohort"
+REPORT_FILE = "ingest_report.json"
 
 logger = logging.getLogger(__name__)
 
 
+def save_ingest_report(spark: SparkSession, version: Version) -> None:
+    """Check a staged version of the cohort, and write the findings into its folder."""
+    # The stored lengths say which notes are empty, so no text is read again.
+    without_text = version.read(spark).withColumn("cleaned_text", F.when(F.col("cleaned_length") == 0, ""))
+    findings = ingest_checks(without_text).first().asDict()
+    write_json(spark, version.locate(REPORT_FILE), findings)
+    logger.log(logging.INFO if findings["is_valid"] else logging.WARNING, "Raw cohort: %s", findings)
+
+
 def acquire(
     spark: SparkSession,
     source: str | Hospital,
@@ -30,10 +40,7 @@ def acquire(
     that repeats in the demographics fails the job before it writes; empty notes only cause a warning.
     """
     hospital = source if isinstance(source, Hospital) else Hospital.from_folder(spark, source)
-    cohort = write_table(build_cohort(hospital, limit), f"{output_dir}/{COHORT_TABLE}", formats)
-    # The stored lengths say which notes are empty, so no text is read again.
-    without_text = cohort.withColumn("cleaned_text", F.when(F.col("cleaned_length") == 0, ""))
-    findings = ingest_checks(without_text).first().asDict()
-    write_json(spark, f"{output_dir}/ingest_report.json", findings)
-    logger.log(logging.INFO if findings["is_valid"] else logging.WARNING, "Raw cohort: %s", findings)
-    return cohort
+    table, exports = f"{output_dir}/{COHORT_TABLE}", Exports.into(output_dir, REPORT_FILE)
+    version = stage_table(build_cohort(hospital, limit), table, formats, details={"limit": limit}, exports=exports)
+    save_ingest_report(spark, version)
+    return commit(spark, version).read(spark)

@@ -8,13 +8,27 @@ from pyspark.sql import functions as F
 
 from chartprep.errors import require_columns
 from chartprep.operators import bias
-from chartprep.sources.files import write_bytes, write_json
-from chartprep.sources.store import Parts, read_table, write_table
-from chartprep.sources.tables import report_rows
+from chartprep.sources.files import write_bytes
+from chartprep.sources.reports import Listing, write_report
+from chartprep.sources.store import (
+    STAGE_FORMATS,
+    Exports,
+    Parts,
+    commit,
+    read_table,
+    require_version,
+    stage_table,
+    write_table,
+)
+from chartprep.sources.tables import small_table
 
 BIAS_TABLE = "bias"
+GROUP_TABLE = "bias_groups"
+DASHBOARD_TABLE = "bias_dashboard"
 REPORT_FILE = "bias_report.json"
+SUMMARY_FILE = "bias_summary.csv"
 PLOTTED_COLUMNS = ("gender", "ethnicity", "age_at_admission", "abnormal_lab_count")
+DASHBOARD_COLUMNS = ("subject_id", *bias.DIMENSIONS, "age_at_admission", "text_chars", "abnormal_lab_count")
 
 
 def analyze_bias(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:
@@ -28,37 +42,68 @@ def analyze_bias(spark: SparkSession, source: str | DataFrame, output_dir: str)
     return write_table(bias.plot_statistics(cohort), f"{output_dir}/{BIAS_TABLE}", ["csv"], by_analysis)
 
 
-def _summary(report: dict) -> bytes:
+def _summary(groups: DataFrame, variation: dict) -> bytes:
+    largest = F.min_by("group_value", F.struct(-F.col("row_count"), "group_value"))
+    per_dimension = groups.groupBy("dimension").agg(F.struct(F.count("*"), largest, F.max("share")))
+    figures = dict(per_dimension.collect())
     content = io.StringIO()
     writer = csv.writer(content, lineterminator="\n")
     writer.writerow(["dimension", "groups", "largest_group", "largest_share", "length_variation_percent"])
-    for dimension, variation in report["variation"].items():
-        shares = {name: group["share"] for name, group in report["groups"].get(dimension, {}).items()}
-        largest = max(shares, key=shares.get, default=None)
-        writer.writerow([dimension, len(shares), largest, shares.get(largest), variation["all"]["cv_percent"]])
+    for dimension, spread in variation.items():
+        writer.writerow([dimension, *figures.get(dimension, (0, None, None)), spread["all"]["cv_percent"]])
     return content.getvalue().encode()
 
 
-def report_bias(spark: SparkSession, source: str | DataFrame, output_dir: str) -> dict:
+def report_bias(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:
     """Profile the demographic groups and measure how much their documentation differs.
 
-    Stores ``bias_report.json``: the overall score, then by dimension and group each group's share, note length and
-    abnormal labs, the variation between groups, and a test of the gap in note length between genders. Beside it goes
-    ``bias_summary.csv``, with one line per dimension. A rerun replaces both.
+    Stores ``bias_report.json``: the overall score, the variation between groups, a test of the gap in note length
+    between genders, and each group's share, note length and abnormal labs, however many groups there are. Beside it go
+    ``bias_summary.csv``, with one line per dimension, and the table ``bias_groups``, which is returned. A rerun
+    replaces all three together.
     """
     cohort = read_table(spark, source)
-    variation = spark.createDataFrame(bias.group_variation(cohort).toArrow())
-    sections = {
-        "groups": bias.group_profile(cohort),
-        "variation": variation.selectExpr("*", "'all' AS group_value"),
-        "test": bias.gender_length_test(cohort).selectExpr("*", "'gender' AS dimension", "'all' AS group_value"),
+    variation = bias.group_variation(cohort).toArrow().sort_by("dimension")
+    overall = {
+        "score": bias.bias_score(spark.createDataFrame(variation)).first().asDict(),
+        "variation": {row.pop("dimension"): {"all": row} for row in variation.to_pylist()},
+        "test": {"gender": {"all": bias.gender_length_test(cohort).first().asDict()}},
     }
-    report = {"score": bias.bias_score(variation).first().asDict()}
-    for name, table in sections.items():
-        report[name] = {}
-        keyed = table.select(*bias.GROUP, F.struct(*table.drop(*bias.GROUP).columns))
-        for dimension, group, figures in sorted(report_rows(keyed)):
-            report[name].setdefault(dimension, {})[group] = figures.asDict()
-    write_json(spark, f"{output_dir}/{REPORT_FILE}", report)
-    write_bytes(spark, f"{output_dir}/bias_summary.csv", _summary(report))
-    return report
+    exports = Exports.into(output_dir, SUMMARY_FILE, REPORT_FILE)
+    version = stage_table(bias.group_profile(cohort), f"{output_dir}/{GROUP_TABLE}", details=overall, exports=exports)
+    groups = version.read(spark)
+    figures = F.struct(groups.drop(*bias.GROUP).columns)
+    listings = {
+        dimension: Listing(groups.where(F.col("dimension") == dimension), "group_value", figures)
+        for dimension in overall["variation"]
+    }
+    write_report(spark, version.locate(REPORT_FILE), {**overall, "groups": listings})
+    write_bytes(spark, version.locate(SUMMARY_FILE), _summary(groups, overall["variation"]))
+    commit(spark, version)
+    return groups
+
+
+def reported_figures(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every figure of the current bias report but its score, by ``section``, dimension, group and ``statistic``."""
+    version = require_version(spark, f"{output_dir}/{GROUP_TABLE}")
+    overall = [
+        (section, dimension, "all", statistic, None if observed is None else float(observed))
+        for section in ("variation", "test")
+        for dimension, figures in version.details[section].items()
+        for statistic, observed in figures["all"].items()
+    ]
+    schema = "section STRING, dimension STRING, group_value STRING, statistic STRING, observed DOUBLE"
+    per_group = version.read(spark).unpivot(list(bias.GROUP), None, "statistic", "observed")
+    return small_table(spark, overall, schema).unionByName(per_group.withColumn("section", F.lit("groups")))
+
+
+def build_dashboard(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:
+    """Store note lengths and abnormal labs for every combination of gender, ethnicity, insurance and age group.
+
+    A gap that affects, say, only elderly women without insurance vanishes in any single dimension. Reads the cleaned
+    table and stores ``bias_dashboard``, whose current rows are at ``bias_dashboard.parquet`` and ``.csv``.
+    """
+    cleaned = read_table(spark, source)
+    require_columns(cleaned, DASHBOARD_COLUMNS, "the cleaned table")
+    profile = bias.intersection_profile(cleaned)
+    return write_table(profile, f"{output_dir}/{DASHBOARD_TABLE}", STAGE_FORMATS, exports=Exports(STAGE_FORMATS))

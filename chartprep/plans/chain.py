@@ -19,6 +19,7 @@ from chartprep.plans.validate import validate
 from chartprep.presets import SEED
 from chartprep.sources.files import read_json, read_marker, write_json
 from chartprep.sources.store import current_version
+from chartprep.sources.tables import Hospital
 
 STAGES = ("raw", "cleaned", "features", "validation", "bias", "splits", "pack")
 
@@ -32,7 +33,7 @@ class ChainSettings:
     Stages hand over Parquet. Add ``"csv"`` to ``stage_formats`` to also get each stage table as CSV.
     """
 
-    source_dir: str
+    source_dir: str | Hospital
     raw_dir: str
     processed_dir: str
     model_dir: str
@@ -47,7 +48,7 @@ class ChainSettings:
     one_hot_sizes: Mapping[str, int] | None = None
 
     @classmethod
-    def under(cls, source_dir: str, output_dir: str, **options) -> "ChainSettings":
+    def under(cls, source_dir: str | Hospital, output_dir: str, **options) -> "ChainSettings":
         """Settings that keep all output in one folder, apart from any location that ``options`` names."""
         folders = {f"{name}_dir": f"{output_dir}/{name}" for name in ("raw", "processed", "model", "report")}
         return cls(source_dir, **{**folders, **options})
@@ -107,6 +108,23 @@ def _completion_record(spark: SparkSession, settings: ChainSettings, name: str,
     }
 
 
+def _marker(settings: ChainSettings, name: str) -> str:
+    return f"{settings.tables[name]}.done.json"
+
+
+def run_stage(spark: SparkSession, settings: ChainSettings, name: str) -> None:
+    """Run one stage's job, leaving the record of what has finished as it is."""
+    _stages(settings)[name].job(spark)
+
+
+def mark_current(spark: SparkSession, settings: ChainSettings) -> None:
+    """Record that the stored tables follow from each other as they are now, so that resuming undoes no update."""
+    for name, stage in _stages(settings).items():
+        if record := read_marker(spark, _marker(settings, name)):
+            versions = _completion_record(spark, settings, name, stage)["versions"]
+            write_json(spark, _marker(settings, name), {**record, "versions": versions})
+
+
 def run_chain(
     spark: SparkSession, settings: ChainSettings, resume: bool = False, stages: Collection[str] = STAGES
 ) -> dict[str, bool]:
@@ -122,7 +140,7 @@ def run_chain(
     for name, stage in _stages(settings).items():
         if name not in stages:
             continue
-        marker = f"{settings.tables[name]}.done.json"
+        marker = _marker(settings, name)
         reused[name] = resume and read_marker(spark, marker) == _completion_record(spark, settings, name, stage)
         logger.info("Stage %s: %s", name, "already finished" if reused[name] else "running")
         if not reused[name]:

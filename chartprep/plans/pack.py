@@ -16,9 +16,21 @@ from chartprep.plans.preprocess import CLEANED_TABLE
 from chartprep.plans.split import BY_SPLIT, SPLITS_TABLE
 from chartprep.presets import ID_COLUMNS, SPLITS
 from chartprep.sources import files
-from chartprep.sources.store import current_version, finished_versions, read_table, require_version, write_table
+from chartprep.sources.store import (
+    NO_EXPORTS,
+    Exports,
+    Version,
+    commit,
+    current_version,
+    finished_versions,
+    read_table,
+    require_version,
+    stage_table,
+)
 
 PACK_TABLE = "pack"
+# A version keeps its scaler at hand, and exports a second copy.
+_EXPORTED_STATE = ("exported/feature_order.json", "exported/scaler.json")
 
 
 def _read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,7 +45,7 @@ def read_splits(spark: SparkSession, input_dir: str) -> DataFrame:
     if version := current_version(spark, f"{input_dir}/{SPLITS_TABLE}"):
         for name in SPLITS:
             if not files.exists(spark, version.folder(part=name)):
-                raise FileNotFoundError(f"the {name} split is missing from {version.folder()}")
+                raise FileNotFoundError(f"the {name} split is missing: {version.folder(part=name)}")
         return version.read(spark).drop("group_id", "group_size")
 
     splits = {name: _read_named(spark, input_dir, name) for name in SPLITS}
@@ -44,25 +56,45 @@ def read_splits(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack({name: zero_filled(select_present(rows, needed), features) for name, rows in splits.items()}, "split")
 
 
-def _store_pack(rows: DataFrame, add_text: Callable, output_dir: str, parquet: bool) -> DataFrame:
-    require_columns(rows, ["hadm_id", "split"], "the splits")
-    scaler = fit_scaler(rows.where("split = 'train'"))
+def packed_rows(rows: DataFrame, add_text: Callable[[DataFrame], DataFrame], scaler: Scaler) -> DataFrame:
+    """The ids, the split, the text that ``add_text`` fetches, and the scaled features in their saved order."""
     with_text = add_text(select_present(rows, [*ID_COLUMNS, "split", *scaler.features]))
-    packed = select_present(standardize(with_text, scaler), [*ID_COLUMNS, "split", "cleaned_text", *scaler.features])
+    return select_present(standardize(with_text, scaler), [*ID_COLUMNS, "split", "cleaned_text", *scaler.features])
+
+
+def with_cleaned_text(rows: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Add each admission's ``cleaned_text``, or null."""
+    return rows.join(cleaned.select("hadm_id", "cleaned_text"), "hadm_id", "left")
+
+
+def save_scaler(spark: SparkSession, version: Version, scaler: Scaler) -> None:
+    """Write the feature order and the scaler into the folder of a staged version of a pack."""
+    scaler.save(spark, version.root)
+    if version.exports:
+        scaler.save(spark, f"{version.root}/exported")
+
+
+def _store_pack(rows: DataFrame, add_text: Callable, output_dir: str, parquet: bool, export: bool) -> DataFrame:
+    require_columns(rows, ["hadm_id", "split"], "the splits")
+    spark, scaler = rows.sparkSession, fit_scaler(rows.where("split = 'train'"))
     formats = ["parquet", "csv"] if parquet else ["csv"]
-    return write_table(packed, f"{output_dir}/{PACK_TABLE}", formats, BY_SPLIT, quote_all=False, save_state=scaler.save)
+    exports = Exports.into(output_dir, *_EXPORTED_STATE, formats=formats) if export else NO_EXPORTS
+    packed = packed_rows(rows, add_text, scaler)
+    version = stage_table(packed, f"{output_dir}/{PACK_TABLE}", formats, BY_SPLIT, quote_all=False, exports=exports)
+    save_scaler(spark, version, scaler)
+    return commit(spark, version).read(spark)
 
 
 def pack(spark: SparkSession, input_dir: str, output_dir: str, parquet: bool = False) -> DataFrame:
     """Give each split's rows their note text, and features standardized on the train split alone.
 
-    Reads ``splits`` and ``cleaned`` from the input folder. Stores a new version of ``pack``, with one folder per split
-    as CSV and on request as Parquet too, and with its own ``feature_order.json`` and ``scaler.json``.
+    Reads ``splits`` and ``cleaned`` from the input folder, and stores a new version of ``pack`` in another. There it
+    stands as ``train.csv``, ``val.csv`` and ``test.csv``, on request as ``train.parquet`` and so on too, with its
+    ``feature_order.json`` and ``scaler.json``. A rerun replaces them all together.
     """
     splits, cleaned = read_splits(spark, input_dir), _read_named(spark, input_dir, CLEANED_TABLE)
     require_columns(cleaned, ["hadm_id", "cleaned_text"], "the cleaned table")
-    texts = cleaned.select("hadm_id", "cleaned_text")
-    return _store_pack(splits, lambda rows: rows.join(texts, "hadm_id", "left"), output_dir, parquet)
+    return _store_pack(splits, partial(with_cleaned_text, cleaned=cleaned), output_dir, parquet, export=True)
 
 
 def publish(
@@ -72,14 +104,16 @@ def publish(
     cohort: str | DataFrame,
     output_dir: str,
     parquet: bool = False,
+    export: bool = False,
 ) -> DataFrame:
     """Release delivered features, under a given split and with their cleaned notes, as the next version of a pack.
 
     The rows, their feature order and their scaler become current together or not at all. ``pack/_current.json`` always
-    names the current version, and earlier ones never change.
+    names the current version, and earlier ones never change, so a model can go on training on one. With ``export``,
+    the current files stand at the fixed paths that ``pack`` uses instead, and move when they are replaced.
     """
     rows = with_split(read_table(spark, features), read_table(spark, assignment).select("subject_id", "split"))
-    return _store_pack(rows, partial(with_first_note, raw=read_table(spark, cohort)), output_dir, parquet)
+    return _store_pack(rows, partial(with_first_note, raw=read_table(spark, cohort)), output_dir, parquet, export)
 
 
 def read_pack(spark: SparkSession, output_dir: str, version: int | None = None) -> tuple[DataFrame, Scaler]:

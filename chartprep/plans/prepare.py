@@ -15,7 +15,7 @@ from chartprep.operators.scaling import Scaler, fit_scaler, standardize
 from chartprep.plans.featurize import VOCABULARY_FILE
 from chartprep.presets import ID_COLUMNS, MIN_NOTE_CHARS
 from chartprep.sources.files import read_json, write_json
-from chartprep.sources.store import STAGE_FORMATS, read_table, require_version, write_table, write_without_rows
+from chartprep.sources.store import STAGE_FORMATS, commit, read_table, require_version, stage_without_rows, write_table
 
 UNSCALED_TABLE = "unscaled"
 PREPARED_TABLE = "prepared"
@@ -71,7 +71,9 @@ def fit_preparation(
         "one_hot_sizes": {spec.column: spec.top for spec in specs},
     }
     preparation = Preparation(settings, vocabulary, fit_scaler(build_features(cleaned, vocabulary, with_sections)))
-    write_without_rows(spark, state_dir, preparation.save)
+    version = stage_without_rows(spark, state_dir)
+    preparation.save(spark, version.root)
+    commit(spark, version)
     return preparation
 
 

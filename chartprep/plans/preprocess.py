@@ -10,14 +10,25 @@ from chartprep.operators.cleaning import cleaning_summary, tidy, usable_stays
 from chartprep.operators.integrity import health_checks
 from chartprep.presets import MIN_NOTE_CHARS
 from chartprep.sources.files import write_json
-from chartprep.sources.store import STAGE_FORMATS, read_table, write_table
+from chartprep.sources.store import STAGE_FORMATS, Exports, Version, commit, read_table, stage_table, write_table
 
 CLEANED_TABLE = "cleaned"
 INTERMEDIATE_TABLE = "deduplicated"
+REPORT_FILE = "cleaning_report.json"
 
 logger = logging.getLogger(__name__)
 
 
+def save_cleaning_report(spark: SparkSession, version: Version, cleaned: DataFrame, summary: dict) -> None:
+    """Check the health of a staged version's rows, and write the findings into its folder with a summary."""
+    logger.info("Cleaning: %s", summary)
+    checks = [check.asDict() for check in health_checks(cleaned).collect()]
+    write_json(spark, version.locate(REPORT_FILE), {**summary, "health_checks": checks})
+    for check in checks:
+        if not check["passed"]:
+            logger.warning("Health check %(check_name)s failed with %(observed)s", check)
+
+
 def preprocess(
     spark: SparkSession,
     source: str | DataFrame,
@@ -41,15 +52,14 @@ def preprocess(
     stays = usable_stays(raw, min_chars, summary["dropped_duplicates"] > 0).observe(kept, F.count("*").alias("rows"))
     if keep_intermediate:
         stays = write_table(stays, f"{output_dir}/{INTERMEDIATE_TABLE}")
-    cleaned = write_table(tidy(stays), f"{output_dir}/{CLEANED_TABLE}", formats)
+    exports = Exports.into(output_dir, REPORT_FILE)
+    version = stage_table(
+        tidy(stays), f"{output_dir}/{CLEANED_TABLE}", formats, details={"min_chars": min_chars}, exports=exports
+    )
     summary["dropped_short"] += summary["rows_out"] - kept.get["rows"]
     summary["rows_out"] = kept.get["rows"]
-    logger.info("Cleaning: %s", summary)
-
+    cleaned = version.read(spark)
     # The checks need a few narrow columns, which the intermediate Parquet yields without parsing any text.
-    checks = [check.asDict() for check in health_checks(tidy(stays) if keep_intermediate else cleaned).collect()]
-    write_json(spark, f"{output_dir}/cleaning_report.json", {**summary, "health_checks": checks})
-    for check in checks:
-        if not check["passed"]:
-            logger.warning("Health check %(check_name)s failed with %(observed)s", check)
+    save_cleaning_report(spark, version, tidy(stays) if keep_intermediate else cleaned, summary)
+    commit(spark, version)
     return cleaned

@@ -17,10 +17,8 @@ from chartprep.operators import cohort
 from chartprep.operators.cohort import COHORT_COLUMNS
 from chartprep.operators.joins import lookup
 from chartprep.operators.ordering import first_per_key
-from chartprep.operators.reshaping import union_all
 from chartprep.sources import files
-from chartprep.sources.keyed import KeyedTable
-from chartprep.sources.scratch import materialize
+from chartprep.sources.keyed import KeyedTable, content_digest
 from chartprep.sources.tables import Hospital, read_source, source_path
 
 
@@ -71,10 +69,6 @@ def _corrected(spark: SparkSession, hospital: Hospital, folder: str) -> Hospital
     return hospital
 
 
-def _admission_ids(*tables: DataFrame) -> DataFrame:
-    return materialize(union_all(table.select("hadm_id") for table in tables).distinct())
-
-
 def _changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The rows that differ, with their ``merge_action``. A deleted admission keeps only its id."""
     values = f"struct({', '.join(name for name in COHORT_COLUMNS if name != 'hadm_id')})"
@@ -88,11 +82,16 @@ def _changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def _rebuild(spark: SparkSession, hospital: Hospital, folder: str, touched: DataFrame | None, delivery: str) -> None:
     """Build the touched admissions anew and store what has changed. Without ``touched``, store the first cohort."""
     table, diagnoses = _cohort_table(folder), hospital.diagnoses
+    if touched is None:
+        stays = cohort.unique_stays(hospital.admissions, hospital.patients)
+    else:
+        stays = cohort.unique_stays_of(touched, hospital.admissions, hospital.patients)
+        diagnoses = diagnoses.join(touched, "hadm_id", "left_semi")
     rebuilt = cohort.assemble_cohort(
         _note_ledger(folder).read(spark, touched),
-        cohort.unique_stays(hospital.admissions, hospital.patients),
+        stays,
         cohort.summarize_lab_tallies(_lab_ledger(folder).read(spark, touched), hospital.lab_items),
-        cohort.summarize_diagnoses(diagnoses if touched is None else diagnoses.join(touched, "hadm_id", "left_semi")),
+        cohort.summarize_diagnoses(diagnoses),
     )
     if touched is None:
         changes = rebuilt.withColumn("merge_action", F.lit("inserted"))
@@ -125,7 +124,7 @@ def refresh(spark: SparkSession, source: str | Hospital, output_dir: str, delive
         new_labs = cohort.lab_tallies(hospital.labs)
         _note_ledger(output_dir).upsert(new_notes, delivery)
         _lab_ledger(output_dir).upsert(new_labs, delivery)
-        touched = _admission_ids(new_notes, new_labs) if earlier else None
+        touched = cohort.admission_ids(new_notes, new_labs) if earlier else None
         _rebuild(spark, _corrected(spark, hospital, output_dir), output_dir, touched, delivery)
     return read_refreshed(spark, output_dir)
 
@@ -149,8 +148,7 @@ def correct(
         raise FileNotFoundError("found no corrections" if earlier else f"no stored cohort in {output_dir}")
 
     keyed = {name: rows.dropna(subset=_CORRECTED[name].key) for name, rows in corrections.items()}
-    digests = union_all(rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("digest")) for rows in keyed.values())
-    delivery = f"corrections {digests.selectExpr('sum(CAST(digest AS DECIMAL(20)))').first()[0]}"
+    delivery = f"corrections {content_digest(keyed.values())}"
     if delivery not in earlier:
         for name, rows in keyed.items():
             _correction_ledger(output_dir, name).upsert(rows.withColumn("delivery", F.lit(delivery)), delivery)
@@ -159,5 +157,5 @@ def correct(
             rows if "hadm_id" in rows.columns else hospital.admissions.join(rows, "subject_id", "left_semi")
             for rows in keyed.values()
         ]
-        _rebuild(spark, hospital, output_dir, _admission_ids(*reached), delivery)
+        _rebuild(spark, hospital, output_dir, cohort.admission_ids(*reached), delivery)
     return read_refreshed(spark, output_dir)

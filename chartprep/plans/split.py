@@ -5,38 +5,78 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartprep.errors import require_columns
+from chartprep.functions.names import named
 from chartprep.operators import splitting
+from chartprep.operators.reshaping import select_present, stack
 from chartprep.operators.splitting import DEFAULT_RATIOS, Ratios
 from chartprep.presets import SEED, SPLITS
-from chartprep.sources.files import write_json
-from chartprep.sources.store import STAGE_FORMATS, Parts, current_version, read_table, write_table
-from chartprep.sources.tables import report_rows
+from chartprep.sources.csv import read_delivered_csv
+from chartprep.sources.files import literal, read_json
+from chartprep.sources.reports import Listing, write_report
+from chartprep.sources.store import (
+    STAGE_FORMATS,
+    Exports,
+    Parts,
+    Version,
+    commit,
+    current_version,
+    read_table,
+    stage_table,
+    write_table,
+)
 
 SPLITS_TABLE = "splits"
+REPORT_FILE = "split_report.json"
 BY_SPLIT = Parts("split", SPLITS)
 
 logger = logging.getLogger(__name__)
 
 
-def _store_splits(
-    features: DataFrame, assigned: DataFrame, output_dir: str, formats: Sequence[str], **settings
-) -> DataFrame:
-    stored = write_table(assigned, f"{output_dir}/{SPLITS_TABLE}", formats, BY_SPLIT, quote_all=False)
+def save_split_report(spark: SparkSession, version: Version, rows: DataFrame, rejected: int = 0) -> None:
+    """Write the report of a staged version of the splits, whose rows are given, into its folder."""
+    context = {**version.details["settings"], "rejected_rows": rejected}
+    if "admission_type" in rows.columns:
+        counts = splitting.label_counts(rows)
+        context["admission_types"] = {
+            name: Listing(counts.where(F.col("split") == name), "admission_type", "row_count") for name in SPLITS
+        }
+    write_split_report(spark, splitting.split_report(rows).toArrow(), version.root, **context)
+
+
+def _store_splits(assigned: DataFrame, output_dir: str, formats: Sequence[str], **settings) -> DataFrame:
+    spark, rejected = assigned.sparkSession, Observation()
+    rows = assigned.observe(rejected, F.count_if(F.isnull("split")).alias("rows")).where("split IS NOT NULL")
+    version = stage_table(
+        rows,
+        f"{output_dir}/{SPLITS_TABLE}",
+        formats,
+        BY_SPLIT,
+        quote_all=False,
+        details={"settings": settings},
+        exports=Exports.into(output_dir, REPORT_FILE, formats=["csv"]),
+    )
+    if rejected_rows := rejected.get["rows"]:
+        logger.warning("Rejected %d rows without a subject_id", rejected_rows)
     # The report needs a few narrow columns, so it never parses the CSV that was just written.
-    columnar = stored if "parquet" in formats else assigned
-    if "admission_type" in stored.columns:
-        settings["admission_types"] = {name: {} for name in SPLITS}
-        for name, label, rows in sorted(report_rows(splitting.label_counts(columnar))):
-            settings["admission_types"][name][label] = rows
-    report = splitting.split_report(columnar).toArrow()
-    rejected = features.count() - max(report["row_count"].to_pylist())
-    if rejected:
-        logger.warning("Rejected %d rows without a subject_id", rejected)
-    write_split_report(features.sparkSession, report, output_dir, **settings, rejected_rows=rejected)
-    return stored
+    save_split_report(spark, version, version.read(spark) if "parquet" in formats else assigned, rejected_rows)
+    return commit(spark, version).read(spark)
+
+
+def _stratum(features: DataFrame, stratify: bool | str) -> tuple[str | None, Column | None]:
+    """The name of what is to be balanced, and each row's label; or two Nones."""
+    if not stratify:
+        return None, None
+    if isinstance(stratify, str):
+        require_columns(features, [stratify], "the table to stratify")
+        return stratify, named(stratify).cast("string")
+    if (label := splitting.admission_type_label(features)) is not None:
+        return "admission_type", label
+    logger.warning("Found neither admission_type nor its indicators; splitting without stratification")
+    return None, None
 
 
 def split(
@@ -45,26 +85,28 @@ def split(
     output_dir: str,
     ratios: Ratios = DEFAULT_RATIOS,
     seed: int = SEED,
-    stratify: bool = False,
+    stratify: bool | str = False,
     formats: Sequence[str] = STAGE_FORMATS,
 ) -> DataFrame:
-    """Divide a feature table into train, val and test by patient.
+    """Divide a table into train, val and test by patient.
 
-    Stores ``splits``, with one folder per split, and ``split_report.json``. ``stratify`` keeps the mix of admission
-    types alike in all three, and adds each patient's type as ``stratum``. Rows without a patient are counted in the
-    report and left out. If the input has a plain ``admission_type`` column, the report counts its values too.
+    Stores ``splits``. Its CSV stands in the output folder as ``train.csv``, ``val.csv`` and ``test.csv``, three folders
+    of parts with all input columns, beside ``split_report.json``. A rerun replaces the four together, and one that
+    stops while writing leaves them as they were.
+
+    ``stratify`` names a column whose mix is kept alike in all three splits, and adds each patient's most frequent value
+    as ``stratum``. True stands for the admission type, from its column or its indicators. Rows without a patient are
+    counted in the report and left out. If the input has an ``admission_type`` column, the report counts its values too.
     """
     features = read_table(spark, source)
     require_columns(features, ["subject_id"], "the feature table")
-    label = splitting.admission_type_label(features) if stratify else None
-    if label is not None:
-        assigned = splitting.split_stratified(features, label, ratios, seed)
+    column, label = _stratum(features, stratify)
+    if column:
+        assigned = splitting.split_stratified(features, label, ratios, seed, keep_rejected=True)
     else:
-        if stratify:
-            logger.warning("Found neither admission_type nor its indicators; splitting without stratification")
-        assigned = splitting.split_by_patient(features, ratios, seed)
-    settings = {"ratios": asdict(ratios), "seed": seed, "stratified": label is not None}
-    return _store_splits(features, assigned, output_dir, formats, **settings)
+        assigned = splitting.split_by_patient(features, ratios, seed, keep_rejected=True)
+    settings = {"ratios": asdict(ratios), "seed": seed, "stratified": bool(column), "stratified_by": column}
+    return _store_splits(assigned, output_dir, formats, **settings)
 
 
 def split_linked(
@@ -82,14 +124,29 @@ def split_linked(
     """
     features = read_table(spark, source)
     require_columns(features, ["subject_id", "hadm_id"], "the feature table")
-    assigned = splitting.split_linked(features, ratios, seed)
-    return _store_splits(features, assigned, output_dir, formats, ratios=asdict(ratios), seed=seed)
+    assigned = splitting.split_linked(features, ratios, seed, keep_rejected=True)
+    return _store_splits(assigned, output_dir, formats, ratios=asdict(ratios), seed=seed)
 
 
 def write_split_report(spark: SparkSession, report: pa.Table, output_dir: str, **context) -> None:
     """Store the four rows of a ``split_report``, and any ``context``, as ``split_report.json``."""
     by_split = {row.pop("split"): row for row in report.to_pylist()}
-    write_json(spark, f"{output_dir}/split_report.json", {**context, "splits": by_split})
+    write_report(spark, f"{output_dir}/{REPORT_FILE}", {**context, "splits": by_split})
+
+
+def read_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """What a recipient of the three CSV paths and the report finds, reading nothing else.
+
+    Each row has its ``split``, and the ``report_rows`` and ``report_patients`` that the report claims for that split.
+    """
+    reported = read_json(spark, f"{folder}/{REPORT_FILE}")["splits"]
+    claims = {"report_rows": "row_count", "report_patients": "patient_count"}
+
+    def received(name: str) -> DataFrame:
+        rows = read_delivered_csv(spark, literal(f"{folder}/{name}.csv"))
+        return rows.withColumns({claim: F.lit(reported[name][key]).cast("long") for claim, key in claims.items()})
+
+    return stack({name: received(name) for name in SPLITS}, "split")
 
 
 def extend_split(
@@ -110,10 +167,10 @@ def extend_split(
     if stored := current_version(spark, assignment_table):
         assignment = stored.read(spark)
     elif start_from is not None:
-        assignment = read_table(spark, start_from).select("subject_id", "split")
+        assignment = select_present(read_table(spark, start_from), ["subject_id", "stratum", "split"]).distinct()
     else:
         assignment = rows.selectExpr("subject_id", "'' AS split").limit(0)
     newcomers = splitting.assign_new_patients(assignment, rows, ratios, seed)
     if stored and newcomers.isEmpty():
         return assignment
-    return write_table(assignment.unionByName(newcomers), assignment_table)
+    return write_table(assignment.unionByName(newcomers, allowMissingColumns=True), assignment_table)

@@ -7,7 +7,9 @@ from chartprep.operators.cohort import discharge_summaries
 from chartprep.operators.structuring import section_column, structure_notes
 from chartprep.presets import SECTION_HEADINGS
 from chartprep.sources.files import write_json
-from chartprep.sources.store import read_table, write_table
+from chartprep.sources.store import Exports, commit, read_table, stage_table
+
+REPORT_FILE = "structure_report.json"
 
 
 def structure(
@@ -18,12 +20,15 @@ def structure(
     Stores ``structured`` and ``structure_report.json``, which counts the notes and how many have each section.
     """
     summaries = discharge_summaries(read_table(spark, source))
-    structured = write_table(structure_notes(summaries, read_table(spark, abbreviations)), f"{output_dir}/structured")
+    sections = structure_notes(summaries, read_table(spark, abbreviations))
+    version = stage_table(sections, f"{output_dir}/structured", exports=Exports.into(output_dir, REPORT_FILE))
+    structured = version.read(spark)
     found = [F.count(name).alias(name) for name in map(section_column, SECTION_HEADINGS)]
     report = structured.agg(
         F.count("*").alias("notes_processed"),
         F.avg("completeness").alias("mean_completeness"),
         F.struct(*found).alias("sections_found"),
     )
-    write_json(spark, f"{output_dir}/structure_report.json", report.first().asDict(recursive=True))
+    write_json(spark, version.locate(REPORT_FILE), report.first().asDict(recursive=True))
+    commit(spark, version)
     return structured

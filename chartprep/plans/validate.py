@@ -8,9 +8,12 @@ from chartprep.errors import ValidationError
 from chartprep.operators import validation
 from chartprep.operators.integrity import quality_score, record_integrity
 from chartprep.sources.files import write_json
-from chartprep.sources.store import current_version, read_table, write_table, write_without_rows
+from chartprep.sources.store import Exports, commit, current_version, read_table, stage_table, stage_without_rows
 from chartprep.sources.tables import small_table
 
+_REPORT_FILE = "validation_report.json"
+_AUDIT_FILE = "integrity_report.json"
+
 logger = logging.getLogger(__name__)
 
 
@@ -25,22 +28,25 @@ def validate(
     """Check a feature table for required columns, unique admissions, value ranges and sound indicators.
 
     Writes the report as JSON and, if any row fails, those rows as CSV with one flag per rule. If none does, the issues
-    of an earlier run stop being current. In ``strict`` mode it then raises ``ValidationError``, but only for a missing
-    critical column or a repeated admission.
+    of an earlier run stop being current. The two are replaced together, so they must share a file system. In ``strict``
+    mode it then raises ``ValidationError``, but only for a missing critical column or a repeated admission.
     """
     features = read_table(spark, source)
     report = validation.validate(features, rules)
-    if report.has_failing_rows:
-        issues = validation.row_issues(features, rules, keys_repeat=bool(report.duplicate_keys))
-        write_table(issues, issues_table, ["csv"], quote_all=False)
-    elif current_version(spark, issues_table):
-        write_without_rows(spark, issues_table)
     document = {
         "metrics": report.metrics(),
         "missing_columns": report.missing_columns,
         "issues_table": issues_table if report.has_failing_rows else None,
     }
-    write_json(spark, report_path, document)
+    version, exports = None, Exports(files={_REPORT_FILE: report_path})
+    if report.has_failing_rows:
+        issues = validation.row_issues(features, rules, keys_repeat=bool(report.duplicate_keys))
+        version = stage_table(issues, issues_table, ["csv"], quote_all=False, exports=exports)
+    elif current_version(spark, issues_table):
+        version = stage_without_rows(spark, issues_table, exports)
+    write_json(spark, version.locate(_REPORT_FILE) if version else report_path, document)
+    if version:
+        commit(spark, version)
     level = logging.WARNING if report.is_critical or report.has_failing_rows else logging.INFO
     logger.log(level, "Validation: %s", document)
     if strict and report.is_critical:
@@ -56,6 +62,8 @@ def audit(spark: SparkSession, source: str | DataFrame, output_dir: str) -> Data
     """
     cohort = read_table(spark, source)
     counts, scores = record_integrity(cohort).first().asDict(), quality_score(cohort).first().asDict()
-    write_json(spark, f"{output_dir}/integrity_report.json", {"findings": counts, "scores": scores})
-    summary = small_table(spark, list(counts.items()), "metric STRING, observed BIGINT")
-    return write_table(summary.coalesce(1), f"{output_dir}/integrity_summary", ["csv"], quote_all=False)
+    summary = small_table(spark, list(counts.items()), "metric STRING, observed BIGINT").coalesce(1)
+    exports = Exports.into(output_dir, _AUDIT_FILE)
+    version = stage_table(summary, f"{output_dir}/integrity_summary", ["csv"], quote_all=False, exports=exports)
+    write_json(spark, version.locate(_AUDIT_FILE), {"findings": counts, "scores": scores})
+    return commit(spark, version).read(spark)

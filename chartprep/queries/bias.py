@@ -8,9 +8,8 @@ from chartprep.operators.integrity import PLAUSIBLE_NOTE_CHARS
 from chartprep.operators.profiling import outliers
 from chartprep.plans import bias as bias_jobs
 from chartprep.queries.cleaning import cleaned_extract
-from chartprep.sources.files import read_json
 from chartprep.sources.scratch import materialize, scratch_folder
-from chartprep.sources.tables import read_source, read_sources, small_table
+from chartprep.sources.tables import read_source, read_sources
 
 _AGE_AND_LABS = ("age_at_admission", "abnormal_lab_count")
 
@@ -64,32 +63,23 @@ def bootstrap_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.trend_with_bootstrap_band(read_source(spark, data_dir, "feature_extract"), *_AGE_AND_LABS)
 
 
-def _written_report(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict:
-    folder = output_dir or scratch_folder(spark, "bias")
-    bias_jobs.report_bias(spark, read_source(spark, data_dir, "cohort_extract"), folder)
-    return read_json(spark, f"{folder}/{bias_jobs.REPORT_FILE}")
+def group_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each demographic group's share of the delivered cohort, mean note length and mean abnormal labs."""
+    stays = read_source(spark, data_dir, "cohort_extract")
+    return bias_jobs.report_bias(spark, stays, output_dir or scratch_folder(spark, "bias"))
 
 
 def report_bias(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every figure of the delivered cohort's written bias report, other than its score."""
-    report = _written_report(spark, data_dir, output_dir)
-    rows = [
-        (section, dimension, group, statistic, None if observed is None else float(observed))
-        for section in ("groups", "variation", "test")
-        for dimension, groups in report[section].items()
-        for group, figures in groups.items()
-        for statistic, observed in figures.items()
-    ]
-    schema = "section STRING, dimension STRING, group_value STRING, statistic STRING, observed DOUBLE"
-    return small_table(spark, rows, schema)
+    folder = output_dir or scratch_folder(spark, "bias")
+    group_profile(spark, data_dir, folder)
+    return bias_jobs.reported_figures(spark, folder)
 
 
-def group_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each demographic group's share of the delivered cohort, mean note length and mean abnormal labs."""
-    dimensions = _written_report(spark, data_dir, output_dir)["groups"].items()
-    rows = [(name, group, *figures.values()) for name, groups in dimensions for group, figures in groups.items()]
-    figures = "row_count BIGINT, share DOUBLE, mean_length DOUBLE, mean_abnormal_labs DOUBLE"
-    return small_table(spark, rows, f"dimension STRING, group_value STRING, {figures}")
+def bias_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Note lengths and abnormal labs of the cleaned stays, for every combination of the demographic groups."""
+    cleaned = materialize(cleaned_extract(spark, data_dir).select(*bias_jobs.DASHBOARD_COLUMNS))
+    return bias_jobs.build_dashboard(spark, cleaned, output_dir or scratch_folder(spark, "dashboard"))
 
 
 def group_variation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,20 @@ GROUP_PROFILE = sql.union_all(
     for dimension, value in _PROFILE_GROUPS.items()
 )
 
+INTERSECTION_PROFILE = f"""
+WITH stays AS (
+    SELECT {", ".join(f"coalesce({name}, 'UNKNOWN') AS {name}" for name in _DIMENSIONS)},
+           coalesce({_PROFILE_GROUPS["age"]}, 'UNKNOWN') AS age_group, subject_id, text_chars, abnormal_lab_count
+    FROM ({CLEANED_NOTES})
+)
+SELECT gender, ethnicity, insurance, age_group, count(*) AS row_count, count(DISTINCT subject_id) AS patient_count,
+       avg(text_chars) AS mean_length, quantile_cont(text_chars, 0.25) AS q1_length,
+       quantile_cont(text_chars, 0.5) AS median_length, quantile_cont(text_chars, 0.75) AS q3_length,
+       avg(text_chars) / (SELECT avg(text_chars) FROM stays) AS length_ratio,
+       avg(abnormal_lab_count) AS mean_abnormal_labs
+FROM stays GROUP BY CUBE (gender, ethnicity, insurance, age_group) HAVING count(*) > 0
+"""
+
 _MAIN_GROUPS = {
     "gender": ("gender", 2), "ethnicity": ("ethnicity", 5), "insurance": ("insurance", 4), "age": (_ADULT_BRACKET, 5)
 }

@@ -25,16 +25,22 @@ def acquire_limited_cohort(spark: SparkSession, data_dir: str, limit: int = STUD
     return acquire(spark, data_dir, scratch_folder(spark, "extract"), limit)
 
 
+def before_and_since(hospital: Hospital, date: str) -> list[Hospital]:
+    """The hospital with the notes and labs charted before a date, and with all others, undated ones included."""
+    earlier = (F.col("charttime") < F.lit(date).cast("timestamp_ntz")).eqNullSafe(True)
+    return [
+        replace(hospital, notes=hospital.notes.where(period), labs=hospital.labs.where(period))
+        for period in (earlier, ~earlier)
+    ]
+
+
 def refresh_cohort(spark: SparkSession, data_dir: str, since: str = "2124-01-01") -> DataFrame:
     """The cohort, with what the notes and labs charted ``since`` a date, or undated, did to each of its rows.
 
     The earlier cohort is stored first, and the rest is then merged into it as one delivery.
     """
-    hospital = Hospital.from_folder(spark, data_dir)
+    history, delivery = before_and_since(Hospital.from_folder(spark, data_dir), since)
     folder = scratch_folder(spark, "refresh")
-    earlier = (F.col("charttime") < F.lit(since).cast("timestamp_ntz")).eqNullSafe(True)
-    history = replace(hospital, notes=hospital.notes.where(earlier), labs=hospital.labs.where(earlier))
-    delivery = replace(hospital, notes=hospital.notes.where(~earlier), labs=hospital.labs.where(~earlier))
     refresh(spark, history, folder, f"before {since}")
     return refresh(spark, delivery, folder, f"since {since}")
 

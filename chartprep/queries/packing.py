@@ -9,16 +9,18 @@ from chartprep.functions.names import quoted
 from chartprep.operators import scaling
 from chartprep.operators.baseline import BaselineModel, fit_baseline
 from chartprep.operators.encoding import Vocabulary
-from chartprep.operators.reshaping import numeric_features, slot_name
+from chartprep.operators.reshaping import numeric_features, slot_name, union_all
 from chartprep.plans.chain import ChainSettings, run_chain
-from chartprep.plans.featurize import load_vocabulary
+from chartprep.plans.featurize import VOCABULARY_FILE
 from chartprep.plans.pack import publish, read_pack
 from chartprep.plans.prepare import UNSCALED_TABLE, fit_preparation, prepare_stays
+from chartprep.plans.update import Delivery, update_run
 from chartprep.presets import INDICATOR_PREFIXES
+from chartprep.queries.cohort import before_and_since
 from chartprep.queries.splits import assigned_features
 from chartprep.sources.scratch import scratch_folder
-from chartprep.sources.store import read_table
-from chartprep.sources.tables import read_sources, small_table
+from chartprep.sources.store import read_table, require_version
+from chartprep.sources.tables import Hospital, read_sources, small_table
 
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def pack_model_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered features under the frozen split, standardized on train and joined to their cleaned notes."""
     inputs = read_sources(spark, data_dir, "feature_extract", "frozen_splits", "cohort_extract")
-    return publish(spark, *inputs, output_dir or scratch_folder(spark, "pack"))
+    return publish(spark, *inputs, output_dir or scratch_folder(spark, "pack"), export=True)
 
 
 def _before_and_after(raw: DataFrame, scaled: DataFrame, features: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
@@ -53,14 +55,30 @@ def _before_and_after(raw: DataFrame, scaled: DataFrame, features: Sequence[str]
     )
 
 
+def _stored_cells(spark: SparkSession, settings: ChainSettings, version: int | None = None) -> DataFrame:
+    """The chain's current features and pack in long form, or those of an earlier version."""
+    features = require_version(spark, settings.tables["features"], version)
+    packed, scaler = read_pack(spark, settings.model_dir, version)
+    vocabulary = Vocabulary.load(spark, features.locate(VOCABULARY_FILE))
+    cells = _before_and_after(features.read(spark), packed, scaler.features, vocabulary)
+    return cells.select("subject_id", "hadm_id", "split", "feature", "raw_value", "scaled_value")
+
+
 def sources_to_model_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole chain's result in long form: each admission's split, and each feature before and after scaling."""
     settings = ChainSettings.under(data_dir, output_dir or scratch_folder(spark, "chain"))
     run_chain(spark, settings)
-    packed, scaler = read_pack(spark, settings.model_dir)
-    raw, vocabulary = read_table(spark, settings.tables["features"]), load_vocabulary(spark, settings.processed_dir)
-    cells = _before_and_after(raw, packed, scaler.features, vocabulary)
-    return cells.select("subject_id", "hadm_id", "split", "feature", "raw_value", "scaled_value")
+    return _stored_cells(spark, settings)
+
+
+def refresh_model_pack(spark: SparkSession, data_dir: str, since: str = "2124-01-01") -> DataFrame:
+    """``sources_to_model_pack`` as stored before a date, and again once the later notes and labs are merged in."""
+    history, later = before_and_since(Hospital.from_folder(spark, data_dir), since)
+    folder = scratch_folder(spark, "update")
+    settings = ChainSettings.under(history, folder)
+    run_chain(spark, settings)
+    update_run(spark, history, Delivery(later.notes, later.labs), folder)
+    return union_all(_stored_cells(spark, settings, run).selectExpr(f"{run}L AS run_no", "*") for run in (1, 2))
 
 
 def prepare_new_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

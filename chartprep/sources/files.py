@@ -2,27 +2,58 @@
 
 import json
 import math
+import posixpath
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
-_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, _PATH_CLASS)(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _is_local(file_system) -> bool:
+    return file_system.getUri().getScheme() == "file"
+
+
+def _resolve_small_file(spark: SparkSession, path: str):
+    """Small local files get no checksum file beside them, since the two could not be replaced at once."""
+    file_system, location = _resolve(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        return file_system.getRawFileSystem(), location
+    return file_system, location
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same to every machine and library."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def relative(spark: SparkSession, path: str, folder: str) -> str:
+    """The way from the folder to the path. It is an error if there is none, as between two file systems."""
+    resolved = (_resolve(spark, each) for each in (path, folder))
+    target, start = (file_system.makeQualified(location).toUri() for file_system, location in resolved)
+    if (target.getScheme(), target.getAuthority()) != (start.getScheme(), start.getAuthority()):
+        raise ValueError(f"{path} and {folder} must be on the same file system")
+    return posixpath.relpath(target.getPath(), start.getPath())
+
+
+def joined(folder: str, way: str) -> str:
+    """The path that a ``relative`` way leads to from the folder."""
+    host, within = re.fullmatch(r"(\w[\w+.-]*:(?://[^/]*)?)?(.*)", folder, re.DOTALL).groups("")
+    return host + posixpath.normpath(f"{within}/{way}")
+
+
 def literal(path: str) -> str:
     """A glob pattern that matches only this path. Spark's readers take patterns, whereas its writers take paths."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -39,6 +70,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether some entry of the folder matches the glob pattern."""
     return len(_glob(spark, folder, pattern)) > 0
@@ -78,12 +115,30 @@ def release_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder."""
-    file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, target)[1]):
+    """Rename a file or folder to a path that is free."""
+    (file_system, location), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(f"could not move {source} to {target}, which exists")
+    if not file_system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Make a finished file the new content of the target. On local files and on HDFS that is one atomic step."""
+    (file_system, location), (_, destination) = _resolve_small_file(spark, source), _resolve(spark, target)
+    if file_system.isDirectory(destination):
+        raise IsADirectoryError(target)
+    file_system.mkdirs(destination.getParent())
+    if _is_local(file_system) or not file_system.exists(destination):
+        if not file_system.rename(location, destination):
+            raise OSError(f"could not move {source} to {target}")
+        return
+    rename = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    _hadoop_class(spark, "FileUtil").rename(file_system, location, destination, options)
+
+
 def _with_plain_numbers(value: Any) -> Any:
     if isinstance(value, dict):
         return {key: _with_plain_numbers(item) for key, item in value.items()}
@@ -93,23 +148,31 @@ def _with_plain_numbers(value: Any) -> Any:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Save a small file."""
-    file_system, location = _resolve(spark, path)
+    """Save a small file. It is written beside its path and then renamed, so a reader finds the old one or the new."""
+    folder, name = posixpath.split(path)
+    draft = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}")
+    file_system, location = _resolve_small_file(spark, draft)
     stream = file_system.create(location)
     try:
         stream.write(content)
     finally:
         stream.close()
+    replace_file(spark, draft, path)
+
+
+def json_text(document: Any, convert: Callable[[Any], Any] | None = None) -> str:
+    """The document as JSON, which has no NaN or infinity, so these become strings that ``float`` reads."""
+    return json.dumps(_with_plain_numbers(document), indent=2, default=convert)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Save a report or a fitted state. JSON has no NaN or infinity, so these become strings that ``float`` reads."""
-    write_bytes(spark, path, (json.dumps(_with_plain_numbers(document), indent=2) + "\n").encode())
+    """Save a report or a fitted state."""
+    write_bytes(spark, path, f"{json_text(document)}\n".encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document saved by ``write_json``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = _resolve_small_file(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"no file at {path}")
     stream = file_system.open(location)
@@ -120,12 +183,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """Load a document that marks work as finished; None if it is absent or was cut off while being written."""
+    """Load a document that marks work as finished; None if it is absent or damaged."""
     try:
         return read_json(spark, path)
     except (FileNotFoundError, json.JSONDecodeError):
         return None
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
-            return None
-        raise

@@ -1,12 +1,14 @@
 """Upserts into a stored table, in plain Parquet."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartprep.sources.files import literal
-from chartprep.sources.store import Version, current_version, require_version, write_table
+from chartprep.sources.files import literal, size
+from chartprep.sources.store import Version, current_version, next_version, require_version, write_rows, write_table
 
 
 @dataclass(frozen=True)
@@ -77,3 +79,32 @@ def _layers(version: Version) -> dict[str, int]:
 def _scan(spark: SparkSession, version: Version, names: Iterable[str]) -> DataFrame:
     folders = [replace(version, name=name).folder() for name in names]
     return spark.read.schema(version.schema).parquet(*map(literal, folders))
+
+
+def content_digest(tables: Iterable[DataFrame]) -> str:
+    """A name for a delivery that depends on its rows, repeats included, and not on their order. Runs a job."""
+    hashes = [rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in tables]
+    return str(reduce(DataFrame.union, hashes).selectExpr("sum(CAST(hash AS DECIMAL(20)))").first()[0])
+
+
+def stage_replacement(stored: Version, keys: DataFrame, rows: DataFrame, details: Mapping) -> Version:
+    """Stage the version that follows ``stored``, with ``rows`` in place of all that it has for the distinct ``keys``.
+
+    So a key is inserted, updated or deleted. A table that is only Parquet gets a patch: the changed keys since its last
+    whole version, and their rows. Once the patches have taken as many bytes as that version, it is written whole
+    again. So is, every time, a table that other tools read, since they could not apply a patch.
+    """
+    spark, rows = rows.sparkSession, rows.to(stored.schema)
+    base = replace(stored, name=stored.base or stored.name)
+    patch_bytes = stored.details["patch_bytes"] + size(spark, stored.root) if stored.base else 0
+    is_private = list(stored.formats) == ["parquet"] and not any(name.startswith("parquet") for name in stored.exports)
+    if not is_private or patch_bytes >= size(spark, base.root):
+        whole = next_version(spark, replace(stored, base=None, details=details))
+        return write_rows(rows.unionByName(stored.read(spark).join(keys, keys.columns, "left_anti")), whole)
+
+    patch = next_version(spark, replace(stored, base=base.name, details={**details, "patch_bytes": patch_bytes}))
+    if stored.base:
+        rows = rows.unionByName(stored.own_rows(spark).join(keys, keys.columns, "left_anti"))
+        keys = keys.union(spark.read.parquet(literal(stored.patched_keys))).distinct()
+    keys.write.parquet(patch.patched_keys)
+    return write_rows(rows, patch)

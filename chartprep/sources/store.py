@@ -1,21 +1,34 @@
 """Stored tables, which a rerun replaces all at once or not at all.
 
-Each write goes to a new numbered folder, together with any state that was fitted for it, such as a scaler. One small
-file at a fixed place, written last, makes it the current version and says where its files are::
+Each write goes to a new numbered folder, together with its report and any state that was fitted for it, such as a
+scaler. One small file, replaced last, makes it the current version. So readers never see half-written output, and a
+failed run leaves the earlier table in place.
 
-    pack/_current.json
-    pack/v00000001/csv/   pack/v00000001/scaler.json   pack/v00000001/_manifest.json
+Other tools know nothing of versions, so a table may have ``Exports``: files that stand at fixed paths for as long as
+their version is current. They are renamed there when it is committed, and back into its folder when it is replaced::
 
-So readers never see half-written output, and a failed run leaves the earlier table in place. Nothing is deleted:
-``superseded_folders`` lists what a retention policy may drop. A table must have one writer at a time.
+    out/train.csv/   out/val.csv/   out/test.csv/   out/split_report.json        the exports of version 2
+    out/splits/_current.json
+    out/splits/v00000002/parquet/
+    out/splits/v00000001/parquet/   out/splits/v00000001/csv/   out/splits/v00000001/split_report.json
+
+No file system renames several paths at once. But all old exports leave before the version changes, the report first,
+and all new ones arrive after it, the report last. So the fixed paths never show a mix of two runs, and wherever there
+is a report, its rows are all there. If a process is killed within those few renames, ``restore_exports`` or the next
+run puts things right.
+
+Nothing is deleted: ``superseded_folders`` lists what a retention policy may drop. A table must have one writer at a
+time.
 """
 
+import posixpath
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartprep.functions.names import quoted
@@ -29,6 +42,7 @@ FORMATS = ("parquet", "json", "csv")
 STAGE_FORMATS = ("parquet", "csv")
 
 _MANIFEST = "_manifest.json"
+_MANIFEST_FIELDS = ("formats", "part_column", "parts", "quote_all", "exports", "base", "details")
 _POINTER = "_current.json"
 _VERSION_DIGITS = 8
 
@@ -43,16 +57,46 @@ class Parts(NamedTuple):
     expected: Sequence[str]
 
 
+@dataclass(frozen=True)
+class Exports:
+    """What stands at fixed paths while a version is current.
+
+    Each of the ``formats`` stands beside the table: every expected part as ``<part>.<format>``, and a table without
+    parts as ``<table>.<format>``. ``files`` maps files of the version's folder to their paths, the main report last.
+    """
+
+    formats: Sequence[str] = ()
+    files: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def into(cls, folder: str, *names: str, formats: Sequence[str] = ()) -> "Exports":
+        """Exports whose files keep their names, and stand in the folder."""
+        return cls(formats, {name: f"{folder}/{posixpath.basename(name)}" for name in names})
+
+
+NO_EXPORTS = Exports()
+
+
 @dataclass(frozen=True)
 class Version:
-    """One finished write of a table. ``details`` is whatever its writer asked to keep with it."""
+    """One write of a table. ``details`` is whatever its writer asked to keep with it.
+
+    ``exports`` maps entries of its folder to their fixed paths, which are relative to the table so that an output
+    folder can be copied, and ``away`` lists those that are there now. A version with a ``base`` is a patch: it holds
+    only the rows of some keys, and takes all others from that earlier version.
+    """
 
     table: str
     name: str
     schema: StructType
-    formats: Sequence[str]
-    part_column: str | None
-    details: Mapping
+    formats: Sequence[str] = ()
+    part_column: str | None = None
+    parts: Sequence[str] = ()
+    quote_all: bool = True
+    exports: Mapping[str, str] = field(default_factory=dict)
+    away: Sequence[str] = ()
+    base: str | None = None
+    details: Mapping = field(default_factory=dict)
 
     @property
     def number(self) -> int:
@@ -64,25 +108,56 @@ class Version:
         """The folder that holds the state saved with the rows."""
         return f"{self.table}/{self.name}"
 
+    @property
+    def patched_keys(self) -> str:
+        """The Parquet folder of the keys whose rows a patch replaces."""
+        return f"{self.root}/keys"
+
+    def fixed_path(self, entry: str) -> str:
+        """Where an exported entry of the version's folder stands while the version is current."""
+        return files.joined(self.table, self.exports[entry])
+
+    def locate(self, entry: str) -> str:
+        """Where an entry of the version's folder is now."""
+        return self.fixed_path(entry) if entry in self.away else f"{self.root}/{entry}"
+
+    def entry(self, file_format: str | None = None, part: str | None = None) -> str:
+        """The entry of the version's folder for the files of one format, or for those of one part."""
+        file_format = file_format or self.formats[0]
+        return file_format if part is None else f"{file_format}/{self.part_column}={part}"
+
     def folder(self, file_format: str | None = None, part: str | None = None) -> str:
         """Where the files of one format are, or those of one part."""
-        folder = f"{self.root}/{file_format or self.formats[0]}"
-        return folder if part is None else f"{folder}/{self.part_column}={part}"
+        return self.locate(self.entry(file_format, part))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Scan the rows with the schema they were written with."""
+        """Scan the rows with the schema they were written with. A scan of exports lasts until they are replaced."""
+        rows = self.own_rows(spark)
+        if self.base is None:
+            return rows
+        keys = spark.read.parquet(files.literal(self.patched_keys))
+        return rows.unionByName(replace(self, name=self.base).own_rows(spark).join(keys, keys.columns, "left_anti"))
+
+    def own_rows(self, spark: SparkSession) -> DataFrame:
+        """The rows in this version's files, without any of its base."""
         if not self.formats:
             return spark.createDataFrame([], self.schema)
-        path = files.literal(self.folder())
-        if self.formats[0] == "csv":
-            rows = read_csv(spark, path, self.schema)
-        else:
-            rows = spark.read.schema(self.schema).format(self.formats[0]).load(path)
+        rows = self._scan(spark, self.folder(), self.schema)
         if self.part_column is None:
             return rows
+        within_part = StructType([column for column in self.schema if column.name != self.part_column])
+        for part in self.parts:
+            if self.entry(part=part) in self.away:
+                exported = self._scan(spark, self.folder(part=part), within_part)
+                rows = rows.unionByName(exported.withColumn(self.part_column, F.lit(part)))
         # Spark puts the part column last, and reads an empty part name as null.
         return rows.fillna({self.part_column: ""}).selectExpr(*map(quoted, self.schema.names))
 
+    def _scan(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+        if self.formats[0] == "csv":
+            return read_csv(spark, files.literal(folder), schema)
+        return spark.read.schema(schema).format(self.formats[0]).load(files.literal(folder))
+
 
 def _version_names(spark: SparkSession, table: str) -> Iterator[str]:
     """Folders of finished and unfinished writes, the newest first."""
@@ -97,9 +172,9 @@ def _finished(spark: SparkSession, table: str, name: str) -> Version | None:
     manifest = files.read_marker(spark, f"{table}/{name}/{_MANIFEST}")
     if not manifest:
         return None
-    fields = [{"name": column, "type": kind} for column, kind in manifest["columns"].items()]
-    schema = StructType.fromJson({"fields": fields})
-    return Version(table, name, schema, manifest["formats"], manifest["part_column"], manifest["details"])
+    fields = [{"name": column, "type": kind} for column, kind in manifest.pop("columns").items()]
+    away = [entry for entry in manifest.get("exports", ()) if not files.exists(spark, f"{table}/{name}/{entry}")]
+    return Version(table, name, StructType.fromJson({"fields": fields}), away=away, **manifest)
 
 
 def finished_versions(spark: SparkSession, table: str) -> Iterator[Version]:
@@ -122,22 +197,33 @@ def require_version(spark: SparkSession, table: str, number: int | None = None)
     return version
 
 
-def _unused_name(spark: SparkSession, table: str) -> str:
-    version = current_version(spark, table)
-    if not version and files.holds(spark, table, "*.{parquet,json,csv}"):
-        raise FileExistsError(f"{table} holds other data; a stored table needs a folder of its own")
-    names = map(_name, count(version.number + 1 if version else 1))
-    return next(name for name in names if not files.exists(spark, f"{table}/{name}"))
+def _holds_rows(entry: str) -> bool:
+    return entry.partition("/")[0] in FORMATS
 
 
-def _commit(spark: SparkSession, version: Version, save_state: SaveState | None) -> None:
-    if save_state:
-        save_state(spark, version.root)
-    columns = {field.name: field.dataType.jsonValue() for field in version.schema}
-    layout = {"formats": version.formats, "part_column": version.part_column}
-    files.write_json(spark, f"{version.root}/{_MANIFEST}", {"columns": columns, **layout, "details": version.details})
-    pointer = {"version": version.number, "folder": version.name, **layout}
-    files.write_json(spark, f"{version.table}/{_POINTER}", pointer)
+def next_version(spark: SparkSession, like: Version) -> Version:
+    """A version with the same layout and an unused name. It is an error if other data lies where its rows would go."""
+    table, earlier = like.table, current_version(spark, like.table)
+    if not earlier and files.holds(spark, table, "*.{parquet,json,csv}"):
+        raise FileExistsError(f"{table} holds other data; a stored table needs a folder of its own")
+    own = [earlier.fixed_path(entry) for entry in earlier.away] if earlier else []
+    for path in map(like.fixed_path, filter(_holds_rows, like.exports)):
+        if path not in own and files.exists(spark, path):
+            raise FileExistsError(f"{path} does not come from {table}; choose another output folder")
+    names = map(_name, count(earlier.number + 1 if earlier else 1))
+    return replace(like, name=next(name for name in names if not files.exists(spark, f"{table}/{name}")), away=())
+
+
+def _with_exports(spark: SparkSession, version: Version, exports: Exports) -> Version:
+    titles = {part: part for part in version.parts} or {None: posixpath.basename(version.table)}
+    rows = {
+        version.entry(file_format, part): f"../{title}.{file_format}"
+        for file_format in version.formats
+        for part, title in titles.items()
+        if file_format in exports.formats
+    }
+    saved = {entry: files.relative(spark, path, version.table) for entry, path in exports.files.items()}
+    return replace(version, exports=rows | saved)
 
 
 def _write_files(df: DataFrame, path: str, file_format: str, quote_all: bool, partition_by: list[str]) -> None:
@@ -147,46 +233,99 @@ def _write_files(df: DataFrame, path: str, file_format: str, quote_all: bool, pa
         df.write.format(file_format).option("ignoreNullFields", False).partitionBy(partition_by).save(path)
 
 
-def write_table(
+def write_rows(df: DataFrame, version: Version) -> Version:
+    """Fill the folder of a new version. ``df`` is computed once; further formats are converted from the first."""
+    spark, part_columns = df.sparkSession, [version.part_column] if version.part_column else []
+    for file_format in version.formats:
+        rows = df if file_format == version.formats[0] else version.own_rows(spark)
+        _write_files(rows, version.folder(file_format), file_format, version.quote_all, part_columns)
+        for folder in (version.folder(file_format, part) for part in version.parts):
+            if not files.exists(spark, folder):
+                nothing = version.own_rows(spark).drop(version.part_column).limit(0)
+                _write_files(nothing, folder, file_format, version.quote_all, [])
+    return version
+
+
+def stage_table(
     df: DataFrame,
     table: str,
     formats: Sequence[str] = ("parquet",),
     parts: Parts | None = None,
     quote_all: bool = True,
     details: Mapping | None = None,
-    save_state: SaveState | None = None,
-) -> DataFrame:
-    """Make ``df`` the current version of the table and return a scan of what was stored.
-
-    ``df`` is computed once; further formats are converted from the first. What ``save_state`` writes becomes current
-    together with the rows.
-    """
+    exports: Exports = NO_EXPORTS,
+) -> Version:
+    """Write ``df`` as the next version of the table. No reader sees it, or what is saved with it, before ``commit``."""
     if not formats or set(formats) - set(FORMATS):
         raise ValueError(f"formats must be among {FORMATS}, got {formats}")
-    spark = df.sparkSession
-    name = _unused_name(spark, table)
-    ordered = [file_format for file_format in FORMATS if file_format in formats]
-    version = Version(table, name, df.schema, ordered, parts.column if parts else None, dict(details or {}))
-
-    rows = df
-    for file_format in ordered:
-        _write_files(rows, version.folder(file_format), file_format, quote_all, [parts.column] if parts else [])
-        if rows is df:
-            rows = version.read(spark)
-        for part in parts.expected if parts else ():
-            folder = version.folder(file_format, part)
-            if not files.exists(spark, folder):
-                _write_files(rows.drop(parts.column).limit(0), folder, file_format, quote_all, [])
-
-    _commit(spark, version, save_state)
-    return rows
+    spark, ordered = df.sparkSession, [file_format for file_format in FORMATS if file_format in formats]
+    layout = Version(table, "", df.schema, ordered, *(parts or ()), quote_all=quote_all, details=dict(details or {}))
+    return write_rows(df, next_version(spark, _with_exports(spark, layout, exports)))
 
 
-def write_without_rows(spark: SparkSession, table: str, save_state: SaveState | None = None) -> None:
-    """Make a version current that has no data files: to empty a table, or to replace saved state all at once."""
+def stage_without_rows(spark: SparkSession, table: str, exports: Exports = NO_EXPORTS) -> Version:
+    """A next version that has no data files: to empty a table, or to replace saved state all at once."""
     earlier = current_version(spark, table)
-    schema = earlier.schema if earlier else StructType()
-    _commit(spark, Version(table, _unused_name(spark, table), schema, [], None, {}), save_state)
+    layout = Version(table, "", earlier.schema if earlier else StructType())
+    return next_version(spark, _with_exports(spark, layout, exports))
+
+
+def _put_out(spark: SparkSession, version: Version) -> Version:
+    for entry in version.exports:
+        if entry not in version.away:
+            rename = files.move if _holds_rows(entry) else files.replace_file
+            rename(spark, version.locate(entry), version.fixed_path(entry))
+    return replace(version, away=list(version.exports))
+
+
+def _take_back(spark: SparkSession, version: Version, successor: Version) -> None:
+    """Return the exports to the version's folder. A report stays where it is if the successor's goes elsewhere."""
+    for entry in reversed(version.away):
+        is_stale = _holds_rows(entry) or not successor.exports or version.exports[entry] in successor.exports.values()
+        if is_stale and files.exists(spark, version.fixed_path(entry)):
+            files.move(spark, version.fixed_path(entry), f"{version.root}/{entry}")
+
+
+def restore_exports(spark: SparkSession, table: str) -> None:
+    """Put a table's current files at their fixed paths, after a job was killed in the moment of replacing them."""
+    if version := current_version(spark, table):
+        _put_out(spark, version)
+
+
+def commit(spark: SparkSession, version: Version) -> Version:
+    """Make a staged version current, together with all that was saved in its folder and with its exports."""
+    earlier = current_version(spark, version.table)
+    columns = {column.name: column.dataType.jsonValue() for column in version.schema}
+    manifest = {name: getattr(version, name) for name in _MANIFEST_FIELDS}
+    files.write_json(spark, f"{version.root}/{_MANIFEST}", {"columns": columns, **manifest})
+    layout = {name: manifest[name] for name in ("formats", "part_column", "exports", "base")}
+    try:
+        if earlier:
+            _take_back(spark, earlier, version)
+        files.write_json(
+            spark, f"{version.table}/{_POINTER}", {"version": version.number, "folder": version.name, **layout}
+        )
+        return _put_out(spark, version)
+    except BaseException:
+        restore_exports(spark, version.table)
+        raise
+
+
+def write_table(
+    df: DataFrame,
+    table: str,
+    formats: Sequence[str] = ("parquet",),
+    parts: Parts | None = None,
+    quote_all: bool = True,
+    details: Mapping | None = None,
+    save_state: SaveState | None = None,
+    exports: Exports = NO_EXPORTS,
+) -> DataFrame:
+    """Stage and commit ``df``, with what ``save_state`` writes, and return a scan of what was stored."""
+    spark, version = df.sparkSession, stage_table(df, table, formats, parts, quote_all, details, exports)
+    if save_state:
+        save_state(spark, version.root)
+    return commit(spark, version).read(spark)
 
 
 def read_table(spark: SparkSession, source: str | DataFrame) -> DataFrame:
@@ -209,5 +348,5 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     version = current_version(spark, table)
     if version is None:
         return []
-    needed = version.details.get("builds_on", {})
+    needed = {version.base, *version.details.get("builds_on", ())}
     return [f"{table}/{name}" for name in _version_names(spark, table) if name < version.name and name not in needed]

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartprep.sources.schemas import TABLE_SCHEMAS
 
 _HOSPITAL_TABLES = ("noteevents", "admissions", "patients", "labevents", "d_labitems", "diagnoses_icd")
-_MAX_REPORT_ROWS = 100_000
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -69,9 +68,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def report_rows(per_category: DataFrame) -> list[Row]:
-    """All rows of a summary that is to go into one document. It is an error if there are too many for that."""
-    rows = per_category.take(_MAX_REPORT_ROWS + 1)
-    if len(rows) > _MAX_REPORT_ROWS:
-        raise ValueError(f"a report cannot list over {_MAX_REPORT_ROWS} categories; does a column hold free text?")
-    return rows
+def broadcast_array(spark: SparkSession, values: pa.Array) -> Column:
+    """An array of checked size as a constant of the query, which Spark broadcasts with the tasks of a stage.
+
+    Unlike a literal it is no part of the plan's text, and unlike a joined table it is not copied into any row.
+    """
+    return spark.createDataFrame(pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chartprep.operators import cohort
 from chartprep.operators.cleaning import drop_stubs, keep_first_delivery, with_normalized_text
 from chartprep.sources.keyed import KeyedTable
+from chartprep.sources.scratch import Relay
 from chartprep.sources.store import current_version, write_table
 from chartprep.streaming.io import append_to, for_each_batch, upsert_into
 
@@ -62,11 +63,13 @@ def pair_with_admissions(
     """Append each discharge summary with its admission's demographics, whichever of the two arrives first.
 
     Either may be any amount late. So ``<table>_stays`` holds each stay once, and ``<table>_waiting`` the summaries
-    that have no stay yet; neither holds text. They are joined as ordinary tables, where Spark can split a hot key.
+    that have no stay yet; neither holds text. A batch scans the stays once, for those that its summaries and the
+    waiting ones name, and joins only these. They are joined as ordinary tables, where Spark can split a hot key.
     """
     keys = ["hadm_id", "subject_id"]
     columns = ["subject_id", "hadm_id", "gender", "admission_type", "admittime", "age_at_admission"]
     stays, paired, waiting_table = appended_table(f"{table}_stays"), appended_table(table), f"{table}_waiting"
+    named_keys, named_stays = Relay(), Relay()
 
     def pair(batch: DataFrame, name: str) -> None:
         # The waiting list is replaced last. Until then a repeated batch sees the same list, and finds the same pairs.
@@ -78,9 +81,9 @@ def pair_with_admissions(
         try:
             admitted, summaries = (batch.where(F.isnotnull(side)).select(f"{side}.*") for side in batch.columns)
             stays.upsert(cohort.demographics(admitted, patients).select(*columns), name, remember=1)
-            known = stays.read(spark)
             if waiting:
                 summaries = summaries.unionByName(waiting.read(spark))
+            known = named_stays.advance(stays.read(spark, named_keys.advance(summaries.select("hadm_id").distinct())))
             paired.upsert(summaries.join(known, keys).select("row_id", *columns, "original_length"), name, remember=1)
             write_table(summaries.join(known, keys, "left_anti"), waiting_table, details={"batch": name})
         finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartprep.functions.stats import t_test_p_value
 from chartprep.operators import bias, regression
-from chartprep.plans.bias import analyze_bias, report_bias
+from chartprep.plans.bias import analyze_bias, build_dashboard, report_bias, reported_figures
 from chartprep.queries import bias as queries
 from chartprep.queries import bias_sql
 from chartprep.sources.store import current_version
@@ -126,8 +126,16 @@ def test_the_job_prefers_cleaned_length_and_writes_one_table_per_analysis(spark,
 def test_a_delivered_cohort_can_be_analysed_before_cleaning(spark, awkward_dir, folder):
     source = source_path(awkward_dir, "cohort_extract")
     assert analyze_bias(spark, source, folder).where("statistic = 'slope' AND observed IS NOT NULL").count() == 1
-    report = report_bias(spark, source, folder)
-    assert saved_json(f"{folder}/bias_report.json") == report
+    profile = report_bias(spark, source, folder)
+    report = saved_json(f"{folder}/bias_report.json")
+    written = [
+        (section, dimension, group, statistic, None if value is None else float(value))
+        for section in ("groups", "variation", "test")
+        for dimension, groups in report[section].items()
+        for group, figures in groups.items()
+        for statistic, value in figures.items()
+    ]
+    assert sorted(written) == rows_of(reported_figures(spark, folder)) and len(written) == 4 * profile.count() + 19
     assert report["score"]["bias_score"] == pytest.approx(
         np.mean([min(row["all"]["cv_percent"], 100) for row in report["variation"].values()])
     )
@@ -162,3 +170,40 @@ def test_the_bias_score_grows_with_the_gap(table):
         return bias.bias_score(bias.group_variation(stays)).first().bias_score
 
     assert score(100) == score(100, 100) == 0 < score(100, 110) < score(100, 200) < score(1, 9999) == 100
+
+
+def test_any_number_of_groups_is_reported_without_collecting_them(spark, folder, monkeypatch):
+    stays = spark.range(100_001).selectExpr(
+        "'F' AS gender", "'group ' || id AS ethnicity", "'' AS insurance", "40L AS age_at_admission",
+        "id AS text_chars", "bigint(NULL) AS abnormal_lab_count",
+    )
+    fetched = []
+    for name in ("collect", "toArrow"):
+        def noted(df, fetch=getattr(type(stays), name)):
+            fetched.append(fetch(df))
+            return fetched[-1]
+
+        monkeypatch.setattr(type(stays), name, noted)
+    assert report_bias(spark, stays, folder).count() == 100_004 and sum(map(len, fetched)) < 20
+    written = saved_json(f"{folder}/bias_report.json")["groups"]["ethnicity"]
+    assert len(written) == 100_001 and list(written) == sorted(written)
+    assert written["group 7"] == {"row_count": 1, "share": 1 / 100_001, "mean_length": 7, "mean_abnormal_labs": None}
+    assert ["ethnicity", "100001", "group 0"] in [list(record.values())[:3] for record in csv_records(folder)]
+
+
+def test_the_dashboard_shows_a_gap_that_single_dimensions_hide(spark, table, folder):
+    schema = """subject_id BIGINT, gender STRING, ethnicity STRING, insurance STRING, age_at_admission BIGINT,
+                text_chars BIGINT, abnormal_lab_count BIGINT"""
+    stays = [(1, "F", "A", "", 81, 100, 4), (1, "F", "B", None, 81, 300, None), (2, "M", "A", None, -1, 300, None)]
+    stays.append((None, "M", "B", "UNKNOWN", 17, 100, 1))
+    cells = {row[:4]: row[4:] for row in rows_of(build_dashboard(spark, table(schema, *stays), folder))}
+    assert cells[None, None, None, None] == cells[None, None, "UNKNOWN", None] == (4, 2, 200, 100, 200, 300, 1, 2.5)
+    assert cells["F", None, None, "over 80"] == (2, 1, 200, 150, 200, 250, 1, 4)
+    assert cells["F", "A", None, None] == (1, 1, 100, 100, 100, 100, 0.5, 4)
+    assert cells["M", "A", "UNKNOWN", "UNKNOWN"] == (1, 1, 300, 300, 300, 300, 1.5, None)
+    assert cells[None, None, None, "0-17"][:2] == (1, 0)
+    assert len(csv_records(f"{folder}/bias_dashboard.csv")) == len(cells)
+
+    assert build_dashboard(spark, table(schema), folder).isEmpty()
+    assert csv_records(f"{folder}/bias_dashboard.csv") == []
+    assert spark.read.parquet(f"{folder}/bias_dashboard.parquet").isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chartprep.errors import MissingColumnsError
 from chartprep.operators.baseline import BaselineModel, fit_baseline
 from chartprep.operators.scaling import Scaler, fit_scaler, standardize
-from chartprep.plans.pack import load_scaler, pack, read_pack
+from chartprep.plans.pack import load_scaler, pack, pack_history, publish, read_pack
 from chartprep.queries.packing import baseline_emergency_model
 from chartprep.queries.shared_sql import ASSIGNED_FEATURES, MEASURES
 from chartprep.sources import files
@@ -84,6 +84,31 @@ def test_a_pack_and_its_scaler_become_current_together(spark, tmp_path, folder,
     assert saved_json(f"{folder}/model/pack/_current.json")["folder"] == "v00000003"
 
 
+def test_each_pack_stands_at_the_same_paths_with_its_scaler(spark, tmp_path, folder):
+    for most_labs, scaled, mean in [("4.0", 2, 2), ("12", 0, 6)]:
+        deliver(tmp_path, train=DELIVERED["train.csv"].replace("4.0", most_labs))
+        pack(spark, folder, f"{folder}/model", parquet=True)
+        assert [float(record["total_labs"]) for record in csv_records(f"{folder}/model/val.csv")] == [scaled]
+        assert rows_of(spark.read.parquet(f"{folder}/model/val.parquet"), "total_labs") == [(scaled,)]
+        assert saved_json(f"{folder}/model/scaler.json")["mean"]["total_labs"] == mean
+    with pytest.raises(FileExistsError, match="train.csv"):
+        pack(spark, folder, folder)
+
+
+def test_the_history_of_two_releases(spark, table, folder):
+    features = table("row_id BIGINT, subject_id BIGINT, hadm_id BIGINT, x BIGINT", (1, 1, 10, 1), (2, 2, 20, 5))
+    stays = table("row_id BIGINT, hadm_id BIGINT, cleaned_text STRING", (7, 10, f" {'é' * 60} "))
+    for second_patient in ("val", "train"):
+        assignment = table("subject_id BIGINT, split STRING", (1, "train"), (2, second_patient))
+        publish(spark, features, assignment, stays, folder)
+    assert rows_of(pack_history(spark, folder).drop("subject_id", "hadm_id")) == [
+        (1, 1, "train", 60, "x", 0.0, 1.0, 0.0, False),
+        (1, 2, "val", None, "x", 0.0, 1.0, 0.0, False),
+        (2, 1, "train", 60, "x", -1.0, 3.0, 2.0, True),
+        (2, 2, "train", None, "x", 1.0, 3.0, 2.0, True),
+    ]
+
+
 @pytest.mark.parametrize(
     ("changes", "error", "message"),
     [

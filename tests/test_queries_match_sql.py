@@ -94,6 +94,7 @@ CASES = [
     (bias.age_lab_trend, bias_sql.AGE_LAB_TREND),
     (bias.age_lab_density, bias_sql.AGE_LAB_DENSITY),
     (bias.group_profile, bias_sql.GROUP_PROFILE),
+    (bias.bias_dashboard, bias_sql.INTERSECTION_PROFILE),
     (bias.group_variation, bias_sql.GROUP_VARIATION),
     (bias.overall_bias_score, bias_sql.BIAS_SCORE),
     (bias.lab_testing_by_group, bias_sql.LAB_TESTING_BY_GROUP),
