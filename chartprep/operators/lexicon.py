@@ -1,13 +1,18 @@
 """Match notes against a lexicon of any size, kept as a table. ``functions.terms`` says what a match is.
 
 A lexicon of moderate size becomes a few searches within each note. A larger one is matched by an equi-join, whose cost
-grows with the text and hardly with the lexicon. For that, a note is cut before every character that is not part of a
-word. Each cell then holds a ``word``, perhaps empty, and as much of the ``following`` text as the longest term needs.
-A term is likewise a first word, its ``head``, and the ``tail`` after it.
+grows with the text and hardly with the lexicon. For that, a note is cut into cells before every character that is not
+part of a word, so each cell holds one such character and a ``word``, perhaps empty. A term is likewise a first word,
+its ``head``, and the cells of its ``tail``.
 
 The key of a single word is that word. A phrase may start and end inside words, so the key of a longer term is a few
-characters either side of the end of its head. A first join, by key, says only how much text to cut out at a cell, and
-a second looks that text up. So rows do not multiply, however many terms share a key.
+characters either side of the end of its head. A match is then extended in steps. Only a cell with some term's key is
+kept, with the one cell ``following`` it. Only if a longer term with that key goes on with that very cell does it fetch
+more, as many as such a term needs. A sketch of bounded size answers both questions within the task, so a long term
+costs only where its beginning occurs, and only likely matches are shuffled.
+
+A first join, by key, says how much text to cut out at a cell, and a second looks that text up. So rows do not multiply,
+however many terms share a key.
 """
 
 from collections.abc import Sequence
@@ -17,72 +22,88 @@ from pyspark.sql import functions as F
 
 from chartprep.functions.terms import SEPARATOR, WORD_CHARACTER, lowered, term_searches
 from chartprep.operators.joins import lookup
+from chartprep.operators.sketch import MaxSketch
+from chartprep.sources.scratch import materialize
 
 # A lexicon goes into the query plan itself only if it has at most this many terms, and needs at most so many searches.
 MAX_INLINE_TERMS = 5_000
 _MAX_SEARCHES = 100
 
-# A longer term joins on the greatest of these numbers of characters that its head has, and of those that its tail has.
-# So "vitamin d" joins on "amin d", and "c diff" on all of itself.
+# A longer term joins on the greatest of these numbers of characters that its head has, and of those that the first
+# cell of its tail has. So "vitamin d" joins on "amin d", and "c diff" on all of itself.
 _HEAD_WIDTHS = (4, 2, 1, 0)
 _TAIL_WIDTHS = (5, 3, 2, 1)
 _LENGTHS = ("head_length", "tail_length")
+_KEY = ("head_width", "tail_width", "key")
+_BEGINNING = "xxhash64(key, next_cell)"
+
+
+def _cells(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"{SEPARATOR}{WORD_CHARACTER}*"), 0)
 
 
-def _join_key(word: str, following: str) -> Column:
-    return F.expr(f"if(tail_width = 0, {word}, right({word}, head_width) || left({following}, tail_width))")
+def _key(word: str) -> Column:
+    around = f"substr({word}, -head_width, head_width) || substr(next_cell, 1, tail_width)"
+    return F.expr(f"xxhash64(head_width, tail_width, if(tail_width = 0, {word}, {around}))")
 
 
-def _parsed_terms(lexicon: DataFrame) -> DataFrame:
+def parsed_terms(lexicon: DataFrame) -> DataFrame:
+    """Run a job that stores the distinct terms, each with its key, its lengths and its ``reach`` in cells."""
+
     def width(part: str, choices: Sequence[int]) -> Column:
         return F.coalesce(*[F.when((F.col("reach") > 0) & (F.length(part) >= n), n) for n in choices], F.lit(0))
 
-    return (
+    return materialize(
         lexicon.select("term")
         .where("term <> ''")
-        .withColumn("words", F.split("term", SEPARATOR))
+        .distinct()
+        .withColumn("cells", _cells("term"))
         .selectExpr(
             "term",
-            "words[0] AS head",
-            "substr(term, length(words[0]) + 1) AS tail",
-            "size(words) - 1 AS reach",
-            "length(element_at(words, -1)) AS last_word_length",
+            "substr(cells[0], 2) AS head",
+            "get(cells, 1) AS next_cell",
+            "size(cells) - 1 AS reach",
+            "length(element_at(cells, -1)) - 1 AS last_word_length",
             "contains(term, ' ') AS is_phrase",
         )
-        .withColumns({"head_length": F.length("head"), "tail_length": F.length("tail")})
-        .withColumns({"head_width": width("head", _HEAD_WIDTHS), "tail_width": width("tail", _TAIL_WIDTHS)})
-        .withColumn("key", _join_key("head", "tail"))
+        .withColumns({"head_length": F.length("head"), "tail_length": F.length("term") - F.length("head")})
+        .withColumns({"head_width": width("head", _HEAD_WIDTHS), "tail_width": width("next_cell", _TAIL_WIDTHS)})
+        .withColumn("key", _key("head"))
     )
 
 
-def _keyed_cells(notes: DataFrame, ids: Sequence[str], text: str, reach: int, widths: Sequence[tuple]) -> DataFrame:
-    cells = F.regexp_extract_all(F.concat(F.lit(" "), lowered(text)), F.lit(f"{SEPARATOR}{WORD_CHARACTER}*"), 0)
-    shifted = ", ".join(f"slice(cells, {ahead + 1}, size(cells))" for ahead in range(reach + 1))
-    following = "".join(f", cell.`{ahead}`" for ahead in range(1, reach + 1))
-    shapes = ", ".join(f"struct({head} AS head_width, {tail} AS tail_width)" for head, tail in widths)
+def keyed_cells(notes: DataFrame, terms: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+    """The cells that may have the key of one of the ``parsed_terms``, with the ``following`` text that it needs."""
+    n_terms, shapes = terms.agg(F.count("*"), F.collect_set(F.struct("head_width", "tail_width"))).first()
+    longer = terms.where("reach > 1").selectExpr(_BEGINNING, "reach")
+    needed = MaxSketch.of(terms.selectExpr("key AS hash", "1 AS value").union(longer), n_terms)
+    following = F.slice("cells", F.col("cell_no") + 2, F.greatest(needed.at_most(F.expr(_BEGINNING)), F.lit(1)))
+    widths = [f"struct({head} AS head_width, {tail} AS tail_width)" for head, tail in sorted(shapes) or [(0, 0)]]
+    # These steps compile into one loop, which reads a note's cells in place. Keep it short, or the JVM interprets it.
     return (
-        notes.select(*ids, cells.alias("cells"))
-        .selectExpr(*ids, f"posexplode(arrays_zip({shifted})) AS (cell_no, cell)")
-        .selectExpr(*ids, "cell_no", "substr(cell.`0`, 2) AS word", f"concat_ws(''{following}) AS following")
-        .selectExpr("*", f"inline(array({shapes}))")
-        .where("length(word) >= head_width")
-        .withColumn("key", _join_key("word", "following"))
+        notes.select(*ids, _cells(lowered(text)).alias("cells"))
+        # Every note has a cell. Before an inner explode, Spark would check that by cutting the note a second time.
+        .selectExpr("*", "posexplode_outer(cells) AS (cell_no, cell)")
+        .selectExpr("*", "ifnull(substr(cell, 2), '') AS word", "ifnull(get(cells, cell_no + 1), '') AS next_cell")
+        .selectExpr("*", f"inline(array({', '.join(widths)}))")
+        .withColumn("key", _key("word"))
+        .where(F.zeroifnull(needed.at_most(F.col("key"))) > 0)
+        .select(*ids, "cell_no", "word", *_KEY, F.array_join(following, "").alias("following"))
     )
 
 
-def candidate_terms(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-    """The stretches of text that have the key and the lengths of some term. Each is a ``term`` to look up."""
-    terms = _parsed_terms(lexicon)
-    reach, widths = terms.agg(F.max("reach"), F.collect_set(F.struct("head_width", "tail_width"))).first()
-    cells = _keyed_cells(notes, ids, text, reach or 0, sorted(widths) or [(0, 0)])
-    key = ["head_width", "tail_width", "key"]
-    keyed = lookup(cells, terms.select(*key, *_LENGTHS).distinct(), key).drop(*key)
-    return keyed.withColumn("term", F.expr("right(word, head_length) || left(following, tail_length)"))
+def candidate_terms(notes: DataFrame, terms: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+    """The stretches of text with the key and lengths of one of the ``parsed_terms``. Each is a ``term`` to look up."""
+    lengths = terms.select(*_KEY, *_LENGTHS).distinct()
+    keyed = lookup(keyed_cells(notes, terms, ids, text), lengths, list(_KEY)).drop(*_KEY)
+    cut_out = "ifnull(substr(word, -head_length, head_length) || substr(following, 1, tail_length), '')"
+    return keyed.where("(tail_length <= length(following)) IS TRUE").withColumn("term", F.expr(cut_out))
 
 
 def _joined_hits(notes: DataFrame, lexicon: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-    candidates = candidate_terms(notes, lexicon, ids, text)
-    matches = lookup(candidates, _parsed_terms(lexicon).distinct(), ["term", *_LENGTHS]).where(
+    terms = parsed_terms(lexicon)
+    matches = candidate_terms(notes, terms, ids, text).join(terms.drop(*_KEY), ["term", *_LENGTHS])
+    matches = matches.where(
         f"is_phrase OR word = head AND substr(following, tail_length + 1, 1) NOT RLIKE r'{WORD_CHARACTER}'"
     )
     # A term such as "no no" can overlap itself, so a match counts only if it starts after the last counted one ends.

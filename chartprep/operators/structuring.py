@@ -1,11 +1,12 @@
 """Cut notes into sections and spell out their abbreviations."""
 
-import json
 import re
 import zlib
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,14 @@ from chartprep.functions.text import normalize, normalized_token_count, strip_ma
 from chartprep.operators.joins import lookup
 from chartprep.operators.reshaping import slot_name
 from chartprep.presets import SECTION_HEADINGS
+from chartprep.sources.tables import broadcast_array
 
-# Up to this many abbreviations, of so many bytes in all, go into the query plan itself. A longer list is joined to the
-# notes' words instead.
-MAX_INLINE_ABBREVIATIONS = 30_000
-_MAX_INLINE_BYTES = 2 * 2**20
+# A list of up to so many bytes, counting an allowance for each entry, is broadcast. That is about half a million
+# abbreviations. A longer list is joined to the notes' words instead.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ENTRY = 40
+# Up to this many short forms are sought by one pattern, which is faster than looking up every word.
+_MAX_SOUGHT = 1_000
 
 
 def section_column(heading: str) -> str:
@@ -57,40 +61,53 @@ def extract_sections(notes: DataFrame, headings: Sequence[str] = SECTION_HEADING
 class _Speller(NamedTuple):
     """Spells out words by maps from short to long forms. Knowing ``short_forms`` spares it looking up every word.
 
-    Spark searches a map entry by entry, so ``long_forms`` is an array of small maps, and a word's CRC-32 picks one.
+    Spark searches a map entry by entry, so ``long_forms`` is an array of ``n_maps`` small maps, and a word's CRC-32
+    picks one.
     """
 
     long_forms: Column
+    n_maps: int = 1
     short_forms: Sequence[str] = ()
 
     def stretches(self, text: Column | str) -> Column:
         """The spelled-out text as an array of stretches, each with its ``text`` and whether a word was ``replaced``."""
 
-        def spell(stretch: Column) -> Column:
-            word = F.regexp_extract(stretch, f"^{WORD_CHARACTER}*", 0)
-            bucket = F.try_mod(F.crc32(F.lower(word).cast("binary")), F.array_size(self.long_forms)).cast("int")
-            long_form = F.try_element_at(F.get(self.long_forms, bucket), F.lower(word))
-            spelled = F.concat(long_form, F.substr(stretch, F.length(word) + 1))
-            return F.struct(F.coalesce(spelled, stretch).alias("text"), F.isnotnull(long_form).alias("replaced"))
+        def take_word(stretch: Column) -> Column:
+            return F.struct(stretch.alias("text"), F.regexp_extract(stretch, f"^{WORD_CHARACTER}*", 0).alias("word"))
 
-        return F.transform(cut_before_words(text, self.short_forms), spell)
+        def look_up(stretch: Column) -> Column:
+            short_form = F.lower(stretch.word)
+            own_map = F.get(self.long_forms, (F.crc32(short_form.cast("binary")) % self.n_maps).cast("int"))
+            rest = F.substr(stretch.text, F.length(stretch.word) + 1)
+            spelled = F.concat(F.try_element_at(own_map, short_form), rest)
+            return F.struct(stretch.text.alias("text"), spelled.alias("spelled"))
 
+        def choose(stretch: Column) -> Column:
+            replaced = F.isnotnull(stretch.spelled).alias("replaced")
+            return F.struct(F.coalesce(stretch.spelled, stretch.text).alias("text"), replaced)
 
-def _inline_speller(entries: Sequence[tuple[str, str]]) -> _Speller:
-    buckets = [{} for _ in range(len(entries) // 4 + 1)]
-    for short_form, long_form in entries:
-        buckets[zlib.crc32(short_form.encode()) % len(buckets)][short_form] = long_form
-    long_forms = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
-    return _Speller(long_forms, [short_form for short_form, _ in entries])
+        return reduce(F.transform, [take_word, look_up, choose], cut_before_words(text, self.short_forms))
 
 
-def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_inline: int) -> tuple[DataFrame, _Speller]:
-    """The notes and a speller for their ``text``. Runs a job to measure the list of abbreviations."""
+def _broadcast_speller(notes: DataFrame, entries: pa.Table) -> tuple[DataFrame, _Speller]:
+    short_forms, long_forms = (column.to_pylist() for column in entries.columns)
+    maps = [{} for _ in range(len(entries) // 4 + 1)]
+    for short_form, long_form in zip(short_forms, long_forms, strict=True):
+        maps[zlib.crc32(short_form.encode()) % len(maps)][short_form] = long_form
+    shared = broadcast_array(notes.sparkSession, pa.array(maps, pa.map_(pa.string(), pa.string())))
+    speller = _Speller(F.col("_long_forms"), len(maps), short_forms if len(entries) <= _MAX_SOUGHT else ())
+    # A lambda cannot name a subquery, so the maps are a column, which Spark inlines at its one use in the next step.
+    # The explode keeps that column from merging with earlier steps instead, where it would be copied into every row.
+    return notes.withColumn("_once", F.explode(F.array(F.lit(0)))).withColumn("_long_forms", shared), speller
+
+
+def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_bytes: int) -> tuple[DataFrame, _Speller]:
+    """The notes and a speller for their ``text``, to be used in the very next step. Runs a job to measure the list."""
     is_word = F.rlike("abbreviation", F.lit(rf"^{WORD_CHARACTER}+\z"))
-    usable = abbreviations.where(is_word).select("abbreviation", "expansion")
-    count, size = usable.selectExpr("count(*)", "coalesce(sum(octet_length(abbreviation || expansion)), 0)").first()
-    if count <= max_inline and size <= _MAX_INLINE_BYTES:
-        return notes, _inline_speller(usable.collect())
+    usable = abbreviations.where(is_word).select("abbreviation", "expansion").dropna()
+    [size] = usable.agg(F.sum(F.octet_length(F.concat(*usable.columns)) + _BYTES_PER_ENTRY)).first()
+    if (size or 0) <= max_bytes:
+        return _broadcast_speller(notes, usable.toArrow())
 
     keyed = notes.withColumn("_digest", F.sha2("text", 256))
     words = F.transform(F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}+"), 0), F.lower)
@@ -104,13 +121,13 @@ def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_inline: int) -
 
 
 def expand_abbreviations(
-    notes: DataFrame, abbreviations: DataFrame, max_inline: int = MAX_INLINE_ABBREVIATIONS
+    notes: DataFrame, abbreviations: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Add ``expanded_text`` and the number of ``replacements`` made in it.
 
     Each whole word whose lower-case form is listed is replaced, and inserted text is not expanded again.
     """
-    prepared, speller = _with_speller(notes, abbreviations, max_inline)
+    prepared, speller = _with_speller(notes, abbreviations, max_bytes)
     replaced = F.array_remove("_stretches.replaced", False)
     return prepared.withColumn("_stretches", speller.stretches("text")).select(
         *notes.columns,
@@ -123,17 +140,17 @@ def structure_notes(
     notes: DataFrame,
     abbreviations: DataFrame,
     headings: Sequence[str] = SECTION_HEADINGS,
-    max_inline: int = MAX_INLINE_ABBREVIATIONS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """One column per section, free of markers, spelled out and normalized; null where the heading is absent.
 
     ``completeness`` is the share of sections that have content, and ``word_count`` the words in all of them.
     """
-    prepared, speller = _with_speller(notes.withColumn("text", strip_markers("text")), abbreviations, max_inline)
-    cut, bodies = _cut_at_headings(prepared, headings)
+    cut, bodies = _cut_at_headings(notes.withColumn("text", strip_markers("text")), headings)
+    prepared, speller = _with_speller(cut, abbreviations, max_bytes)
     sections = F.transform(bodies, lambda body: normalize(F.array_join(speller.stretches(body)["text"], "")))
     filled = F.filter("_sections", lambda section: section != "")
-    return cut.withColumn("_sections", sections).select(
+    return prepared.withColumn("_sections", sections).select(
         "row_id",
         "subject_id",
         "hadm_id",

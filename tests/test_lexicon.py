@@ -6,7 +6,16 @@ from string import ascii_lowercase
 
 import pytest
 
-from chartprep.operators.lexicon import MAX_INLINE_TERMS, candidate_terms, family_hits, term_frequencies, term_hits
+from chartprep.operators import sketch
+from chartprep.operators.lexicon import (
+    MAX_INLINE_TERMS,
+    candidate_terms,
+    family_hits,
+    keyed_cells,
+    parsed_terms,
+    term_frequencies,
+    term_hits,
+)
 from tests.awkward_data import random_texts
 from tests.helpers import rows_of
 from tests.test_text import count_term
@@ -56,16 +65,36 @@ def test_a_large_lexicon_with_short_words_joins_hardly_more_rows_than_match(tabl
     present = [(row_id, term) for row_id, text in enumerate(texts) for term in words + phrases if term in text]
     expected = sorted((row_id, term, hits) for row_id, term in present if (hits := count_term(texts[row_id], term)))
     assert rows_of(term_hits(notes, lexicon)) == expected
-    assert candidate_terms(notes, lexicon, ["row_id"], "text").count() < 1.1 * sum(hits for *_, hits in expected)
+    candidates = candidate_terms(notes, parsed_terms(lexicon), ["row_id"], "text")
+    assert candidates.count() < 1.1 * sum(hits for *_, hits in expected)
 
 
 def test_terms_that_share_a_key_do_not_multiply_rows(table):
     lexicon = table("term STRING", *[(f"c diff{number}",) for number in range(1_000)])
     notes = table("row_id BIGINT, text STRING", (1, "has C diff123"))
-    candidates = candidate_terms(notes, lexicon, ["row_id"], "text")
+    candidates = candidate_terms(notes, parsed_terms(lexicon), ["row_id"], "text")
     assert rows_of(candidates, "term") == [("c diff1",), ("c diff12",), ("c diff123",)]
 
 
+def test_only_the_beginning_of_a_long_term_fetches_its_many_words(table):
+    long_term = " ".join(f"word{number}" for number in range(30))
+    texts = [f"word0 word15 pain {'and so on ' * 40}", f"s{long_term}s, {long_term[:-1]} {long_term}"]
+    terms = ["pain", "so on", "and so on and", long_term]
+    check(table, texts, terms, max_inline=0)
+    notes = table("row_id BIGINT, text STRING", *enumerate(texts))
+    cells = keyed_cells(notes, parsed_terms(table("term STRING", *zip(terms))), ["row_id"], "text")
+    assert rows_of(cells.where("length(following) > 20"), "row_id", "cell_no") == [(1, 0), (1, 31), (1, 61)]
+
+
+@pytest.mark.parametrize("slots", [1, 2**22], ids=["full sketch", "sparse sketch"])
+def test_long_terms_that_begin_alike_and_overlap(table, monkeypatch, slots):
+    monkeypatch.setattr(sketch, "_MAX_SLOTS", slots)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(["a ", "a ", "ab ", "b, ", "é-"], k=120)) for _ in range(20)]
+    starts = [(rng.choice(texts), rng.randrange(200)) for _ in range(80)]
+    check(table, texts, [text[start : start + rng.randint(1, 90)] for text, start in starts], max_inline=0)
+
+
 def test_repeated_rows_count_per_family_but_not_in_frequencies(table):
     notes = table(
         "row_id BIGINT, subject_id BIGINT, text STRING", (1, 7, "Pain, pain"), (2, 7, "pain"), (3, None, "pain")

@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chartprep.operators import cohort, splitting, validation
@@ -11,7 +12,9 @@ from chartprep.operators.cleaning import clean_notes, with_first_note
 from chartprep.operators.encoding import Vocabulary
 from chartprep.operators.features import build_features
 from chartprep.operators.integrity import record_integrity
-from chartprep.operators.structuring import expand_abbreviations, extract_sections
+from chartprep.operators.lexicon import term_hits
+from chartprep.operators.structuring import expand_abbreviations, extract_sections, structure_notes
+from chartprep.plans.refresh import refresh
 from chartprep.queries import bias, profiling, quality, splits, text
 from chartprep.sources.keyed import KeyedTable
 from chartprep.sources.tables import Hospital, read_source, spread
@@ -73,12 +76,29 @@ def test_tables_are_not_scanned_or_shuffled_more_often_than_needed(spark, hospit
     assert sum("cleaned_text" in columns for columns in shuffled_columns(with_first_note(features, stays), capsys)) == 1
 
 
-@pytest.mark.parametrize("count", [0, 5_000])
-def test_abbreviations_need_no_shuffle(table, count, capsys):
-    listed = table("abbreviation STRING, expansion STRING", *[(f"a{n}", f"long {n}") for n in range(count)])
-    expanded = expand_abbreviations(table("text STRING", ("A7 a5000 a4999",)).coalesce(1), listed)
-    assert shuffled_columns(expanded, capsys) == [] and "from_json" not in plan(expanded)
-    assert expanded.first().expanded_text == ("long 7 a5000 long 4999" if count else "A7 a5000 a4999")
+@pytest.mark.parametrize(
+    ("count", "expected"),
+    [(0, "A7 a5000 a4999"), (5_000, "long 7 a5000 long 4999"), (100_000, "long 7 long 5000 long 4999")],
+)
+def test_abbreviations_take_one_scan_and_no_shuffle(spark, hospital, count, expected, capsys):
+    listed = spark.range(count).selectExpr("'a' || id AS abbreviation", "'long ' || id AS expansion")
+    notes = hospital.notes.withColumn("text", F.expr("regexp_replace(row_id, '.+', 'Allergies: A7 a5000 a4999')"))
+    expanded, structured = expand_abbreviations(notes, listed), structure_notes(notes, listed)
+    for result in (expanded, structured):
+        assert shuffled_columns(result, capsys) == [] and plan(result).count("FileScan") == 1
+        assert "_long_forms" not in plan(result) and len(plan(result)) < 10_000, "the list is in the rows or the plan"
+    assert (expanded.first().expanded_text, structured.first().allergies) == (f"Allergies: {expected}", expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_the_loop_over_cells_is_short_enough_to_be_compiled(hospital, table, configure, capsys, broadcast_bytes):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    lexicon = table("term STRING", ("pain",), ("so on " * 200,))
+    hits = term_hits(hospital.notes, lexicon, ["row_id", "subject_id"], max_inline=0)
+    assert not any(columns & {"text", "cells"} for columns in shuffled_columns(hits, capsys))
+    assert len(re.findall(r"\*\(\d+\) Generate", plan(hits))) == 2
+    hits.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
 @pytest.mark.parametrize(
@@ -143,8 +163,10 @@ def test_a_hot_admission_is_split_when_note_lengths_are_profiled(spark, rows, ho
 
 def test_a_hot_patient_and_a_hot_admission_in_a_stream_are_split_too(spark, rows, stays, hospital, folder, monkeypatch):
     summaries = rows.withColumn("category", F.lit("Discharge summary")).to(hospital.notes.schema)
+    hot_stay = hospital.admissions.join(hospital.patients, "subject_id").limit(1).withColumn("hadm_id", F.lit(0))
+    admissions = stays.union(hospital.admissions).union(hot_stay.to(hospital.admissions.schema))
     streams, plans = [], []
-    for name, table in {"admissions": stays.union(hospital.admissions), "notes": summaries}.items():
+    for name, table in {"admissions": admissions, "notes": summaries}.items():
         table.write.parquet(f"{folder}/{name}")
         streams.append(read_arrivals(spark, f"{folder}/{name}", table.schema))
     upsert = KeyedTable.upsert
@@ -157,3 +179,35 @@ def test_a_hot_patient_and_a_hot_admission_in_a_stream_are_split_too(spark, rows
     monkeypatch.setattr(KeyedTable, "upsert", note_the_plan)
     pair_with_admissions(*streams, hospital.patients, f"{folder}/paired").awaitTermination()
     assert ["skew=true" in each for each in plans] == [True, True]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of the tables that are written from now on."""
+    plans = []
+    for name in ("parquet", "save"):
+
+        def noted(writer, path, write=getattr(DataFrameWriter, name)):
+            plans.append(plan(writer._df))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, name, noted)
+    return plans
+
+
+def test_a_batch_scans_the_stored_stays_once(spark, hospital, folder, written):
+    streams = []
+    for name, table in {"admissions": hospital.admissions, "notes": hospital.notes}.items():
+        table.write.parquet(f"{folder}/{name}")
+        streams.append(read_arrivals(spark, f"{folder}/{name}", table.schema))
+    pair_with_admissions(*streams, hospital.patients, f"{folder}/paired").awaitTermination()
+    assert sum(each.count("paired_stays/") for each in written) == 1
+
+
+def test_a_refresh_checks_and_joins_only_the_touched_admissions(spark, hospital, folder, monkeypatch):
+    stay = refresh(spark, hospital, folder, "history").where("total_labs > 0").first()
+    joined, unique_stays = [], cohort.unique_stays
+    monkeypatch.setattr(cohort, "unique_stays", lambda *tables: joined.extend(tables) or unique_stays(*tables))
+    delivery = replace(hospital, notes=hospital.notes.limit(0), labs=hospital.labs.where(f"hadm_id = {stay.hadm_id}"))
+    assert refresh(spark, delivery, folder, "labs").where("merge_action = 'updated'").count() == 1
+    assert [table.count() for table in joined] == [1, 1]

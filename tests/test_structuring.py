@@ -5,7 +5,7 @@ import re
 import pytest
 
 from chartprep.operators.structuring import (
-    MAX_INLINE_ABBREVIATIONS,
+    MAX_BROADCAST_BYTES,
     expand_abbreviations,
     extract_sections,
     structure_notes,
@@ -19,7 +19,7 @@ LONG_FORMS = {
     "pt": "patient", "ivf": "iv fluids", "iv": "intravenous", "nv": "n\\v", "usd": "$0", "-": "to", "CHF": "x"
 }
 
-both_ways = pytest.mark.parametrize("max_inline", [MAX_INLINE_ABBREVIATIONS, 0], ids=["inline", "joined"])
+both_ways = pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
 
 
 @pytest.fixture
@@ -43,11 +43,11 @@ def test_headings_are_a_parameter(table):
 
 @both_ways
 @pytest.mark.parametrize("long_forms", [LONG_FORMS, {"é": "e", "pt": "patient"}, {}], ids=["ascii", "accented", "none"])
-def test_abbreviations_against_word_by_word_replacement(table, long_forms, max_inline):
+def test_abbreviations_against_word_by_word_replacement(table, long_forms, max_bytes):
     texts = ["Pt, PT, pts, pt_1 and \u0301pt on IVF", *random_texts(400)]
     notes = table("row_id BIGINT, text STRING", *enumerate(texts))
     expanded = expand_abbreviations(
-        notes, table("abbreviation STRING, expansion STRING", *long_forms.items()), max_inline
+        notes, table("abbreviation STRING, expansion STRING", *long_forms.items()), max_bytes
     )
     expected = [
         (
@@ -61,11 +61,11 @@ def test_abbreviations_against_word_by_word_replacement(table, long_forms, max_i
 
 
 @both_ways
-def test_markers_go_before_sections_are_found(table, abbreviations, max_inline):
+def test_markers_go_before_sections_are_found(table, abbreviations, max_bytes):
     notes = table(
         NOTES, (1, 2, 3, None, "[**Name**] Allergies:  p[**1**]t\n has\0 none\nPhysical Exam: \0"), (2,) + (None,) * 4
     )
-    structured = structure_notes(notes, abbreviations, max_inline=max_inline)
+    structured = structure_notes(notes, abbreviations, max_bytes=max_bytes)
     columns = ["row_id", "allergies", "physical_exam", "chief_complaint", "completeness", "word_count"]
     assert rows_of(structured, *columns) == [
         (1, "patient has none", "", None, 1 / 9, 3),
