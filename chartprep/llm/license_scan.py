@@ -33,7 +33,7 @@ class Notice(NamedTuple):
 LICENSE_NAMES = (
     Notice("mit", "MIT license", 1),
     Notice("apache", "Apache license", 1),
-    Notice("gpl", "general public license", 3),
+    Notice("gpl", "general public license", 2),
 )
 NOTICES = (
     *LICENSE_NAMES,
@@ -43,7 +43,15 @@ NOTICES = (
     Notice("mit", "SPDX-license-identifier: MIT", 2),
     Notice("gpl", "SPDX-license-identifier: GPL", 0),
     Notice("bsd", "SPDX-license-identifier: BSD", 2),
+    Notice("lgpl", "SPDX-license-identifier: LGPL", 2),
+    Notice("agpl", "SPDX-license-identifier: AGPL", 2),
+    Notice("mpl", "SPDX-license-identifier: MPL", 2),
+    Notice("epl", "SPDX-license-identifier: EPL", 2),
+    Notice("isc", "SPDX-license-identifier: ISC", 2),
+    Notice("public-domain", "SPDX-license-identifier: Unlicense"),
     Notice("gpl", "GNU GPL"),
+    Notice("lgpl", "GNU LGPL"),
+    Notice("agpl", "GNU AGPL"),
     Notice("lgpl", "lesser general public license", 3),
     Notice("agpl", "Affero general public license", 3),
     Notice("mpl", "Mozilla public license", 2),
@@ -59,10 +67,14 @@ NOTICES = (
     Notice("cc-by-sa", "Creative Commons attribution-sharealike", 3),
     Notice("cc-by-nd", "CC BY-ND"),
     Notice("cc-by-nd", "Creative Commons attribution-noderivatives", 3),
+    Notice("cc-by-nd", "Creative Commons attribution-noderivs", 3),
     Notice("cc-by-nc", "CC BY-NC"),
     Notice("cc-by-nc", "Creative Commons attribution-noncommercial", 3),
     Notice("cc-by-nc-sa", "CC BY-NC-SA"),
+    Notice("cc-by-nc-sa", "Creative Commons attribution-noncommercial-sharealike", 3),
     Notice("cc-by-nc-nd", "CC BY-NC-ND"),
+    Notice("cc-by-nc-nd", "Creative Commons attribution-noncommercial-noderivatives", 3),
+    Notice("cc-by-nc-nd", "Creative Commons attribution-noncommercial-noderivs", 3),
     Notice("public-domain", "released into the public domain", 3),
     Notice("proprietary", "all rights reserved", 2),
 )

@@ -3,15 +3,16 @@
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an endpoint). Some look like
 nothing else and are always reported. A user name, a URL or a random-looking word is harmless alone, and is reported
 only if an interval join finds its complement in the same scope: a secret for an identifier or an endpoint, and either
-of those for a secret. A named setting says what it is, so it links over its whole scope. A ``bare`` random word or
-address could be anything, so it links only to what is nearby. A scope is a paragraph or an INI section. It never leaves
-its document, so the join runs where the text lies and nothing is shuffled.
+of those for a secret. A part that stands alone or is a named setting says what it is, so it links over its whole
+scope. A ``bare`` random word and a bare address could both be anything, so these two link only if they are near each
+other. A scope is a paragraph or an INI section. It never leaves its document, so the join runs where the text lies and
+nothing is shuffled.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -58,6 +59,10 @@ _BEARER_TOKENS = (
     r"\bAIza[\w-]{35,}",  # Google
     r"""(?i:authorization["']? *[:=] *["']?(?:bearer|basic)) +[A-Za-z0-9+/_.=~-]{16,}""",  # HTTP
 )
+# A value runs to its closing quote. Without one, it runs to white space, or to the punctuation before that or before
+# the next setting.
+_REST_OF_QUOTED = {quote: re.compile(rf"(?:\\.|[^\\\n{quote}])*+(?={quote})") for quote in "\"'"}
+_REST_OF_WORD = re.compile(r"""(?:(?![,;&]\w+=)(?:[^\s"',;)\]}]|["',;)\]}]++(?=\S)))*+""", re.ASCII)
 _KINDS = (
     _Kind(
         "assign",
@@ -100,7 +105,9 @@ _KINDS = (
     ),
 )
 _PATTERNS = [re.compile(kind.pattern, re.ASCII) for kind in _KINDS]
-_IS_SECRET, _STANDS_ALONE = np.array([(kind.is_secret, kind.stands_alone) for kind in _KINDS]).T
+# An assignment whose value goes on with other characters is found once more, as a whole.
+_FOUND_KINDS = (*_KINDS, _KINDS[0]._replace(name="assign_whole"))
+_IS_SECRET, _STANDS_ALONE = np.array([(kind.is_secret, kind.stands_alone) for kind in _FOUND_KINDS]).T
 # Every finding has a part that matches this, so one fast pass sets most texts aside.
 _ANY_LEAD = "|".join(kind.pattern for kind in _KINDS if kind.is_secret or kind.stands_alone)
 _SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[^\[\]\n]+\][ \t\r]*\n)")
@@ -112,26 +119,42 @@ def _overlaps_any(low: np.ndarray, high: np.ndarray, starts: np.ndarray, ends: n
     return np.maximum.accumulate(np.append(-1, ends))[np.searchsorted(starts, high)] > low
 
 
-def _spans(text: str, reach: int) -> list[tuple[str, int, int, bool]]:
+def _whole_assignments(text: str) -> Iterator[tuple[int, int]]:
+    reached = 0
+    for match in filter(_KINDS[0].accepts, _PATTERNS[0].finditer(text)):
+        if match.end() > reached:
+            quoted = _REST_OF_QUOTED.get(text[match.start(1) - 1])
+            reached = (quoted and quoted.match(text, match.end()) or _REST_OF_WORD.match(text, match.end())).end()
+            if reached > match.end():
+                yield match.start(), reached
+
+
+def _parts(text: str) -> np.ndarray:
+    """Rows of start, kind, end and whether the part is bare, in order. A weak part inside another is left out."""
     parts = [
         (match.start(), number, match.end(), match.lastgroup == "bare")
         for number, (kind, pattern) in enumerate(zip(_KINDS, _PATTERNS, strict=True))
         for match in filter(kind.accepts, pattern.finditer(text))
     ]
-    parts = np.array(sorted(parts), np.int64).reshape(-1, 4)
+    parts += [(start, len(_KINDS), end, False) for start, end in _whole_assignments(text)]
+    parts.sort(key=lambda part: (part[0], not _STANDS_ALONE[part[1]], part[1]))
+    parts = np.array(parts, np.int64).reshape(-1, 4)
     is_inside_another = parts[:, 2] <= np.maximum.accumulate(np.append(-1, parts[:, 2]))[:-1]
-    starts, kinds, ends, bare = parts[_STANDS_ALONE[parts[:, 1]] | ~is_inside_another].T
+    return parts[_STANDS_ALONE[parts[:, 1]] | ~is_inside_another]
 
+
+def _spans(text: str, reach: int) -> list[tuple[str, int, int, bool]]:
+    starts, kinds, ends, bare = _parts(text).T
     scopes = np.array([0, *(match.end() for match in _SCOPE_END.finditer(text)), len(text)])
     scope = np.searchsorted(scopes, starts, "right")
     whole = scopes[scope - 1], scopes[scope]
     near = np.maximum(starts - reach, whole[0]), np.minimum(ends + reach, whole[1])
     is_secret, linked = _IS_SECRET[kinds], np.zeros(len(kinds), bool)
-    for ranges, eligible in ((near, True), (whole, bare == 0)):
-        sides = (eligible & ~is_secret, eligible & is_secret)
-        linked |= eligible & np.where(is_secret, *[_overlaps_any(*ranges, starts[side], ends[side]) for side in sides])
+    for ranges, seekers, partners in ((near, True, True), (whole, bare == 0, True), (whole, True, bare == 0)):
+        sides = (partners & ~is_secret, partners & is_secret)
+        linked |= seekers & np.where(is_secret, *[_overlaps_any(*ranges, starts[side], ends[side]) for side in sides])
     reported = np.flatnonzero(linked | _STANDS_ALONE[kinds])
-    return [(_KINDS[kinds[index]].name, starts[index], ends[index], linked[index]) for index in reported]
+    return [(_FOUND_KINDS[kinds[index]].name, starts[index], ends[index], linked[index]) for index in reported]
 
 
 def _suspects(texts: pa.Array) -> list[str | None]:
@@ -160,12 +183,13 @@ def _redact(reach: int, marker: str, texts: pa.Array) -> pa.Array:
 def find_secrets(docs: DataFrame, reach: int = 400) -> DataFrame:
     """``doc_id`` and ``spans`` for each row.
 
-    Parts of one scope are linked at any distance, unless one of the two is a bare random word, URL or IP address with
-    port. Then under ``reach`` code points must lie between them.
+    Parts of one scope are linked at any distance, except a bare random word and a bare URL or IP address with port.
+    Under ``reach`` code points must lie between those.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and whether it is ``linked``. The kinds
-    assign, access, hex, url_login, private_key and bearer stand alone; password, random, identifier and endpoint need a
-    link. Spans are ordered by start, and ties by kind in that order.
+    assign, access, hex, url_login, private_key, bearer and assign_whole stand alone; password, random, identifier and
+    endpoint need a link. An assign span ends with the plain characters of its value, and assign_whole covers any rest
+    as well. Spans are ordered by start, and ties by kind in the order given here.
 
     Null and empty texts have no spans; long ones are read whole. Each row gives one row, whatever its id and however
     often it repeats. Other columns are ignored, and an empty table gives an empty one.
