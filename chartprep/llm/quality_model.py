@@ -56,13 +56,14 @@ def fit_quality_model(
     """Fit on at most ``max_train_rows`` labelled rows, chosen by a hash of ``doc_id``. Only these leave the cluster.
 
     Labels other than 0 and 1, and those of null or unknown ids, are ignored. Several labels of one document are
-    averaged. With no label at all, every score is one half.
+    averaged. With no label at all, every score is one half. Other columns of either table are ignored.
     """
     usable = isolated(labels, "doc_id", label).where(F.col(label).isin(0, 1))
     targets = usable.groupBy("doc_id").agg(F.avg(label).alias("target"))
     # Thinning the labels first keeps the join and the final cut small, however many there are.
     targets = targets.where(F.pmod(F.xxhash64("doc_id"), max(targets.count(), 1)) < max_train_rows)
-    sample = lookup(features, targets, "doc_id").orderBy(F.xxhash64("doc_id"), "features").limit(max_train_rows)
+    labelled = lookup(isolated(features, "doc_id", "features"), targets, "doc_id")
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(max_train_rows)
     values, targets = (column.combine_chunks() for column in sample.select("features", "target").toArrow().columns)
     return fit_additive_model(_matrix(values), targets.to_numpy())
 

@@ -1,10 +1,12 @@
 """Judge documents by simple rules, and their hosts by how often those rules fail.
 
 A host that mostly publishes junk is not trusted with the pages that happen to pass. But two bad pages out of three say
-little, so each host's failure rate is shrunk towards a beta prior, which is estimated from all hosts.
+little, so each host's failure rate is shrunk towards a beta prior, which is estimated from all hosts. A host here is a
+whole domain, so that it cannot hide behind many subdomains.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +29,25 @@ RULES = MappingProxyType(
 )
 # How many documents' worth of evidence the prior may be.
 _PRIOR_WEIGHT = (2.0, 200.0)
+# Labels under which many countries register domains, as in ``co.uk`` and ``com.au``.
+_COUNTRY_BRANCHES = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org")
+# Services whose subdomains belong to different people.
+SHARED_DOMAINS = (
+    "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "medium.com", "netlify.app", "pages.dev",
+    "readthedocs.io", "substack.com", "tumblr.com", "vercel.app", "weebly.com", "wixsite.com", "wordpress.com",
+)
+
 
+def host_of(source: Column, shared_domains: Sequence[str] = SHARED_DOMAINS) -> Column:
+    """The registered domain of a URL or host name, in lower case, with or without a scheme and however ill-formed.
 
-def host_of(source: Column) -> Column:
-    """The host of a URL, or else the value itself, in lower case and without ``www.``. Blank gives null."""
-    name = F.lower(F.trim(source.cast("string")))
-    return F.nullif(F.regexp_replace(F.coalesce(F.try_parse_url(name, F.lit("HOST")), name), r"^www\.", ""), F.lit(""))
+    An IP address, or a value that is no host name, stays whole. Blank gives null.
+    """
+    value = F.lower(F.trim(source.cast("string")))
+    in_url = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#\s]*@)?(\[[0-9a-f:.]+\]|[^/?#:\s]+?)\.?(?::\d*)?(?:[/?#]|\z)"
+    host = F.coalesce(F.nullif(F.regexp_extract(value, in_url, 1), F.lit("")), value)
+    suffixes = [*map(re.escape, shared_domains), rf"(?:{'|'.join(_COUNTRY_BRANCHES)})\.[a-z]{{2}}", r"\p{L}[^.\s]*"]
+    return F.nullif(F.regexp_replace(host, rf"^\S*?(?<![^.])([^.\s]+\.(?:{'|'.join(suffixes)}))\z", "$1"), F.lit(""))
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -56,7 +71,8 @@ def host_verdicts(checked: DataFrame, max_host_rate: float = 0.6) -> DataFrame:
     A host is blocked if its own rate is above ``max_host_rate``, and its shrunk rate is so by two standard deviations.
     """
     counts = checked.where("host IS NOT NULL").groupBy("host")
-    counts = counts.agg(F.expr("count(*) AS n_docs"), F.expr("count_if(size(failed_rules) > 0) AS n_failed"))
+    failed = F.expr("count_if(size(failed_rules) > 0) AS n_failed")
+    counts = materialize(counts.agg(F.expr("count(*) AS n_docs"), failed))
     alpha, beta = beta_prior(counts)
     evidence = F.col("n_docs") + alpha + beta
     rate = (F.col("n_failed") + alpha) / evidence
@@ -65,12 +81,15 @@ def host_verdicts(checked: DataFrame, max_host_rate: float = 0.6) -> DataFrame:
     return counts.withColumns({"shrunk_rate": rate, "blocked": blocked})
 
 
-def _judged(own: DataFrame, carried: list[str], source: str, rules: Mapping[str, str], max_rate: float) -> DataFrame:
+def _checked(own: DataFrame, carried: list[str], source: str, rules: Mapping[str, str]) -> DataFrame:
     measured = own.withColumn("_measures", text_measures(whole_text())).select(
         F.struct(*carried).alias("row"), host_of(F.col(source)).alias("host"), "_measures.*"
     )
     failures = F.array(*[F.when(F.expr(condition), name) for name, condition in rules.items()])
-    checked = materialize(measured.withColumn("failed_rules", F.array_compact(failures.cast("array<string>"))))
+    return measured.withColumn("failed_rules", F.array_compact(failures.cast("array<string>")))
+
+
+def _judged(checked: DataFrame, max_rate: float) -> DataFrame:
     # Once stored, the list has a known size: Spark broadcasts it if it is small, and else splits hot hosts.
     blocked = materialize(host_verdicts(checked, max_rate).where("blocked").select("host", "blocked"))
     judged = checked.join(blocked, "host", "left").withColumn("host_blocked", F.isnotnull("blocked"))
@@ -88,13 +107,18 @@ def judge_documents(
     is judged by the rules alone. Rows that repeat each count, whatever their ids, and a value exactly at a limit
     passes. Other columns are ignored, and an empty table gives an empty one.
     """
-    judged = _judged(isolated(docs, "doc_id", "text", source), ["doc_id"], source, rules, max_host_rate)
+    checked = materialize(_checked(isolated(docs, "doc_id", "text", source), ["doc_id"], source, rules))
+    judged = _judged(checked, max_host_rate)
     return judged.select("row.doc_id", *MEASURES, "failed_rules", "host", "host_blocked", "kept")
 
 
 def drop_low_quality(
     docs: DataFrame, source: str = "source", rules: Mapping[str, str] = RULES, max_host_rate: float = 0.6
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns. Each text is measured once."""
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    One pass over the texts counts the failures by host, and a second filters. So no copy of the corpus is stored.
+    """
     own = isolated(docs, "text", source)
-    return _judged(own, own.columns, source, rules, max_host_rate).where("kept").select("row.*").toDF(*docs.columns)
+    judged = _judged(_checked(own, own.columns, source, rules), max_host_rate)
+    return judged.where("kept").select("row.*").toDF(*docs.columns)

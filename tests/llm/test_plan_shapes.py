@@ -59,6 +59,14 @@ def test_only_putting_documents_in_order_shuffles_text(spark, tiny_dir, text_shu
     assert text_shuffles(query(spark, tiny_dir)) == expected
 
 
+def test_the_quality_stage_stores_no_text(spark, tiny_dir, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, path: stored.append(out._df) or write(out, path))
+    kept = corpus_pipeline.apply_quality_rules(spark, read_source(spark, tiny_dir, "documents"), tiny_dir)
+    assert stored and not any("text" in table.schema.simpleString() for table in stored)
+    assert plan(kept).count("by_slice(") == 1
+
+
 def test_removing_near_copies_shuffles_text_once(spark, tiny_dir, text_shuffles):
     docs = read_source(spark, tiny_dir, "documents")
     assert text_shuffles(corpus_pipeline.remove_near_duplicates(spark, docs, tiny_dir)) == 1

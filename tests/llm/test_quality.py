@@ -1,14 +1,19 @@
+import math
+import random
 import re
+import statistics
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from chartprep.llm import queries
+from chartprep.llm import additive_model, queries
 from chartprep.llm.additive_model import fit_additive_model
 from chartprep.llm.quality_model import fit_quality_model, load_model, quality_features, save_model, score_quality
-from chartprep.llm.quality_rules import beta_prior, drop_low_quality, judge_documents
+from chartprep.llm.quality_rules import beta_prior, drop_low_quality, host_of, judge_documents
 from chartprep.sources.tables import read_source
 from tests.llm.corpora import counted, prose, stored, texts_in_order
 
@@ -47,6 +52,50 @@ def test_a_bad_host_loses_its_good_page_but_a_small_host_has_the_benefit_of_the_
     assert drop_low_quality(docs, source="host").count() == 74
 
 
+def test_hosts_are_rolled_up_to_their_domain(table):
+    domains = {
+        "a.spam.com": "spam.com",
+        "spam.com/page1": "spam.com",
+        "https://spam.com/a b": "spam.com",
+        " HTTP://ada:x@WWW.b.Spam.com.:8080?q=a.b ": "spam.com",
+        "//news.example.co.uk/a": "example.co.uk",
+        "https://www.ada.github.io": "ada.github.io",
+        "http://192.0.2.1:80/": "192.0.2.1",
+        "http://[2001:db8::1]/": "[2001:db8::1]",
+        "src7": "src7",
+        "Books vol. 2": "books vol. 2",
+        " ": None,
+        None: None,
+    }
+    assert dict(table("source STRING", *zip(domains)).select("source", host_of(F.col("source"))).collect()) == domains
+
+
+def test_verdicts_equal_plain_python_when_hosts_differ(table):
+    chance, rows = random.Random(0), []
+    junk = ["buy now", "a b c d e " * 8, "BUY THIS NOW SAYS THE BIG LOUD SIGN OVER THERE", prose(0, 30) + " #" * 9]
+    for host in range(40):
+        rate = chance.betavariate(0.6, 0.8)
+        for page in range(chance.choice([1, 3, 10, 60])):
+            fails = chance.random() < rate
+            text = chance.choice(junk) if fails else prose(page, 30)
+            rows.append((len(rows), text, f"https://p{page}.site{host}.example/{page}", host, fails))
+    sizes, failures = Counter(row[3] for row in rows), Counter(row[3] for row in rows if row[4])
+    rates = [failures[host] / size for host, size in sizes.items()]
+    mean, by_chance = statistics.mean(rates), statistics.mean(1 / size for size in sizes.values())
+    weight = max((1 - by_chance) / (statistics.variance(rates) / (mean * (1 - mean)) - by_chance) - 1, 2)
+
+    def is_blocked(host):
+        alpha, beta = mean * weight + failures[host], (1 - mean) * weight + sizes[host] - failures[host]
+        deviation = math.sqrt(alpha * beta / (alpha + beta + 1)) / (alpha + beta)
+        return min(alpha / (alpha + beta) - 2 * deviation, failures[host] / sizes[host]) > 0.6
+
+    expected = [(doc_id, is_blocked(host), not fails and not is_blocked(host)) for doc_id, *_, host, fails in rows]
+    docs = table("doc_id BIGINT, text STRING, source STRING", *rows)
+    assert counted(judge_documents(docs), "doc_id", "host_blocked", "kept") == Counter(expected)
+    assert counted(drop_low_quality(docs)) == Counter(rows[doc_id][:3] for doc_id, _, kept in expected if kept)
+    assert any(is_blocked(host) and not fails for *_, host, fails in rows)
+
+
 def test_the_prior_recovers_the_spread_of_hosts_despite_a_huge_one(table):
     chance = np.random.default_rng(0)
     sizes = chance.integers(2, 60, 4_000)
@@ -66,6 +115,41 @@ def test_pair_tables_learn_what_no_single_feature_shows():
     assert accuracy(without) < 0.6 and accuracy(paired) > 0.93 and paired.terms[-1].features == (1, 3)
 
 
+def test_trees_equal_trying_every_cut():
+    def best_of(sums, partitions):
+        """The leaves of the partition that gains most, each as a mask and a value."""
+        trees = [[(leaf, sums[0][leaf].sum() / (sums[1][leaf].sum() + 1)) for leaf in leaves] for leaves in partitions]
+        return max(trees, key=lambda tree: sum(sums[0][leaf].sum() * value for leaf, value in tree))
+
+    def halves(sums, within):
+        cuts = [np.arange(len(within)) < cut for cut in np.flatnonzero(within)[1:]]
+        return best_of(sums, [(within & below, within & ~below) for below in cuts] or [(within,)])
+
+    chance = np.random.default_rng(0)
+    for _ in range(50):
+        line, grid = (np.array([chance.normal(size=shape), chance.random(shape)]) for shape in (9, (4, 5)))
+        leaves = [leaf for side, _ in halves(line, np.ones(9, bool)) for leaf in halves(line, side)]
+        assert additive_model._line_tree(line) == pytest.approx(sum(leaf * value for leaf, value in leaves))
+        rows, columns = np.indices((4, 5))
+        corners = list(product([False, True], repeat=2))
+        crosses = [[((rows > i) == a) & ((columns > j) == b) for a, b in corners] for i, j in np.ndindex(4, 5)]
+        expected = sum(leaf * value for leaf, value in best_of(grid, crosses))
+        assert additive_model._quadrant_tree(grid) == pytest.approx(expected)
+
+
+def test_scores_equal_a_plain_sum_of_table_entries_despite_clashing_columns(spark, tiny_dir):
+    features = quality_features(read_source(spark, tiny_dir, "documents")).selectExpr("*", "9 AS target", "9 AS score")
+    model = fit_quality_model(features, read_source(spark, tiny_dir, "labels"))
+
+    def entry(term, values):
+        bins = [sum(edge < values[at] for edge in edges) for at, edges in zip(term.features, term.edges, strict=True)]
+        return term.table[tuple(bins)]
+
+    sums = {row.doc_id: sum(entry(term, row.features) for term in model.terms) for row in features.collect()}
+    expected = {doc_id: 1 / (1 + math.exp(-model.intercept - total)) for doc_id, total in sums.items()}
+    assert dict(score_quality(features, model).collect()) == pytest.approx(expected)
+
+
 def test_held_out_documents_are_classified_well(spark, data_dir):
     rows = {row.doc_id: row for row in queries.quality_scores(spark, data_dir).collect()}
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows.values())
