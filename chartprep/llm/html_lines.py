@@ -16,7 +16,9 @@ _MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_SENTENCE_END = re.compile(r"""\w[.!?…。！？]["')”’»]*\Z""")
+_RUNNING_CHARS = 80
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset(
@@ -28,12 +30,17 @@ _SELF_ENDING = frozenset("a dd dt li option td th".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
-# Words in a class, id or role that mark the furniture of a page, its main area, and an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead
-    menu meta modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role that mark the furniture of a page, its main area, and an article. The everyday ones
+# often mean something else, as in ``side-effects`` and ``share-price``.
+ADVERT_WORDS = frozenset("advert advertisement advertising adverts sponsored".split())
+EVERYDAY_WORDS = frozenset(
+    """alert banner complementary consent dialog foot header menu meta modal notice reply share sharing side social
+    widget""".split()
+)
+_FURNITURE_WORDS = (ADVERT_WORDS | EVERYDAY_WORDS).union(
+    """ad ads adsbygoogle breadcrumb breadcrumbs byline comment comments contentinfo cookie cookies copyright disqus
+    footer gdpr masthead nav navbar navigation newsletter pagination popup promo related replies sidebar signup sponsor
+    subscribe toolbar topbar""".split()
 )
 _AREA_WORDS = frozenset(["content", "main"])
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
@@ -47,12 +54,15 @@ _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 class Element:
     """An element, what its name and attributes suggest, and the range of lines in it. An article is also content.
 
-    ``signs`` are the words that make it furniture. ``outer`` is the nearest furniture or content around it.
+    ``signs`` are the words that make it furniture. It ``is_doubtful`` if they only qualify some other word, as in
+    ``side-effects`` but not in ``cookie-notice``. ``outer`` is the nearest furniture or content around it.
     """
 
     name: str
     classes: str
+    anchor: str
     signs: frozenset[str]
+    is_doubtful: bool
     is_content: bool
     is_article: bool
     outer: "Element | None"
@@ -76,11 +86,15 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block of text. ``rank`` is 1 to 6 for a heading, whose ``parent`` is the element that it heads, and else 0."""
+    """A block of text. ``rank`` is 1 to 6 for a heading, whose ``parent`` is the element that it heads, and else 0.
+
+    A sentence is never ``mostly_links``, however many it has. An ``item`` lies in a list or a table.
+    """
 
     text: str
     n_links: int
     is_mostly_links: bool
+    is_item: bool
     rank: int
     parent: Element | None
     area: Element | None
@@ -89,14 +103,30 @@ class Line(NamedTuple):
     def is_title(self) -> bool:
         return self.rank == 1
 
+    @property
+    def is_running_text(self) -> bool:
+        is_long = len(self.text) >= _RUNNING_CHARS
+        return not (self.is_mostly_links or self.rank) and (is_long or _SENTENCE_END.search(self.text) is not None)
+
+
+def name_words(label: str) -> list[str]:
+    """The words of a class, an id or a heading, in lower case."""
+    return [word.lower() for word in _NAME_WORD.findall(label)]
+
 
 @lru_cache(maxsize=1024)
-def _hints(name: str, labels: str, is_unseen: bool) -> tuple[frozenset[str], bool, bool]:
+def _hints(name: str, labels: str, is_unseen: bool) -> tuple[frozenset[str], bool, bool, bool]:
     labels = "" if name in ("html", "body", "main") else _ASIDE_REMARK.sub("", labels)
-    words = {name, *map(str.lower, _NAME_WORD.findall(labels))}
+    words = {name, *name_words(labels)}
     if signs := frozenset(["hidden"]) if is_unseen else _FURNITURE_WORDS & words | _FURNITURE_TAGS & {name}:
-        return signs, False, False
-    return signs, bool(words & (_AREA_WORDS | _ARTICLE_WORDS)), bool(words & _ARTICLE_WORDS)
+        nouns = {name, "hidden", *[word for label in labels.split() for word in name_words(label)[-1:]]}
+        return signs, signs.isdisjoint(nouns), False, False
+    return signs, False, bool(words & (_AREA_WORDS | _ARTICLE_WORDS)), bool(words & _ARTICLE_WORDS)
+
+
+def _is_muted(inline: Element) -> bool:
+    """Whether an element within a line is left out. That may tear a sentence, so it must be beyond doubt."""
+    return inline.name in _FURNITURE_TAGS or not (inline.is_doubtful or inline.signs <= EVERYDAY_WORDS)
 
 
 def _element(name: str, values: dict[str, str], outer: Element | None, first: int) -> Element:
@@ -104,7 +134,7 @@ def _element(name: str, values: dict[str, str], outer: Element | None, first: in
     keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role", "itemprop")
     labels = " ".join([values[key] for key in keys if key in values])
     is_unseen = "hidden" in values or _UNSEEN.search(values.get("style", "")) is not None
-    return Element(name, values.get("class", ""), *_hints(name, labels, is_unseen), outer, first)
+    return Element(name, values.get("class", ""), values.get("id", ""), *_hints(name, labels, is_unseen), outer, first)
 
 
 class Page:
@@ -114,7 +144,7 @@ class Page:
         self.lines: list[Line] = []
         self.elements: list[Element] = []
         self._open, self._open_names = [], Counter()
-        self._parts, self._link_parts = [], []
+        self._parts, self._link_parts, self._plain_parts = [], [], []
         self._muted = done = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[done : markup.start()])
@@ -133,17 +163,19 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._muted:
-            self._parts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
-            if self._open_names["a"]:
-                self._link_parts.append(self._parts[-1])
+            # Eight digits are already beyond Unicode, and ``unescape`` refuses a number with thousands of them.
+            self._parts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
+            (self._link_parts if self._open_names["a"] else self._plain_parts).append(self._parts[-1])
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             is_mostly_links = len(" ".join(" ".join(self._link_parts).split())) > 0.6 * len(text)
+            is_mostly_links = is_mostly_links and not _SENTENCE_END.search("".join("".join(self._plain_parts).split()))
+            is_item = any(self._open_names.get(name) for name in ("li", "dd", "dt", "table"))
             rank = next((rank for rank, name in enumerate(_HEADINGS, 1) if self._open_names.get(name)), 0)
             parent = self._open[-2] if rank and len(self._open) > 1 else None
-            self.lines.append(Line(text, len(self._link_parts), is_mostly_links, rank, parent, self._area()))
-        self._parts, self._link_parts = [], []
+            self.lines.append(Line(text, len(self._link_parts), is_mostly_links, is_item, rank, parent, self._area()))
+        self._parts, self._link_parts, self._plain_parts = [], [], []
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
@@ -165,7 +197,7 @@ class Page:
         if name in _BLOCKS:
             self.elements.append(element)
         else:
-            self._muted += element.is_furniture
+            self._muted += _is_muted(element)
 
     def _close(self, name: str) -> None:
         """Close the innermost element of that name, and all that were left open within it."""
@@ -174,7 +206,7 @@ class Page:
         while self._open_names[name]:
             element = self._open.pop()
             self._open_names[element.name] -= 1
-            self._muted -= element.is_furniture and element.name not in _BLOCKS
+            self._muted -= element.name not in _BLOCKS and _is_muted(element)
             element.stop = len(self.lines)
             if element.name == name:
                 break

@@ -1,8 +1,12 @@
 """Extract the main text of web pages by the distribution of text over line blocks.
 
-Without its markup, a page is a list of lines, blank wherever a menu, an advert or the edge of a column stood. A block
-is a window of a few lines, and its size is the length of their text. Sliding down the page, the size surges where
-running text begins and dives to zero where it ends. The heaviest stretch between a surge and a dive is the article.
+Without its markup, a page is a list of lines with blank ones between them: one where a paragraph ended, two where a
+box was taken out or a section ended, and three at the edge of a column. A block is a window of a few lines, and its
+size is the length of their text. Sliding down the page, the size surges where running text begins, and dives to zero
+where a whole window is blank. The heaviest stretch between a surge and a dive is the article.
+
+Tags and class names do not pick the article. They say what to strip along with the markup and how wide the gaps are,
+and they make a stretch in marked content weigh more.
 """
 
 import re
@@ -16,14 +20,18 @@ from pyspark.sql import DataFrame
 
 from chartprep.llm.batches import over_texts, strings
 from chartprep.llm.corpus import isolated, whole_text
-from chartprep.llm.html_lines import Element, Page
+from chartprep.llm.html_lines import ADVERT_WORDS, EVERYDAY_WORDS, Element, Page, name_words
 
+# Blank lines between two blocks of text, two sections of an article, and two columns.
+_BLOCK_GAP, _SECTION_GAP, _COLUMN_GAP = 1, 2, 3
 _MENU_LINKS = 3
 # Signs of furniture that the frame of a whole page may bear as well, as in ``content-sidebar-wrap``.
 _LAYOUT_SIGNS = frozenset("form header menu nav side sidebar widget".split())
 # Parts of an article that often have a box of their own.
 _EXHIBITS = frozenset("blockquote figure pre table".split())
-# Headings of the boxes that follow an article.
+_TABLE_PARTS = frozenset("caption table td th tr".split())
+# Headings of the boxes that follow an article. One may count the comments and quote the title: 3 thoughts on "Title".
+_COUNT_ON_TITLE = re.compile(r"""(?i)(?:\d+|one) \w+ (?:on|to) ["“]?(.*?)["”]?""")
 _AFTERWORD = re.compile(r"(?i)(\d+ |reader )?(comments|replies|related (articles|posts|stories))( \(\d+\))?:?")
 
 
@@ -60,48 +68,47 @@ def _frames(page: Page) -> set[Element]:
     return frames.union(best.surroundings()) if best else frames
 
 
-def _afterwords(page: Page) -> Iterator[bool]:
+def _afterword_headings(page: Page) -> list[bool]:
+    """Whether each line announces comments or further reading."""
+    titles = {line.text for line in page.lines if line.is_title}
+
+    def announces(text: str) -> bool:
+        counted = _COUNT_ON_TITLE.fullmatch(text)
+        return bool(_AFTERWORD.fullmatch(text) or (counted and counted[1] in titles))
+
+    return [not line.is_mostly_links and announces(line.text) for line in page.lines]
+
+
+def _afterwords(page: Page, announces: list[bool]) -> Iterator[bool]:
     """Whether each line stands under a heading such as "Comments", before the next heading of that rank."""
     rank = stop = 0
     for number, line in enumerate(page.lines):
         if line.rank and (number >= stop or line.rank <= rank):
             rank, stop = line.rank, 0
-            if not line.is_title and not line.is_mostly_links and _AFTERWORD.fullmatch(line.text):
+            if announces[number] and not line.is_title:
                 stop = line.parent.stop if line.parent else len(page.lines)
         yield number < stop
 
 
-def _blanked(page: Page, marked: list[bool], in_article: list[bool]) -> list[bool]:
-    """Whether each line is furniture or a menu. A title in marked content is neither, nor are an article's headings."""
-    chars = list(accumulate((len(line.text) for line in page.lines), initial=0))
-    titles = list(accumulate((line.is_title for line in page.lines), initial=0))
+class _Tally:
+    """Says at once how many of an element's lines have some property."""
 
-    def is_furniture(element: Element) -> bool:
-        if titles[element.stop] > titles[element.first] and element.name not in ("header", "nav", "aside", "footer"):
-            wraps_page = 2 * (chars[element.stop] - chars[element.first]) > chars[-1]
-            return element.is_furniture and not wraps_page
-        if element.is_furniture or element.stop - element.first < 2:
-            return element.is_furniture
-        heading = page.lines[element.first]
-        return not heading.is_mostly_links and _AFTERWORD.fullmatch(heading.text) is not None
+    def __init__(self, per_line: Iterable[bool]):
+        self._before = list(accumulate(per_line, initial=0))
 
-    furniture = set(filter(is_furniture, page.elements)) - _frames(page)
-    headers = {element for element in furniture if element.signs == {"header"}}
-    places = zip(page.lines, _within(page, furniture - headers), _afterwords(page), _within(page, headers), strict=True)
-    blank = [
-        in_box or in_afterword or (in_header and not (line.rank and in_article[number]))
-        for number, (line, in_box, in_afterword, in_header) in enumerate(places)
-    ]
-    for is_links, numbered in groupby(enumerate(page.lines), lambda numbered: numbered[1].is_mostly_links):
-        numbers, lines = zip(*numbered, strict=True)
-        if is_links and sum(line.n_links for line in lines) >= _MENU_LINKS:
-            blank[numbers[0] : numbers[-1] + 1] = [True] * len(numbers)
-    return [blank[number] and not (line.is_title and marked[number]) for number, line in enumerate(page.lines)]
+    def __call__(self, element: Element) -> int:
+        return self._before[element.stop] - self._before[element.first]
 
 
-def _columns(page: Page) -> list[Element | None]:
-    """The column of each line: the article that it is in, or else the innermost container of several lines."""
+def _columns(page: Page) -> tuple[list[Element | None], set[Element]]:
+    """The column of each line, and those columns that are bodies: marked content, or the container of a title.
+
+    A column is the innermost container of several lines. The containers within a body are only its sections, except
+    for an article. Where the body has the title, that takes an ``article`` tag.
+    """
     exhibits = {(element.first, element.stop) for element in page.elements if element.name in _EXHIBITS}
+    titled = {line.parent for line in page.lines if line.is_title}
+    titled |= {line.area for line in page.lines if line.is_title and line.area and line.area.is_content}
 
     def is_container(element: Element) -> bool:
         if element.is_content:
@@ -110,25 +117,107 @@ def _columns(page: Page) -> list[Element | None]:
             return False
         return element.name in ("div", "td") and element.stop - element.first > 1 and not element.is_furniture
 
+    def opens_column(element: Element, within: Element | None) -> bool:
+        if element.name in ("article", "main") or within not in bodies:
+            return True
+        if not within.is_content:
+            return element.is_content or element in titled
+        return element.is_article and not within.is_article and within not in titled
+
     containers = list(filter(is_container, reversed(page.elements)))
+    bodies = {element for element in containers if element.is_content or element in titled}
     columns, around = [], []
     for number in range(len(page.lines)):
         while around and around[-1].stop <= number:
             around.pop()
         while containers and containers[-1].first <= number:
             element = containers.pop()
-            if element.stop > number and (element.name == "article" or not (around and around[-1].is_article)):
+            if element.stop > number and opens_column(element, around[-1] if around else None):
                 around.append(element)
         columns.append(around[-1] if around else None)
-    return columns
+    return columns, bodies
+
+
+def _furniture(page: Page, in_body: list[bool], announces: list[bool]) -> set[Element]:
+    """The boxes to strip. A word in a class or an id is not enough where the box holds an article's running text."""
+    running, titles = _Tally(line.is_running_text for line in page.lines), _Tally(line.is_title for line in page.lines)
+    menus = _Tally(line.is_mostly_links for line in page.lines)
+    boxed = _within(page, (element for element in page.elements if element.signs - {"header"}))
+    has_open_title = any(line.is_title and not boxed[number] for number, line in enumerate(page.lines))
+
+    def is_part_of_article(box: Element) -> bool:
+        heading = page.lines[box.first]
+        is_named_after_heading = heading.rank and box.anchor and name_words(box.anchor) == name_words(heading.text)
+        if not box.signs <= EVERYDAY_WORDS:
+            return bool(is_named_after_heading and box.is_doubtful and running(box) > menus(box))
+        if is_named_after_heading or box.name in _TABLE_PARTS or (box.is_doubtful and box.name == "section"):
+            return True
+        return running(box) > 0 if box.signs <= _LAYOUT_SIGNS else box.is_doubtful and running(box) > menus(box)
+
+    def is_furniture(box: Element) -> bool:
+        if box.stop - box.first > 1 and announces[box.first] and (box.is_furniture or not titles(box)):
+            return True
+        if not box.is_furniture or box.name in box.signs - {"form"} or "hidden" in box.signs:
+            return box.is_furniture
+        if titles(box) and running(box) and not has_open_title:
+            return False
+        return not (in_body[box.first] and is_part_of_article(box))
+
+    return {box for box in page.elements if box.stop > box.first and is_furniture(box)} - _frames(page)
+
+
+def _stripped(page: Page, in_body: list[bool]) -> list[bool]:
+    """Whether each line is furniture or a menu. An article's title is neither, nor are the headings in its headers."""
+    announces = _afterword_headings(page)
+    furniture = _furniture(page, in_body, announces)
+    headers = {element for element in furniture if element.signs == {"header"}}
+    places = _within(page, furniture - headers), _afterwords(page, announces), _within(page, headers)
+    stripped = [
+        in_box
+        or in_afterword
+        or (in_header and not (line.rank and is_inside))
+        or (not (line.rank or line.is_item) and line.text.strip("-–—:[] ").lower() in ADVERT_WORDS)
+        for line, is_inside, in_box, in_afterword, in_header in zip(page.lines, in_body, *places, strict=True)
+    ]
+    for is_links, numbered in groupby(enumerate(page.lines), lambda numbered: numbered[1].is_mostly_links):
+        numbers, lines = zip(*numbered, strict=True)
+        if is_links and sum(line.n_links for line in lines) >= _MENU_LINKS:
+            stripped[numbers[0] : numbers[-1] + 1] = [True] * len(numbers)
+    return [stripped[number] and not (line.is_title and in_body[number]) for number, line in enumerate(page.lines)]
+
+
+def _laid_out(page: Page, columns: list[Element | None], bodies: set[Element]) -> list[int | None]:
+    """The page without its markup: the number of each line that is left, and None for each blank line."""
+    articles = _Tally(bool(column and column.is_article) for column in columns)
+    in_body = [column in bodies and (column.is_article or not articles(column)) for column in columns]
+    rows = []
+    for number, is_stripped in enumerate(_stripped(page, in_body)):
+        if is_stripped:
+            continue
+        before = rows[-1] if rows else number - 1
+        follows_title = page.lines[before].is_title and not page.lines[number].is_title
+        if follows_title and not page.lines[before].is_mostly_links and number - before <= _COLUMN_GAP:
+            gap = _BLOCK_GAP
+        elif columns[number] is not columns[before]:
+            gap = _COLUMN_GAP
+        elif number - before > 1:
+            gap = _SECTION_GAP if in_body[number] else max(_SECTION_GAP, number - before - 1)
+        else:
+            gap = _SECTION_GAP if page.lines[number].rank else _BLOCK_GAP
+        rows += [*[None] * gap, number]
+    return rows
+
+
+def block_sizes(sizes: list[int], window: int) -> list[int]:
+    """The size of the block that starts at each line, and a last one of 0."""
+    totals = list(accumulate(sizes, initial=0))
+    return [totals[min(number + window, len(sizes))] - total for number, total in enumerate(totals)]
 
 
 def stretches(sizes: list[int], window: int, surge: int) -> Iterator[range]:
     """The ranges of lines from the foot of each rise that reaches ``surge`` to the dive that follows it."""
-    totals = list(accumulate([*sizes, *[0] * window], initial=0))
     foot, has_surged = 0, False
-    for number in range(len(sizes) + 1):
-        block = totals[number + window] - totals[number]
+    for number, block in enumerate(block_sizes(sizes, window)):
         if block:
             has_surged = has_surged or block >= surge
         else:
@@ -140,30 +229,24 @@ def stretches(sizes: list[int], window: int, surge: int) -> Iterator[range]:
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The article of one page."""
     page = Page(html)
-    lines, columns = page.lines, _columns(page)
+    lines, (columns, bodies) = page.lines, _columns(page)
+    rows = _laid_out(page, columns, bodies)
+    # A link is no running text, but it is no gap either.
+    size = [1 if line.is_mostly_links else len(line.text) for line in lines]
+    sizes = [0 if number is None else size[number] for number in rows]
+    in_content = _within(page, (element for element in page.elements if element.is_content))
     in_article = [column is not None and column.is_article for column in columns]
-    marked = [column is not None and column.is_content for column in columns]
-    blank = _blanked(page, marked, in_article)
-    size = [0 if blank[number] or line.is_mostly_links else len(line.text) for number, line in enumerate(lines)]
-    if not any(size):
-        return ""
-
-    # A new column starts after a whole window of blanks, unless it follows its title. Marked content has no dives.
-    numbers, sizes, after_title = [], [], False
-    for number, column in enumerate(columns):
-        if number and column is not columns[number - 1] and (lines[number].is_title or not after_title):
-            numbers += [None] * window
-            sizes += [0] * window
-        numbers.append(None if blank[number] else number)
-        sizes.append(max(size[number], marked[number]))
-        after_title = lines[number].is_title and size[number]
-
-    # A short article still has to surge, so the threshold sinks to the longest line of the marked content.
-    longest = max((marked[number], size[number]) for number in range(len(lines)) if size[number])[1]
-    found = [numbers[each.start : each.stop] for each in stretches(sizes, window, min(surge, longest))]
-    found = [kept for each in found if (kept := [number for number in each if number is not None])]
 
-    in_content = _within(page, (element for element in page.elements if element.is_content))
+    # A short article still has to surge, so the threshold sinks to the highest block, that of marked content first.
+    peaks = [
+        (in_content[number], block)
+        for number, block in zip(rows, block_sizes(sizes, window), strict=False)
+        if number is not None and not lines[number].is_mostly_links
+    ]
+    if not peaks:
+        return ""
+    ranges = stretches(sizes, window, min(surge, max(peaks)[1]))
+    found = [[number for number in rows[each.start : each.stop] if number is not None] for each in ranges]
 
     def weight(stretch: list[int]) -> tuple[bool, int]:
         has_title = any(lines[number].is_title for number in stretch)
@@ -172,9 +255,9 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
 
     def home(stretch: list[int]) -> object:
         column = columns[max(stretch, key=size.__getitem__)]
-        return column and (column.classes or id(column))
+        return column and (column.classes or (column not in bodies and lines[column.first].rank) or column)
 
-    # After an inset, the article goes on in the same column, or in one of the same class.
+    # After a dive, the article may surge again: in the same column, or in one with the same class or rank of heading.
     article = home(max(found, key=weight))
     return " ".join(lines[number].text for stretch in found if home(stretch) == article for number in stretch)
 
