@@ -1,17 +1,17 @@
 """Find the documents that hold a benchmark item, copied or with other names, numbers and units.
 
 Windows of tokens, word for word and as templates, are joined by hash to those of the benchmark. Matches that follow
-each other form a passage. A passage that matches only as a template must also fill the slots consistently: what was
-one name or number in the item is one name or number in the document, and the other way round. An item that is shorter
-than a window is matched whole, by a window of its own width.
+each other in both texts form a passage. A passage that matches only as a template must also fill the slots
+consistently: what was one name or number in the item is one name or number in the document, and the other way round.
+An item that is shorter than a window is matched whole, by a window of its own width.
 
 A Bloom filter of bounded size lets through only the few windows that may match, so hardly anything is shuffled. A
-window that many items share is first joined once, for the shortest of them, so a common phrase cannot multiply rows.
-That may be the wrong item. So a passage that matches at length through shared windows, and is not yet shown to leak,
-is compared with each item that has them. Items that differ only in their values have one ``form``, and count as one.
+common phrase cannot multiply rows. Word for word, a window is joined once, for the shortest item that has it. As a
+template, it leads to the few contexts that ``passages`` makes of all such items.
 """
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -19,33 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartprep.llm.batches import over_texts
+from chartprep.llm import passages
+from chartprep.llm.batches import arrow_function, over_texts
 from chartprep.llm.corpus import isolated, row_key, whole_text
-from chartprep.llm.templates import View, forms, views
+from chartprep.llm.passages import LeakRules
+from chartprep.llm.templates import View, views
 from chartprep.sources.scratch import materialize
 
 _MAX_FILTER_BITS, _BITS_PER_WINDOW = 2**27, 64
 _PROBE_SHIFTS = (0, 18, 36)
-_WINDOW = pa.struct(
-    dict.fromkeys(("hash", "start", "stop", "width", "text_length"), pa.int64()) | {"slots": pa.list_(pa.int64())}
+_NUMBER, _NUMBERS = pa.int64(), pa.list_(pa.int64())
+_WINDOW = pa.struct({"start": _NUMBER, "hash": _NUMBER, "slot_mask": _NUMBER, "slots": _NUMBERS})
+_SIZED_WINDOW = pa.struct([*_WINDOW, ("width", _NUMBER)])
+_VIEW = pa.struct({"length": _NUMBER, "windows": pa.list_(_SIZED_WINDOW)})
+_VIEWS = pa.struct({"literal": _VIEW, "template": _VIEW})
+_CONTEXT = pa.struct(
+    {"context": _NUMBER, "width": _NUMBER, "needed": _NUMBER, "anchors": _NUMBERS, "windows": pa.list_(_WINDOW)}
 )
+_VERDICT = pa.struct({"matched": _NUMBER, "is_copy": pa.bool_()})
 
-
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a leak.
-
-    A passage needs ``min_tokens`` tokens in matching windows, or all of a shorter item. Items of under ``min_item``
-    tokens could be anybody's words, and match nothing; in the length of a template, a slot counts as one token.
-    ``min_consistency`` is the number of distinct slot values on the poorer side over the number of distinct pairs of
-    them; below 1, it forgives numbers that are equal by chance.
-    """
-
-    window: int = 8
-    min_tokens: int = 13
-    min_item: int = 5
-    max_gap: int = 8
-    min_consistency: float = 0.8
+logger = logging.getLogger(__name__)
 
 
 def _may_match(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
@@ -58,129 +51,172 @@ def _may_match(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return indexes
 
 
-def _view_windows(view: View, width: int, slot_range: range, bloom: np.ndarray | None) -> tuple[np.ndarray, pa.Array]:
-    """The windows that lie within a text, pass the filter and have so many slots, and the text of each."""
-    hashes, slots = view.hashes(width), np.flatnonzero(view.is_slot)
+def _of_width(view: View, width: int, bloom: np.ndarray | None, rules: LeakRules) -> tuple[np.ndarray, pa.Array]:
+    """The windows that lie within a text and pass the filter, and the text of each."""
+    hashes = view.hashes(width)
     starts = np.arange(len(hashes)) if bloom is None else _may_match(hashes, bloom)
     owner = np.searchsorted(view.offsets, starts, "right") - 1
-    first_slot, stop_slot = np.searchsorted(slots, [starts, starts + width])
-    wanted = (starts + width <= view.offsets[owner + 1]) & np.isin(stop_slot - first_slot, slot_range)
-    starts, owner, first_slot, counts = (each[wanted] for each in (starts, owner, first_slot, stop_slot - first_slot))
-    edges = np.cumulative_sum(counts, include_initial=True)
-    values = view.values[slots[np.repeat(first_slot - edges[:-1], counts) + np.arange(edges[-1])]]
+    places = starts[:, None] + np.arange(width)
+    is_slot = view.is_slot(places)
+    # A template as short as "who is NAME" tells something only where it stands for as many tokens as an item must have.
+    is_long = view.places[starts + width] - view.places[starts] >= min(rules.min_item, rules.window)
+    wanted = (starts + width <= view.offsets[owner + 1]) & (is_long | ((~is_slot).sum(axis=1) > rules.min_words))
+    starts, owner, places, is_slot = (each[wanted] for each in (starts, owner, places, is_slot))
+    slot_bounds = np.cumulative_sum(is_slot.sum(axis=1), include_initial=True)
     columns = [
+        starts - view.offsets[owner],
         hashes[starts].view(np.int64),
-        *(view.places[[starts, starts + width]] - view.places[view.offsets[owner]]),
+        is_slot @ (1 << np.arange(width)),
+        pa.ListArray.from_arrays(slot_bounds, view.values[places[is_slot]].view(np.int64)),
         np.full(len(starts), width, np.int64),
-        np.diff(view.offsets)[owner],
-        pa.ListArray.from_arrays(edges, values.view(np.int64)),
     ]
-    return owner, pa.StructArray.from_arrays(columns, fields=list(_WINDOW))
+    return owner, pa.StructArray.from_arrays(columns, fields=list(_SIZED_WINDOW))
 
 
-def _windows(widths: list[int], bloom: np.ndarray | None, texts: pa.Array) -> pa.Array:
-    """Each text's literal and template windows of all the widths. A template window without slots is a literal one."""
-    literal, template = views(texts)
-    found = [_view_windows(literal, width, range(1), bloom) for width in widths]
-    found += [_view_windows(template, width, range(1, width + 1), bloom) for width in widths]
-    owner = np.concatenate([owner for owner, _ in found])
-    windows = pa.concat_arrays([windows for _, windows in found]).take(np.argsort(owner, kind="stable"))
-    return pa.ListArray.from_arrays(np.searchsorted(np.sort(owner), np.arange(len(texts) + 1)), windows)
+def _windows(widths: Sequence[Sequence[int]], bloom: np.ndarray | None, rules: LeakRules, texts: pa.Array) -> pa.Array:
+    """Each text's length and windows, word for word and as a template. Each of these views has its own widths."""
 
+    def of_view(view: View, own_widths: Sequence[int]) -> pa.Array:
+        owners, windows = zip(*[_of_width(view, width, bloom, rules) for width in own_widths], strict=True)
+        owner = np.concatenate(owners)
+        in_order = pa.concat_arrays(windows).take(np.argsort(owner, kind="stable"))
+        by_text = pa.ListArray.from_arrays(np.searchsorted(np.sort(owner), np.arange(len(texts) + 1)), in_order)
+        return pa.StructArray.from_arrays([np.diff(view.offsets), by_text], fields=list(_VIEW))
 
-def _benchmark_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """For each ``hash`` and ``form``, the shortest ``item`` with them, and the values in the slots of that window.
+    return pa.StructArray.from_arrays(list(map(of_view, views(texts), widths)), fields=list(_VIEWS))
 
-    The values are null if the item has the window several times, filled in different ways.
-    """
-    widths = list(range(min(rules.min_item, rules.window), rules.window + 1))
-    rows = isolated(benchmark, "item_id", "text").select(
+
+def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each item's ``literal`` and ``template`` windows: those of full width, or else one that covers all of it."""
+    found = over_texts(partial(_windows, [range(1, rules.window + 1)] * 2, None, rules), _VIEWS, whole_text())
+    rows = isolated(benchmark, "item_id", "text").select("item_id", F.xxhash64("text").alias("item"), found.alias("of"))
+    return rows.selectExpr(
         "item_id",
-        F.xxhash64("text").alias("item_hash"),
-        over_texts(forms, pa.int64(), whole_text()).alias("form"),
-        F.inline(over_texts(partial(_windows, widths, None), pa.list_(_WINDOW), whole_text())),
+        "item",
+        "of.literal.length AS n_tokens",
+        "of.template.length AS n_symbols",
+        *[
+            f"filter(of.{view}.windows, each -> each.width = least({rules.window}, of.{view}.length)) AS {view}"
+            for view in _VIEWS.names
+        ],
     )
-    whole = rows.where(f"width = least({rules.window}, text_length)")
-    per_item = whole.groupBy("hash", "form", F.col("text_length").alias("item_length"), "item_id", "item_hash")
-    per_item = per_item.agg(F.expr("if(min(slots) = max(slots), min(slots), null) AS item_slots"))
-    shortest = F.min(F.struct("item_length", "item_id", "item_hash", "form", "item_slots"))
-    return materialize(per_item.groupBy("hash", "form").agg(shortest.alias("item")).drop("form"))
 
 
-def _bloom_filter(known: DataFrame, count: int) -> np.ndarray:
+def unsearchable_items(benchmark: DataFrame, rules: LeakRules | None = None) -> DataFrame:
+    """``item_id`` and ``n_tokens`` of each row that is too short to search for, null and empty texts included."""
+    rules = rules or LeakRules()
+    return _items(benchmark, rules).where(F.col("n_tokens") < rules.min_item).select("item_id", "n_tokens")
+
+
+def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
     """64-bit words, 16 MB at most. A fuller filter lets more windows through to the join, but never loses one."""
     size = min(1 << (_BITS_PER_WINDOW * (count + 1)).bit_length(), _MAX_FILTER_BITS)
     bits = F.array(*[F.shiftrightunsigned("hash", shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS])
-    words = known.select(F.explode(bits).alias("bit")).groupBy(F.expr("bit div 64"))
+    words = windows.select(F.explode(bits).alias("bit")).groupBy(F.expr("bit div 64"))
     places, values = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow().columns
     bloom = np.zeros(size // 64, np.int64)
     bloom[places.to_numpy()] = values.to_numpy()
     return bloom
 
 
-def _chained(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
-    """Chain each document's matching windows, and give each the number of its ``passage``.
-
-    The template of a short item is a passage ``alone``: its neighbours can neither spoil it nor pass by its length.
-    """
-    alone = F.expr(f"if(size(slots) > 0 AND item_length < {rules.window}, array(start, stop), array())")
-    in_order = Window.partitionBy("key", *within, "alone").orderBy("start", "stop", "hash")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = matches.withColumn("alone", alone).withColumns(
-        {
-            "reached": F.max("stop").over(before),
-            "copied_to": F.expr("max(if(size(slots) = 0, stop, null))").over(before),
-            "same_form": F.lag("form").over(in_order) == F.col("form"),
-        }
+def _scan(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Store the ``key`` of every row, with its ``literal`` and ``template`` windows that some item may have."""
+    count, *widths = items.agg(
+        F.expr("sum(size(literal) + size(template))"),
+        *[F.collect_set(F.least(length, F.lit(rules.window))) for length in ("n_tokens", "n_symbols")],
+    ).first()
+    bloom = _bloom_filter(items.select(F.inline(F.concat("literal", "template"))), count or 0)
+    search = partial(_windows, [own or [rules.window] for own in widths], bloom, rules)
+    found = docs.select(row_key().alias("key"), over_texts(search, _VIEWS, whole_text()).alias("of"))
+    return materialize(found.selectExpr("key", *[f"of.{view}.windows AS {view}" for view in _VIEWS.names]))
+
+
+def _copies(scanned: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The passages that match word for word. Windows chain if they overlap, or if one item goes on after an edit."""
+    listed = items.select("*", F.inline("literal")).withColumnRenamed("start", "item_start")
+    shortest = listed.groupBy("hash").agg(F.min(F.struct("n_tokens", "item_id", "item", "item_start")).alias("least"))
+    found = scanned.select("key", F.inline("literal")).selectExpr("key", "hash", "start", "start + width AS stop")
+    in_order = Window.partitionBy("key").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    item_before, start_before = (F.lag(name).over(in_order) for name in ("item", "item_start"))
+    advance = F.when(F.col("item") == item_before, F.col("item_start") - start_before)
+    goes_on = f"advance BETWEEN 1 AND {rules.window + rules.max_gap} AND start - reached <= {rules.max_gap}"
+    return (
+        found.join(materialize(shortest.select("hash", "least.*")), "hash")
+        .withColumns({"reached": reached, "advance": advance})
+        .withColumn("passage", F.expr(f"count_if(start >= reached AND ({goes_on}) IS NOT TRUE)").over(in_order))
+        .groupBy("key", "passage")
+        .agg(
+            F.expr("sum(greatest(stop - greatest(start, reached), 0)) AS matched"),
+            F.expr(f"least({rules.min_tokens}, min(n_tokens)) AS needed"),
+            F.collect_set("item_id").alias("item_ids"),
+        )
+        .where("matched >= needed")
+        .selectExpr("key", "item_ids", "matched", "true AS is_copy")
     )
-    opens = F.expr(f"start >= reached AND NOT (same_form AND start - reached <= {rules.max_gap})")
-    return placed.withColumn("passage", F.count_if(opens).over(in_order))
-
-
-def _passages(matches: DataFrame, rules: LeakRules, *within: str) -> DataFrame:
-    """The chains of matching windows that are long enough, and whether each ``is_leak``."""
-    pairs = "zip_with(item_slots, slots, (old, new) -> struct(xxhash64(form, old) old, xxhash64(form, new) new))"
-    passages = _chained(matches, rules, *within).groupBy("key", *within, "alone", "passage")
-    passages = passages.agg(
-        F.collect_set("item_id").alias("item_ids"),
-        F.expr("bool_or(is_shared) OR min(item_hash) != max(item_hash) AS is_shared"),
-        F.expr(f"least({rules.min_tokens}, min(item_length)) AS needed"),
-        F.expr(f"sum(least({rules.window}, greatest(stop - greatest(start, reached), 0))) AS matched"),
-        F.expr("sum(if(size(slots) = 0, greatest(stop - greatest(start, copied_to), 0), 0)) AS copied"),
-        F.expr(f"array_distinct(flatten(collect_set({pairs}))) AS pairs"),
+
+
+def _as_windows(windows: pa.StructArray) -> list[passages.Window]:
+    return list(map(passages.Window, *[windows.field(name).to_pylist() for name in _WINDOW.names]))
+
+
+def _contexts(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Store the distinct contexts of all items, each under the ``item_id`` of the shortest item that has it."""
+
+    def cut(counted: pa.Array, lengths: pa.Array) -> pa.Array:
+        found = [
+            list(passages.contexts(_as_windows(own.values), own.values.field("n_items").to_pylist(), length, rules))
+            for own, length in zip(counted, lengths.to_pylist(), strict=True)
+        ]
+        return pa.array(found, pa.list_(_CONTEXT))
+
+    distinct = items.groupBy("item", "n_symbols", "template").agg(F.min("item_id").alias("item_id"))
+    windows = distinct.select("item", "item_id", "n_symbols", F.inline("template"))
+    counted = windows.join(windows.groupBy("hash").agg(F.count_distinct("item").alias("n_items")), "hash")
+    per_item = counted.groupBy("item", "item_id", "n_symbols").agg(
+        F.sort_array(F.collect_list(F.struct(*_WINDOW.names, "n_items"))).alias("counted")
     )
-    one_to_one = F.least(F.size(F.array_distinct("pairs.old")), F.size(F.array_distinct("pairs.new")))
-    is_consistent = one_to_one >= rules.min_consistency * F.size("pairs")
-    long_enough = passages.where("greatest(matched, copied) >= needed")
-    return long_enough.withColumn("is_leak", F.expr("copied >= needed") | is_consistent)
+    parts = per_item.select("*", F.inline(arrow_function(cut, pa.list_(_CONTEXT))("counted", "n_symbols")))
+    shortest = F.min(F.struct("n_symbols", "item_id", *_CONTEXT.names[1:])).alias("least")
+    return materialize(parts.groupBy("context").agg(shortest).select("context", "least.*"))
+
+
+def _compared_windows(scanned: DataFrame, contexts: DataFrame) -> DataFrame:
+    """For each document and each context of which it has an anchor, all the windows that the two share."""
+    found = scanned.select("key", F.inline("template"))
+    anchors = contexts.select("context", F.explode("anchors").alias("hash"))
+    candidates = found.join(anchors, "hash").select("key", "context").distinct().join(contexts, "context")
+    wanted = candidates.select("key", "context", F.explode(F.array_distinct("windows.hash")).alias("hash"))
+    return wanted.join(found, ["key", "hash"])
+
+
+def _refills(scanned: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The largest passage, for each document and context, that matches as a template."""
 
+    def judge(found: pa.Array, known: pa.Array, widths: pa.Array, needed: pa.Array) -> pa.Array:
+        sides = [(_as_windows(own.values) for own in side) for side in (found, known)]
+        verdicts = map(partial(passages.largest_leak, rules=rules), *sides, widths.to_pylist(), needed.to_pylist())
+        return pa.array(list(verdicts), _VERDICT)
 
-def _leaked_passages(matches: DataFrame, by_form: DataFrame, rules: LeakRules) -> DataFrame:
-    """The leaks that the shortest item of each window shows, and those that only another item with it does."""
-    evident = materialize(_passages(matches, rules).where("is_leak"))
-    unproven = _chained(matches, rules).join(evident, ["key", "alone", "passage"], "left_anti")
-    unproven = materialize(unproven.select(matches.columns))
-    doubted = _passages(unproven.withColumn("form", F.lit(0)), rules).where("is_shared").select("key")
-    undecided = unproven.join(doubted, "key", "left_semi")
-    own = ["key", "hash", "start", "stop", "slots", "is_shared"]
-    with_every_form = undecided.select(own).join(by_form, "hash").select(*own, "item.*")
-    return evident.unionByName(_passages(with_every_form, rules, "form").where("is_leak").drop("form"))
+    contexts = _contexts(items, rules)
+    shared = _compared_windows(scanned, contexts).groupBy("key", "context")
+    pairs = shared.agg(F.collect_set(F.struct(*_WINDOW.names)).alias("found")).join(contexts, "context")
+    verdict = arrow_function(judge, _VERDICT)("found", "windows", "width", "needed")
+    judged = pairs.select("key", F.array_compact(F.array("item_id")).alias("item_ids"), F.inline(F.array(verdict)))
+    return judged.where("matched > 0")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """The ``key`` of every row, and the findings for each key that leaks. Reads the text once."""
-    by_form = _benchmark_windows(benchmark, rules)
-    known = by_form.groupBy("hash").agg(F.min("item").alias("item"), F.expr("count(*) > 1 AS is_shared"))
-    known = materialize(known.select("hash", "is_shared", "item.*"))
-    counts = dict(known.groupBy(F.least("item_length", F.lit(rules.window))).count().collect())
-    search = partial(_windows, sorted({*counts, rules.window}), _bloom_filter(known, sum(counts.values())))
-    windows = over_texts(search, pa.list_(_WINDOW), whole_text())
-    scanned = materialize(docs.select(row_key().alias("key"), windows.alias("windows")))
-    matches = materialize(scanned.select("key", F.inline("windows")).distinct().join(known, "hash"))
-    leaks = _leaked_passages(matches, by_form, rules).groupBy("key")
+    items, is_searchable = materialize(_items(benchmark, rules)), F.col("n_tokens") >= rules.min_item
+    if too_short := items.where(~is_searchable).count():
+        logger.warning("%d benchmark items are too short to search for; unsearchable_items lists them", too_short)
+    items = items.where(is_searchable)
+    scanned = _scan(docs, items, rules)
+    leaks = _copies(scanned, items, rules).unionByName(_refills(scanned, items, rules)).groupBy("key")
     return scanned.select("key"), leaks.agg(
-        F.expr("if(bool_or(copied >= needed), 'copy', 'template') AS match"),
-        F.expr("max(greatest(matched, copied)) AS matched_tokens"),
+        F.expr("if(bool_or(is_copy), 'copy', 'template') AS match"),
+        F.expr("max(matched) AS matched_tokens"),
         F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
     )
 
@@ -188,7 +224,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[Dat
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None = None) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, ``match`` (copy, template or null), ``matched_tokens``, ``item_ids``.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``matched_tokens`` is the size of the document's largest leak.
+    ``benchmark`` has ``item_id`` and ``text``. ``matched_tokens`` is the size of the document's largest leak. Items
+    that are too short to search for are counted in a warning, and listed by ``unsearchable_items``.
 
     Null and empty texts match nothing on either side; long ones are read whole. Rows that repeat, or whose ids are
     equal or null, are judged each by its own text. Of items that tie for a window the least id is named, and a null

@@ -7,7 +7,7 @@ penalties. The best start for a sequence is a minimum over a sliding window, so
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -30,8 +30,9 @@ _SENTENCE_END = re.compile(r"""(?:[.!?…。！？]["')\]”’»]*|\n)(?:</w>)?
 class PackingRules:
     """The length of a sequence, and what a cut costs in tokens of padding.
 
-    A sentence of over ``long_sentence`` tokens may be cut every ``forced_stride`` tokens. Cuts are optimal within a
-    stretch of whole documents, which closes at ``stretch_tokens`` or with its run of ``run_docs`` documents.
+    A sentence of over ``long_sentence`` tokens may be cut every ``forced_stride`` tokens. Cuts are optimal within each
+    run of ``run_docs`` documents. Runs are packed side by side, so each ends in one sequence that may be partly empty.
+    A run is worked through ``stretch_tokens`` at a time, which bounds memory and has no effect on the cuts.
     """
 
     length: int = 2048
@@ -39,43 +40,65 @@ class PackingRules:
     forced_penalty: int = 96
     long_sentence: int = 128
     forced_stride: int = 16
-    stretch_tokens: int = 2**22
+    stretch_tokens: int = 2**20
     run_docs: int = 1024
 
     def __post_init__(self):
-        if min(self.length, self.forced_stride) < 1 or min(self.sentence_penalty, self.forced_penalty) < 0:
-            raise ValueError("the length and the stride must be positive, and no penalty negative")
+        if min(self.length, self.forced_stride, self.stretch_tokens) < 1:
+            raise ValueError("the length, the stride and the stretch must be positive")
+        if min(self.sentence_penalty, self.forced_penalty) < 0:
+            raise ValueError("a penalty cannot be negative")
 
 
-def best_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
-    """The places, from 0 to the last one, at which to cut. No two neighbours may be over ``length`` apart.
+class CutSearch:
+    """Finds the best cuts among places that arrive in order, no two neighbours over ``length`` apart.
 
     The total of a place is the number of token slots before it plus the penalties paid. The tokens before it are
     fixed, so the least total is the least padding plus penalties.
     """
-    came_from = {}
-    starts = deque([(0, 0)])
-    for place, penalty in zip(places, penalties, strict=True):
-        while starts[0][1] < place - length:
-            starts.popleft()
-        total, came_from[place] = starts[0]
-        total += length + penalty
-        while starts[-1][0] >= total:
-            starts.pop()
-        starts.append((total, place))
-    cuts = [places[-1]]
-    while cuts[-1]:
-        cuts.append(came_from[cuts[-1]])
-    return cuts[::-1]
+
+    def __init__(self, length: int):
+        self._length, self._settled = length, 0
+        self._starts, self._came_from = deque([(0, 0)]), {}
+
+    def extend(self, places: Iterable[int], penalties: Iterable[int]) -> None:
+        starts, came_from, length = self._starts, self._came_from, self._length
+        for place, penalty in zip(places, penalties, strict=True):
+            while starts[0][1] < place - length:
+                starts.popleft()
+            total, came_from[place] = starts[0]
+            total += length + penalty
+            while starts[-1][0] >= total:
+                starts.pop()
+            starts.append((total, place))
+
+    def settle(self, is_end: bool = False) -> list[int]:
+        """The last cut settled so far, at first 0, and the further ones that no place yet to come can change.
+
+        Whatever comes, the best cuts lead back to one of the queued starts. So the cuts that all these share are final.
+        """
+        heads = {self._starts[-1][1]} if is_end else {place for _, place in self._starts}
+        while len(heads) > 1:
+            latest = max(heads)
+            heads = heads - {latest} | {self._came_from[latest]}
+        cuts = list(heads)
+        while cuts[-1] != self._settled:
+            cuts.append(self._came_from[cuts[-1]])
+        self._settled = cuts[0]
+        self._came_from = {place: start for place, start in self._came_from.items() if place > self._settled}
+        return cuts[::-1]
 
 
 @lru_cache(maxsize=1)
-def _sentence_end_ids(tokenizer_path: str) -> np.ndarray:
+def _sentence_ends(tokenizer_path: str, end_id: int) -> np.ndarray:
+    """For each id, whether its token ends a sentence."""
     decoder, vocabulary = decoders.ByteLevel(), encoder(tokenizer_path).tokenizer.get_vocab(with_added_tokens=False)
-    return np.array([id_ for token, id_ in vocabulary.items() if _SENTENCE_END.search(decoder.decode([token]))], "<u4")
+    table = np.zeros(max(encoder(tokenizer_path).largest_id, end_id) + 1, bool)
+    table[[id_ for token, id_ in vocabulary.items() if _SENTENCE_END.search(decoder.decode([token]))]] = True
+    return table
 
 
-def allowed_cuts(ends_sentence: np.ndarray, doc_ends: np.ndarray, rules: PackingRules) -> tuple[list[int], list[int]]:
+def allowed_cuts(ends_sentence: np.ndarray, doc_ends: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, np.ndarray]:
     """The places at which a sequence may end, as numbers of tokens before them, and their penalties."""
     penalty = np.full(len(ends_sentence) + 1, -1, np.int32)
     penalty[1:][ends_sentence] = rules.sentence_penalty
@@ -86,49 +109,56 @@ def allowed_cuts(ends_sentence: np.ndarray, doc_ends: np.ndarray, rules: Packing
     for index in np.flatnonzero(np.diff(edges) > min(rules.long_sentence, rules.length)):
         penalty[edges[index] + stride : edges[index + 1] : stride] = rules.forced_penalty
     places = np.flatnonzero(penalty >= 0)[1:]
-    return places.tolist(), penalty[places].tolist()
-
-
-def _stretches(slices: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, size: int) -> Iterator[list]:
-    """Lists of ``doc_id`` and ids, each closed by the document that brings it to ``size`` tokens."""
-    stretch, filled = [], 0
-    for rows in slices:
-        ids, offsets = encoder(tokenizer_path).documents(rows["text"], end_id)
-        for doc_id, own_ids in zip(rows["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]), strict=True):
-            stretch.append((doc_id, own_ids))
-            filled += len(own_ids)
-            if filled >= size:
-                yield stretch
-                stretch, filled = [], 0
-    if stretch:
-        yield stretch
-
-
-def _pieces(stretch: list, first_sequence: int, sentence_end_ids: np.ndarray, rules: PackingRules) -> pa.RecordBatch:
-    doc_ids, documents = zip(*stretch, strict=True)
-    ids, doc_edges = np.concatenate(documents), np.cumsum([0, *map(len, documents)])
-    cuts = np.array(best_cuts(*allowed_cuts(np.isin(ids, sentence_end_ids), doc_edges[1:], rules), rules.length))
-    edges = np.union1d(doc_edges, cuts)
-    document, sequence = (np.searchsorted(bounds, edges[:-1], "right") - 1 for bounds in (doc_edges, cuts))
-    columns = {
-        "doc_id": pa.array(doc_ids, pa.int64()).take(document),
-        "start": edges[:-1] - doc_edges[document],
-        "length": np.diff(edges),
-        "doc_tokens": np.diff(doc_edges)[document],
-        "sequence_id": first_sequence + sequence,
-        "offset": edges[:-1] - cuts[sequence],
-        "ids": cut_bytes(ids, edges, pa.binary()),
-    }
-    return pa.record_batch(columns, schema=_PIECES)
+    return places, penalty[places]
+
+
+class _RunPacker:
+    """Packs one run, holding only the documents and ids that lie after the last settled cut."""
+
+    def __init__(self, run: int, sentence_ends: np.ndarray, rules: PackingRules):
+        self._sentence_ends, self._rules = sentence_ends, rules
+        self._search, self._next_sequence = CutSearch(rules.length), run << 32
+        self._ids, self._doc_ids, self._doc_edges = np.zeros(0, "<u4"), pa.array([], pa.int64()), np.zeros(1, np.int64)
+
+    def add(self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Take on more documents, and give the pieces of the sequences that are now certain."""
+        places, penalties = allowed_cuts(self._sentence_ends[ids], offsets[1:], self._rules)
+        places += self._doc_edges[-1]
+        self._ids, self._doc_ids = np.concatenate([self._ids, ids]), pa.concat_arrays([self._doc_ids, doc_ids])
+        self._doc_edges = np.append(self._doc_edges, self._doc_edges[-1] + offsets[1:])
+        stretches = np.flatnonzero(np.diff(places // self._rules.stretch_tokens)) + 1
+        for own_places, own_penalties in zip(np.split(places, stretches), np.split(penalties, stretches), strict=True):
+            self._search.extend(own_places.tolist(), own_penalties.tolist())
+            yield self._pieces(np.array(self._search.settle()))
+
+    def finish(self) -> pa.RecordBatch:
+        """The pieces of the remaining sequences."""
+        return self._pieces(np.array(self._search.settle(is_end=True)))
+
+    def _pieces(self, cuts: np.ndarray) -> pa.RecordBatch:
+        n_finished = np.searchsorted(self._doc_edges, cuts[-1], "right") - 1
+        edges = np.union1d(self._doc_edges[1 : n_finished + 1], cuts)
+        document, sequence = (np.searchsorted(bounds, edges[:-1], "right") - 1 for bounds in (self._doc_edges, cuts))
+        columns = {
+            "doc_id": self._doc_ids.take(document),
+            "start": edges[:-1] - self._doc_edges[document],
+            "length": np.diff(edges),
+            "doc_tokens": np.diff(self._doc_edges)[document],
+            "sequence_id": self._next_sequence + sequence,
+            "offset": edges[:-1] - cuts[sequence],
+            "ids": cut_bytes(self._ids[: cuts[-1] - cuts[0]], edges - cuts[0], pa.binary()),
+        }
+        self._ids, self._next_sequence = self._ids[cuts[-1] - cuts[0] :], self._next_sequence + len(cuts) - 1
+        self._doc_ids, self._doc_edges = self._doc_ids[n_finished:], self._doc_edges[n_finished:]
+        return pa.record_batch(columns, schema=_PIECES)
 
 
 def _pack_runs(tokenizer_path: str, end_id: int, rules: PackingRules, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for run, slices in slices_by_run(batches):
-        next_sequence = run << 32
-        for stretch in _stretches(slices, tokenizer_path, end_id, rules.stretch_tokens):
-            pieces = _pieces(stretch, next_sequence, _sentence_end_ids(tokenizer_path), rules)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+        packer = _RunPacker(run, _sentence_ends(tokenizer_path, end_id), rules)
+        for rows in slices:
+            yield from packer.add(rows["doc_id"], *encoder(tokenizer_path).documents(rows["text"], end_id))
+        yield packer.finish()
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, rules: PackingRules | None = None) -> DataFrame:
@@ -150,7 +180,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, rules: Pac
 def padded_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
     """``sequence_id``, ``n_tokens``, the ``offsets`` at which its pieces start, and ``ids`` padded to ``length``.
 
-    A sequence whose own length is a power of two is left unpadded, for trainers that batch by length.
+    A sequence whose own length is a power of two is left unpadded, for trainers that batch by length. The pieces
+    must be those of ``pack_documents``, where no two share a place and an empty text has its end id. Null document ids
+    do not matter, other columns are ignored, and no pieces give no sequences.
     """
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")

@@ -6,6 +6,7 @@ a segment, so what is computed for the segments of a text can simply be put end
 
 import string
 from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from chartprep.llm.batches import cut_bytes, strings, utf8_bytes
 
 _MEMO_BYTES = 56 * 2**20
+_LONG_BYTES, _BYTES_PER_CALL = 2**12, 2**18
 
 # The last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -47,21 +49,52 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class SegmentMemo:
     """Turns texts into numbers, given a function that packs the numbers of each of some segments into bytes.
 
-    Results are remembered in Arrow arrays of bounded size. When these are full, the most used half is kept.
+    Results are remembered in Arrow arrays of bounded size. When these are full, the most used half is kept. A long
+    segment, such as a base64 blob, is not remembered. It goes to ``compute_long``, which packs it part by part.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], dtype: str):
-        self._compute, self._dtype = compute, np.dtype(dtype)
+    def __init__(
+        self,
+        compute: Callable[[list[str]], Iterable[bytes]],
+        compute_long: Callable[[str], Iterable[bytes]],
+        dtype: str,
+    ):
+        self._compute, self._compute_long, self._dtype = compute, compute_long, np.dtype(dtype)
         self._known = pa.record_batch({"segment": pa.array([], pa.string()), "result": pa.array([], pa.binary())})
         self._uses = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts end to end, and the offsets at which those of each start and the last end."""
         segments, firsts = split_segments(texts)
+        is_long = pc.binary_length(segments).to_numpy() > _LONG_BYTES
+        if not is_long.any():
+            packed, offsets = self._remembered(segments)
+            return np.frombuffer(packed, self._dtype), offsets[firsts] // self._dtype.itemsize
+
+        short, offsets = self._remembered(segments.filter(~is_long))
+        long, packed, done, inserted = np.flatnonzero(is_long), bytearray(), 0, [0]
+        for index, place in zip(long, offsets[long - np.arange(len(long))], strict=True):
+            for part in chain([short[done:place]], self._compute_long(segments[index].as_py())):
+                packed += part
+            done = place
+            inserted.append(len(packed) - done)
+        packed += short[done:]
+        long_before = np.searchsorted(long, firsts)
+        starts = offsets[firsts - long_before] + np.take(inserted, long_before)
+        return np.frombuffer(packed, self._dtype), starts // self._dtype.itemsize
+
+    def _remembered(self, segments: pa.Array) -> tuple[memoryview, np.ndarray]:
+        """The packed numbers of the segments, and the byte at which those of each start and the last end."""
         coded = segments.dictionary_encode()
         packed = self._look_up(coded.dictionary).cast(pa.large_binary()).take(coded.indices)
-        offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1)[firsts] // self._dtype.itemsize
-        return np.frombuffer(packed.buffers()[2] or b"", self._dtype, offsets[-1]), offsets
+        offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1)
+        return memoryview(packed.buffers()[2] or b"")[: offsets[-1]], offsets
+
+    def _computed(self, segments: pa.Array) -> list[bytes]:
+        """The results of new segments, asked for so few at a time that the work needs little memory."""
+        filled = np.cumsum(pc.binary_length(segments).to_numpy()) // _BYTES_PER_CALL
+        calls = pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(segments)])
+        return [result for start, stop in calls for result in self._compute(strings(segments[start:stop]))]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         wanted_at = pc.index_in(self._known["segment"], distinct)
@@ -71,7 +104,7 @@ class SegmentMemo:
         self._uses[found] += 1
         if len(missing := distinct.filter(rows < 0)):
             rows[rows < 0] = len(self._known) + np.arange(len(missing))
-            learned = pa.record_batch([missing, list(self._compute(strings(missing)))], self._known.schema)
+            learned = pa.record_batch([missing, self._computed(missing)], self._known.schema)
             self._known, self._uses = pa.concat_batches([self._known, learned]), np.pad(self._uses, (0, len(missing)))
         results = self._known["result"].take(rows)
         while self._known.nbytes > _MEMO_BYTES:

@@ -1,18 +1,17 @@
 """Turn texts into hashed windows of tokens, as they are and with typed placeholders for numbers, names and units.
 
 "Mia runs 5 km each day" and "Tom Lee runs twelve miles each day" have the one template "NAME runs NUMBER UNIT each
-day". Case, punctuation and the choice of pronoun never count.
+day". Case, punctuation and the choice of pronoun never count, except that no slot runs past the end of a sentence.
 """
 
 import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from xxhash import xxh64_intdigest
@@ -20,7 +19,9 @@ from xxhash import xxh64_intdigest
 from chartprep.llm.segments import SegmentMemo
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
-_TOKEN = regex.compile(r"(?V1)\d+(?:[.,]\d+)*|[\p{Han}\p{Hiragana}]|[\p{L}\p{M}--[\p{Han}\p{Hiragana}]]+")
+_TOKEN = regex.compile(r"(?V1)\d+(?:[.,:]\d+)*|[\p{Han}\p{Hiragana}]|[\p{L}\p{M}--[\p{Han}\p{Hiragana}]]+|[.?!:;\n]")
+# The code of a mark that ends a sentence or a line.
+_BREAK = 0
 
 _NUMBER_WORDS = frozenset(
     """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -45,6 +46,8 @@ _OPENERS = frozenset(
 
 def _code(token: str) -> int:
     """A hash of the token whatever its case, with its type in the two lowest bits."""
+    if token in ".?!:;\n":
+        return _BREAK
     word = token.upper().casefold()
     if word in _PRONOUNS:
         word, kind = "they", _WORD
@@ -59,14 +62,19 @@ def _code(token: str) -> int:
 
 def _segment_codes(segments: list[str]) -> Iterator[bytes]:
     for segment in segments:
-        bare = segment.lstrip()
+        bare = segment.lstrip(" ")
         tokens = [bare] if bare.isascii() and bare.isalpha() else _TOKEN.findall(unicodedata.normalize("NFKC", bare))
         yield array("Q", map(_code, tokens)).tobytes()
 
 
+def _long_segment_codes(segment: str) -> Iterator[bytes]:
+    codes = (_code(token[0]) for token in _TOKEN.finditer(unicodedata.normalize("NFKC", segment)))
+    return (array("Q", some).tobytes() for some in batched(codes, 2**16))
+
+
 @cache
 def _memo() -> SegmentMemo:
-    return SegmentMemo(_segment_codes, "u8")
+    return SegmentMemo(_segment_codes, _long_segment_codes, "u8")
 
 
 class View(NamedTuple):
@@ -77,9 +85,8 @@ class View(NamedTuple):
     offsets: np.ndarray
     places: np.ndarray
 
-    @property
-    def is_slot(self) -> np.ndarray:
-        return self.symbols <= _UNIT
+    def is_slot(self, places: np.ndarray) -> np.ndarray:
+        return self.symbols[places] <= _UNIT
 
     def hashes(self, width: int) -> np.ndarray:
         """The hash of the window that starts at each symbol, including windows that run on into the next text."""
@@ -93,21 +100,13 @@ class View(NamedTuple):
 def views(texts: pa.Array) -> tuple[View, View]:
     """The texts word for word, and as templates. Neighbouring tokens of one type fill a single slot."""
     codes, offsets = _memo()(texts)
+    breaks = np.flatnonzero(codes == _BREAK)
+    codes, offsets = np.delete(codes, breaks), offsets - np.searchsorted(breaks, offsets)
     kinds, words = codes.astype(np.uint8) & 3, codes & ~np.uint64(3)
     opens = np.ones(len(codes) + 1, bool)
     opens[1:-1] = (kinds[1:] == _WORD) | (kinds[1:] != kinds[:-1])
-    opens[offsets] = True
+    opens[offsets] = opens[breaks - np.arange(len(breaks))] = True
     places = np.flatnonzero(opens)
     values = np.diff(np.cumulative_sum(codes, include_initial=True)[places])
     template = View(np.where(kinds, kinds, words)[opens[:-1]], values, np.searchsorted(places, offsets), places)
     return View(words, words, offsets, np.arange(len(codes) + 1)), template
-
-
-def forms(texts: pa.Array) -> pa.Array:
-    """A hash that texts share if they have one template, and repeat their values in the same slots."""
-    symbols, values, offsets, _ = views(texts)[1]
-    hashes = [
-        xxh64_intdigest(symbols[start:stop].tobytes() + pd.factorize(values[start:stop])[0].tobytes())
-        for start, stop in pairwise(offsets)
-    ]
-    return pa.array(hashes, pa.uint64()).view(pa.int64())

@@ -11,6 +11,7 @@ The table is stored as ``steps``: one signed byte for each code point, by which
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import accumulate
 from operator import sub
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from chartprep.llm.batches import arrow_function, cut_bytes, over_texts
 from chartprep.llm.corpus import isolated, whole_text
 from chartprep.llm.segments import SegmentMemo
-from chartprep.llm.tokenizing import load_tokenizer
+from chartprep.llm.tokenizing import encode_in_parts, load_tokenizer
 
 _FIT = pa.struct([("n_tokens", pa.int64()), ("fit_chars", pa.int64()), ("fit_tokens", pa.int64())])
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -62,6 +63,13 @@ class _PrefixCounter:
             tables[segment] = array("b", map(sub, counts[1:], counts)).tobytes()
         return [tables[segment] for segment in segments]
 
+    def long_steps(self, segment: str) -> Iterator[bytes]:
+        """The steps of a long segment, part by part. Where two parts overlap, those of the earlier one hold."""
+        done = 0
+        for part, _ in encode_in_parts(self._tokenizer, segment):
+            yield self.steps([segment[part]])[0][done - part.start :]
+            done = part.stop
+
     def _stay_apart(self, left: str, right: str) -> bool:
         return [token.value for token in self._model.tokenize(left + right)] == ([left, right] if left else [right])
 
@@ -120,7 +128,8 @@ class _PrefixCounter:
 
 @lru_cache(maxsize=1)
 def _memo(path: str) -> SegmentMemo:
-    return SegmentMemo(_PrefixCounter(path).steps, "i1")
+    counter = _PrefixCounter(path)
+    return SegmentMemo(counter.steps, counter.long_steps, "i1")
 
 
 def _steps(path: str, texts: pa.Array) -> pa.Array:
@@ -152,7 +161,7 @@ def fit_to_budget(steps: Column, budget: int) -> Column:
         raise ValueError("a token budget cannot be negative")
 
     def fit(table: bytes | None) -> tuple[int, int, int]:
-        counts = np.frombuffer(b"\0" + (table or b""), np.int8).cumsum(dtype=np.int64)
+        counts = np.frombuffer(b"\0" + (table or b""), np.int8).cumsum(dtype=np.int32)
         length = np.flatnonzero(counts <= budget)[-1]
         return counts[-1], length, counts[length]
 

@@ -1,6 +1,8 @@
 """Encode texts exactly as the ``tokenizers`` library does, asking it only about words not seen before."""
 
 import os
+import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, chain, pairwise, product
 
@@ -14,6 +16,8 @@ from chartprep.llm.segments import SegmentMemo
 # The library is much faster on one text than on many short ones, so words are joined by a rare word of one token.
 _SEPARATOR = " ^"
 _WORDS_PER_CALL = 128
+# The library needs some hundred bytes of memory for each character, so a long segment is encoded in overlapping parts.
+_PART_CHARS, _OVERLAP_CHARS, _CUTS_TRIED = 2**16, 2**11, 256
 _PROBE = "".join(chain.from_iterable(product(["the", "A", "é", "7", ".", ",", "'s", " ", "\n"], repeat=3)))
 
 
@@ -31,6 +35,30 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def encode_in_parts(tokenizer: Tokenizer, text: str) -> Iterator[tuple[slice, list[int]]]:
+    """Overlapping parts of a text, each with its ids up to where the next begins. Together they are the text's ids.
+
+    Breaking a text off changes only its last few tokens. So the next part begins well before the end of this one, and
+    at a place where the library itself shows that starting anew changes nothing. If there is none, the part grows.
+    """
+
+    def ids_of(start: int, stop: int) -> list[int]:
+        return tokenizer.encode_batch_fast([text[start:stop]], add_special_tokens=False)[0].ids
+
+    start, stop = 0, _PART_CHARS
+    while stop < len(text):
+        ids = ids_of(start, stop)
+        for cut in range(stop - _OVERLAP_CHARS, max(stop - _OVERLAP_CHARS - _CUTS_TRIED, start), -1):
+            overlap = ids_of(cut, stop)
+            if ids[len(ids) - len(overlap) :] == overlap and not unicodedata.combining(text[cut]):
+                yield slice(start, stop), ids[: len(ids) - len(overlap)]
+                start, stop = cut, cut + _PART_CHARS
+                break
+        else:
+            stop += stop - start
+    yield slice(start, len(text)), ids_of(start, len(text))
+
+
 class Encoder:
     """Encodes arrays of texts. No special tokens are added, and their strings in a text count as those tokens.
 
@@ -41,7 +69,7 @@ class Encoder:
         self.tokenizer = load_tokenizer(path)
         self.largest_id = max(self.tokenizer.get_vocab().values())
         self._separator_ids = self._ids([_SEPARATOR])[0]
-        self._encode = SegmentMemo(self._segment_ids, "<u4")
+        self._encode = SegmentMemo(self._segment_ids, self._long_segment_ids, "<u4")
         if self._encode(pa.array([_PROBE]))[0].tolist() != self._ids([_PROBE])[0]:
             self._encode = self._whole_ids
 
@@ -66,6 +94,9 @@ class Encoder:
         packed.update(zip(others, [np.array(ids, "<u4").tobytes() for ids in self._ids(others)], strict=True))
         return [packed[segment] for segment in segments]
 
+    def _long_segment_ids(self, segment: str) -> Iterator[bytes]:
+        return (np.array(ids, "<u4").tobytes() for _, ids in encode_in_parts(self.tokenizer, segment))
+
     def _whole_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = self._ids(strings(texts))
         return np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([0, *map(len, ids)])

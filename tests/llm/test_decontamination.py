@@ -1,18 +1,20 @@
 """The questions here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from chartprep.llm import decontamination, queries
-from chartprep.llm.decontamination import drop_contaminated, find_contamination
+from chartprep.llm.decontamination import drop_contaminated, find_contamination, unsearchable_items
 from tests.llm.corpora import counted, prose, stored, texts_in_order
 
 TEMPLATE = (
     "{0} walks {2} {4} to the old mill every morning, and {1} walks to the same mill from a farm that is {3} {4} "
     "further away. If {5} always waits at the gate until {6} has arrived, how far do they walk in all?"
 )
+PENS = "{} has {} pens and gives {} a few of them, so {} now has fewer pens than {} had before"
 ITEM = TEMPLATE.format("Mia", "Tom", 3, 2, "miles", "Mia", "Tom")
 
 
@@ -148,11 +150,102 @@ def test_a_copy_inside_one_long_name_counts_word_for_word(matches):
     assert matches([f"we heard that 3 of the {name} sang"], [f"we heard that 4 of the {name} sang"]) == [("copy", [0])]
 
 
-def test_items_that_differ_only_in_their_values_are_joined_as_one(table):
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of template windows that pass the filter, and of rows in which they are compared with contexts."""
+    counts, compare = [], decontamination._compared_windows
+
+    def counting(scanned, contexts):
+        rows = compare(scanned, contexts)
+        counts.extend([scanned.selectExpr("inline(template)").count(), rows.count()])
+        return rows
+
+    monkeypatch.setattr(decontamination, "_compared_windows", counting)
+    return counts
+
+
+def test_items_that_differ_only_in_their_values_are_joined_as_one(matches, compared):
     items = [TEMPLATE.format("Mia", "Tom", number, number + 1, "miles", "Mia", "Tom") for number in range(300)]
+    assert matches(items, [items[0]]) == [("copy", [0])] and compared[0] == compared[1]
+
+
+def test_a_shared_opening_does_not_join_documents_to_every_item(matches, compared):
+    items = [f"{PENS.format('Mia', number, 'Tom', 'Mia', 'Tom')} {prose(9 + number, 20)}" for number in range(300)]
+    texts = [f"{PENS.format('Ann', number, 'Raj', 'Eve', 'Bob')} {prose(900 + number, 9)}" for number in range(200)]
+    found = matches(items, [*texts, f"{PENS.format('Ann', 7, 'Raj', 'Ann', 'Raj')} indeed"])
+    assert found == [(None, [])] * 200 + [("template", [0])]
+    assert 2_800 < compared[0] <= compared[1] < 2 * compared[0]
+
+
+def test_copies_that_stand_next_to_each_other_are_judged_one_by_one(matches):
+    names = [("Ann", "Raj"), ("Eve", "Bob"), ("Zoe", "Kim"), ("Lea", "Max"), ("Ida", "Ben")]
+    swap = "{0} lends {1} 3 pens and asks to get them back, so {0} gets them from {1}."
+    sheets = [
+        " ".join(PENS.format(one, 9 + number, other, one, other) for number, (one, other) in enumerate(names[:count]))
+        for count in (2, 5)
+    ]
+    texts = [*sheets, " ".join(swap.format(*pair) for pair in names), f"Homework\n{swap.format(*names[0])} Solution"]
+    items = [PENS.format("Mia", 5, "Tom", "Mia", "Tom"), swap.format("Mia", "Tom")]
+    assert matches(items, texts) == [("template", [0])] * 2 + [("template", [1])] * 2
+
+
+def test_a_table_of_values_or_a_repeated_phrase_is_no_leak(matches):
+    items = ["Mia 1 kg, Tom 2 kg, Lea 3 kg, Max 4 kg, Ida 5 kg: who won?", ITEM]
+    cases = {
+        "Ann 1 kg, " * 5 + "who won?": None,
+        "Flour 200 g, Sugar 100 g, Butter 50 g, Cocoa 30 g, Salt 2 g": None,
+        "walks to the same mill from a farm " * 3: None,
+        "Ann 9 g, Raj 8 g, Eve 7 g, Bob 6 g, Kim 5 g: who won?": "template",
+    }
+    assert [match for match, _ in matches(items, cases)] == list(cases.values())
+
+
+def test_the_least_length_counts_tokens_and_shorter_items_are_reported(matches, table, caplog):
+    items = ["What is twenty five squared?", "Who is Ada Augusta King?", "Name a colour.", None]
+    cases = {
+        "What is thirty six squared?": ("template", [0]),
+        "What is 36 squared?": ("template", [0]),
+        "Who is Mary Fairfax Greig?": ("template", [1]),
+        "a friend who is Irish": (None, []),
+    }
+    assert matches(items, cases) == list(cases.values()) and "2 benchmark items are too short" in caplog.text
     benchmark = table("item_id BIGINT, text STRING", *enumerate(items))
-    windows = decontamination._benchmark_windows(benchmark, decontamination.LeakRules())
-    assert set(counted(windows, "hash").values()) == {1}
+    assert counted(unsearchable_items(benchmark)) == {(2, 3): 1, (3, 0): 1}
+
+
+def test_random_fillings_against_a_plain_comparison_of_their_values(matches):
+    chance = random.Random(5)
+    # Items and documents take their values from different lists, so that nothing matches word for word.
+    old = {"name": ["Mia", "Tom", "Ida Roth"], "number": ["1", "two", "3.5"], "unit": ["m", "feet", "days"]}
+    new = {
+        "name": ["Ann", "Raj Patel", "Eve", "Bob", "Zoe", "Kim Lee"],
+        "number": [*map(str, range(4, 20)), "twenty five", "1,200.5"],
+        "unit": ["km", "miles", "kg", "hours", "euros"],
+    }
+
+    def spelled(parts, filling):
+        return " ".join(filling.get(place, part) for place, part in enumerate(parts))
+
+    def fill(parts, values, is_faithful):
+        chosen = {kind: chance.sample(choices, 3) for kind, choices in values.items()}
+        slots = {place: part for place, part in enumerate(parts) if isinstance(part, tuple)}
+        return {at: chosen[kind][which if is_faithful else chance.randrange(3)] for at, (kind, which) in slots.items()}
+
+    items, texts, expected = [], [], []
+    for number in range(60):
+        parts = []
+        for _ in range(chance.randint(2, 9)):
+            parts += re.findall(r"\w+", prose(chance.random(), chance.randint(2, 6)))
+            parts.append((chance.choice(list(old)), chance.randrange(3)))
+        original = fill(parts, old, is_faithful=True)
+        items.append(spelled(parts, original))
+        for _ in range(8):
+            fillings = [fill(parts, new, chance.random() < 0.3) for _ in range(chance.randint(1, 3))]
+            pairs = [set(zip(original.values(), filling.values(), strict=True)) for filling in fillings]
+            leaks = any(min(map(len, map(set, zip(*own, strict=True)))) >= 0.8 * len(own) for own in pairs)
+            texts.append(" ".join(spelled(parts, filling) for filling in fillings))
+            expected.append([number] * leaks)
+    assert [item_ids for _, item_ids in matches(items, texts)] == expected and 30 < expected.count([]) < 400
 
 
 def test_rows_that_share_an_id_are_judged_apart(table):

@@ -1,5 +1,6 @@
 import math
 import zlib
+from dataclasses import replace
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chartprep.llm import queries
-from chartprep.llm.packing import PackingRules, best_cuts, pack_documents, padded_sequences
+from chartprep.llm.packing import CutSearch, PackingRules, pack_documents, padded_sequences
 from chartprep.llm.tokenizing import tokenizer_file
 from chartprep.sources.tables import read_source
 from tests.llm.corpora import counted, texts_in_order
@@ -21,7 +22,13 @@ def test_the_cuts_cost_no_more_than_the_best_of_trying_every_start(gaps):
     least = {0: 0}
     for place in penalty:
         least[place] = penalty[place] + min(least[at] + 12 - (place - at) for at in least if place - at <= 12)
-    cuts = best_cuts(list(penalty), list(penalty.values()), 12)
+    at_once, piecemeal, settled = CutSearch(12), CutSearch(12), [0]
+    at_once.extend(penalty, penalty.values())
+    cuts = at_once.settle(is_end=True)
+    for place, cost in penalty.items():
+        piecemeal.extend([place], [cost])
+        settled += piecemeal.settle()[1:]
+    assert settled + piecemeal.settle(is_end=True)[1:] == cuts
     assert (cuts[0], cuts[-1]) == (0, max(penalty)) and max(np.diff(cuts)) <= 12
     assert sum(12 - (stop - start) + penalty[stop] for start, stop in pairwise(cuts)) == least[max(penalty)]
 
@@ -57,9 +64,11 @@ def test_cuts_prefer_documents_to_sentences_and_sentences_to_words(corpus):
     assert lengths("a " * 15) == [(0, 8), (1, 8)]
 
 
-def test_the_pieces_do_not_depend_on_partitions_or_batches(spark, tiny_dir, configure):
+def test_the_pieces_do_not_depend_on_stretches_partitions_or_batches(spark, tiny_dir, configure):
     docs, rules = read_source(spark, tiny_dir, "documents"), PackingRules(run_docs=60, stretch_tokens=20_000)
     first = counted(pack_documents(docs, WORD_FILE, 1, rules))
+    for stretch_tokens in (300, 10**9):
+        assert counted(pack_documents(docs, WORD_FILE, 1, replace(rules, stretch_tokens=stretch_tokens))) == first
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "3"})
     assert counted(pack_documents(docs.repartition(5), WORD_FILE, 1, rules)) == first
     assert len({(piece[4], piece[5]) for piece in first}) == first.total()
