@@ -1,7 +1,9 @@
 """Prepare a text corpus for training a language model.
 
 - Extract and judge: ``html_text``, ``quality_rules``, ``quality_model``.
-- Remove what must not be learned: ``near_dedup``, ``decontamination``, ``secret_scan``, ``license_scan``.
+- Remove what must not be learned: ``near_dedup``, ``decontamination``, ``secret_scan``, ``license_scan``,
+  ``periodic_runs``.
+- Compose the corpus: ``filter_audit``, ``mixing``.
 - Tokenize: ``token_counts``, ``token_shards``, ``packing``.
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. ``queries`` applies each operator to a folder of

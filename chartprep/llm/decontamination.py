@@ -142,7 +142,8 @@ def _copies(scanned: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame
     advance = F.when(F.col("item") == item_before, F.col("item_start") - start_before)
     goes_on = f"advance BETWEEN 1 AND {rules.window + rules.max_gap} AND start - reached <= {rules.max_gap}"
     return (
-        found.join(materialize(shortest.select("hash", "least.*")), "hash")
+        found.distinct()
+        .join(materialize(shortest.select("hash", "least.*")), "hash")
         .withColumns({"reached": reached, "advance": advance})
         .withColumn("passage", F.expr(f"count_if(start >= reached AND ({goes_on}) IS NOT TRUE)").over(in_order))
         .groupBy("key", "passage")
@@ -183,7 +184,7 @@ def _contexts(items: DataFrame, rules: LeakRules) -> DataFrame:
 
 def _compared_windows(scanned: DataFrame, contexts: DataFrame) -> DataFrame:
     """For each document and each context of which it has an anchor, all the windows that the two share."""
-    found = scanned.select("key", F.inline("template"))
+    found = scanned.select("key", F.inline("template")).distinct()
     anchors = contexts.select("context", F.explode("anchors").alias("hash"))
     candidates = found.join(anchors, "hash").select("key", "context").distinct().join(contexts, "context")
     wanted = candidates.select("key", "context", F.explode(F.array_distinct("windows.hash")).alias("hash"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -18,7 +19,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SENTENCE_END = re.compile(r"""\w[.!?…。！？]["')”’»]*\Z""")
-_RUNNING_CHARS = 80
+_LONG_LINE = 80
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset(
@@ -103,10 +104,13 @@ class Line(NamedTuple):
     def is_title(self) -> bool:
         return self.rank == 1
 
+    @property
+    def is_long(self) -> bool:
+        return len(self.text) >= _LONG_LINE
+
     @property
     def is_running_text(self) -> bool:
-        is_long = len(self.text) >= _RUNNING_CHARS
-        return not (self.is_mostly_links or self.rank) and (is_long or _SENTENCE_END.search(self.text) is not None)
+        return not (self.is_mostly_links or self.rank) and (self.is_long or bool(_SENTENCE_END.search(self.text)))
 
 
 def name_words(label: str) -> list[str]:
@@ -144,7 +148,7 @@ class Page:
         self.lines: list[Line] = []
         self.elements: list[Element] = []
         self._open, self._open_names = [], Counter()
-        self._parts, self._link_parts, self._plain_parts = [], [], []
+        self._parts, self._is_link = [], []
         self._muted = done = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[done : markup.start()])
@@ -165,17 +169,24 @@ class Page:
         if text and not self._muted:
             # Eight digits are already beyond Unicode, and ``unescape`` refuses a number with thousands of them.
             self._parts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
-            (self._link_parts if self._open_names["a"] else self._plain_parts).append(self._parts[-1])
+            self._is_link.append(self._open_names["a"] > 0)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            is_mostly_links = len(" ".join(" ".join(self._link_parts).split())) > 0.6 * len(text)
-            is_mostly_links = is_mostly_links and not _SENTENCE_END.search("".join("".join(self._plain_parts).split()))
+            links = list(compress(self._parts, self._is_link))
             is_item = any(self._open_names.get(name) for name in ("li", "dd", "dt", "table"))
+            link_chars = len(" ".join(" ".join(links).split()))
+            is_mostly_links = link_chars > 0.6 * len(text) and not self._is_sentence(is_item)
             rank = next((rank for rank, name in enumerate(_HEADINGS, 1) if self._open_names.get(name)), 0)
             parent = self._open[-2] if rank and len(self._open) > 1 else None
-            self.lines.append(Line(text, len(self._link_parts), is_mostly_links, is_item, rank, parent, self._area()))
-        self._parts, self._link_parts, self._plain_parts = [], [], []
+            self.lines.append(Line(text, len(links), is_mostly_links, is_item, rank, parent, self._area()))
+        self._parts, self._is_link = [], []
+
+    def _is_sentence(self, is_item: bool) -> bool:
+        """Whether words of its own end the line like a sentence or, outside lists and tables, join its links."""
+        outline = "".join("_" if is_link else part for part, is_link in zip(self._parts, self._is_link, strict=True))
+        between_links = "" if is_item else outline[outline.find("_") : outline.rfind("_")]
+        return any(map(str.isalpha, outline if _SENTENCE_END.search(outline.rstrip()) else between_links))
 
     def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:

@@ -9,201 +9,38 @@ Tags and class names do not pick the article. They say what to strip along with
 and they make a stretch in marked content weigh more.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartprep.llm.batches import over_texts, strings
 from chartprep.llm.corpus import isolated, whole_text
-from chartprep.llm.html_lines import ADVERT_WORDS, EVERYDAY_WORDS, Element, Page, name_words
+from chartprep.llm.html_layout import Layout, within
+from chartprep.llm.html_lines import Line, Page
 
 # Blank lines between two blocks of text, two sections of an article, and two columns.
 _BLOCK_GAP, _SECTION_GAP, _COLUMN_GAP = 1, 2, 3
-_MENU_LINKS = 3
-# Signs of furniture that the frame of a whole page may bear as well, as in ``content-sidebar-wrap``.
-_LAYOUT_SIGNS = frozenset("form header menu nav side sidebar widget".split())
-# Parts of an article that often have a box of their own.
-_EXHIBITS = frozenset("blockquote figure pre table".split())
-_TABLE_PARTS = frozenset("caption table td th tr".split())
-# Headings of the boxes that follow an article. One may count the comments and quote the title: 3 thoughts on "Title".
-_COUNT_ON_TITLE = re.compile(r"""(?i)(?:\d+|one) \w+ (?:on|to) ["“]?(.*?)["”]?""")
-_AFTERWORD = re.compile(r"(?i)(\d+ |reader )?(comments|replies|related (articles|posts|stories))( \(\d+\))?:?")
 
 
-def _within(page: Page, elements: Iterable[Element]) -> list[bool]:
-    """Whether each line lies in one of the elements."""
-    changes = [0] * (len(page.lines) + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.stop] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]
-
-
-def _frames(page: Page) -> set[Element]:
-    """The elements that look like furniture, or were left open, but lie around the page's marked content."""
-    main = next((element for element in page.elements if element.name == "main"), None)
-    frames = {each for each in main.surroundings() if each.signs <= _LAYOUT_SIGNS} if main else set()
-    signs = {None: frozenset()}
-    for element in page.elements:
-        signs[element] = signs.get(element.outer, frozenset()) | (frozenset() if element in frames else element.signs)
-
-    chars, titled, headed = Counter(), set(), set()
-    for line in page.lines:
-        if line.area is None or (line.area.is_content and line.area in signs and signs[line.area] <= _LAYOUT_SIGNS):
-            chars[line.area] += 0 if line.is_mostly_links else len(line.text)
-            if line.rank:
-                (titled if line.is_title else headed).add(line.area)
-    has_open_article = any(element.is_article and not signs[element] for element in page.elements)
-
-    def claim(area: Element | None) -> tuple[bool, int]:
-        is_plausible = not signs[area] or ((area in titled or area in headed) and not has_open_article)
-        return is_plausible and area in titled, chars[area] * (is_plausible if signs[area] else 3)
-
-    best = max([None, *chars], key=claim)
-    return frames.union(best.surroundings()) if best else frames
-
-
-def _afterword_headings(page: Page) -> list[bool]:
-    """Whether each line announces comments or further reading."""
-    titles = {line.text for line in page.lines if line.is_title}
-
-    def announces(text: str) -> bool:
-        counted = _COUNT_ON_TITLE.fullmatch(text)
-        return bool(_AFTERWORD.fullmatch(text) or (counted and counted[1] in titles))
-
-    return [not line.is_mostly_links and announces(line.text) for line in page.lines]
-
-
-def _afterwords(page: Page, announces: list[bool]) -> Iterator[bool]:
-    """Whether each line stands under a heading such as "Comments", before the next heading of that rank."""
-    rank = stop = 0
-    for number, line in enumerate(page.lines):
-        if line.rank and (number >= stop or line.rank <= rank):
-            rank, stop = line.rank, 0
-            if announces[number] and not line.is_title:
-                stop = line.parent.stop if line.parent else len(page.lines)
-        yield number < stop
-
-
-class _Tally:
-    """Says at once how many of an element's lines have some property."""
-
-    def __init__(self, per_line: Iterable[bool]):
-        self._before = list(accumulate(per_line, initial=0))
-
-    def __call__(self, element: Element) -> int:
-        return self._before[element.stop] - self._before[element.first]
-
-
-def _columns(page: Page) -> tuple[list[Element | None], set[Element]]:
-    """The column of each line, and those columns that are bodies: marked content, or the container of a title.
-
-    A column is the innermost container of several lines. The containers within a body are only its sections, except
-    for an article. Where the body has the title, that takes an ``article`` tag.
-    """
-    exhibits = {(element.first, element.stop) for element in page.elements if element.name in _EXHIBITS}
-    titled = {line.parent for line in page.lines if line.is_title}
-    titled |= {line.area for line in page.lines if line.is_title and line.area and line.area.is_content}
-
-    def is_container(element: Element) -> bool:
-        if element.is_content:
-            return element.name in ("article", "main", "section", "div", "td")
-        if element.name == "div" and (element.first, element.stop) in exhibits:
-            return False
-        return element.name in ("div", "td") and element.stop - element.first > 1 and not element.is_furniture
-
-    def opens_column(element: Element, within: Element | None) -> bool:
-        if element.name in ("article", "main") or within not in bodies:
-            return True
-        if not within.is_content:
-            return element.is_content or element in titled
-        return element.is_article and not within.is_article and within not in titled
-
-    containers = list(filter(is_container, reversed(page.elements)))
-    bodies = {element for element in containers if element.is_content or element in titled}
-    columns, around = [], []
-    for number in range(len(page.lines)):
-        while around and around[-1].stop <= number:
-            around.pop()
-        while containers and containers[-1].first <= number:
-            element = containers.pop()
-            if element.stop > number and opens_column(element, around[-1] if around else None):
-                around.append(element)
-        columns.append(around[-1] if around else None)
-    return columns, bodies
-
-
-def _furniture(page: Page, in_body: list[bool], announces: list[bool]) -> set[Element]:
-    """The boxes to strip. A word in a class or an id is not enough where the box holds an article's running text."""
-    running, titles = _Tally(line.is_running_text for line in page.lines), _Tally(line.is_title for line in page.lines)
-    menus = _Tally(line.is_mostly_links for line in page.lines)
-    boxed = _within(page, (element for element in page.elements if element.signs - {"header"}))
-    has_open_title = any(line.is_title and not boxed[number] for number, line in enumerate(page.lines))
-
-    def is_part_of_article(box: Element) -> bool:
-        heading = page.lines[box.first]
-        is_named_after_heading = heading.rank and box.anchor and name_words(box.anchor) == name_words(heading.text)
-        if not box.signs <= EVERYDAY_WORDS:
-            return bool(is_named_after_heading and box.is_doubtful and running(box) > menus(box))
-        if is_named_after_heading or box.name in _TABLE_PARTS or (box.is_doubtful and box.name == "section"):
-            return True
-        return running(box) > 0 if box.signs <= _LAYOUT_SIGNS else box.is_doubtful and running(box) > menus(box)
-
-    def is_furniture(box: Element) -> bool:
-        if box.stop - box.first > 1 and announces[box.first] and (box.is_furniture or not titles(box)):
-            return True
-        if not box.is_furniture or box.name in box.signs - {"form"} or "hidden" in box.signs:
-            return box.is_furniture
-        if titles(box) and running(box) and not has_open_title:
-            return False
-        return not (in_body[box.first] and is_part_of_article(box))
-
-    return {box for box in page.elements if box.stop > box.first and is_furniture(box)} - _frames(page)
-
-
-def _stripped(page: Page, in_body: list[bool]) -> list[bool]:
-    """Whether each line is furniture or a menu. An article's title is neither, nor are the headings in its headers."""
-    announces = _afterword_headings(page)
-    furniture = _furniture(page, in_body, announces)
-    headers = {element for element in furniture if element.signs == {"header"}}
-    places = _within(page, furniture - headers), _afterwords(page, announces), _within(page, headers)
-    stripped = [
-        in_box
-        or in_afterword
-        or (in_header and not (line.rank and is_inside))
-        or (not (line.rank or line.is_item) and line.text.strip("-–—:[] ").lower() in ADVERT_WORDS)
-        for line, is_inside, in_box, in_afterword, in_header in zip(page.lines, in_body, *places, strict=True)
-    ]
-    for is_links, numbered in groupby(enumerate(page.lines), lambda numbered: numbered[1].is_mostly_links):
-        numbers, lines = zip(*numbered, strict=True)
-        if is_links and sum(line.n_links for line in lines) >= _MENU_LINKS:
-            stripped[numbers[0] : numbers[-1] + 1] = [True] * len(numbers)
-    return [stripped[number] and not (line.is_title and in_body[number]) for number, line in enumerate(page.lines)]
-
-
-def _laid_out(page: Page, columns: list[Element | None], bodies: set[Element]) -> list[int | None]:
-    """The page without its markup: the number of each line that is left, and None for each blank line."""
-    articles = _Tally(bool(column and column.is_article) for column in columns)
-    in_body = [column in bodies and (column.is_article or not articles(column)) for column in columns]
+def _without_markup(lines: list[Line], layout: Layout) -> list[int | None]:
+    """The number of each line that is left, and None for each blank line."""
     rows = []
-    for number, is_stripped in enumerate(_stripped(page, in_body)):
-        if is_stripped:
+    for number, line in enumerate(lines):
+        if layout.is_stripped[number]:
             continue
-        before = rows[-1] if rows else number - 1
-        follows_title = page.lines[before].is_title and not page.lines[number].is_title
-        if follows_title and not page.lines[before].is_mostly_links and number - before <= _COLUMN_GAP:
+        before = rows[-1] if rows else number
+        n_stripped, follows_title = number - before - 1, lines[before].is_title and not lines[before].is_mostly_links
+        if follows_title and not line.is_title and n_stripped < _COLUMN_GAP:
             gap = _BLOCK_GAP
-        elif columns[number] is not columns[before]:
+        elif layout.columns[number] is not layout.columns[before]:
             gap = _COLUMN_GAP
-        elif number - before > 1:
-            gap = _SECTION_GAP if in_body[number] else max(_SECTION_GAP, number - before - 1)
+        elif n_stripped > 0:
+            gap = _SECTION_GAP if layout.is_body[number] else max(_SECTION_GAP, n_stripped)
         else:
-            gap = _SECTION_GAP if page.lines[number].rank else _BLOCK_GAP
+            gap = _SECTION_GAP if line.rank else _BLOCK_GAP
         rows += [*[None] * gap, number]
     return rows
 
@@ -229,12 +66,12 @@ def stretches(sizes: list[int], window: int, surge: int) -> Iterator[range]:
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The article of one page."""
     page = Page(html)
-    lines, (columns, bodies) = page.lines, _columns(page)
-    rows = _laid_out(page, columns, bodies)
+    layout = Layout(page)
+    lines, columns, rows = page.lines, layout.columns, _without_markup(page.lines, layout)
     # A link is no running text, but it is no gap either.
     size = [1 if line.is_mostly_links else len(line.text) for line in lines]
     sizes = [0 if number is None else size[number] for number in rows]
-    in_content = _within(page, (element for element in page.elements if element.is_content))
+    in_content = within(page, (element for element in page.elements if element.is_content))
     in_article = [column is not None and column.is_article for column in columns]
 
     # A short article still has to surge, so the threshold sinks to the highest block, that of marked content first.
@@ -254,8 +91,9 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
         return has_title and in_article[stretch[-1]], chars * (1 + 2 * has_title)
 
     def home(stretch: list[int]) -> object:
-        column = columns[max(stretch, key=size.__getitem__)]
-        return column and (column.classes or (column not in bodies and lines[column.first].rank) or column)
+        longest = max(stretch, key=size.__getitem__)
+        column = columns[longest]
+        return column and (column.classes or (not layout.is_body[longest] and lines[column.first].rank) or column)
 
     # After a dive, the article may surge again: in the same column, or in one with the same class or rank of heading.
     article = home(max(found, key=weight))
