@@ -17,22 +17,37 @@ from chartprep.sources.tables import read_source, spread
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule, null and empty ones among them, and all of a host that mostly fails."""
+    """Drop the documents that fail a rule, null and empty ones among them, and all of a host that mostly fails.
+
+    A value exactly at a limit passes. Repeated rows each count against their host, and stay or go together. A row
+    without a source is judged by the rules alone, and ids do not matter.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: that with the least id, nulls last."""
+    """Keep one row of each group of copies and near copies: that with the least id, nulls last.
+
+    A hash of the text breaks a tie between equal ids, and of repeated rows one stays. Null, empty and blank texts all
+    have one fingerprint, so they collapse to a single row.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null and empty ones stay."""
+    """Drop the documents that hold an item of the table ``benchmark``. Null and empty ones stay.
+
+    Each row is judged by its own text, so repeated rows stay or go together, and equal or null ids do not matter. A
+    passage exactly as long as a leak must be is one.
+    """
     return drop_contaminated(docs, read_source(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials redacted and any ``n_chars`` counted anew, as null for a null text."""
+    """Keep every row, with its credentials redacted and any ``n_chars`` counted anew, as null for a null text.
+
+    Rows are changed one by one, so repeated rows stay repeated. Findings that tie or overlap become one marker.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -41,7 +56,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as an empty one, and return the pieces of sequences of 2,048 tokens."""
+    """Tokenize every row, a null text as an empty one, and return the pieces of sequences of 2,048 tokens.
+
+    Repeated rows are each packed. Equal ids go by their text and null ids last. Of equally good cuts the later wins.
+    """
     return training_pieces(docs)
 
 
