@@ -40,7 +40,7 @@ def acquire(
     that repeats in the demographics fails the job before it writes; empty notes only cause a warning.
     """
     hospital = source if isinstance(source, Hospital) else Hospital.from_folder(spark, source)
-    table, exports = f"{output_dir}/{COHORT_TABLE}", Exports.into(output_dir, REPORT_FILE)
+    table, exports = f"{output_dir}/{COHORT_TABLE}", Exports.into(output_dir, REPORT_FILE, formats=["csv"])
     version = stage_table(build_cohort(hospital, limit), table, formats, details={"limit": limit}, exports=exports)
     save_ingest_report(spark, version)
     return commit(spark, version).read(spark)

@@ -104,27 +104,10 @@ def _completion_record(spark: SparkSession, settings: ChainSettings, name: str,
     versions = {table: current_version(spark, settings.tables[table]) for table in (*stage.reads, name)}
     return {
         "arguments": {argument: repr(value) for argument, value in stage.job.keywords.items()},
-        "versions": {table: version.name if version else None for table, version in versions.items()},
+        "versions": {table: version.origin if version else None for table, version in versions.items()},
     }
 
 
-def _marker(settings: ChainSettings, name: str) -> str:
-    return f"{settings.tables[name]}.done.json"
-
-
-def run_stage(spark: SparkSession, settings: ChainSettings, name: str) -> None:
-    """Run one stage's job, leaving the record of what has finished as it is."""
-    _stages(settings)[name].job(spark)
-
-
-def mark_current(spark: SparkSession, settings: ChainSettings) -> None:
-    """Record that the stored tables follow from each other as they are now, so that resuming undoes no update."""
-    for name, stage in _stages(settings).items():
-        if record := read_marker(spark, _marker(settings, name)):
-            versions = _completion_record(spark, settings, name, stage)["versions"]
-            write_json(spark, _marker(settings, name), {**record, "versions": versions})
-
-
 def run_chain(
     spark: SparkSession, settings: ChainSettings, resume: bool = False, stages: Collection[str] = STAGES
 ) -> dict[str, bool]:
@@ -132,7 +115,7 @@ def run_chain(
 
     Each stage reads what the ones before it stored, so ``stages`` may name any of them to run alone. With ``resume``,
     a stage is skipped if it finished earlier with the same settings and on the same version of its inputs; the source
-    tables are taken to be unchanged. Returns for each stage whether it was skipped.
+    tables are taken to be unchanged, and updates stay in force. Returns for each stage whether it was skipped.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; the stages are {STAGES}")
@@ -140,7 +123,7 @@ def run_chain(
     for name, stage in _stages(settings).items():
         if name not in stages:
             continue
-        marker = _marker(settings, name)
+        marker = f"{settings.tables[name]}.done.json"
         reused[name] = resume and read_marker(spark, marker) == _completion_record(spark, settings, name, stage)
         logger.info("Stage %s: %s", name, "already finished" if reused[name] else "running")
         if not reused[name]:

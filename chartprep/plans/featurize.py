@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartprep.errors import require_columns
 from chartprep.operators.encoding import Vocabulary, fit_vocabulary, one_hot_specs
 from chartprep.operators.features import build_features
-from chartprep.sources.store import STAGE_FORMATS, read_table, require_version, write_table
+from chartprep.sources.store import STAGE_FORMATS, Exports, read_table, require_version, write_table
 
 FEATURE_TABLE = "features"
 VOCABULARY_FILE = "vocabulary.json"
@@ -44,4 +44,5 @@ def featurize(
         f"{output_dir}/{FEATURE_TABLE}",
         formats,
         save_state=lambda session, folder: vocabulary.save(session, f"{folder}/{VOCABULARY_FILE}"),
+        exports=Exports(["csv"]),
     )

@@ -15,7 +15,15 @@ from chartprep.operators.scaling import Scaler, fit_scaler, standardize
 from chartprep.plans.featurize import VOCABULARY_FILE
 from chartprep.presets import ID_COLUMNS, MIN_NOTE_CHARS
 from chartprep.sources.files import read_json, write_json
-from chartprep.sources.store import STAGE_FORMATS, commit, read_table, require_version, stage_without_rows, write_table
+from chartprep.sources.store import (
+    STAGE_FORMATS,
+    Exports,
+    commit,
+    read_table,
+    require_version,
+    stage_without_rows,
+    write_table,
+)
 
 UNSCALED_TABLE = "unscaled"
 PREPARED_TABLE = "prepared"
@@ -96,4 +104,5 @@ def prepare_stays(
     columns = [*ID_COLUMNS, "cleaned_text", *state.scaler.features]
     ordered = select_present(features.withColumnRenamed("_text", "cleaned_text"), columns)
     unscaled = write_table(ordered, f"{output_dir}/{UNSCALED_TABLE}")
-    return write_table(standardize(unscaled, state.scaler), f"{output_dir}/{PREPARED_TABLE}", formats, quote_all=False)
+    prepared = standardize(unscaled, state.scaler)
+    return write_table(prepared, f"{output_dir}/{PREPARED_TABLE}", formats, quote_all=False, exports=Exports(["csv"]))

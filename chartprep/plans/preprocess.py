@@ -52,14 +52,12 @@ def preprocess(
     stays = usable_stays(raw, min_chars, summary["dropped_duplicates"] > 0).observe(kept, F.count("*").alias("rows"))
     if keep_intermediate:
         stays = write_table(stays, f"{output_dir}/{INTERMEDIATE_TABLE}")
-    exports = Exports.into(output_dir, REPORT_FILE)
+    exports = Exports.into(output_dir, REPORT_FILE, formats=["csv"])
     version = stage_table(
         tidy(stays), f"{output_dir}/{CLEANED_TABLE}", formats, details={"min_chars": min_chars}, exports=exports
     )
     summary["dropped_short"] += summary["rows_out"] - kept.get["rows"]
     summary["rows_out"] = kept.get["rows"]
-    cleaned = version.read(spark)
     # The checks need a few narrow columns, which the intermediate Parquet yields without parsing any text.
-    save_cleaning_report(spark, version, tidy(stays) if keep_intermediate else cleaned, summary)
-    commit(spark, version)
-    return cleaned
+    save_cleaning_report(spark, version, tidy(stays) if keep_intermediate else version.read(spark), summary)
+    return commit(spark, version).read(spark)

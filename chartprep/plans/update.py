@@ -20,7 +20,7 @@ from chartprep.operators.features import SECTION_FEATURES, build_features
 from chartprep.operators.scaling import Scaler
 from chartprep.operators.splitting import Ratios, with_split
 from chartprep.plans.acquire import save_ingest_report
-from chartprep.plans.chain import ChainSettings, mark_current, run_stage
+from chartprep.plans.chain import ChainSettings, run_chain
 from chartprep.plans.featurize import VOCABULARY_FILE, load_vocabulary
 from chartprep.plans.pack import packed_rows, save_scaler, with_cleaned_text
 from chartprep.plans.preprocess import save_cleaning_report
@@ -45,14 +45,9 @@ def _deliveries(version: Version) -> list[str]:
     return version.details.get("deliveries", [])
 
 
-def _origin(version: Version) -> str:
-    """The version that the last full run of the stage wrote."""
-    return version.details.get("origin", version.name)
-
-
 def _state_folder(version: Version) -> str:
     """Where the updates of a table keep their state. A full rerun of the stage starts with a new folder."""
-    return f"{version.table}_updates/{_origin(version)}"
+    return f"{version.table}_updates/{version.origin}"
 
 
 class _Update:
@@ -74,8 +69,7 @@ class _Update:
         if self._name in _deliveries(stored):
             return
         logger.info("Stage %s: merging delivery %s", stage, self._name)
-        details = {**stored.details, "origin": _origin(stored), "deliveries": [*_deliveries(stored), self._name]}
-        version = stage_replacement(stored, self._admissions, rows, details)
+        version = stage_replacement(stored, self._admissions, rows, {"deliveries": [*_deliveries(stored), self._name]})
         save(version)
         commit(self._spark, version)
 
@@ -153,9 +147,7 @@ def update_run(
         update.raw(source if isinstance(source, Hospital) else Hospital.from_folder(spark, source))
         update.cleaned()
         update.features()
-        run_stage(spark, settings, "validation")
-        run_stage(spark, settings, "bias")
+        run_chain(spark, settings, stages=["validation", "bias"])
         update.splits()
         update.pack()
-        mark_current(spark, settings)
     return read_table(spark, settings.tables["pack"])

@@ -38,7 +38,7 @@ def validate(
         "missing_columns": report.missing_columns,
         "issues_table": issues_table if report.has_failing_rows else None,
     }
-    version, exports = None, Exports(files={_REPORT_FILE: report_path})
+    version, exports = None, Exports(["csv"], {_REPORT_FILE: report_path})
     if report.has_failing_rows:
         issues = validation.row_issues(features, rules, keys_repeat=bool(report.duplicate_keys))
         version = stage_table(issues, issues_table, ["csv"], quote_all=False, exports=exports)
@@ -63,7 +63,7 @@ def audit(spark: SparkSession, source: str | DataFrame, output_dir: str) -> Data
     cohort = read_table(spark, source)
     counts, scores = record_integrity(cohort).first().asDict(), quality_score(cohort).first().asDict()
     summary = small_table(spark, list(counts.items()), "metric STRING, observed BIGINT").coalesce(1)
-    exports = Exports.into(output_dir, _AUDIT_FILE)
+    exports = Exports.into(output_dir, _AUDIT_FILE, formats=["csv"])
     version = stage_table(summary, f"{output_dir}/integrity_summary", ["csv"], quote_all=False, exports=exports)
     write_json(spark, version.locate(_AUDIT_FILE), {"findings": counts, "scores": scores})
     return commit(spark, version).read(spark)

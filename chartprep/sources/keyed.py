@@ -92,9 +92,11 @@ def stage_replacement(stored: Version, keys: DataFrame, rows: DataFrame, details
 
     So a key is inserted, updated or deleted. A table that is only Parquet gets a patch: the changed keys since its last
     whole version, and their rows. Once the patches have taken as many bytes as that version, it is written whole
-    again. So is, every time, a table that other tools read, since they could not apply a patch.
+    again. So is, every time, a table that other tools read, since they could not apply a patch. ``details`` are
+    added to those of the stored version.
     """
     spark, rows = rows.sparkSession, rows.to(stored.schema)
+    details = {**stored.details, **details, "origin": stored.origin}
     base = replace(stored, name=stored.base or stored.name)
     patch_bytes = stored.details["patch_bytes"] + size(spark, stored.root) if stored.base else 0
     is_private = list(stored.formats) == ["parquet"] and not any(name.startswith("parquet") for name in stored.exports)

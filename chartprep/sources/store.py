@@ -103,6 +103,11 @@ class Version:
         """Versions are numbered from 1. A write that was stopped uses up a number."""
         return int(self.name[1:])
 
+    @property
+    def origin(self) -> str:
+        """The version that the last full run of the table's job wrote. Later ones only update it."""
+        return self.details.get("origin", self.name)
+
     @property
     def root(self) -> str:
         """The folder that holds the state saved with the rows."""
@@ -202,11 +207,14 @@ def _holds_rows(entry: str) -> bool:
 
 
 def next_version(spark: SparkSession, like: Version) -> Version:
-    """A version with the same layout and an unused name. It is an error if other data lies where its rows would go."""
+    """A version with the same layout and an unused name. It is an error if other data lies where its rows would go.
+
+    Exports that a killed run left in the current version's folder are first put back.
+    """
     table, earlier = like.table, current_version(spark, like.table)
     if not earlier and files.holds(spark, table, "*.{parquet,json,csv}"):
         raise FileExistsError(f"{table} holds other data; a stored table needs a folder of its own")
-    own = [earlier.fixed_path(entry) for entry in earlier.away] if earlier else []
+    own = list(map(earlier.fixed_path, _put_out(spark, earlier).away)) if earlier else []
     for path in map(like.fixed_path, filter(_holds_rows, like.exports)):
         if path not in own and files.exists(spark, path):
             raise FileExistsError(f"{path} does not come from {table}; choose another output folder")

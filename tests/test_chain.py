@@ -15,7 +15,7 @@ from chartprep.queries.features_sql import SECTION_FEATURE_TABLE
 from chartprep.queries.packing import sources_to_model_pack
 from chartprep.queries.shared_sql import MEASURES, TYPED_EXTRACT
 from chartprep.sources.store import read_table, write_table
-from tests.helpers import assert_same_rows, rows_of, run_sql, saved_json
+from tests.helpers import assert_same_rows, csv_records, rows_of, run_sql, saved_json
 
 
 def ran(reused):
@@ -90,6 +90,8 @@ def test_the_command_line_runs_the_chain_with_csv_between_stages(spark, tiny_dir
     report = saved_json(f"{folder}/processed/split_report.json")
     assert report["stratified"] and report["ratios"]["val"] == 0.25
     assert read_table(spark, f"{folder}/model/pack").count() == report["splits"]["all"]["row_count"] > 0
+    for stage in ("raw/cohort", "processed/cleaned", "processed/features"):
+        assert len(csv_records(f"{folder}/{stage}.csv")) == read_table(spark, f"{folder}/{stage}").count() > 0
     assert Path(f"{folder}/report/validation_report.json").exists()
     assert sum(name.startswith("lang_") for name in load_scaler(spark, f"{folder}/model").features) == 2
 

@@ -20,7 +20,7 @@ from chartprep.plans.validate import validate
 from chartprep.presets import SPLITS
 from chartprep.sources import files
 from chartprep.sources.reports import Listing, write_report
-from chartprep.sources.store import Exports, Parts, read_table, require_version, restore_exports, write_table
+from chartprep.sources.store import Exports, Parts, read_table, require_version, stage_without_rows, write_table
 from tests.helpers import csv_records, rows_of, saved_json
 
 
@@ -114,7 +114,10 @@ def test_no_stop_within_the_switch_shows_a_mix_of_two_runs(spark, table, folder,
         if is_killed:
             assert len(set(shown())) <= 1 and (len(shown()) == 3 or not Path(folder, "report.json").exists())
             assert read_table(spark, f"{folder}/table").count() == 2
-            restore_exports(spark, f"{folder}/table")
+            if failing % 2:
+                assert main(["restore-exports", f"{folder}/table"]) == 0
+            else:
+                stage_without_rows(spark, f"{folder}/table")
         assert shown() == (before if failing <= 6 else [failing] * 3)
 
 
@@ -133,6 +136,7 @@ def test_reports_become_current_with_their_tables(spark, stays, folder, monkeypa
             read_table(spark, f"{folder}/splits").count(),
             saved_json(f"{folder}/checks/report.json")["metrics"]["range_text_chars"],
             read_table(spark, f"{folder}/issues").count(),
+            len(csv_records(f"{folder}/issues.csv")),
             by_ethnicity["A"]["row_count"],
             read_table(spark, f"{folder}/bias/bias_groups").where("group_value = 'A'").first().row_count,
         }

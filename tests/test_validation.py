@@ -99,3 +99,4 @@ def test_a_sound_rerun_shows_no_issues(run, spark, features, folder):
     run(features({}))
     version = current_version(spark, f"{folder}/issues")
     assert version.read(spark).isEmpty() and not list(Path(version.root).rglob("*.csv"))
+    assert not Path(f"{folder}/issues.csv").exists()
