@@ -6,10 +6,12 @@ a ``Context`` for each of its windows. Items that say the same about a common ph
 compared once, and a rare window leads to the whole of its item. No passage is lost.
 """
 
+import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise, takewhile
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -35,8 +37,8 @@ class LeakRules:
     min_words: int = 2
 
     def __post_init__(self):
-        if not (0 < self.window < 63 and self.min_item > 0):
-            raise ValueError("a window takes 1 to 62 tokens, and an item at least one")
+        if not (0 < self.window < 63 and self.min_item > 0 and self.min_words > 0):
+            raise ValueError("a window takes 1 to 62 tokens, an item at least one, and a template at least one word")
 
 
 class Window(NamedTuple):
@@ -67,6 +69,10 @@ def _covered(windows: Iterable[Window], width: int) -> int:
     return width * bool(starts) + sum(min(later - earlier, width) for earlier, later in pairwise(starts))
 
 
+def _has_words(window: Window, width: int) -> bool:
+    return len(window.slots) < width
+
+
 def _anonymous(windows: Sequence[Window]) -> list[Window]:
     """The windows counted from 0, with values numbered by first appearance, so that only their pattern is left."""
     numbers, first = {}, windows[0].start
@@ -79,8 +85,9 @@ def _anonymous(windows: Sequence[Window]) -> list[Window]:
 def contexts(item: Sequence[Window], counts: Sequence[int], length: int, rules: LeakRules) -> Iterator[Context]:
     """The contexts that could hold a leak, given an item's windows in order and the number of items that have each."""
     width, needed = min(rules.window, length), min(rules.min_tokens, length)
-    counted = list(zip(item, counts, strict=True))
-    for least in set(counts):
+    # A leak has words, so a window that has none can count as the most common of all, and leads nowhere by itself.
+    counted = [(window, n if _has_words(window, width) else math.inf) for window, n in zip(item, counts, strict=True)]
+    for least in {n_items for _, n_items in counted} - {math.inf}:
         anchors = {window.hash for window, n_items in counted if n_items == least}
         common = [window for window, n_items in counted if n_items >= least]
         gaps = [at for at in range(1, len(common)) if common[at].start - common[at - 1].start > width + rules.max_gap]
@@ -92,19 +99,28 @@ def contexts(item: Sequence[Window], counts: Sequence[int], length: int, rules:
                 yield Context(identity, width, needed, own_anchors, windows)
 
 
-def _unbroken(found: Iterable[Window], known: Iterable[Window]) -> list[Passage]:
-    """The longest series of matching windows that advance in step, in the order in which they begin."""
-    by_hash, latest, series = defaultdict(list), {}, []
+def _near_words(found: Iterable[Window], width: int, distance: int) -> list[Window]:
+    """In order, the windows within that distance of one with words. The depths of a long table are left out."""
+    found = sorted(found)
+    worded = [*(window.start for window in found if _has_words(window, width)), math.inf]
+    return [each for each in found if worded[bisect_left(worded, each.start - distance)] <= each.start + distance]
+
+
+def _unbroken(found: Sequence[Window], known: Sequence[Window]) -> Iterator[Passage]:
+    """The longest series of matching windows that advance in step, one at a time, in the order in which they begin."""
+    found_at, known_at = ({window.start: window for window in side} for side in (found, known))
+    starts_of = defaultdict(list)
     for window in known:
-        by_hash[window.hash].append(window)
-    for window in sorted(found):
-        for partner in by_hash[window.hash]:
-            shift = window.start - partner.start
-            if shift not in latest or latest[shift][-1][0].start + 1 < window.start:
-                latest[shift] = []
-                series.append(latest[shift])
-            latest[shift].append((window, partner))
-    return series
+        starts_of[window.hash].append(window.start)
+
+    def pair_at(start: int, item_start: int) -> tuple[Window, Window] | None:
+        window, partner = found_at.get(start), known_at.get(item_start)
+        return (window, partner) if window and partner and window.hash == partner.hash else None
+
+    for start, hashed, *_ in found:
+        for item_start in starts_of[hashed]:
+            if not pair_at(start - 1, item_start - 1):
+                yield list(takewhile(bool, map(pair_at, count(start), count(item_start))))
 
 
 def _passages(series: Iterable[Passage], reach: int) -> Iterator[Passage]:
@@ -135,14 +151,16 @@ def _is_refilled(passage: Passage, width: int, rules: LeakRules) -> bool:
 
 
 def largest_leak(
-    found: Iterable[Window], known: Iterable[Window], width: int, needed: int, rules: LeakRules
+    found: Iterable[Window], known: Sequence[Window], width: int, needed: int, rules: LeakRules
 ) -> tuple[int, bool]:
     """The tokens of a document's largest leak of a context, or 0, and whether one of its leaks needs no slots."""
-    largest, is_copy = 0, False
-    for passage in _passages(_unbroken(found, known), width + rules.max_gap):
+    largest, is_copy, reach, whole = 0, False, width + rules.max_gap, _covered(known, width)
+    for passage in _passages(_unbroken(_near_words(found, width, reach * len(known)), known), reach):
         matched = min(_covered(side, width) for side in zip(*passage, strict=True))
         if matched >= needed:
             is_copied = _covered((window for window, _ in passage if not window.slots), width) >= needed
             if is_copied or _is_refilled(passage, width, rules):
                 largest, is_copy = max(largest, matched), is_copy or is_copied
+        if largest == whole:
+            break
     return largest, is_copy

@@ -200,6 +200,17 @@ def test_a_table_of_values_or_a_repeated_phrase_is_no_leak(matches):
     assert [match for match, _ in matches(items, cases)] == list(cases.values())
 
 
+def test_long_tables_and_repeats_are_not_aligned_in_every_way(matches, compared):
+    def column(numbers):
+        return "".join(f"{number}\n" for number in numbers)
+
+    question = "add up all the numbers below:\n"
+    items = [question + column(range(60)), "ha " * 60]
+    dump = column(range(100, 50_000))
+    assert matches(items, [dump]) == [(None, [])] and compared[1] == 0
+    assert matches(items, [question + dump, "ha " * 50_000]) == [("template", [0]), ("copy", [1])]
+
+
 def test_the_least_length_counts_tokens_and_shorter_items_are_reported(matches, table, caplog):
     items = ["What is twenty five squared?", "Who is Ada Augusta King?", "Name a colour.", None]
     cases = {
