@@ -27,9 +27,12 @@ def _as_json(value: Column | str) -> Column:
     return F.substr(in_brackets, F.lit(2), F.length(in_brackets) - 2)
 
 
-def _member_lines(listing: Listing, section: int, text_before: str) -> DataFrame:
-    opening = text_before.rpartition("\n")[2]
-    indent = " " * (len(opening) - len(opening.lstrip()) + 2)
+def _last_indent(text: str) -> str:
+    line = text.rpartition("\n")[2]
+    return line[: len(line) - len(line.lstrip())]
+
+
+def _member_lines(listing: Listing, section: int, indent: str) -> DataFrame:
     name = F.col(listing.name).cast("string")
     line = F.concat(F.lit(indent), _as_json(name), F.lit(": "), _as_json(listing.value))
     return listing.rows.select(F.lit(section).cast("long"), name, line)
@@ -51,10 +54,11 @@ def write_report(spark: SparkSession, path: str, document: Any) -> None:
     if not listings:
         files.write_json(spark, path, document)
         return
-    around = [(2 * place, "", text) for place, text in enumerate(frame)]
+    indents = ["", *map(_last_indent, frame)]
+    around = [(2 * place, "", indents[place] + text) for place, text in enumerate(frame)]
     lines = small_table(spark, around, "section BIGINT, name STRING, line STRING")
     for place, listing in enumerate(listings):
-        lines = lines.union(_member_lines(listing, 2 * place + 1, frame[place]))
+        lines = lines.union(_member_lines(listing, 2 * place + 1, f"{indents[place + 1]}  "))
     comma = F.lead(F.lit(","), default="").over(Window.partitionBy("section").orderBy("name"))
     in_order = lines.repartition(1).withColumn("line", F.concat("line", comma)).sortWithinPartitions("section", "name")
 

@@ -220,5 +220,7 @@ def test_listings_make_valid_json_of_any_names_and_values(spark, table, folder):
     sections = {"all": Listing(rows, "name", "value"), "more": [Listing(rows.limit(0), "name", "value"), math.nan]}
     write_report(spark, f"{folder}/report.json", sections)
     assert [path.name for path in Path(folder).iterdir()] == ["report.json"]
-    written = json.loads(Path(folder, "report.json").read_text(), parse_constant=pytest.fail)
+    text = Path(folder, "report.json").read_text()
+    written = json.loads(text, parse_constant=pytest.fail)
+    assert '\n  "all": {\n    "": 1.5,\n' in text and '\n  },\n  "more"' in text
     assert written == {"all": {**values, "line\nbreak\0": "Infinity"}, "more": [{}, "nan"]}

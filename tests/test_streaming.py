@@ -88,13 +88,13 @@ def test_a_late_note_corrects_its_own_month(spark, table, inbox, output):
 def test_notes_and_admissions_pair_up_once_in_either_order(spark, table, inbox, output, monkeypatch, stop_after):
     filed, admitted = inbox("noteevents"), inbox("admissions")
     patients = table(TABLE_SCHEMAS["patients"], (1, "F", None))
-    commit = store._commit
+    commit = store.commit
 
     def run():
         notes.pair_with_admissions(admitted.stream, filed.stream, patients, output).awaitTermination()
 
-    def crash_after_storing(session, version, save_state):
-        commit(session, version, save_state)
+    def crash_after_storing(session, version):
+        commit(session, version)
         if version.table.endswith(stop_after):
             raise OSError("lost before the batch was acknowledged")
 
@@ -105,7 +105,7 @@ def test_notes_and_admissions_pair_up_once_in_either_order(spark, table, inbox,
     filed.send(*[summary(row_id, 10, None) for row_id in range(2, 30)])
     if stop_after:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(store, "_commit", crash_after_storing)
+            patch.setattr(store, "commit", crash_after_storing)
             run()
     run()
     assert rows_of(notes.appended_table(output).read(spark), "row_id", "hadm_id") == [
