@@ -159,6 +159,8 @@ def _pack_runs(tokenizer_path: str, end_id: int, rules: PackingRules, batches: I
         for rows in slices:
             yield from packer.add(rows["doc_id"], *encoder(tokenizer_path).documents(rows["text"], end_id))
         yield packer.finish()
+        # Arrow would otherwise hold on to the outgrown copies of the encoder's memo, about 100 MB.
+        pa.default_memory_pool().release_unused()
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, rules: PackingRules | None = None) -> DataFrame:
