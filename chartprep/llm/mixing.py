@@ -1,9 +1,10 @@
-"""Mix sources to target weights, by repeating and leaving out whole documents.
+"""Mix sources to target weights, by repeating and leaving out documents.
 
 The sources share a budget of words by weight. A source cannot give more than ``max_copies`` times what it has, and
 what it cannot give is shared among the others. Its target over its size is the number of copies that each of its
 documents should get on average, say 1.4. Each gets one for sure, and ``pivotal`` rounding picks those that get a
-second. Unlike independent draws, this brings every source within one document of its target, however small it is.
+second. Unlike independent draws, this brings every source within one document of its target. In a source so small
+that this one document could take it beyond the ``tolerance``, its last copy is not drawn but cut to the missing words.
 """
 
 import math
@@ -23,16 +24,22 @@ from chartprep.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class MixRules:
-    """The budget as a ``share`` of all words, and the most copies of a document. The rest steers the rounding."""
+    """The budget as a ``share`` of all words, and the most copies of a document. The rest steers the rounding.
+
+    A source may miss its target by the share ``tolerance``, or by half a word. With infinity, no document is ever cut.
+    """
 
     share: float = 1.0
     max_copies: int = 3
     seed: int = SEED
     fan_in: int = 1024
+    tolerance: float = 0.01
 
     def __post_init__(self):
         if not (0 <= self.share < math.inf and isinstance(self.max_copies, int) and self.max_copies > 0):
             raise ValueError("the share must not be negative, and the most copies must be a positive whole number")
+        if not self.tolerance >= 0:
+            raise ValueError("the tolerance must not be negative")
 
 
 def _group() -> Column:
@@ -93,14 +100,22 @@ def _plan(docs: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     sized = materialize(docs.select(_key(), _group(), F.size(words_of(whole_text())).cast("long").alias("size")))
     sources, largest = _sources(sized, weights, rules)
     rate = F.expr("if(size > 0, target / source_size, 0D)")
-    chances = lookup(sized, sources, "group").withColumn("chance", rate - F.floor(rate))
-    rounded = round_chances(chances, largest, rules.seed, rules.fan_in)
-    return rounded.withColumn("copies", F.floor(rate) + F.col("chance").cast("long"))
+    undecided = {"chance": rate - F.floor(rate), "slack": F.col("target") * rules.tolerance}
+    rounded = round_chances(lookup(sized, sources, "group").withColumns(undecided), largest, rules.seed, rules.fan_in)
+    cut_words = F.round(F.col("chance") % 1 * F.col("size")).cast("long")
+    return rounded.withColumns({"copies": F.floor(rate) + F.floor("chance"), "cut_words": cut_words})
+
+
+def _first_words(text: Column, count: Column) -> Column:
+    """The text as it stands up to the end of that many words."""
+    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), 1, count), "")
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules | None = None) -> DataFrame:
     """For each row: ``doc_id``; ``size``, ``source_size``, ``target`` and ``taken`` in words; ``copies``; ``source``.
 
+    ``taken`` counts the whole ``copies`` and the ``cut_words`` of a further one, which at most one row of a source has.
+
     ``weights`` has ``source`` and ``weight``. A source that it lacks, or whose weight is null, gets nothing, and one
     that it repeats gets the sum. If every source with a weight is full, the mix stays under its budget. Text is read
     once and not shuffled, a large source is spread over many tasks, and a rerun gives the same plan.
@@ -110,20 +125,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules | None = None)
     size are paired in a seeded order. Other columns are ignored, and an empty table gives an empty one.
     """
     plan = _plan(isolated(docs, "doc_id", "text", "source"), weights, rules or MixRules())
-    return plan.selectExpr(
-        "key.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "group.source"
-    )
+    taken = "size * copies + cut_words AS taken"
+    return plan.selectExpr("key.doc_id", "size", "source_size", "target", taken, "copies", "group.source", "cut_words")
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules | None = None) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``plan_mix`` says. Text is shuffled once.
 
-    Rows that agree in id, source and text share their copies evenly. The other odd cases are those of ``plan_mix``.
+    A cut copy has the first ``cut_words`` of the text, and the other columns unchanged. Rows that agree in id, source
+    and text share their copies evenly. The other odd cases are those of ``plan_mix``.
     """
     own = isolated(docs, "doc_id", "text", "source")
     per_key = _plan(own, weights, rules or MixRules()).groupBy("key")
-    taken = per_key.agg(F.count("*").alias("twins"), F.sum("copies").alias("copies")).where("copies > 0")
+    totals = per_key.agg(F.count("*").alias("twins"), *[F.sum(name).alias(name) for name in ("copies", "cut_words")])
     twin = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.struct(own.drop("text").columns))))
-    repeats = F.expr("array_repeat(0, int((copies + twins - twin) div twins))")
-    numbered = own.select("*", _key()).join(taken, "key").withColumn("twin", twin)
-    return numbered.withColumn("repeat", F.explode(repeats)).select(own.columns).toDF(*docs.columns)
+    numbered = own.select("*", _key()).join(totals.where("copies + cut_words > 0"), "key").withColumn("twin", twin)
+    whole = F.expr("array_repeat(false, int((copies + twins - twin) div twins))")
+    cut = F.expr("array_repeat(true, int(cut_words > 0 AND twin = twins))")
+    text = F.when(F.col("is_cut"), _first_words(whole_text(), F.col("cut_words").cast("int"))).otherwise(F.col("text"))
+    repeated = numbered.withColumn("is_cut", F.explode(F.concat(whole, cut)))
+    return repeated.withColumn("text", text).select(own.columns).toDF(*docs.columns)

@@ -8,7 +8,8 @@ row that is still undecided, the residual, goes on to pair with the next.
 Pairs may be formed in any order, so a group is dealt out over the leaves of a tree, each node hands one residual to its
 parent, and only the residual of the root is rounded by itself. A group thus misses its mass by less than the size of
 one row. So that this is a small row, a leaf goes from its largest row to its smallest, and a residual that dwarfs the
-next row first pairs with all the remaining rows taken as one.
+next row first pairs with all the remaining rows taken as one. Where the last residual is still larger than its group
+can afford to miss by, it keeps its chance, and the caller can take that share of it.
 """
 
 import random
@@ -40,10 +41,10 @@ def transfer(chances: tuple[float, float], sizes: tuple[int, int], draw: float)
 
 
 def round_node(rows: Iterable[dict], draws: random.Random, is_leaf: bool) -> Iterator[dict]:
-    """The rows of one node, largest first, with all decided but a residual; at a root, that too.
+    """The rows of one node, largest first, with all decided but a residual; at a root, that too if it fits the slack.
 
-    A row has ``chance``, ``size``, ``remaining`` (its size and all after it) and ``nodes`` (how many its level has).
-    The rows of a leaf start with one chance, so they can take on mass together.
+    A row has ``chance``, ``size``, ``slack``, ``remaining`` (its size and all after it) and ``nodes`` (how many its
+    level has). The rows of a leaf start with one chance, so they can take on mass together.
     """
     residual, common_chance = None, None
     for row in rows:
@@ -63,7 +64,7 @@ def round_node(rows: Iterable[dict], draws: random.Random, is_leaf: bool) -> Ite
             else:
                 yield member
     if residual:
-        if residual["nodes"] == 1:
+        if residual["nodes"] == 1 and residual["size"] <= residual["slack"]:
             residual["chance"] = float(draws.random() < residual["chance"])
         yield residual
 
@@ -82,7 +83,8 @@ def round_chances(rows: DataFrame, largest_group: int, seed: int, fan_in: int) -
     """The rows, with each ``chance`` rounded to 0 or 1. Runs a job for each level of the tree but the last.
 
     A row also has its ``size``, its ``group``, the number of ``group_rows``, and a ``key`` that tells it from others.
-    The undecided rows of a group have positive sizes and one chance. No group has over ``largest_group`` rows.
+    The undecided rows of a group have positive sizes and one chance. No group has over ``largest_group`` rows. A
+    group's ``slack`` is the mass by which it may be off; its last residual stays undecided if it is larger than that.
 
     A node takes about ``fan_in`` rows, which stream through it. Leaves follow a hash of the key, and a node's draws
     follow its place in the tree, so the result depends on the seed and not on partitions or lost executors.

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -39,8 +40,18 @@ def by_source(plan):
 def assert_rounded_well(rows):
     """Every row gets one of the two whole numbers of copies next to its source's rate, and they add up."""
     target, size = rows[0].target, rows[0].source_size
-    assert all(row.taken == row.copies * row.size and abs(row.copies - target / size) < 1 for row in rows if row.size)
-    assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows)
+    assert all(row.taken == row.copies * row.size + row.cut_words for row in rows)
+    assert all(abs(row.copies - target / size) < 1 for row in rows if row.size)
+    assert abs(sum(row.taken for row in rows) - target) <= min(max(row.size for row in rows), max(target / 100, 0.501))
+    cut = [row for row in rows if row.cut_words]
+    assert len(cut) <= 1 and all(row.size > target / 100 and row.copies == target // size for row in cut)
+
+
+def node_of(lengths, chance):
+    return [
+        dict(chance=chance, size=size, slack=math.inf, remaining=sum(lengths[at:]), nodes=1)
+        for at, size in enumerate(lengths)
+    ]
 
 
 def test_sizes_and_targets_equal_plain_python_and_each_source_comes_near(spark, corpus_dir):
@@ -87,7 +98,7 @@ def test_a_step_decides_one_row_and_keeps_the_mass_and_both_expectations(first,
 def test_every_row_keeps_its_chance_whatever_its_size(is_leaf):
     lengths, picked = [400, 90, 80, 30, 9, 8, 7, 2, 1], Counter()
     for seed in range(10_000):
-        rows = [dict(chance=0.3, size=size, remaining=sum(lengths[at:]), nodes=1) for at, size in enumerate(lengths)]
+        rows = node_of(lengths, 0.3)
         picked.update({row["size"]: row["chance"] for row in round_node(rows, random.Random(seed), is_leaf)})
     assert [picked[size] / 10_000 for size in lengths] == pytest.approx([0.3] * len(lengths), abs=0.015)
 
@@ -95,7 +106,7 @@ def test_every_row_keeps_its_chance_whatever_its_size(is_leaf):
 def test_small_documents_make_up_for_a_huge_one():
     lengths = [2_000, *[20] * 300]
     for seed in range(50):
-        rows = [dict(chance=0.4, size=size, remaining=sum(lengths[at:]), nodes=1) for at, size in enumerate(lengths)]
+        rows = node_of(lengths, 0.4)
         assert abs(sum(row["size"] * row["chance"] for row in round_node(rows, random.Random(seed), True)) - 3_200) < 20
 
 
@@ -125,10 +136,31 @@ def test_identical_rows_are_rounded_one_by_one(table):
 
 def test_the_mix_repeats_whole_rows_as_planned(spark, odd_dir):
     docs = read_source(spark, odd_dir, "documents")
-    weights = cyclic_weights(docs, (5, 2, 1))
-    mixed, planned = mix_documents(docs, weights), Counter()
-    for row in plan_mix(docs, weights).collect():
+    weights, rules = cyclic_weights(docs, (5, 2, 1)), MixRules(tolerance=math.inf)
+    mixed, planned = mix_documents(docs, weights, rules), Counter()
+    for row in plan_mix(docs, weights, rules).collect():
+        assert row.taken == row.copies * row.size
         planned[row.doc_id, row.size, row.source] += row.copies
     assert mixed.dtypes == docs.dtypes and set(counted(mixed)) <= set(counted(docs))
     assert Counter((row.doc_id, len(words_in(row.text)), row.source) for row in mixed.collect()) == planned
     assert mix_documents(docs.limit(0), weights).collect() == []
+
+
+def test_sources_of_a_few_documents_meet_their_targets_in_the_plan_and_in_the_mix(spark, tiny_dir):
+    docs, planned = read_source(spark, tiny_dir, "documents"), Counter()
+    for rows in by_source(queries.source_mix(spark, tiny_dir)).values():
+        assert_rounded_well(rows)
+        planned.update({row.doc_id: row.taken for row in rows})
+    originals, mixed = dict(stored(tiny_dir, "documents", "doc_id", "text")), Counter()
+    for row in mix_documents(docs, cyclic_weights(docs, (5, 2, 1))).collect():
+        assert originals[row.doc_id].startswith(row.text)
+        mixed[row.doc_id] += len(words_in(row.text))
+    assert mixed == planned
+
+
+def test_a_cut_copy_keeps_its_white_space_and_passes_up_a_deeper_tree(table):
+    text = " one\t two\u00a0too\nthree four "
+    docs = table(DOCS, (1, text, "few"), (1, text, "few"), *[(number, "w", "many") for number in range(2, 16)])
+    weights = table(WEIGHTS, ("few", 1.0), ("many", 1.0))
+    mixed = mix_documents(docs, weights, MixRules(fan_in=3))
+    assert counted(mixed, "text") == {(text,): 2, (" one\t two\u00a0too\nthree",): 1, ("w",): 11}
