@@ -118,6 +118,7 @@ _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "refresh": (refresh.refresh, ["source", "output_dir", "delivery"]),
     "update": (update.update_run, ["source", "delivered", "run"]),
     "correct": (refresh.correct, ["source", "corrections", "output_dir"]),
+    "correct-run": (update.correct_run, ["source", "corrections", "run"]),
     "extend-split": (split.extend_split, ["source", "assignment_table", "--ratios", "--seed", "--start-from"]),
     "restore-exports": (restore_exports, ["table"]),
 }

@@ -42,7 +42,7 @@ class ChainSettings:
     with_sections: bool = True
     ratios: Ratios = DEFAULT_RATIOS
     seed: int = SEED
-    stratify: bool = False
+    stratify: bool | str = False
     stage_formats: Sequence[str] = ("parquet",)
     pack_parquet: bool = True
     one_hot_sizes: Mapping[str, int] | None = None

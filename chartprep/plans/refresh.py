@@ -7,33 +7,16 @@ notes and labs are never read again. Three more ledgers keep the latest correcti
 """
 
 from collections.abc import Mapping
-from dataclasses import replace
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartprep.operators import cohort
 from chartprep.operators.cohort import COHORT_COLUMNS
-from chartprep.operators.joins import lookup
 from chartprep.operators.ordering import first_per_key
-from chartprep.sources import files
-from chartprep.sources.keyed import KeyedTable, content_digest
-from chartprep.sources.tables import Hospital, read_source, source_path
-
-
-class _Target(NamedTuple):
-    """The table of a ``Hospital`` that some corrections are for, and the key by which they replace its rows."""
-
-    table: str
-    key: str
-
-
-_CORRECTED = {
-    "patient_corrections": _Target("patients", "subject_id"),
-    "admission_corrections": _Target("admissions", "hadm_id"),
-    "diagnosis_corrections": _Target("diagnoses", "hadm_id"),
-}
+from chartprep.plans.corrections import Corrections, corrected
+from chartprep.sources.keyed import KeyedTable
+from chartprep.sources.tables import Hospital
 
 
 def _hospital(spark: SparkSession, source: str | Hospital) -> Hospital:
@@ -52,23 +35,6 @@ def _lab_ledger(folder: str) -> KeyedTable:
     return KeyedTable(f"{folder}/lab_tallies", cohort.add_lab_tallies)
 
 
-def _correction_ledger(folder: str, name: str) -> KeyedTable:
-    """The rows of each key's highest revision. A revision that came in several deliveries counts once."""
-    rank = F.rank().over(Window.partitionBy(_CORRECTED[name].key).orderBy(F.desc("revision"), "delivery"))
-    return KeyedTable(f"{folder}/{name}", lambda rows: rows.withColumn("rank", rank).where("rank = 1").drop("rank"))
-
-
-def _corrected(spark: SparkSession, hospital: Hospital, folder: str) -> Hospital:
-    """The tables with all corrections merged so far in force."""
-    for name, (table, key) in _CORRECTED.items():
-        if (ledger := _correction_ledger(folder, name)).deliveries(spark):
-            rows, latest = getattr(hospital, table), ledger.read(spark)
-            untouched = lookup(rows, latest.select(key).distinct(), key, "left_anti")
-            replacements = latest.where("withdrawn IS NOT TRUE").select(rows.columns)
-            hospital = replace(hospital, **{table: untouched.unionByName(replacements)})
-    return hospital
-
-
 def _changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The rows that differ, with their ``merge_action``. A deleted admission keeps only its id."""
     values = f"struct({', '.join(name for name in COHORT_COLUMNS if name != 'hadm_id')})"
@@ -125,7 +91,7 @@ def refresh(spark: SparkSession, source: str | Hospital, output_dir: str, delive
         _note_ledger(output_dir).upsert(new_notes, delivery)
         _lab_ledger(output_dir).upsert(new_labs, delivery)
         touched = cohort.admission_ids(new_notes, new_labs) if earlier else None
-        _rebuild(spark, _corrected(spark, hospital, output_dir), output_dir, touched, delivery)
+        _rebuild(spark, corrected(spark, hospital, output_dir), output_dir, touched, delivery)
     return read_refreshed(spark, output_dir)
 
 
@@ -141,21 +107,11 @@ def correct(
     running it again completes it.
     """
     earlier = _cohort_table(output_dir).deliveries(spark)
-    if isinstance(corrections, str):
-        sent = [name for name in _CORRECTED if files.exists(spark, source_path(corrections, name))]
-        corrections = {name: read_source(spark, corrections, name) for name in sent}
-    if not earlier or not corrections:
-        raise FileNotFoundError("found no corrections" if earlier else f"no stored cohort in {output_dir}")
-
-    keyed = {name: rows.dropna(subset=_CORRECTED[name].key) for name, rows in corrections.items()}
-    delivery = f"corrections {content_digest(keyed.values())}"
-    if delivery not in earlier:
-        for name, rows in keyed.items():
-            _correction_ledger(output_dir, name).upsert(rows.withColumn("delivery", F.lit(delivery)), delivery)
-        hospital = _corrected(spark, _hospital(spark, source), output_dir)
-        reached = [
-            rows if "hadm_id" in rows.columns else hospital.admissions.join(rows, "subject_id", "left_semi")
-            for rows in keyed.values()
-        ]
-        _rebuild(spark, hospital, output_dir, cohort.admission_ids(*reached), delivery)
+    if not earlier:
+        raise FileNotFoundError(f"no stored cohort in {output_dir}")
+    sent = Corrections.read(spark, corrections)
+    if sent.name not in earlier:
+        sent.record(output_dir)
+        hospital = corrected(spark, _hospital(spark, source), output_dir)
+        _rebuild(spark, hospital, output_dir, sent.reached_admissions(hospital), sent.name)
     return read_refreshed(spark, output_dir)

@@ -1,15 +1,15 @@
-"""Carry a delivery of notes and labs through every stored stage of an earlier run, up to its model pack.
+"""Carry a delivery of notes and labs, or of corrections, through every stored stage of a run, up to its model pack.
 
-Only the admissions that the delivery names are assembled, cleaned, featurized and scaled anew. Each stage swaps their
+Only the admissions that the delivery reaches are assembled, cleaned, featurized and scaled anew. Each stage swaps their
 rows for those that follow from the stage before, so an admission may enter, change or leave. The vocabulary, the
 scaler and every patient's split stay as they are, so a model that was trained on the earlier pack still fits.
 
 Each version of a table records the deliveries in it. That is all it takes to retry: a stage that has the delivery is
-skipped, and the pack, which gets it last, says whether the update is complete.
+skipped, and the pack gets it last.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chartprep.operators import cohort
 from chartprep.operators.cleaning import tidy, usable_stays
 from chartprep.operators.features import SECTION_FEATURES, build_features
+from chartprep.operators.reshaping import union_all
 from chartprep.operators.scaling import Scaler
 from chartprep.operators.splitting import Ratios, with_split
 from chartprep.plans.acquire import save_ingest_report
 from chartprep.plans.chain import ChainSettings, run_chain
+from chartprep.plans.corrections import Corrections, corrected
 from chartprep.plans.featurize import VOCABULARY_FILE, load_vocabulary
 from chartprep.plans.pack import packed_rows, save_scaler, with_cleaned_text
 from chartprep.plans.preprocess import save_cleaning_report
@@ -50,14 +52,37 @@ def _state_folder(version: Version) -> str:
     return f"{version.table}_updates/{version.origin}"
 
 
+class _Run:
+    """A stored run of the chain, with its sources and with ledgers that hold the gist of all deliveries since."""
+
+    def __init__(self, spark: SparkSession, source: str | Hospital, run: str | ChainSettings):
+        self.settings = run if isinstance(run, ChainSettings) else ChainSettings.under(source, run)
+        self.stored = {stage: require_version(spark, self.settings.tables[stage]) for stage in _UPDATED_STAGES}
+        if self.stored["raw"].details.get("limit") is not None:
+            raise ValueError("a run with an admission limit is a fixed extract, and cannot be updated")
+        self.sources = source if isinstance(source, Hospital) else Hospital.from_folder(spark, source)
+        self.ledger_folder = _state_folder(self.stored["raw"])
+        self.notes = KeyedTable(f"{self.ledger_folder}/longest_notes", cohort.keep_longest)
+        self.labs = KeyedTable(f"{self.ledger_folder}/lab_tallies", cohort.add_lab_tallies)
+
+    def has_merged(self, name: str) -> bool:
+        return all(name in _deliveries(version) for version in self.stored.values())
+
+
 class _Update:
-    """One delivery on its way through the stages."""
+    """One delivery, which the run's ledgers already hold, on its way through the stages."""
+
+    def __init__(self, spark: SparkSession, run: _Run, admissions: DataFrame, name: str):
+        self._spark, self._run, self._admissions, self._name = spark, run, admissions, name
+        self._settings, self._stored = run.settings, run.stored
 
-    def __init__(self, spark: SparkSession, settings: ChainSettings, delivery: Delivery, name: str):
-        self._spark, self._settings, self._name = spark, settings, name
-        self._stored = {stage: require_version(spark, settings.tables[stage]) for stage in _UPDATED_STAGES}
-        self._summaries, self._tallies = cohort.measured_summaries(delivery.notes), cohort.lab_tallies(delivery.labs)
-        self._admissions = cohort.admission_ids(self._summaries, self._tallies)
+    def carry_through(self, hospital: Hospital) -> None:
+        self.raw(hospital)
+        self.cleaned()
+        self.features()
+        run_chain(self._spark, self._settings, stages=["validation", "bias"])
+        self.splits()
+        self.pack()
 
     def _touched(self, source: str | DataFrame) -> DataFrame:
         """The rows of the delivery's admissions in a table, or in what a stage stores now."""
@@ -74,15 +99,12 @@ class _Update:
         commit(self._spark, version)
 
     def raw(self, hospital: Hospital) -> None:
-        """Assemble the admissions from the sources, and from ledgers that hold the gist of all deliveries so far."""
-        spark, folder = self._spark, _state_folder(self._stored["raw"])
-        notes = KeyedTable(f"{folder}/longest_notes", cohort.keep_longest)
-        labs = KeyedTable(f"{folder}/lab_tallies", cohort.add_lab_tallies)
-        notes.upsert(self._summaries, self._name)
-        labs.upsert(self._tallies, self._name)
+        """Assemble the admissions from the corrected sources, and from the notes and labs delivered since."""
+        spark, notes, labs = self._spark, self._run.notes, self._run.labs
 
         def all_of(ledger: KeyedTable, in_sources: DataFrame) -> DataFrame:
-            return ledger.combine(self._touched(in_sources).unionByName(ledger.read(spark, self._admissions)))
+            delivered = [ledger.read(spark, self._admissions)] if ledger.deliveries(spark) else []
+            return ledger.combine(union_all([self._touched(in_sources), *delivered]))
 
         rows = cohort.assemble_cohort(
             all_of(notes, cohort.measured_summaries(hospital.notes)),
@@ -136,18 +158,35 @@ def update_run(
     validation before the pack changes. An update that stops leaves the earlier pack in place, and running it again
     completes it.
     """
-    settings = run if isinstance(run, ChainSettings) else ChainSettings.under(source, run)
-    if require_version(spark, settings.tables["raw"]).details.get("limit") is not None:
-        raise ValueError("a run with an admission limit is a fixed extract, and cannot be updated")
+    stored = _Run(spark, source, run)
     if isinstance(delivered, str):
         delivered = Delivery(*read_sources(spark, delivered, "noteevents", "labevents"))
     name = content_digest(delivered)
-    if name not in _deliveries(require_version(spark, settings.tables["pack"])):
-        update = _Update(spark, settings, delivered, name)
-        update.raw(source if isinstance(source, Hospital) else Hospital.from_folder(spark, source))
-        update.cleaned()
-        update.features()
-        run_chain(spark, settings, stages=["validation", "bias"])
-        update.splits()
-        update.pack()
-    return read_table(spark, settings.tables["pack"])
+    if not stored.has_merged(name):
+        summaries, tallies = cohort.measured_summaries(delivered.notes), cohort.lab_tallies(delivered.labs)
+        stored.notes.upsert(summaries, name)
+        stored.labs.upsert(tallies, name)
+        hospital = corrected(spark, stored.sources, stored.ledger_folder)
+        _Update(spark, stored, cohort.admission_ids(summaries, tallies), name).carry_through(hospital)
+    return read_table(spark, stored.settings.tables["pack"])
+
+
+def correct_run(
+    spark: SparkSession, source: str | Hospital, corrections: str | Mapping[str, DataFrame], run: str | ChainSettings
+) -> DataFrame:
+    """Merge corrected, added and withdrawn records into every stored stage of a run, and return its new pack.
+
+    ``corrections`` holds any of ``patient_corrections``, ``admission_corrections`` and ``diagnosis_corrections``. The
+    rows of a key's highest ``revision`` replace its source rows, in whatever order the revisions arrive, and stay in
+    force in all later updates. So a withdrawn patient leaves train, val and test with all their admissions, no later
+    note brings them back, and if they are reinstated they return to their old split. This erases nothing: earlier
+    versions of the tables, and the ledgers, still hold their rows.
+
+    ``source`` and ``run``, repeats, validation and retries are as in ``update_run``.
+    """
+    stored, sent = _Run(spark, source, run), Corrections.read(spark, corrections)
+    if not stored.has_merged(sent.name):
+        sent.record(stored.ledger_folder)
+        hospital = corrected(spark, stored.sources, stored.ledger_folder)
+        _Update(spark, stored, sent.reached_admissions(hospital), sent.name).carry_through(hospital)
+    return read_table(spark, stored.settings.tables["pack"])

@@ -102,7 +102,8 @@ def _with_corrections(query: str) -> str:
     return query
 
 
-CORRECTED_COHORT = f"WITH earlier AS ({RAW_COHORT}), later AS ({_with_corrections(RAW_COHORT)}) {_MERGE_ACTIONS}"
+COHORT_OF_CORRECTED_TABLES = _with_corrections(RAW_COHORT)
+CORRECTED_COHORT = f"WITH earlier AS ({RAW_COHORT}), later AS ({COHORT_OF_CORRECTED_TABLES}) {_MERGE_ACTIONS}"
 
 COHORT_ATTRITION = f"""
 WITH longest AS ({LONGEST_DISCHARGE_NOTE}),

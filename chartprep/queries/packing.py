@@ -14,7 +14,7 @@ from chartprep.plans.chain import ChainSettings, run_chain
 from chartprep.plans.featurize import VOCABULARY_FILE
 from chartprep.plans.pack import publish, read_pack
 from chartprep.plans.prepare import UNSCALED_TABLE, fit_preparation, prepare_stays
-from chartprep.plans.update import Delivery, update_run
+from chartprep.plans.update import Delivery, correct_run, update_run
 from chartprep.presets import INDICATOR_PREFIXES
 from chartprep.queries.cohort import before_and_since
 from chartprep.queries.splits import assigned_features
@@ -64,6 +64,11 @@ def _stored_cells(spark: SparkSession, settings: ChainSettings, version: int | N
     return cells.select("subject_id", "hadm_id", "split", "feature", "raw_value", "scaled_value")
 
 
+def _both_runs(spark: SparkSession, settings: ChainSettings) -> DataFrame:
+    """``_stored_cells`` of a run and of its first update, told apart by ``run_no``."""
+    return union_all(_stored_cells(spark, settings, run).selectExpr(f"{run}L AS run_no", "*") for run in (1, 2))
+
+
 def sources_to_model_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole chain's result in long form: each admission's split, and each feature before and after scaling."""
     settings = ChainSettings.under(data_dir, output_dir or scratch_folder(spark, "chain"))
@@ -78,7 +83,15 @@ def refresh_model_pack(spark: SparkSession, data_dir: str, since: str = "2124-01
     settings = ChainSettings.under(history, folder)
     run_chain(spark, settings)
     update_run(spark, history, Delivery(later.notes, later.labs), folder)
-    return union_all(_stored_cells(spark, settings, run).selectExpr(f"{run}L AS run_no", "*") for run in (1, 2))
+    return _both_runs(spark, settings)
+
+
+def refresh_pack_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sources_to_model_pack`` as first stored, and again once patients, admissions and diagnoses are corrected."""
+    settings = ChainSettings.under(data_dir, scratch_folder(spark, "corrected"))
+    run_chain(spark, settings)
+    correct_run(spark, data_dir, data_dir, settings)
+    return _both_runs(spark, settings)
 
 
 def prepare_new_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

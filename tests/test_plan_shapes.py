@@ -14,6 +14,7 @@ from chartprep.operators.features import build_features
 from chartprep.operators.integrity import record_integrity
 from chartprep.operators.lexicon import term_hits
 from chartprep.operators.structuring import expand_abbreviations, extract_sections, structure_notes
+from chartprep.plans.corrections import latest_revisions
 from chartprep.plans.refresh import refresh
 from chartprep.queries import bias, profiling, quality, splits, text
 from chartprep.sources.keyed import KeyedTable
@@ -144,6 +145,7 @@ def test_a_hot_key_is_split_over_several_tasks(spark, rows, stays, hospital):
         "demographics": cohort.demographics(stays, hospital.patients),
         "assigning": splitting.with_split(rows, assignment),
         "first note": with_first_note(rows, hospital.notes.withColumnRenamed("text", "cleaned_text")),
+        "revisions": latest_revisions(rows.selectExpr("*", "sign(hadm_id)::INT revision", "'' delivery"), "hadm_id"),
         "leakage": splitting.leakage(stays, assignment),
         "cohort": cohort.build_cohort(replace(hospital, admissions=stays.union(hospital.admissions))),
     }
