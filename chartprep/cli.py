@@ -114,7 +114,7 @@ _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "report-bias": (bias.report_bias, ["source", "output_dir"]),
     "dashboard": (bias.build_dashboard, ["source", "output_dir"]),
     "audit": (validate.audit, ["source", "output_dir"]),
-    "structure": (structure.structure, ["source", "abbreviations", "output_dir"]),
+    "structure": (structure.structure, ["source", "abbreviations", "output_dir", "--formats"]),
     "refresh": (refresh.refresh, ["source", "output_dir", "delivery"]),
     "update": (update.update_run, ["source", "delivered", "run"]),
     "correct": (refresh.correct, ["source", "corrections", "output_dir"]),

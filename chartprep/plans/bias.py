@@ -34,12 +34,13 @@ DASHBOARD_COLUMNS = ("subject_id", *bias.DIMENSIONS, "age_at_admission", "text_c
 def analyze_bias(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:
     """Compute the numbers behind three plots: note length by gender and by ethnicity, and abnormal labs by age.
 
-    Stores ``bias``, with one CSV table per analysis. Length is ``cleaned_length`` if present, else ``text_chars``.
+    Stores ``bias``, which stands in the output folder as ``length_by_gender.csv``, ``length_by_ethnicity.csv`` and
+    ``labs_by_age.csv``; a rerun replaces them together. Length is ``cleaned_length`` if present, else ``text_chars``.
     """
     cohort = read_table(spark, source)
     require_columns(cohort, [*PLOTTED_COLUMNS, bias.length_column(cohort)], "the cleaned table")
-    by_analysis = Parts("analysis", bias.ANALYSES)
-    return write_table(bias.plot_statistics(cohort), f"{output_dir}/{BIAS_TABLE}", ["csv"], by_analysis)
+    statistics, by_analysis = bias.plot_statistics(cohort), Parts("analysis", bias.ANALYSES)
+    return write_table(statistics, f"{output_dir}/{BIAS_TABLE}", ["csv"], by_analysis, exports=Exports(["csv"]))
 
 
 def _summary(groups: DataFrame, variation: dict) -> bytes:

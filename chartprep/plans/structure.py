@@ -1,5 +1,7 @@
 """Structuring: from raw discharge summaries to a table of their sections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +15,26 @@ REPORT_FILE = "structure_report.json"
 
 
 def structure(
-    spark: SparkSession, source: str | DataFrame, abbreviations: str | DataFrame, output_dir: str
+    spark: SparkSession,
+    source: str | DataFrame,
+    abbreviations: str | DataFrame,
+    output_dir: str,
+    formats: Sequence[str] = ("parquet",),
 ) -> DataFrame:
     """Cut every discharge summary into its key sections, cleaned and with abbreviations spelled out.
 
-    Stores ``structured`` and ``structure_report.json``, which counts the notes and how many have each section.
+    Stores ``structured``, which stands in the output folder as ``structured.parquet`` or in any other ``formats``,
+    beside ``structure_report.json``, which counts the notes and how many have each section. A rerun replaces them all.
     """
     summaries = discharge_summaries(read_table(spark, source))
     sections = structure_notes(summaries, read_table(spark, abbreviations))
-    version = stage_table(sections, f"{output_dir}/structured", exports=Exports.into(output_dir, REPORT_FILE))
-    structured = version.read(spark)
+    exports = Exports.into(output_dir, REPORT_FILE, formats=formats)
+    version = stage_table(sections, f"{output_dir}/structured", formats, exports=exports)
     found = [F.count(name).alias(name) for name in map(section_column, SECTION_HEADINGS)]
-    report = structured.agg(
+    report = version.read(spark).agg(
         F.count("*").alias("notes_processed"),
         F.avg("completeness").alias("mean_completeness"),
         F.struct(*found).alias("sections_found"),
     )
     write_json(spark, version.locate(REPORT_FILE), report.first().asDict(recursive=True))
-    commit(spark, version)
-    return structured
+    return commit(spark, version).read(spark)

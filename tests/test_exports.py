@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from chartprep.cli import UNUSABLE_INPUT, main
 from chartprep.errors import MissingColumnsError
 from chartprep.operators.splitting import Ratios
-from chartprep.plans.bias import report_bias
+from chartprep.plans.bias import analyze_bias, report_bias
 from chartprep.plans.split import read_handover, split, split_linked
+from chartprep.plans.structure import structure
 from chartprep.plans.validate import validate
 from chartprep.presets import SPLITS
 from chartprep.sources import files
@@ -154,6 +155,35 @@ def test_reports_become_current_with_their_tables(spark, stays, folder, monkeypa
     assert counts() == {8} and csv_records(f"{folder}/bias") != summary
 
 
+def test_the_numbers_of_each_bias_plot_stay_at_one_path(spark, stays, folder):
+    for length in (100, 200):
+        analyze_bias(spark, stays(8).withColumn("text_chars", F.lit(length)), folder)
+        for name in ("length_by_gender", "length_by_ethnicity"):
+            medians = {row["observed"] for row in csv_records(f"{folder}/{name}.csv") if row["statistic"] == "median"}
+            assert medians == {f"{length}.0"}
+        assert csv_records(f"{folder}/labs_by_age.csv")
+
+
+def test_structured_notes_stay_at_one_path_with_their_report(spark, table, folder, monkeypatch):
+    def run(allergy):
+        layout = "row_id BIGINT, subject_id BIGINT, hadm_id BIGINT, category STRING, text STRING"
+        notes = table(layout, (1, 1, 1, "Discharge summary", f"Allergies: {allergy}"))
+        structure(spark, notes, table("abbreviation STRING, expansion STRING", ("pcn", "penicillin")), folder, formats)
+
+    def shown():
+        parts = [f"{folder}/structured.{name}/*.{name}" for name in formats]
+        return [duckdb.sql(f"SELECT allergies FROM '{pattern}'").fetchall() for pattern in parts]
+
+    formats = ["parquet", "csv"]
+    run("tape")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, "replace_file", lambda path: path.endswith("structure_report.json"))
+        run("latex")
+    assert shown() == [[("tape",)]] * 2
+    run("pcn")
+    assert shown() == [[("penicillin",)]] * 2
+
+
 def test_a_report_under_another_name_is_left_alone(spark, stays, folder):
     for day, rows in {"monday": 2, "tuesday": 3}.items():
         validate(spark, stays(rows), f"{folder}/{day}.json", f"{folder}/issues")
