@@ -4,9 +4,9 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
-from chartprep.llm.html_lines import ADVERT_WORDS, EVERYDAY_WORDS, Element, Page, name_words
+from chartprep.llm.html_lines import ADVERT_WORDS, EVERYDAY_WORDS, Element, Line, Page, name_words
 
 _MENU_LINKS = 3
 # Signs of furniture that the frame of a whole page may bear as well, as in ``content-sidebar-wrap``.
@@ -76,6 +76,36 @@ def _afterwords(page: Page, announces: list[bool]) -> Iterator[bool]:
         yield number < stop
 
 
+def _title_lines(lines: list[Line]) -> list[int]:
+    """The titles that some line follows. A lesser heading counts too if it outranks all others outside furniture."""
+    headings = {number: line for number, line in enumerate(lines[:-1]) if line.rank}
+    ranks = {
+        number: line.rank
+        for number, line in headings.items()
+        if not (line.is_mostly_links or (line.area and line.area.is_furniture))
+    }
+    top = min(ranks.values(), default=0)
+    highest = [number for number, rank in ranks.items() if rank == top]
+    return [number for number, line in headings.items() if line.is_title or [number] == highest]
+
+
+def _empty_headings(page: Page, stripped: list[bool]) -> Iterator[int]:
+    """The headings that head a form or stripped lines, and nothing else."""
+    lines, next_kept = page.lines, len(page.lines)
+    forms = {element.first for element in page.elements if element.name == "form"}
+    for number in reversed(range(len(lines))):
+        line = lines[number]
+        if stripped[number]:
+            continue
+        stop = line.parent.stop if line.parent else len(lines)
+        heads_nothing = next_kept >= stop or 0 < lines[next_kept].rank <= line.rank
+        heads_furniture = min(next_kept, stop) > number + 1 or number + 1 in forms
+        if line.rank > 1 and heads_furniture and heads_nothing and not (line.area and line.area.is_furniture):
+            yield number
+        else:
+            next_kept = number
+
+
 class _Tally:
     """Says at once how many of an element's lines have some property."""
 
@@ -102,11 +132,14 @@ class Layout:
         self.columns = self._columns()
         self.is_body = list(map(self._is_body, self.columns))
         self.is_stripped = self._stripped(self._inside_article())
+        loose = [number for part in self._loose_article() for number in part]
+        for number in loose:
+            self.columns[number] = self.columns[loose[0]]
 
     def _title_cores(self) -> set[Element]:
         """For each title that does not head a menu, the smallest element that holds it and some running text."""
         lines, innermost = self._page.lines, {}
-        titles = [number for number, line in enumerate(lines[:-1]) if line.is_title]
+        titles = _title_lines(lines)
         for element in self._page.elements:
             first = bisect_left(titles, element.first)
             if first < len(titles) and titles[first] < element.stop and self._running(element):
@@ -132,7 +165,8 @@ class Layout:
                 return element.name in ("article", "main", "section", "div", "td")
             if element.name == "div" and (element.first, element.stop) in exhibits:
                 return False
-            return element.name in ("div", "td") and element.stop - element.first > 1 and not element.is_furniture
+            is_box = element.name in ("div", "td") or (element.name == "section" and element in self._cores)
+            return is_box and element.stop - element.first > 1 and not element.is_furniture
 
         def opens_column(element: Element, outer: Element | None) -> bool:
             if element.name == "main" or not self._is_body(outer):
@@ -158,6 +192,42 @@ class Layout:
             columns.append(around[-1] if around else None)
         return columns
 
+    def _loose_article(self) -> list[list[int]]:
+        """The lines, column by column, of an article that has no container around both its title and its text.
+
+        Text that stands with the title goes on past any lighter inset. Text in a box goes on in the following boxes
+        that open with a heading of the same rank, and in one without a heading that outweighs it, as after a lead.
+        """
+        lines, columns = self._page.lines, self.columns
+
+        def has_title(part: list[int]) -> bool:
+            return any(lines[number].is_title and not lines[number].is_mostly_links for number in part)
+
+        def prose(part: list[int]) -> int:
+            return sum(len(lines[number].text) for number in part if lines[number].is_running_text)
+
+        kept = (number for number, is_stripped in enumerate(self.is_stripped) if not is_stripped)
+        parts = (list(part) for _, part in groupby(kept, columns.__getitem__))
+        titled = next(filter(has_title, parts), None)
+        if titled is None or self.is_body[titled[0]]:
+            return []
+        later = list(takewhile(lambda part: not (has_title(part) or self.is_body[part[0]]), parts))
+        if prose(titled):
+            own = {place: prose(part) for place, part in enumerate(later) if columns[part[0]] is columns[titled[0]]}
+            weight = prose(titled) + sum(own.values())
+            enclosed = later[: max((place for place, chars in own.items() if chars), default=0)]
+            return [titled, *takewhile(lambda part: prose(part) < weight, enclosed)]
+
+        article, weight = later[:1], sum(map(prose, later[:1]))
+        for part in later[1:]:
+            rank, chars = lines[part[0]].rank, prose(part)
+            is_next_section, follows_lead = chars and 0 < rank == lines[later[0][0]].rank, not rank and chars > weight
+            if not (is_next_section or follows_lead):
+                break
+            article.append(part)
+            weight += chars
+        return article
+
     def _inside_article(self) -> list[bool]:
         """Whether each line is in a marked article or with its title, or in a body that has neither of these."""
         articles = _Tally(bool(column and column.is_article) for column in self.columns)
@@ -217,4 +287,6 @@ class Layout:
                 stripped[number] = stripped[number] and not inside[number]
             elif (box := line.parent) and box not in headers and 0 < gone(box) == box.stop - box.first - 1:
                 stripped[number] = True
+        for number in _empty_headings(page, stripped):
+            stripped[number] = True
         return stripped

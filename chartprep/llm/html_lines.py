@@ -47,6 +47,9 @@ _AREA_WORDS = frozenset(["content", "main"])
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # A class such as ``has-sidebar`` or ``comments-open`` says what an element comes with, not what it is.
 _ASIDE_REMARK = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]++[-_](?:open|closed|enabled)\b)")
+# Words are often run together, as in ``sitefooter`` and ``commentlist``.
+_SURE_WORD = "|".join(sorted(_FURNITURE_WORDS - EVERYDAY_WORDS))
+_RUN_TOGETHER = re.compile(rf"\b(left|page|right|site|user)?({_SURE_WORD})(area|bar|box|list|posts)?\b")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -121,6 +124,7 @@ def name_words(label: str) -> list[str]:
 @lru_cache(maxsize=1024)
 def _hints(name: str, labels: str, is_unseen: bool) -> tuple[frozenset[str], bool, bool, bool]:
     labels = "" if name in ("html", "body", "main") else _ASIDE_REMARK.sub("", labels)
+    labels = _RUN_TOGETHER.sub(lambda words: "-".join(filter(None, words.groups())), labels)
     words = {name, *name_words(labels)}
     if signs := frozenset(["hidden"]) if is_unseen else _FURNITURE_WORDS & words | _FURNITURE_TAGS & {name}:
         nouns = {name, "hidden", *[word for label in labels.split() for word in name_words(label)[-1:]]}

@@ -38,7 +38,9 @@ def _without_markup(lines: list[Line], layout: Layout) -> list[int | None]:
         elif layout.columns[number] is not layout.columns[before]:
             gap = _COLUMN_GAP
         elif n_stripped > 0:
-            gap = _SECTION_GAP if layout.is_body[number] else max(_SECTION_GAP, n_stripped)
+            resumes = line.is_running_text and not any(each.is_mostly_links for each in lines[before + 1 : number])
+            is_inset = layout.is_body[number] or (resumes and lines[before].is_running_text and layout.columns[number])
+            gap = _SECTION_GAP if is_inset else max(_SECTION_GAP, n_stripped)
         else:
             gap = _SECTION_GAP if line.rank else _BLOCK_GAP
         rows += [*[None] * gap, number]
@@ -93,7 +95,9 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     def home(stretch: list[int]) -> object:
         longest = max(stretch, key=size.__getitem__)
         column = columns[longest]
-        return column and (column.classes or (not layout.is_body[longest] and lines[column.first].rank) or column)
+        if column is None or column.name == "article":
+            return column
+        return column.classes or (not layout.is_body[longest] and lines[column.first].rank) or column
 
     # After a dive, the article may surge again: in the same column, or in one with the same class or rank of heading.
     article = home(max(found, key=weight))
