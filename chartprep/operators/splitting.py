@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartprep.functions.demographics import or_unknown
-from chartprep.functions.names import quoted
+from chartprep.functions.names import named, quoted
 from chartprep.operators.encoding import decode
 from chartprep.operators.joins import lookup
 from chartprep.operators.linking import linked_patient_groups
 from chartprep.operators.ordering import first_per_key, with_positions
-from chartprep.presets import ADMISSION_TYPE_PREFIX, SEED, SPLITS
+from chartprep.presets import ADMISSION_TYPE_PREFIX, ONE_HOT_COLUMNS, SEED, SPLITS
 from chartprep.sources.scratch import materialize
 from chartprep.sources.tables import small_table
 
@@ -111,12 +111,13 @@ def main_label(rows: DataFrame, label: Column, order: Column) -> DataFrame:
     return first_per_key(with_total, "subject_id", [F.desc("label_rows"), "first_seen", "label"]).drop("first_seen")
 
 
-def admission_type_label(features: DataFrame) -> Column | None:
-    """A row's admission type: the column of that name, else decoded from its indicators, else None."""
-    if "admission_type" in features.columns:
-        return F.col("admission_type").cast("string")
-    if any(name.startswith(ADMISSION_TYPE_PREFIX) for name in features.columns):
-        return decode(features, ADMISSION_TYPE_PREFIX)
+def row_label(features: DataFrame, column: str) -> Column | None:
+    """A row's value in the column or, if one-hot encoding has replaced that, the name of its indicator; else None."""
+    if column in features.columns:
+        return named(column).cast("string")
+    prefix = next((f"{spec.prefix}_" for spec in ONE_HOT_COLUMNS if spec.column == column), None)
+    if prefix and any(name.startswith(prefix) for name in features.columns):
+        return decode(features, prefix)
     return None
 
 

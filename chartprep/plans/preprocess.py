@@ -10,7 +10,7 @@ from chartprep.operators.cleaning import cleaning_summary, tidy, usable_stays
 from chartprep.operators.integrity import health_checks
 from chartprep.presets import MIN_NOTE_CHARS
 from chartprep.sources.files import write_json
-from chartprep.sources.store import STAGE_FORMATS, Exports, Version, commit, read_table, stage_table, write_table
+from chartprep.sources.store import STAGE_FORMATS, Exports, Version, commit, read_table, stage_table
 
 CLEANED_TABLE = "cleaned"
 INTERMEDIATE_TABLE = "deduplicated"
@@ -39,8 +39,9 @@ def preprocess(
 ) -> DataFrame:
     """Clean a raw cohort: normalize the text, drop stubs and repeated admissions, and type the numbers.
 
-    Stores ``deduplicated`` (the surviving rows with all their columns), ``cleaned`` and ``cleaning_report.json``. Only
-    ``cleaned_text`` is required of the input. A failed health check causes a warning, never an error.
+    Stores ``cleaned``, ``cleaning_report.json`` and ``deduplicated``: the surviving rows with all their columns, which
+    stand at ``deduplicated.parquet``. None is replaced before all are written. Only ``cleaned_text`` is required of the
+    input. A failed health check causes a warning, never an error.
     """
     raw = read_table(spark, source)
     # With no least length the summary reads only ids. Unless some repeat, the text is then read once and not shuffled.
@@ -51,7 +52,8 @@ def preprocess(
     kept = Observation()
     stays = usable_stays(raw, min_chars, summary["dropped_duplicates"] > 0).observe(kept, F.count("*").alias("rows"))
     if keep_intermediate:
-        stays = write_table(stays, f"{output_dir}/{INTERMEDIATE_TABLE}")
+        intermediate = stage_table(stays, f"{output_dir}/{INTERMEDIATE_TABLE}", exports=Exports(["parquet"]))
+        stays = intermediate.read(spark)
     exports = Exports.into(output_dir, REPORT_FILE, formats=["csv"])
     version = stage_table(
         tidy(stays), f"{output_dir}/{CLEANED_TABLE}", formats, details={"min_chars": min_chars}, exports=exports
@@ -60,4 +62,6 @@ def preprocess(
     summary["rows_out"] = kept.get["rows"]
     # The checks need a few narrow columns, which the intermediate Parquet yields without parsing any text.
     save_cleaning_report(spark, version, tidy(stays) if keep_intermediate else version.read(spark), summary)
+    if keep_intermediate:
+        commit(spark, intermediate)
     return commit(spark, version).read(spark)

@@ -70,11 +70,11 @@ def _stratum(features: DataFrame, stratify: bool | str) -> tuple[str | None, Col
     """The name of what is to be balanced, and each row's label; or two Nones."""
     if not stratify:
         return None, None
-    if isinstance(stratify, str):
-        require_columns(features, [stratify], "the table to stratify")
-        return stratify, named(stratify).cast("string")
-    if (label := splitting.admission_type_label(features)) is not None:
-        return "admission_type", label
+    column = "admission_type" if stratify is True else stratify
+    if (label := splitting.row_label(features, column)) is not None:
+        return column, label
+    if stratify is not True:
+        require_columns(features, [column], "the table to stratify")
     logger.warning("Found neither admission_type nor its indicators; splitting without stratification")
     return None, None
 
@@ -95,8 +95,9 @@ def split(
     stops while writing leaves them as they were.
 
     ``stratify`` names a column whose mix is kept alike in all three splits, and adds each patient's most frequent value
-    as ``stratum``. True stands for the admission type, from its column or its indicators. Rows without a patient are
-    counted in the report and left out. If the input has an ``admission_type`` column, the report counts its values too.
+    as ``stratum``. A column that was one-hot encoded, such as ``gender`` in a feature table, is read from its
+    indicators. True stands for the admission type, if there is one. Rows without a patient are counted in the report
+    and left out. If the input has an ``admission_type`` column, the report counts its values too.
     """
     features = read_table(spark, source)
     require_columns(features, ["subject_id"], "the feature table")

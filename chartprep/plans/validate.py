@@ -1,13 +1,14 @@
 """Validation of a feature table, and the audit of a delivered cohort."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartprep.errors import ValidationError
 from chartprep.operators import validation
 from chartprep.operators.integrity import quality_score, record_integrity
-from chartprep.sources.files import write_json
+from chartprep.sources.files import is_file, write_json
 from chartprep.sources.store import Exports, commit, current_version, read_table, stage_table, stage_without_rows
 from chartprep.sources.tables import small_table
 
@@ -40,6 +41,9 @@ def validate(
     }
     version, exports = None, Exports(["csv"], {_REPORT_FILE: report_path})
     if report.has_failing_rows:
+        if is_file(spark, report_path) and not current_version(spark, issues_table):
+            # The report of a sound run belongs to no version yet. Given one, it leaves before the issues arrive.
+            commit(spark, replace(stage_without_rows(spark, issues_table, exports), away=[_REPORT_FILE]))
         issues = validation.row_issues(features, rules, keys_repeat=bool(report.duplicate_keys))
         version = stage_table(issues, issues_table, ["csv"], quote_all=False, exports=exports)
     elif current_version(spark, issues_table):

@@ -70,6 +70,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     file_system, location = _resolve(spark, path)

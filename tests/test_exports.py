@@ -15,6 +15,8 @@ from chartprep.cli import UNUSABLE_INPUT, main
 from chartprep.errors import MissingColumnsError
 from chartprep.operators.splitting import Ratios
 from chartprep.plans.bias import analyze_bias, report_bias
+from chartprep.plans.chain import ChainSettings, run_chain
+from chartprep.plans.preprocess import preprocess
 from chartprep.plans.split import read_handover, split, split_linked
 from chartprep.plans.structure import structure
 from chartprep.plans.validate import validate
@@ -184,6 +186,34 @@ def test_structured_notes_stay_at_one_path_with_their_report(spark, table, folde
     assert shown() == [[("penicillin",)]] * 2
 
 
+def test_the_first_issues_never_stand_beside_the_report_of_a_sound_run(spark, stays, folder, monkeypatch):
+    report = Path(folder, "report.json")
+    validate(spark, stays(0), str(report), f"{folder}/issues")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, "replace_file", lambda path: path == str(report))
+        validate(spark, stays(3), str(report), f"{folder}/issues")
+    assert len(csv_records(f"{folder}/issues.csv")) == 3 and not report.exists()
+    assert main(["restore-exports", f"{folder}/issues"]) == 0 and saved_json(report)["metrics"]["rows"] == 3
+
+
+def test_the_intermediate_table_changes_only_with_the_cleaned_one(spark, stays, folder, monkeypatch):
+    def run(number):
+        preprocess(spark, stays(number).withColumn("cleaned_text", F.lit("word " * 20)), folder)
+
+    def counts():
+        [(intermediate,)] = duckdb.sql(f"SELECT count(*) FROM '{folder}/deduplicated.parquet/*.parquet'").fetchall()
+        reported = saved_json(f"{folder}/cleaning_report.json")["rows_out"]
+        return {intermediate, len(csv_records(f"{folder}/cleaned.csv")), reported}
+
+    run(3)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, "replace_file", lambda path: path.endswith("cleaning_report.json"))
+        run(5)
+    assert counts() == {3}
+    run(5)
+    assert counts() == {5}
+
+
 def test_a_report_under_another_name_is_left_alone(spark, stays, folder):
     for day, rows in {"monday": 2, "tuesday": 3}.items():
         validate(spark, stays(rows), f"{folder}/{day}.json", f"{folder}/issues")
@@ -223,6 +253,16 @@ def test_any_column_can_be_balanced_from_the_command_line(spark, stays, folder):
         split(spark, stays(4), folder, stratify="absent")
 
 
+def test_the_chain_balances_a_column_that_only_its_indicators_stand_for(spark, tiny_dir, folder):
+    settings = ChainSettings.under(tiny_dir, folder, stratify="insurance")
+    run_chain(spark, settings)
+    patients = read_table(spark, settings.tables["splits"]).select("subject_id", "stratum", "split").distinct()
+    per_stratum = patients.groupBy("stratum").agg(F.count("*"), F.count_if(F.col("split") == "val")).collect()
+    assert len(per_stratum) > 2
+    assert all(name.startswith("ins_") and abs(in_val - 0.15 * size) <= 2 for name, size, in_val in per_stratum)
+    assert saved_json(f"{settings.processed_dir}/split_report.json")["stratified_by"] == "insurance"
+
+
 @pytest.mark.parametrize("stratify", [False, "gender"])
 def test_rejected_rows_are_counted_while_the_others_are_written(spark, stays, folder, monkeypatch, stratify):
     monkeypatch.setattr(type(stays(0)), "count", None)
