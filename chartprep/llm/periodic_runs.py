@@ -54,6 +54,32 @@ class Stretches(NamedTuple):
     starts: np.ndarray
     stops: np.ndarray
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return self.stops - self.starts
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """The entries at which each range begins and the last one ends, when they are laid end to end."""
+        return np.cumulative_sum(self.lengths, include_initial=True)
+
+    def places(self) -> np.ndarray:
+        """The place of every entry."""
+        places = np.repeat((self.starts - self.bounds[:-1]).astype(np.int32), self.lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        return places
+
+    def opens(self) -> np.ndarray:
+        """Whether each entry is the first of its range."""
+        opens = np.zeros(self.bounds[-1] + 1, bool)
+        opens[self.bounds] = True
+        return opens[:-1]
+
+    def locate(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range and the place of just these entries."""
+        own = np.searchsorted(self.bounds, entries, "right") - 1
+        return own, entries + (self.starts - self.bounds[:-1])[own]
+
 
 def _count_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each count n, n entries: its index, and the numbers from 0 to n - 1."""
@@ -70,13 +96,13 @@ def _marked(is_marked: np.ndarray, opens: np.ndarray) -> Stretches:
 
 def _split(words: np.ndarray, segments: Stretches, rules: RunRules) -> tuple[Stretches, np.ndarray]:
     """The long enough parts of the segments between their rare words, and which of them are whole segments."""
-    lengths = segments.stops - segments.starts
-    segment, offset = _count_up(lengths)
-    places = segments.starts[segment] + offset
-    own_words = pd.factorize(segment.astype(np.int64) << 32 | words[places])[0]
-    first, stop = _marked(np.bincount(own_words)[own_words] >= rules.min_repeats, offset == 0)
+    own_words = np.repeat(np.arange(len(segments.starts), dtype=np.int64) << 32, segments.lengths)
+    own_words |= words[segments.places()]
+    own_words = pd.factorize(own_words)[0]
+    first, stop = _marked((np.bincount(own_words) >= rules.min_repeats)[own_words], segments.opens())
     first, length = (each[stop - first >= rules.least_length(1)] for each in (first, stop - first))
-    return Stretches(places[first], places[first] + length), length == lengths[segment[first]]
+    segment, starts = segments.locate(first)
+    return Stretches(starts, starts + length), length == segments.lengths[segment]
 
 
 def stable_segments(words: np.ndarray, segments: Stretches, rules: RunRules, depth: int = _MAX_DEPTH) -> Stretches:
@@ -93,8 +119,10 @@ class _LagScan:
 
     def __init__(self, words: np.ndarray, bounds: np.ndarray, rules: RunRules):
         self._words, self._bounds, self._rules = words, bounds.astype(np.int32), rules
-        self._powers = np.cumulative_prod(np.full(len(words), _HASH_BASE, np.uint64), include_initial=True)
-        self._sums = np.cumulative_sum(words.astype(np.uint64) * self._powers[:-1], include_initial=True)
+        self._powers, self._sums = np.full(len(words) + 1, _HASH_BASE, np.uint64), np.zeros(len(words) + 1, np.uint64)
+        self._powers[0], self._sums[1:] = 1, words
+        self._sums[1:] *= np.cumprod(self._powers, out=self._powers)[:-1]
+        np.cumsum(self._sums, out=self._sums)
         # For each word, the farthest stop of a run found so far that starts no later.
         self._reach = np.zeros(len(words) + 1, np.int32)
 
@@ -127,10 +155,12 @@ class _LagScan:
         return Stretches(*around), lags[own]
 
     def _compare(self, ranges: Stretches, lags: np.ndarray) -> np.ndarray:
-        own, offset = _count_up(ranges.stops - ranges.starts)
-        places = ranges.starts[own] + offset
-        first, after = _marked(self._words[places] == self._words[places + lags[own]], offset == 0)
-        starts, periods = places[first], lags[own[first]]
+        places = ranges.places()
+        earlier = self._words[places]
+        places += np.repeat(lags.astype(np.int32), ranges.lengths)
+        first, after = _marked(earlier == self._words[places], ranges.opens())
+        own, starts = ranges.locate(first)
+        periods = lags[own]
         stops = starts + (after - first) + periods
         is_new_run = (stops - starts >= self._rules.least_length(periods)) & (self._reach[starts] < stops)
         return np.array([starts, stops, periods], np.int64)[:, is_new_run]
@@ -139,32 +169,36 @@ class _LagScan:
 def word_runs(words: np.ndarray, bounds: np.ndarray, rules: RunRules) -> np.ndarray:
     """The starts, stops and periods of all runs, by start and then period, in texts whose words lie end to end."""
     segments = stable_segments(words, Stretches(bounds[:-1], bounds[1:]), rules)
-    lengths = segments.stops - segments.starts
-    segment, offset = _count_up(lengths)
-    places = segments.starts.astype(np.int32)[segment] + offset
-    scan = _LagScan(words[places], np.cumulative_sum(lengths, include_initial=True), rules)
-    starts, stops, periods = np.concatenate([np.empty((3, 0), np.int64), *scan.runs()], axis=1)
-    runs = np.array([places[starts], places[starts] + (stops - starts), periods])
+    scan = _LagScan(words[segments.places()], segments.bounds, rules)
+    first, stop, periods = np.concatenate([np.empty((3, 0), np.int64), *scan.runs()], axis=1)
+    _, starts = segments.locate(first)
+    runs = np.array([starts, starts + (stop - first), periods])
     return runs[:, np.lexsort((runs[2], runs[0]))]
 
 
-def _scan(rules: RunRules, texts: pa.Array) -> pa.Array:
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts end to end, and where each text starts and the last ends."""
     pieces = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    spelled = pieces.flatten().filter(is_word)
+    is_word = pc.not_equal(pieces.flatten(), "").to_numpy(zero_copy_only=False)
     bounds = np.cumulative_sum(is_word, dtype=np.int32, include_initial=True)[pieces.offsets]
-    starts, stops, periods = word_runs(spelled.dictionary_encode().indices.to_numpy(), bounds, rules)
+    return pieces.flatten().dictionary_encode().filter(is_word), bounds
+
+
+def _scan(rules: RunRules, texts: pa.Array) -> pa.Array:
+    spelled, bounds = _words(texts)
+    pa.default_memory_pool().release_unused()
+    starts, stops, periods = word_runs(spelled.indices.to_numpy(), bounds, rules)
 
     own_starts = starts - bounds[np.searchsorted(bounds, starts, "right") - 1]
     runs = pa.StructArray.from_arrays([own_starts, stops - starts, periods], fields=list(_RUN))
-    repeats_until = np.zeros(len(spelled), np.int64)
-    np.maximum.at(repeats_until, starts + periods, stops)
-    is_kept = np.maximum.accumulate(repeats_until) <= np.arange(len(spelled))
+    repeats_until = np.zeros(len(spelled), np.int32)
+    np.maximum.at(repeats_until, starts + periods, stops.astype(np.int32))
+    is_kept = np.maximum.accumulate(repeats_until) <= np.arange(len(spelled), dtype=np.int32)
     kept_bounds = np.cumulative_sum(is_kept, dtype=np.int32, include_initial=True)[bounds]
     columns = [
         np.diff(bounds).astype(np.int64),
         pa.ListArray.from_arrays(np.searchsorted(starts, bounds), runs),
-        pc.binary_join(pa.ListArray.from_arrays(kept_bounds, spelled.filter(is_kept)), " "),
+        pc.binary_join(pa.ListArray.from_arrays(kept_bounds, spelled.filter(is_kept).dictionary_decode()), " "),
     ]
     return pa.StructArray.from_arrays(columns, fields=list(_RESULT))
 

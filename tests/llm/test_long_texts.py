@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chartprep.llm import packing, queries, token_counts
+from chartprep.llm import packing, periodic_runs, queries, token_counts
 from chartprep.llm.tokenizing import encoder, tokenizer_file
 
 BYTE_FILE, WORD_FILE = map(tokenizer_file, (queries.COUNTING_VOCABULARY, queries.TRAINING_VOCABULARY))
@@ -37,8 +37,12 @@ def count(texts):
     return int(np.frombuffer(token_counts._steps(BYTE_FILE, texts)[0].as_buffer(), np.int8).sum())
 
 
-def with_peak_megabytes(work, blocks):
-    result = work(pa.array([BLOCK * blocks]))
+def runs(texts):
+    return periodic_runs._scan(periodic_runs.RunRules(), texts)[0]["runs"].as_py()
+
+
+def with_peak_megabytes(work, blocks, block=BLOCK):
+    result = work(pa.array([block * blocks]))
     return result, int(re.search(r"VmHWM:\s*(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
 
 
@@ -49,3 +53,9 @@ def test_20_megabytes_of_base64_give_the_librarys_ids_in_under_500_megabytes(byt
     checksum = zlib.crc32(np.append(np.tile(ids, 200), np.uint32(1)))
     assert results == (checksum, checksum, 200 * len(byte_tokenizer.encode(BLOCK)))
     assert max(peaks) < 500, peaks
+
+
+def test_a_run_of_ten_million_words_is_found_in_under_750_megabytes():
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        found, peak = pool.submit(with_peak_megabytes, runs, 10**7, "x ").result()
+    assert found == [{"start": 0, "length": 10**7, "period": 1}] and peak < 750, peak
