@@ -125,7 +125,8 @@ def test_the_job_prefers_cleaned_length_and_writes_one_table_per_analysis(spark,
 
 def test_a_delivered_cohort_can_be_analysed_before_cleaning(spark, awkward_dir, folder):
     source = source_path(awkward_dir, "cohort_extract")
-    assert analyze_bias(spark, source, folder).where("statistic = 'slope' AND observed IS NOT NULL").count() == 1
+    plotted = analyze_bias(spark, source, f"{folder}/plots")
+    assert plotted.where("statistic = 'slope' AND observed IS NOT NULL").count() == 1
     profile = report_bias(spark, source, folder)
     report = saved_json(f"{folder}/bias_report.json")
     written = [
