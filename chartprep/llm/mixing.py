@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartprep.llm.corpus import isolated, whole_text, words_of
 from chartprep.llm.pivotal import round_chances
-from chartprep.operators.joins import lookup
+from chartprep.operators.joins import lookup, repeated_keys
 from chartprep.operators.ordering import with_positions
 from chartprep.presets import SEED
 from chartprep.sources.scratch import materialize
@@ -53,6 +53,19 @@ def _key() -> Column:
     return key.cast("struct<doc_id: bigint, content: bigint>").alias("key")
 
 
+def _with_twin_numbers(rows: DataFrame, repeated: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
+    """Make each ``key`` unique, by adding the row's number among its twins, the rows with the same ``repeated`` key.
+
+    Twins are numbered in ``order``, in ranges, so that no task gets all of them. Those that tie are interchangeable.
+    """
+    numbered = rows.withColumn("position", F.lit(0).cast("long"))
+    if not repeated.isEmpty():
+        twins = rows.join(repeated, "key", "left_semi").withColumn("arrival", F.monotonically_increasing_id())
+        lined_up = with_positions(materialize(twins), [*order, "arrival"], within="key")
+        numbered = numbered.join(repeated, "key", "left_anti").unionByName(lined_up.drop("arrival", "total"))
+    return numbered.withColumn("key", F.col("key").withField("twin", F.col("position"))).drop("position")
+
+
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the pattern, repeated along the sources in code point order, null last."""
     if not pattern:
@@ -96,12 +109,18 @@ def _sources(sized: DataFrame, weights: DataFrame, rules: MixRules) -> tuple[Dat
     return sources.select("group", "group_rows", "source_size", target), largest or 0
 
 
-def _plan(docs: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
+def _measure(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store each row's ``key``, ``group`` and ``size``, and the keys that repeat."""
     sized = materialize(docs.select(_key(), _group(), F.size(words_of(whole_text())).cast("long").alias("size")))
+    return sized, materialize(repeated_keys(sized, ["key"]).select("key"))
+
+
+def _plan(sized: DataFrame, repeated: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     sources, largest = _sources(sized, weights, rules)
+    rows = lookup(_with_twin_numbers(sized, repeated), sources, "group")
     rate = F.expr("if(size > 0, target / source_size, 0D)")
     undecided = {"chance": rate - F.floor(rate), "slack": F.col("target") * rules.tolerance}
-    rounded = round_chances(lookup(sized, sources, "group").withColumns(undecided), largest, rules.seed, rules.fan_in)
+    rounded = round_chances(rows.withColumns(undecided), largest, rules.seed, rules.fan_in)
     cut_words = F.round(F.col("chance") % 1 * F.col("size")).cast("long")
     return rounded.withColumns({"copies": F.floor(rate) + F.floor("chance"), "cut_words": cut_words})
 
@@ -118,30 +137,29 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules | None = None)
 
     ``weights`` has ``source`` and ``weight``. A source that it lacks, or whose weight is null, gets nothing, and one
     that it repeats gets the sum. If every source with a weight is full, the mix stays under its budget. Text is read
-    once and not shuffled, a large source is spread over many tasks, and a rerun gives the same plan.
+    once and not shuffled, a large source or a much repeated row is spread over many tasks, and reruns agree.
 
     Null and empty texts have size 0 and get no copy; long ones are counted whole. Null is a source like any other.
     Each row gives one row and is rounded for itself, whatever its id and however often it repeats, and rows of equal
     size are paired in a seeded order. Other columns are ignored, and an empty table gives an empty one.
     """
-    plan = _plan(isolated(docs, "doc_id", "text", "source"), weights, rules or MixRules())
+    plan = _plan(*_measure(isolated(docs, "doc_id", "text", "source")), weights, rules or MixRules())
     taken = "size * copies + cut_words AS taken"
     return plan.selectExpr("key.doc_id", "size", "source_size", "target", taken, "copies", "group.source", "cut_words")
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules | None = None) -> DataFrame:
-    """The mix itself: each row, with all its columns, as often as ``plan_mix`` says. Text is shuffled once.
+    """The mix itself: each row, with all its columns, as often as ``plan_mix`` says.
 
-    A cut copy has the first ``cut_words`` of the text, and the other columns unchanged. Rows that agree in id, source
-    and text share their copies evenly. The other odd cases are those of ``plan_mix``.
+    A cut copy has the first ``cut_words`` of the text, and the other columns unchanged. Text is shuffled once, unless
+    rows agree in id, source and text: these are first numbered, in the order of their other columns. The other odd
+    cases are those of ``plan_mix``.
     """
     own = isolated(docs, "doc_id", "text", "source")
-    per_key = _plan(own, weights, rules or MixRules()).groupBy("key")
-    totals = per_key.agg(F.count("*").alias("twins"), *[F.sum(name).alias(name) for name in ("copies", "cut_words")])
-    twin = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.struct(own.drop("text").columns))))
-    numbered = own.select("*", _key()).join(totals.where("copies + cut_words > 0"), "key").withColumn("twin", twin)
-    whole = F.expr("array_repeat(false, int((copies + twins - twin) div twins))")
-    cut = F.expr("array_repeat(true, int(cut_words > 0 AND twin = twins))")
+    sized, repeated = _measure(own)
+    plan = _plan(sized, repeated, weights, rules or MixRules()).select("key", "copies", "cut_words")
+    rows = _with_twin_numbers(own.select("*", _key()), repeated, [F.to_json(F.struct(own.drop("text").columns))])
+    is_cut = F.expr("explode(array_repeat(false, int(copies)) || array_repeat(true, int(cut_words > 0)))")
     text = F.when(F.col("is_cut"), _first_words(whole_text(), F.col("cut_words").cast("int"))).otherwise(F.col("text"))
-    repeated = numbered.withColumn("is_cut", F.explode(F.concat(whole, cut)))
-    return repeated.withColumn("text", text).select(own.columns).toDF(*docs.columns)
+    copies = rows.join(plan.where("copies + cut_words > 0"), "key").withColumn("is_cut", is_cut)
+    return copies.withColumn("text", text).select(own.columns).toDF(*docs.columns)

@@ -134,6 +134,23 @@ def test_identical_rows_are_rounded_one_by_one(table):
     assert mix_documents(docs, weights, MixRules(share=1.25)).count() == 125
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_dealt_out_over_many_leaves(spark, table, configure, monkeypatch):
+    columns = "if(id % 3 > 0, id, NULL) AS doc_id", "repeat('w ', int(1 + id % 3)) AS text", "'web' AS source"
+    docs, weights = spark.range(1_500).selectExpr(*columns, "id % 30 AS position"), table(WEIGHTS, ("web", 1.0))
+    rules, levels, map_batches = MixRules(share=1.5, fan_in=50), [], pivotal.map_batches
+    monkeypatch.setattr(pivotal, "map_batches", lambda rows, *rest: levels.append(rows) or map_batches(rows, *rest))
+    rows = plan_mix(docs, weights, rules).collect()
+    assert len(rows) == 1_500 and max(counted(levels[0], "node").values()) < 100
+    assert_rounded_well(rows)
+
+    mixed = counted(mix_documents(docs, weights, rules))
+    planned = Counter(row.doc_id for row in rows for _ in range(row.copies))
+    assert Counter(doc_id for doc_id, *_ in mixed.elements()) == planned
+    assert all(n_rows <= mixed[row] <= 2 * n_rows for row, n_rows in counted(docs).items())
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert counted(mix_documents(docs.repartition(5), weights, rules)) == mixed
+
+
 def test_the_mix_repeats_whole_rows_as_planned(spark, odd_dir):
     docs = read_source(spark, odd_dir, "documents")
     weights, rules = cyclic_weights(docs, (5, 2, 1)), MixRules(tolerance=math.inf)
