@@ -3,7 +3,8 @@
 A run is a stretch of words with a smallest period, at least ``min_repeats`` periods and ``min_words`` words long, that
 no neighbouring word extends. Each of its words occurs ``min_repeats`` times within it. So a word that is rarer in a
 segment of the text is in no run, and splits the segment. The parts hold fewer words, which makes more of them rare, and
-splitting recurs until nothing changes. Of ordinary prose hardly anything is left.
+splitting recurs until nothing changes. Of ordinary prose hardly anything is left. A segment that keeps losing only a
+few words, such as a list of overlapping n-grams, is split from its ends inwards instead of being counted each time.
 
 The surviving segments are compared with themselves at every lag. A run holds so many matches in a row that they cover
 one of a few evenly spaced probes, and a probe is tested at once by a rolling hash. Only around the probes that match
@@ -13,6 +14,7 @@ are words compared, one by one, so the result is exact and a segment of n words
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartprep.llm.batches import over_texts
+from chartprep.llm.batches import cut_bytes, over_texts, utf8_bytes
 from chartprep.llm.corpus import isolated, whole_text
 
-# A text such as a list of overlapping n-grams loses only a few words to each split. At this depth it goes to the lag
-# scan as it is, which finds the same runs.
-_MAX_DEPTH = 48
+# Segments that are still changing after so many rounds of splitting are peeled. This affects only the cost.
+_ROUNDS_PER_PEEL = 48
 _HASH_BASE = 0x9E3779B97F4A7C15
 _RUN = pa.struct(dict.fromkeys(("start", "length", "period"), pa.int64()))
 _RESULT = pa.struct({"n_words": pa.int64(), "runs": pa.list_(_RUN), "collapsed": pa.string()})
@@ -105,13 +106,45 @@ def _split(words: np.ndarray, segments: Stretches, rules: RunRules) -> tuple[Str
     return Stretches(starts, starts + length), length == segments.lengths[segment]
 
 
-def stable_segments(words: np.ndarray, segments: Stretches, rules: RunRules, depth: int = _MAX_DEPTH) -> Stretches:
+def _peel(words: np.ndarray, start: int, stop: int, rules: RunRules) -> Iterator[tuple[int, int]]:
+    """Cut a segment at the rare word nearest to either end, again and again. Gives the cut-off parts and the rest.
+
+    The counts follow the rest, so a cut costs only as much as it cuts off, and that is at most half of the segment.
+    """
+    own = pd.factorize(words[start:stop])[0]
+    counts, own = memoryview(np.bincount(own)), memoryview(own)
+    low, high, inset, least = 0, len(own), 0, int(rules.least_length(1))
+    while 2 * inset < high - low:
+        left, right = low + inset, high - 1 - inset
+        if counts[own[left]] < rules.min_repeats:
+            first, gone, low = low, own[low : left + 1], left + 1
+        elif counts[own[right]] < rules.min_repeats:
+            first, gone, high = right + 1, own[right:high], right
+        else:
+            inset += 1
+            continue
+        for word in gone:
+            counts[word] -= 1
+        if inset >= least:
+            yield start + first, start + first + inset
+        inset = 0
+    if high - low >= least:
+        yield start + low, start + high
+
+
+def stable_segments(words: np.ndarray, segments: Stretches, rules: RunRules) -> Stretches:
     """What is left of the segments when each word occurs often enough within its own. Every run lies in one."""
-    if not (depth and len(segments.starts)):
-        return segments
-    parts, is_stable = _split(words, segments, rules)
-    deeper = stable_segments(words, Stretches(*(edges[~is_stable] for edges in parts)), rules, depth - 1)
-    return Stretches(*(np.append(edges[is_stable], more) for edges, more in zip(parts, deeper, strict=True)))
+    stable = []
+    for depth in count(1):
+        parts, is_stable = _split(words, segments, rules)
+        edges = np.column_stack(parts)
+        stable.append(edges[is_stable])
+        changing = edges[~is_stable]
+        if depth % _ROUNDS_PER_PEEL == 0:
+            changing = np.array([part for each in changing.tolist() for part in _peel(words, *each, rules)])
+        if not len(changing):
+            return Stretches(*np.concatenate(stable).T)
+        segments = Stretches(*changing.T)
 
 
 class _LagScan:
@@ -184,6 +217,13 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pieces.flatten().dictionary_encode().filter(is_word), bounds
 
 
+def _kept(n_words: int, starts: np.ndarray, stops: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Whether each word lies in no run beyond that run's first period."""
+    repeats_until = np.zeros(n_words, np.int32)
+    np.maximum.at(repeats_until, starts + periods, stops.astype(np.int32))
+    return np.maximum.accumulate(repeats_until) <= np.arange(n_words, dtype=np.int32)
+
+
 def _scan(rules: RunRules, texts: pa.Array) -> pa.Array:
     spelled, bounds = _words(texts)
     pa.default_memory_pool().release_unused()
@@ -191,9 +231,7 @@ def _scan(rules: RunRules, texts: pa.Array) -> pa.Array:
 
     own_starts = starts - bounds[np.searchsorted(bounds, starts, "right") - 1]
     runs = pa.StructArray.from_arrays([own_starts, stops - starts, periods], fields=list(_RUN))
-    repeats_until = np.zeros(len(spelled), np.int32)
-    np.maximum.at(repeats_until, starts + periods, stops.astype(np.int32))
-    is_kept = np.maximum.accumulate(repeats_until) <= np.arange(len(spelled), dtype=np.int32)
+    is_kept = _kept(len(spelled), starts, stops, periods)
     kept_bounds = np.cumulative_sum(is_kept, dtype=np.int32, include_initial=True)[bounds]
     columns = [
         np.diff(bounds).astype(np.int64),
@@ -203,6 +241,19 @@ def _scan(rules: RunRules, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, fields=list(_RESULT))
 
 
+def _cut_repeats(rules: RunRules, texts: pa.Array) -> pa.Array:
+    """The texts without their repeated words, each of which takes the white space before it along."""
+    spelled, bounds = _words(texts)
+    is_kept = _kept(len(spelled), *word_runs(spelled.indices.to_numpy(), bounds, rules))
+    first, after = _marked(~is_kept, Stretches(bounds[:-1], bounds[1:]).opens())
+    data, offsets = utf8_bytes(texts)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    word_stops = _marked(in_word, Stretches(offsets[:-1], offsets[1:]).opens()).stops
+    gone = Stretches(word_stops[first - 1], word_stops[after - 1])
+    kept_offsets = offsets - gone.bounds[np.searchsorted(gone.starts, offsets)]
+    return cut_bytes(np.delete(data, gone.places()), kept_offsets, pa.string())
+
+
 def _found(rules: RunRules | None) -> Column:
     return over_texts(partial(_scan, rules or RunRules()), _RESULT, whole_text())
 
@@ -221,11 +272,18 @@ def find_runs(docs: DataFrame, rules: RunRules | None = None) -> DataFrame:
     return isolated(docs, "doc_id", "text").select("doc_id", _found(rules).alias("found")).select("doc_id", "found.*")
 
 
-def collapse_runs(docs: DataFrame, rules: RunRules | None = None) -> DataFrame:
-    """All rows and columns, with the texts that have a run collapsed. Any other text, null included, stays as it is."""
-    scanned = isolated(docs, "text").withColumn("found", _found(rules))
-    text = F.expr("if(size(found.runs) > 0, found.collapsed, text)")
-    return scanned.withColumn("text", text).drop("found").toDF(*docs.columns)
+def collapse_runs(docs: DataFrame, rules: RunRules | None = None, keep_layout: bool = False) -> DataFrame:
+    """All rows and columns, with the texts that have a run collapsed. Any other text, null included, stays as it is.
+
+    With ``keep_layout``, only the repeats are cut out, so that one loop does not cost a document its lines, paragraphs
+    and indents. The other odd cases are those of ``find_runs``.
+    """
+    if keep_layout:
+        found = over_texts(partial(_cut_repeats, rules or RunRules()), pa.string(), whole_text())
+        text = F.when(F.col("found") != whole_text(), F.col("found")).otherwise(F.col("text"))
+    else:
+        found, text = _found(rules), F.expr("if(size(found.runs) > 0, found.collapsed, text)")
+    return isolated(docs, "text").withColumn("found", found).withColumn("text", text).drop("found").toDF(*docs.columns)
 
 
 def strongest_run(runs: Column) -> Column:

@@ -1,7 +1,10 @@
 import hashlib
 import random
+import re
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,19 @@ def plain_collapsed(words, runs):
     return " ".join(word for place, word in enumerate(words) if place not in dropped)
 
 
+def plain_segments(words, start, stop):
+    counts = Counter(words[start:stop])
+    rare = [place for place in range(start, stop) if counts[words[place]] < 4]
+    if not rare:
+        return [(start, stop)] if stop - start >= 6 else []
+    return [part for cut, end in pairwise([start - 1, *rare, stop]) for part in plain_segments(words, cut + 1, end)]
+
+
+def segments_of(words):
+    whole = Stretches(np.array([0]), np.array([len(words)]))
+    return sorted(zip(*stable_segments(np.array(words, np.int32), whole, RunRules()), strict=True))
+
+
 def plain_digests(words):
     runs = plain_runs(words)
     best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
@@ -103,7 +119,34 @@ def test_splitting_recurs_until_only_the_repeats_are_left():
     words = words_in(f"{prose(1, 5_000)} {'round and round ' * 4} {prose(2, 5_000)}")
     ids, whole = np.unique(words, return_inverse=True)[1], Stretches(np.array([0]), np.array([len(words)]))
     assert np.array(stable_segments(ids, whole, RunRules())).tolist() == [[5_000], [5_012]]
-    assert len(stable_segments(ids, whole, RunRules(), depth=1).starts) > 100
+    assert len(periodic_runs._split(ids, whole, RunRules())[0].starts) > 100
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 25), st.integers(1, 5)), max_size=80), st.sampled_from([1, 2, 48]))
+def test_splitting_and_peeling_leave_what_plain_recursion_leaves(stretches, rounds_per_peel):
+    words = [word for word, times in stretches for _ in range(times)]
+    with patch.object(periodic_runs, "_ROUNDS_PER_PEEL", rounds_per_peel):
+        assert segments_of(words) == plain_segments(words, 0, len(words))
+
+
+def test_splitting_is_stable_even_where_that_takes_thousands_of_rounds():
+    before, after = ([first + start + step for start in range(20_000) for step in range(4)] for first in (9, 30_000))
+    assert segments_of([*before, *[1, 2] * 4, *after]) == [(80_000, 80_008)]
+    assert segments_of([*before[:40_002], *[1, 2] * 4, *before[40_002:]]) == [(40_002, 40_010)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(repeats, min_size=1, max_size=4), st.integers())
+def test_cutting_keeps_the_white_space_before_every_word_that_stays(word_lists, seed):
+    chance, gaps, texts, expected = random.Random(seed), [" ", "\n\n", "\t ", "\x0b\r"], [], []
+    for words in word_lists:
+        spaced = "".join(chance.choice(gaps) + word.replace("c", "é\u00a0😀") for word in words)
+        texts.append(chance.choice([spaced, spaced.lstrip(), f"{spaced}\n"]))
+        cells = re.findall(r"\s*\S+|\s+", texts[-1], re.ASCII)
+        dropped = {at for start, length, period in plain_runs(words) for at in range(start + period, start + length)}
+        expected.append("".join(cell for place, cell in enumerate(cells) if place not in dropped))
+    assert periodic_runs._cut_repeats(RunRules(), pa.array(["skipped", *texts])[1:]).to_pylist() == expected
 
 
 def test_very_long_texts_that_survive_splitting_are_scanned_whole():
@@ -114,6 +157,16 @@ def test_very_long_texts_that_survive_splitting_are_scanned_whole():
     ]
 
 
+def test_collapsing_can_keep_lines_and_indents(spark, odd_dir, corpus):
+    docs = corpus("# Title\n\n  indented\n" + "buy now\n" * 9 + "\nThe end.\n", None, "", " no  run ")
+    texts = [row.text for row in sorted(collapse_runs(docs, keep_layout=True).collect())]
+    assert texts == ["# Title\n\n  indented\nbuy now\n\nThe end.\n", None, "", " no  run "]
+    odd = read_source(spark, odd_dir, "documents")
+    changed = counted(collapse_runs(odd, keep_layout=True)) - counted(odd)
+    assert sorted((row[0], row[1].rstrip()) for row in changed) == [(130, "same line"), (140, "a b c d e")]
+    assert collapse_runs(odd.limit(0), keep_layout=True).collect() == []
+
+
 def test_collapsing_changes_only_the_texts_with_a_run(spark, odd_dir):
     docs = read_source(spark, odd_dir, "documents")
     collapsed = collapse_runs(docs)
