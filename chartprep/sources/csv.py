@@ -4,7 +4,8 @@ Quotes, backslashes, line breaks, outer white space and words such as ``NA`` all
 that an empty string reads back as null.
 """
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,24 +50,43 @@ def _typed(name: str, kind: str) -> Column:
     return (F.regexp_replace(quoted(name), r"\.0*$", "") if is_flag else named(name)).try_cast(kind)
 
 
-def read_delivered_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a stage table that another tool wrote as CSV, with any kind of record end.
+def _first_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """Each is fetched only when asked for. Spark's own look at multi-line CSV fails on a path such as ``copy [1]``."""
+    lines, number = spark.read.text(path), 1
+    while len(head := lines.head(number)) == number:
+        yield f"{head[-1].value}\n"
+        number += 1
 
-    The header says which columns there are, and each gets its declared type; ``types`` declares any of your own.
-    Nothing is inferred from the values, so codes keep their leading zeros. A count written as ``12.0`` is 12, and an
-    unreadable value is null.
+
+def read_csv_as_text(spark: SparkSession, path: str, keep_malformed: bool = False) -> DataFrame:
+    """Read any CSV with a header, all columns as strings.
+
+    A record with too few or too many values is an error or, with ``keep_malformed``, also fills a further last column.
     """
     dialect = {option: value for option, value in _DIALECT.items() if option not in ("lineSep", "header")}
-    header = spark.read.options(**dialect).csv(path, multiLine=True).first()
+    header = next(filter(None, csv.reader(_first_lines(spark, path))), None)
     if header is None:
         raise MissingColumnsError(f"{path} has no header")
     names: list[str] = []
     for title in header:
         names.append(unused_name(title or "unnamed", names))
 
-    as_text = StructType([StructField(name, StringType()) for name in names])
     # Unless a column had to be renamed, Spark can check that every file has this same header.
-    rows = spark.read.options(**dialect).csv(
-        path, as_text, header=True, multiLine=True, mode="FAILFAST", enforceSchema=names != list(header)
-    )
-    return rows.withColumns({name: _typed(name, (types or {}).get(name) or stage_column_type(name)) for name in names})
+    reader = spark.read.options(**dialect, mode="FAILFAST", enforceSchema=names != header)
+    if keep_malformed:
+        names.append(unused_name("malformed", names))
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=names[-1])
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    return reader.csv(path, as_text, header=True, multiLine=True)
+
+
+def read_delivered_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a stage table that another tool wrote as CSV, with any kind of record end.
+
+    The header says which columns there are, and each gets its declared type; ``types`` declares any of your own.
+    Nothing is inferred from the values, so codes keep their leading zeros. A count written as ``12.0`` is 12, and an
+    unreadable value is null.
+    """
+    rows = read_csv_as_text(spark, path)
+    kinds = {name: (types or {}).get(name) or stage_column_type(name) for name in rows.columns}
+    return rows.withColumns({name: _typed(name, kind) for name, kind in kinds.items()})
