@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartprep.errors import RepeatedKeyError, require_columns
 from chartprep.functions.demographics import or_unknown
 from chartprep.functions.names import named, quoted
 from chartprep.operators.encoding import decode
-from chartprep.operators.joins import lookup
+from chartprep.operators.joins import lookup, repeated_keys
 from chartprep.operators.linking import linked_patient_groups
 from chartprep.operators.ordering import first_per_key, with_positions
 from chartprep.presets import ADMISSION_TYPE_PREFIX, ONE_HOT_COLUMNS, SEED, SPLITS
@@ -175,6 +176,18 @@ def split_linked(
     return with_split(rows.drop("group_id", "group_size", "split"), assignment, "left" if keep_rejected else "inner")
 
 
+def checked_assignment(assignment: DataFrame) -> DataFrame:
+    """Each ``subject_id`` once, with its ``split``. Runs jobs, and fails if a patient is in two splits.
+
+    Repeated rows count once, so any table of split rows will do. Rows that lack either value are ignored.
+    """
+    require_columns(assignment, ["subject_id", "split"], "the assignment")
+    pairs = materialize(assignment.select("subject_id", "split").dropna().distinct())
+    if torn := repeated_keys(pairs, ["subject_id"]).first():
+        raise RepeatedKeyError(f"the assignment puts subject_id={torn.subject_id} in {torn['count']} splits")
+    return pairs
+
+
 def with_split(rows: DataFrame, assignment: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of a per-patient assignment. With ``how="left"``, rows of unassigned patients are kept."""
     added = [name for name in assignment.columns if name != "subject_id"]

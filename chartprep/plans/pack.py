@@ -11,7 +11,7 @@ from chartprep.functions.text import char_count
 from chartprep.operators.cleaning import with_first_note
 from chartprep.operators.reshaping import melt_numbers, numeric_features, select_present, slot_name, stack, union_all
 from chartprep.operators.scaling import Scaler, fit_scaler, standardize, zero_filled
-from chartprep.operators.splitting import with_split
+from chartprep.operators.splitting import checked_assignment, with_split
 from chartprep.plans.preprocess import CLEANED_TABLE
 from chartprep.plans.split import BY_SPLIT, SPLITS_TABLE
 from chartprep.presets import ID_COLUMNS, SPLITS
@@ -110,9 +110,10 @@ def publish(
 
     The rows, their feature order and their scaler become current together or not at all. ``pack/_current.json`` always
     names the current version, and earlier ones never change, so a model can go on training on one. With ``export``,
-    the current files stand at the fixed paths that ``pack`` uses instead, and move when they are replaced.
+    the current files stand at the fixed paths that ``pack`` uses instead, and move when they are replaced. The
+    assignment may repeat a patient, but not in two splits.
     """
-    rows = with_split(read_table(spark, features), read_table(spark, assignment).select("subject_id", "split"))
+    rows = with_split(read_table(spark, features), checked_assignment(read_table(spark, assignment)))
     return _store_pack(rows, partial(with_first_note, raw=read_table(spark, cohort)), output_dir, parquet, export)
 
 

@@ -1,22 +1,23 @@
 """Splitting: from the feature table to train, val and test."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chartprep.errors import require_columns
+from chartprep.errors import ValidationError, require_columns
 from chartprep.functions.names import named
-from chartprep.operators import splitting
+from chartprep.operators import handover, splitting
 from chartprep.operators.reshaping import select_present, stack
 from chartprep.operators.splitting import DEFAULT_RATIOS, Ratios
 from chartprep.presets import SEED, SPLITS
-from chartprep.sources.csv import read_delivered_csv
-from chartprep.sources.files import literal, read_json
+from chartprep.sources.csv import read_csv_as_text, read_delivered_csv
+from chartprep.sources.files import holds, is_file, literal, read_json
 from chartprep.sources.reports import Listing, write_report
+from chartprep.sources.scratch import materialize
 from chartprep.sources.store import (
     STAGE_FORMATS,
     Exports,
@@ -28,6 +29,7 @@ from chartprep.sources.store import (
     stage_table,
     write_table,
 )
+from chartprep.sources.tables import small_table
 
 SPLITS_TABLE = "splits"
 REPORT_FILE = "split_report.json"
@@ -36,9 +38,25 @@ BY_SPLIT = Parts("split", SPLITS)
 logger = logging.getLogger(__name__)
 
 
+def _row_prints(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The ``handover.row_prints`` of each ``split``, from the text of its CSV file or folder."""
+
+    def read(path: str) -> DataFrame:
+        if not (is_file(spark, path) or holds(spark, path, "*.{csv,csv.gz}")):
+            raise FileNotFoundError(f"no CSV at {path}")
+        rows = read_csv_as_text(spark, literal(path), keep_malformed=True)
+        return handover.row_prints(rows, malformed=rows.columns[-1])
+
+    return stack({name: read(path) for name, path in paths.items()}, "split")
+
+
 def save_split_report(spark: SparkSession, version: Version, rows: DataFrame, rejected: int = 0) -> None:
     """Write the report of a staged version of the splits, whose rows are given, into its folder."""
     context = {**version.details["settings"], "rejected_rows": rejected}
+    if context.get("checksums"):
+        prints = _row_prints(spark, {name: version.folder("csv", name) for name in SPLITS})
+        sums = dict(prints.groupBy("split").agg(handover.checksum()).collect())
+        context["checksums"] = {name: sums.get(name, "0") for name in SPLITS}
     if "admission_type" in rows.columns:
         counts = splitting.label_counts(rows)
         context["admission_types"] = {
@@ -48,6 +66,8 @@ def save_split_report(spark: SparkSession, version: Version, rows: DataFrame, re
 
 
 def _store_splits(assigned: DataFrame, output_dir: str, formats: Sequence[str], **settings) -> DataFrame:
+    if settings["checksums"] and "csv" not in formats:
+        raise ValueError("checksums are those of the CSV, so the formats must include it")
     spark, rejected = assigned.sparkSession, Observation()
     rows = assigned.observe(rejected, F.count_if(F.isnull("split")).alias("rows")).where("split IS NOT NULL")
     version = stage_table(
@@ -60,7 +80,7 @@ def _store_splits(assigned: DataFrame, output_dir: str, formats: Sequence[str],
         exports=Exports.into(output_dir, REPORT_FILE, formats=["csv"]),
     )
     if rejected_rows := rejected.get["rows"]:
-        logger.warning("Rejected %d rows without a subject_id", rejected_rows)
+        logger.warning("Rejected %d rows without a subject_id or a split", rejected_rows)
     # The report needs a few narrow columns, so it never parses the CSV that was just written.
     save_split_report(spark, version, version.read(spark) if "parquet" in formats else assigned, rejected_rows)
     return commit(spark, version).read(spark)
@@ -87,12 +107,14 @@ def split(
     seed: int = SEED,
     stratify: bool | str = False,
     formats: Sequence[str] = STAGE_FORMATS,
+    checksums: bool = False,
 ) -> DataFrame:
     """Divide a table into train, val and test by patient.
 
     Stores ``splits``. Its CSV stands in the output folder as ``train.csv``, ``val.csv`` and ``test.csv``, three folders
     of parts with all input columns, beside ``split_report.json``. A rerun replaces the four together, and one that
-    stops while writing leaves them as they were.
+    stops while writing leaves them as they were. With ``checksums``, the CSV is read back before it becomes current,
+    and the report gets a sum of each split's values for ``verify_handover``.
 
     ``stratify`` names a column whose mix is kept alike in all three splits, and adds each patient's most frequent value
     as ``stratum``. A column that was one-hot encoded, such as ``gender`` in a feature table, is read from its
@@ -107,7 +129,7 @@ def split(
     else:
         assigned = splitting.split_by_patient(features, ratios, seed, keep_rejected=True)
     settings = {"ratios": asdict(ratios), "seed": seed, "stratified": bool(column), "stratified_by": column}
-    return _store_splits(assigned, output_dir, formats, **settings)
+    return _store_splits(assigned, output_dir, formats, **settings, checksums=checksums)
 
 
 def split_linked(
@@ -117,6 +139,7 @@ def split_linked(
     ratios: Ratios = DEFAULT_RATIOS,
     seed: int = SEED,
     formats: Sequence[str] = STAGE_FORMATS,
+    checksums: bool = False,
 ) -> DataFrame:
     """Divide a feature table so that patients who share an admission, directly or through others, stay together.
 
@@ -126,7 +149,27 @@ def split_linked(
     features = read_table(spark, source)
     require_columns(features, ["subject_id", "hadm_id"], "the feature table")
     assigned = splitting.split_linked(features, ratios, seed, keep_rejected=True)
-    return _store_splits(assigned, output_dir, formats, ratios=asdict(ratios), seed=seed)
+    return _store_splits(assigned, output_dir, formats, ratios=asdict(ratios), seed=seed, checksums=checksums)
+
+
+def split_as_assigned(
+    spark: SparkSession,
+    source: str | DataFrame,
+    assignment: str | DataFrame,
+    output_dir: str,
+    formats: Sequence[str] = STAGE_FORMATS,
+    checksums: bool = False,
+) -> DataFrame:
+    """Divide a table by a saved assignment, so that a grown or different table of the same patients moves nobody.
+
+    Stores what ``split`` does. The assignment is any table of ``subject_id`` and ``split``, such as earlier ``splits``,
+    and must not put a patient in two. Rows of patients whom it puts in none of the three are counted as rejected.
+    """
+    rows = read_table(spark, source)
+    require_columns(rows, ["subject_id"], "the table to split")
+    known = splitting.checked_assignment(read_table(spark, assignment)).where(F.col("split").isin(*SPLITS))
+    assigned = splitting.with_split(rows.drop("split"), known, "left")
+    return _store_splits(assigned, output_dir, formats, preassigned=True, checksums=checksums)
 
 
 def write_split_report(spark: SparkSession, report: pa.Table, output_dir: str, **context) -> None:
@@ -150,6 +193,27 @@ def read_handover(spark: SparkSession, folder: str) -> DataFrame:
     return stack({name: received(name) for name in SPLITS}, "split")
 
 
+def verify_handover(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
+    """Check that train, val and test are complete and share no patient, such as after copying them elsewhere.
+
+    Reads the three CSV paths once, and the report; nothing else need be copied, and nothing in the folder is changed.
+    A lost or cut-off part shows in the counts. If the splits were written with checksums, so does any altered value,
+    whereas parts may be merged and rows reordered. Returns a row of findings per split, and in ``strict`` mode raises
+    ``ValidationError`` unless all are intact.
+    """
+    report = read_json(spark, f"{folder}/{REPORT_FILE}")
+    sizes, sums = report["splits"], report.get("checksums") or {}
+    claimed = [(name, sizes[name]["row_count"], sizes[name]["patient_count"], sums.get(name)) for name in SPLITS]
+    claims = small_table(spark, claimed, "split STRING, report_rows BIGINT, report_patients BIGINT, report_sum STRING")
+    prints = materialize(_row_prints(spark, {name: f"{folder}/{name}.csv" for name in SPLITS}))
+    findings = handover.findings(prints, claims).toArrow()
+    damaged = [row for row in findings.to_pylist() if not row["is_intact"]]
+    if damaged and strict:
+        raise ValidationError(f"the splits in {folder} differ from their report: {damaged}", findings.to_pylist())
+    logger.log(logging.WARNING if damaged else logging.INFO, "Hand-over: %s", findings.to_pylist())
+    return spark.createDataFrame(findings)
+
+
 def extend_split(
     spark: SparkSession,
     source: str | DataFrame,

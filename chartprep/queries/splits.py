@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from chartprep.operators import splitting
 from chartprep.operators.scaling import feature_balance
-from chartprep.plans.split import extend_split, split, split_linked, write_split_report
+from chartprep.plans.split import (
+    extend_split,
+    read_handover,
+    split,
+    split_as_assigned,
+    split_linked,
+    verify_handover,
+    write_split_report,
+)
 from chartprep.presets import ID_COLUMNS
 from chartprep.sources.scratch import scratch_folder
 from chartprep.sources.tables import read_source, read_sources, source_path
@@ -38,6 +46,23 @@ def split_linked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*ID_COLUMNS, "group_id", "group_size", "split")
 
 
+def _export_as_frozen(spark: SparkSession, data_dir: str, table: str, **options) -> str:
+    folder = scratch_folder(spark, "splits")
+    split_as_assigned(spark, *read_sources(spark, data_dir, table, "frozen_splits"), folder, ["csv"], **options)
+    return folder
+
+
+def export_frozen_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered feature rows that a recipient finds at the three CSV paths, if the frozen split divides them."""
+    received = read_handover(spark, _export_as_frozen(spark, data_dir, "feature_extract"))
+    return received.select(*ID_COLUMNS, "split", "report_rows", "report_patients")
+
+
+def verify_split_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the delivered stays, notes included, are whole and free of leaks once exported by the frozen split."""
+    return verify_handover(spark, _export_as_frozen(spark, data_dir, "cohort_extract", checksums=True), strict=False)
+
+
 def patient_main_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's most common admission type; of tied types, the one they were admitted with first."""
     by_time = F.expr("struct(admittime IS NULL, admittime, hadm_id)")

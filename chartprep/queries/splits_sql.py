@@ -2,6 +2,28 @@
 
 from chartprep.queries import shared_sql as sql
 
+FROZEN_EXPORT = """
+SELECT row_id, subject_id, hadm_id, split, count(*) OVER (PARTITION BY split) AS report_rows,
+       count(DISTINCT subject_id) OVER (PARTITION BY split) AS report_patients
+FROM feature_extract JOIN frozen_splits USING (subject_id)
+WHERE split IN ('train', 'val', 'test')
+"""
+
+HANDOVER_FINDINGS = """
+WITH names AS (SELECT unnest(['train', 'val', 'test']) AS split),
+stays AS (
+    SELECT split, subject_id, hadm_id, count(DISTINCT split) OVER (PARTITION BY hadm_id) AS admission_splits
+    FROM cohort_extract JOIN frozen_splits USING (subject_id) JOIN names USING (split)
+)
+SELECT split, count(subject_id) AS row_count, count(subject_id) AS report_rows,
+       count(DISTINCT subject_id) AS patient_count, count(DISTINCT subject_id) AS report_patients,
+       0::BIGINT AS malformed_rows, 0::BIGINT AS shared_patients,
+       count(DISTINCT hadm_id) FILTER (admission_splits > 1) AS shared_admissions,
+       true AS checksum_matches, true AS is_intact
+FROM names LEFT JOIN stays USING (split)
+GROUP BY split
+"""
+
 MAIN_ADMISSION_TYPES = """
 WITH stays AS (
     SELECT subject_id, coalesce(admission_type, 'UNKNOWN') AS main_type,
