@@ -151,16 +151,33 @@ def family_hits(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def frequencies_from_hits(hits: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each distinct row of ``listed``, with the ``occurrences`` of its term and the notes and patients with any."""
+    per_term = hits.groupBy("term").agg(
+        F.sum("hits").alias("occurrences"),
+        F.count("*").alias("note_count"),
+        F.count_distinct("subject_id").alias("patient_count"),
+    )
+    return listed.distinct().join(per_term, "term", "left").fillna(0).select(*listed.columns, *per_term.columns[1:])
+
+
 def term_frequencies(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For each family and term, matched or not: its ``occurrences`` and the notes and patients that have any."""
-    per_term = (
-        term_hits(notes, lexicon, ["row_id", "subject_id"])
-        .groupBy("term")
-        .agg(
-            F.sum("hits").alias("occurrences"),
-            F.count("*").alias("note_count"),
-            F.count_distinct("subject_id").alias("patient_count"),
-        )
+    return frequencies_from_hits(term_hits(notes, lexicon, ["row_id", "subject_id"]), lexicon.select("family", "term"))
+
+
+def family_coverage(hits: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per family: its ``listed_terms`` and ``matched_terms``, their ``occurrences``, and notes and patients with any.
+
+    ``hits`` are stored ``term_hits`` by ``row_id`` and ``subject_id``. A term counts once in each family that lists it.
+    """
+    # As a struct, a null family joins like any other.
+    listed = lexicon.select("term", F.struct("family").alias("group")).distinct()
+    found = lookup(hits, listed, "term").groupBy("group").agg(
+        F.count_distinct("term").alias("matched_terms"),
+        F.sum("hits").alias("occurrences"),
+        F.count_distinct("row_id").alias("note_count"),
+        F.count_distinct("subject_id").alias("patient_count"),
     )
-    listed = lexicon.select("family", "term").distinct()
-    return listed.join(per_term, "term", "left").fillna(0).select("family", *per_term.columns)
+    families = listed.groupBy("group").agg(F.count("term").alias("listed_terms"))
+    return families.join(found, "group", "left").fillna(0).select("group.family", "listed_terms", *found.columns[1:])

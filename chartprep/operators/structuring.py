@@ -14,6 +14,7 @@ from chartprep.functions.terms import WORD_CHARACTER, cut_before_words
 from chartprep.functions.text import normalize, normalized_token_count, strip_markers, trim_space
 from chartprep.operators.joins import lookup
 from chartprep.operators.reshaping import slot_name
+from chartprep.operators.sketch import MaxSketch
 from chartprep.presets import SECTION_HEADINGS
 from chartprep.sources.tables import broadcast_array
 
@@ -101,10 +102,14 @@ def _broadcast_speller(notes: DataFrame, entries: pa.Table) -> tuple[DataFrame,
     return notes.withColumn("_once", F.explode(F.array(F.lit(0)))).withColumn("_long_forms", shared), speller
 
 
+def _is_usable() -> Column:
+    """Whether a row of the list has an expansion and a short form that is a single word."""
+    return F.rlike("abbreviation", F.lit(rf"^{WORD_CHARACTER}+\z")) & F.isnotnull("expansion")
+
+
 def _with_speller(notes: DataFrame, abbreviations: DataFrame, max_bytes: int) -> tuple[DataFrame, _Speller]:
     """The notes and a speller for their ``text``, to be used in the very next step. Runs a job to measure the list."""
-    is_word = F.rlike("abbreviation", F.lit(rf"^{WORD_CHARACTER}+\z"))
-    usable = abbreviations.where(is_word).select("abbreviation", "expansion").dropna()
+    usable = abbreviations.where(_is_usable()).select("abbreviation", "expansion")
     [size] = usable.agg(F.sum(F.octet_length(F.concat(*usable.columns)) + _BYTES_PER_ENTRY)).first()
     if (size or 0) <= max_bytes:
         return _broadcast_speller(notes, usable.toArrow())
@@ -136,6 +141,34 @@ def expand_abbreviations(
     )
 
 
+def abbreviation_usage(notes: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    """Each row of the list, with the ``replacements`` that it would make and the ``note_count`` that it would change.
+
+    ``in_capitals`` counts those of its replacements that are written in upper case. If a frequent short form seldom
+    is, it is probably an ordinary word too, like "or". A row that is not ``usable`` can never match, as it lacks an
+    expansion or is not one lower-case word. A sketch keeps nearly all other words out of the shuffle, and no text
+    enters it, however long the list. Runs jobs over the list.
+    """
+    can_match = (_is_usable() & (F.col("abbreviation") == F.lower("abbreviation"))).eqNullSafe(True)
+    listed = abbreviations.select("abbreviation", "expansion", can_match.alias("usable"))
+    hashes = listed.where("usable").selectExpr("xxhash64(abbreviation) AS hash", "1 AS value")
+    sought = MaxSketch.of(hashes, hashes.count())
+    words = F.explode_outer(F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}+"), 0))
+    counts = (
+        notes.select("row_id", words.alias("word"))
+        .withColumn("abbreviation", F.lower("word"))
+        .where(F.zeroifnull(sought.at_most(F.xxhash64("abbreviation"))) > 0)
+        .groupBy("abbreviation", F.lit(True).alias("usable"))
+        .agg(
+            F.count("*").alias("replacements"),
+            F.expr("count_if(word = upper(word) AND word <> abbreviation) AS in_capitals"),
+            F.count_distinct("row_id").alias("note_count"),
+        )
+    )
+    used = listed.join(counts, ["abbreviation", "usable"], "left")
+    return used.fillna(0).select(*listed.columns, *counts.columns[2:])
+
+
 def structure_notes(
     notes: DataFrame,
     abbreviations: DataFrame,

@@ -7,6 +7,7 @@ from chartprep.functions.text import char_count, normalize, or_empty
 from chartprep.operators import lexicon, structuring, text_features
 from chartprep.operators.cohort import discharge_summaries, without_markers
 from chartprep.plans.structure import structure
+from chartprep.plans.terms import count_abbreviations, count_terms
 from chartprep.presets import KEYWORD_LEXICONS, MIN_NOTE_CHARS, SECTION_CUES
 from chartprep.sources.scratch import scratch_folder
 from chartprep.sources.tables import read_source, spread
@@ -75,6 +76,13 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.term_frequencies(summaries, read_source(spark, data_dir, "term_lexicon"))
 
 
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many terms of each family of the user's lexicon the notes use, and how many notes and patients they reach."""
+    terms = read_source(spark, data_dir, "term_lexicon")
+    hits = count_terms(spark, _notes(spark, data_dir), terms, scratch_folder(spark, "terms"))
+    return lexicon.family_coverage(hits, terms)
+
+
 def extract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per key section of every discharge summary."""
     return structuring.extract_sections(discharge_summaries(_notes(spark, data_dir)))
@@ -86,6 +94,12 @@ def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return expanded.select("row_id", "expanded_text", "replacements")
 
 
+def abbreviation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each listed abbreviation would be spelled out, to find dead entries and those that are common words."""
+    abbreviations = read_source(spark, data_dir, "abbreviations")
+    return count_abbreviations(spark, _notes(spark, data_dir), abbreviations, scratch_folder(spark, "abbreviations"))
+
+
 def structure_discharge_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every discharge summary as nine cleaned sections, with a completeness score."""
     abbreviations = read_source(spark, data_dir, "abbreviations")

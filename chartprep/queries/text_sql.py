@@ -85,6 +85,15 @@ LEFT JOIN (SELECT * FROM ({_term_hits(sql.SUMMARIES)}) WHERE hits > 0) USING (te
 GROUP BY ALL
 """
 
+FAMILY_COVERAGE = f"""
+SELECT family, count(DISTINCT term) AS listed_terms, count(DISTINCT term) FILTER (hits > 0) AS matched_terms,
+       coalesce(sum(hits), 0)::BIGINT AS occurrences, count(DISTINCT row_id) AS note_count,
+       count(DISTINCT subject_id) AS patient_count
+FROM (SELECT DISTINCT family, term FROM term_lexicon)
+LEFT JOIN (SELECT * FROM ({_term_hits("noteevents")}) WHERE hits > 0) USING (term)
+GROUP BY family
+"""
+
 
 def _sections(notes: str) -> str:
     any_case = "|".join("".join(f"[{c}{c.upper()}]" for c in heading) for heading in SECTION_HEADINGS)
@@ -124,6 +133,20 @@ SECTIONS = _sections(sql.SUMMARIES)
 
 EXPANDED_NOTES = _spelled_out("noteevents", "row_id", "text")
 
+ABBREVIATION_USAGE = f"""
+WITH listed AS (
+    SELECT *, (regexp_full_match(abbreviation, '{sql.WORD}+') AND abbreviation = lower(abbreviation)
+               AND expansion IS NOT NULL) IS TRUE AS usable
+    FROM abbreviations
+),
+words AS (SELECT row_id, unnest(regexp_extract_all(text, '{sql.WORD}+')) AS word FROM noteevents)
+SELECT abbreviation, expansion, usable, count(word) AS replacements,
+       count(word) FILTER (word = upper(word) AND word <> abbreviation) AS in_capitals,
+       count(DISTINCT row_id) AS note_count
+FROM listed LEFT JOIN words ON CASE WHEN usable THEN abbreviation END = lower(word)
+GROUP BY abbreviation, expansion, usable
+"""
+
 _SECTION_COLUMNS = ", ".join(
     f"max(body) FILTER (WHERE section = '{heading}') AS {heading.replace(' ', '_')}" for heading in SECTION_HEADINGS
 )
