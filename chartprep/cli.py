@@ -21,6 +21,7 @@ from chartprep.plans import (
     refresh,
     split,
     structure,
+    terms,
     update,
     validate,
 )
@@ -63,6 +64,8 @@ _ARGUMENTS = {
     "output_dir": {"help": "folder for the job's tables and reports"},
     "settings": {"help": "JSON file with source_dir, output_dir and any other chain settings"},
     "abbreviations": {"help": "table of abbreviation and expansion"},
+    "lexicon": {"help": "table of term and family"},
+    "folder": {"help": "folder that holds train.csv, val.csv, test.csv and split_report.json"},
     "assignment_table": {"help": "stored table of subject_id and split"},
     "assignment": {"help": "table of subject_id and split"},
     "features": {"help": "a delivered feature table"},
@@ -89,6 +92,7 @@ _ARGUMENTS = {
         "metavar": "COLUMN",
         "help": "keep the mix of this column alike in all splits; by default that of the admission types",
     },
+    "--checksums": {"action": "store_true", "help": "add a checksum of each split's CSV to the report"},
     "--export": {"action": "store_true", "help": "keep the current files at train.csv, val.csv and test.csv"},
     "--start-from": {"help": "an earlier assignment for the first run to take over"},
     "--parquet": {"action": "store_true", "help": "write Parquet as well as CSV"},
@@ -98,14 +102,17 @@ _ARGUMENTS = {
 }
 
 _FEATURE_OPTIONS = ("--with-sections", "--one-hot-sizes")
+_SPLIT_OPTIONS = ("--formats", "--checksums")
 _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "chain": (_chain, ["settings", "--resume", "--stages"]),
     "acquire": (acquire.acquire, ["source", "output_dir", "--limit", "--formats"]),
     "preprocess": (preprocess.preprocess, ["source", "output_dir", "--min-chars", "--formats"]),
     "featurize": (featurize.featurize, ["source", "output_dir", *_FEATURE_OPTIONS, "--vocabulary-path", "--formats"]),
     "validate": (validate.validate, ["source", "report_path", "issues_table", "--strict"]),
-    "split": (split.split, ["source", "output_dir", "--ratios", "--seed", "--stratify", "--formats"]),
-    "split-linked": (split.split_linked, ["source", "output_dir", "--ratios", "--seed", "--formats"]),
+    "split": (split.split, ["source", "output_dir", "--ratios", "--seed", "--stratify", *_SPLIT_OPTIONS]),
+    "split-linked": (split.split_linked, ["source", "output_dir", "--ratios", "--seed", *_SPLIT_OPTIONS]),
+    "split-as-assigned": (split.split_as_assigned, ["source", "assignment", "output_dir", *_SPLIT_OPTIONS]),
+    "verify-handover": (split.verify_handover, ["folder"]),
     "pack": (pack.pack, ["input_dir", "output_dir", "--parquet"]),
     "publish": (pack.publish, ["features", "assignment", "cohort", "output_dir", "--parquet", "--export"]),
     "fit-preparation": (prepare.fit_preparation, ["source", "assignment", "state_dir", *_FEATURE_OPTIONS]),
@@ -115,6 +122,8 @@ _JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "dashboard": (bias.build_dashboard, ["source", "output_dir"]),
     "audit": (validate.audit, ["source", "output_dir"]),
     "structure": (structure.structure, ["source", "abbreviations", "output_dir", "--formats"]),
+    "count-terms": (terms.count_terms, ["source", "lexicon", "output_dir", "--formats"]),
+    "count-abbreviations": (terms.count_abbreviations, ["source", "abbreviations", "output_dir"]),
     "refresh": (refresh.refresh, ["source", "output_dir", "delivery"]),
     "update": (update.update_run, ["source", "delivered", "run"]),
     "correct": (refresh.correct, ["source", "corrections", "output_dir"]),

@@ -55,8 +55,10 @@ CASES = [
     (text.text_quality_features, text_sql.WORDING_SCORES),
     (text.custom_lexicon_counts, text_sql.FAMILY_HITS),
     (text.term_frequencies, text_sql.TERM_FREQUENCIES),
+    (text.lexicon_coverage, text_sql.FAMILY_COVERAGE),
     (text.extract_sections, text_sql.SECTIONS),
     (text.expand_abbreviations, text_sql.EXPANDED_NOTES),
+    (text.abbreviation_usage, text_sql.ABBREVIATION_USAGE),
     (text.structure_discharge_notes, text_sql.STRUCTURED_NOTES),
     (features.engineer_features, features_sql.FEATURE_TABLE),
     (features.engineer_section_features, features_sql.SECTION_FEATURE_TABLE),
@@ -74,6 +76,8 @@ CASES = [
     (quality.overall_quality_score, quality_sql.QUALITY_SCORE),
     (quality.identifier_integrity, quality_sql.IDENTIFIER_INTEGRITY),
     (quality.note_length_outliers, quality_sql.NOTE_LENGTH_OUTLIERS),
+    (splits.export_frozen_splits, splits_sql.FROZEN_EXPORT),
+    (splits.verify_split_export, splits_sql.HANDOVER_FINDINGS),
     (splits.patient_main_admission_type, splits_sql.MAIN_ADMISSION_TYPES),
     (splits.split_report, splits_sql.SPLIT_REPORT),
     (splits.split_admission_types, splits_sql.SPLIT_ADMISSION_TYPES),
