@@ -129,6 +129,7 @@ class Layout:
         self._titles = _Tally(line.is_title for line in page.lines)
         self._links = _Tally(line.is_mostly_links for line in page.lines)
         self._cores = self._title_cores()
+        self._anchored_ranks = {self._anchored_rank(each) for each in page.elements if each.anchor and not each.signs}
         self.columns = self._columns()
         self.is_body = list(map(self._is_body, self.columns))
         self.is_stripped = self._stripped(self._inside_article())
@@ -237,13 +238,20 @@ class Layout:
             for column, is_body, in_core in zip(self.columns, self.is_body, cores, strict=True)
         ]
 
+    def _anchored_rank(self, box: Element) -> int:
+        """The rank of the heading that opens a box whose id only repeats that heading; else 0."""
+        if box.stop <= box.first or not box.anchor:
+            return 0
+        heading = self._page.lines[box.first]
+        return heading.rank if heading.rank and name_words(box.anchor) == name_words(heading.text) else 0
+
     def _is_misnamed(self, box: Element) -> bool:
         """Whether a box inside the article, which a word in its class or id calls furniture, holds a part of it."""
-        heading, has_prose = self._page.lines[box.first], self._running(box) > self._links(box)
-        is_named_after_heading = heading.rank and box.anchor and name_words(box.anchor) == name_words(heading.text)
+        rank, has_prose = self._anchored_rank(box), self._running(box) > self._links(box)
         if not box.signs <= EVERYDAY_WORDS:
-            return bool(is_named_after_heading and box.is_doubtful and has_prose)
-        if is_named_after_heading or box.name in _TABLE_PARTS or (box.is_doubtful and box.name == "section"):
+            # Where the other sections take their ids from their headings too, an id says only what one is about.
+            return bool(rank and has_prose and (box.is_doubtful or rank in self._anchored_ranks))
+        if rank or box.name in _TABLE_PARTS or (box.is_doubtful and box.name == "section"):
             return True
         if box.signs <= _LAYOUT_SIGNS:
             return self._running(box) > 0

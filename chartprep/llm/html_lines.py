@@ -24,7 +24,8 @@ _LONG_LINE = 80
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table td th tr ul""".split()
+    footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre search section summary table td th tr
+    ul""".split()
 )
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _SELF_ENDING = frozenset("a dd dt li option td th".split())
@@ -137,12 +138,20 @@ def _is_muted(inline: Element) -> bool:
     return inline.name in _FURNITURE_TAGS or not (inline.is_doubtful or inline.signs <= EVERYDAY_WORDS)
 
 
-def _element(name: str, values: dict[str, str], outer: Element | None, first: int) -> Element:
+def _acts_as(name: str, role: str | None, is_quoted: bool) -> str:
+    """The tag that says what an element is for. A search box is a form, and a quotation's footer names its author."""
+    if name == "search" or role in ("form", "search"):
+        return "form"
+    return "p" if name == "footer" and is_quoted else name
+
+
+def _element(name: str, values: dict[str, str], outer: Element | None, first: int, is_quoted: bool) -> Element:
     # The id of a heading only repeats its words, for links to point at.
     keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role", "itemprop")
     labels = " ".join([values[key] for key in keys if key in values])
     is_unseen = "hidden" in values or _UNSEEN.search(values.get("style", "")) is not None
-    return Element(name, values.get("class", ""), values.get("id", ""), *_hints(name, labels, is_unseen), outer, first)
+    hints = _hints(_acts_as(name, values.get("role"), is_quoted), labels, is_unseen)
+    return Element(name, values.get("class", ""), values.get("id", ""), *hints, outer, first)
 
 
 class Page:
@@ -206,7 +215,8 @@ class Page:
         values = {key.lower(): value.strip("\"'") for key, value in pairs}
         if name == "a" and "name" in values and "href" not in values:  # The target of a link, often left open.
             return
-        element = _element(name, values, self._area(), len(self.lines))
+        is_quoted = bool(self._open) and self._open[-1].name == "blockquote"
+        element = _element(name, values, self._area(), len(self.lines), is_quoted)
         self._open.append(element)
         self._open_names[name] += 1
         if name in _BLOCKS:

@@ -9,9 +9,10 @@ Tags and class names do not pick the article. They say what to strip along with
 and they make a stretch in marked content weigh more.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from chartprep.llm.html_lines import Line, Page
 
 # Blank lines between two blocks of text, two sections of an article, and two columns.
 _BLOCK_GAP, _SECTION_GAP, _COLUMN_GAP = 1, 2, 3
+_COPYRIGHT_LINE = re.compile(r"(?i)©|copyright (?:©|\(c\)|\d{4}\b)")
 
 
 def _without_markup(lines: list[Line], layout: Layout) -> list[int | None]:
@@ -99,9 +101,19 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
             return column
         return column.classes or (not layout.is_body[longest] and lines[column.first].rank) or column
 
+    def is_fringe(number: int) -> bool:
+        """Whether a line at either end is a stray link, such as "Back to top", or a copyright line."""
+        line = lines[number]
+        if in_content[number] or line.rank:
+            return False
+        return (line.is_mostly_links and not line.is_item) or bool(_COPYRIGHT_LINE.match(line.text))
+
     # After a dive, the article may surge again: in the same column, or in one with the same class or rank of heading.
     article = home(max(found, key=weight))
-    return " ".join(lines[number].text for stretch in found if home(stretch) == article for number in stretch)
+    kept = list(dropwhile(is_fringe, (number for stretch in found if home(stretch) == article for number in stretch)))
+    while kept and is_fringe(kept[-1]):
+        kept.pop()
+    return " ".join(lines[number].text for number in kept)
 
 
 def _extract(window: int, surge: int, pages: pa.Array) -> pa.Array:
