@@ -123,10 +123,9 @@ def summarize_lab_tallies(tallies: DataFrame, lab_items: DataFrame, listed: int
     """``summarize_labs`` from one tally per admission and test, so no admission's list outgrows the dictionary."""
     test = "struct(first_charttime IS NULL, first_charttime, itemid, label)"
     labels = f"array_distinct(sort_array(collect_list({test}) FILTER (WHERE label IS NOT NULL)).label)"
+    # An admission's tallies are scattered, so partial lists or labels would only add to the shuffle.
     return (
-        with_lab_labels(tallies, lab_items)
-        # An admission's tallies are scattered, so building partial lists before the shuffle would only add work.
-        .repartition("hadm_id")
+        with_lab_labels(tallies.repartition("hadm_id"), lab_items)
         .groupBy("hadm_id")
         .agg(F.array_join(F.slice(F.expr(labels), 1, listed), "; ").alias("lab_summary"), *_lab_sums())
     )

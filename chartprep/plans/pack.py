@@ -64,7 +64,8 @@ def packed_rows(rows: DataFrame, add_text: Callable[[DataFrame], DataFrame], sca
 
 def with_cleaned_text(rows: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Add each admission's ``cleaned_text``, or null."""
-    return rows.join(cleaned.select("hadm_id", "cleaned_text"), "hadm_id", "left")
+    # Spark takes two columns for a small share of the compressed table, and would send all notes through the driver.
+    return rows.join(cleaned.select("hadm_id", "cleaned_text").hint("merge"), "hadm_id", "left")
 
 
 def save_scaler(spark: SparkSession, version: Version, scaler: Scaler) -> None:

@@ -75,6 +75,7 @@ class _Update:
     def __init__(self, spark: SparkSession, run: _Run, admissions: DataFrame, name: str):
         self._spark, self._run, self._admissions, self._name = spark, run, admissions, name
         self._settings, self._stored = run.settings, run.stored
+        self._written: dict[str, Version] = {}
 
     def carry_through(self, hospital: Hospital) -> None:
         self.raw(hospital)
@@ -86,9 +87,18 @@ class _Update:
 
     def _touched(self, source: str | DataFrame) -> DataFrame:
         """The rows of the delivery's admissions in a table, or in what a stage stores now."""
-        rows = read_table(self._spark, self._settings.tables[source]) if isinstance(source, str) else source
+        rows = self._stage_rows(source) if isinstance(source, str) else source
         return rows.join(self._admissions, "hadm_id", "left_semi")
 
+    def _stage_rows(self, stage: str) -> DataFrame:
+        """A patch that was just written has all of the delivery's rows, so its base is neither read nor shuffled.
+
+        One from before a retry may be that of a later delivery, so then it takes the whole table.
+        """
+        if stage in self._written:
+            return self._written[stage].own_rows(self._spark)
+        return read_table(self._spark, self._settings.tables[stage])
+
     def _replace(self, stage: str, rows: DataFrame, save: Callable[[Version], None]) -> None:
         stored = self._stored[stage]
         if self._name in _deliveries(stored):
@@ -96,7 +106,7 @@ class _Update:
         logger.info("Stage %s: merging delivery %s", stage, self._name)
         version = stage_replacement(stored, self._admissions, rows, {"deliveries": [*_deliveries(stored), self._name]})
         save(version)
-        commit(self._spark, version)
+        self._written[stage] = commit(self._spark, version)
 
     def raw(self, hospital: Hospital) -> None:
         """Assemble the admissions from the corrected sources, and from the notes and labs delivered since."""

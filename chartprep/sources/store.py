@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartprep.functions.names import quoted
+from chartprep.session import session_settings
 from chartprep.sources import files
 from chartprep.sources.csv import read_csv, read_delivered_csv, write_csv
 
@@ -45,6 +46,8 @@ _MANIFEST = "_manifest.json"
 _MANIFEST_FIELDS = ("formats", "part_column", "parts", "quote_all", "exports", "base", "details")
 _POINTER = "_current.json"
 _VERSION_DIGITS = 8
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 # Saves fitted state into a folder.
 type SaveState = Callable[[SparkSession, str], None]
@@ -237,16 +240,26 @@ def _with_exports(spark: SparkSession, version: Version, exports: Exports) -> Ve
 def _write_files(df: DataFrame, path: str, file_format: str, quote_all: bool, partition_by: list[str]) -> None:
     if file_format == "csv":
         write_csv(df, path, quote_all, partition_by)
+    elif file_format == "parquet":
+        # Notes take half the space in Zstandard that they do in Spark's default. A codec set in the session wins.
+        codec = df.sparkSession.conf.get(_PARQUET_CODEC, "zstd")
+        df.write.option("compression", codec).partitionBy(partition_by).parquet(path)
     else:
         df.write.format(file_format).option("ignoreNullFields", False).partitionBy(partition_by).save(path)
 
 
+def _side_by_side(spark: SparkSession, parts: Sequence[str]) -> dict[str, str]:
+    """Settings that give a task an open file per part. Without them it sorts its rows by part, and spills the notes."""
+    return {_OPEN_FILES: str(len(parts) + 1)} if parts and int(spark.conf.get(_OPEN_FILES)) <= len(parts) else {}
+
+
 def write_rows(df: DataFrame, version: Version) -> Version:
     """Fill the folder of a new version. ``df`` is computed once; further formats are converted from the first."""
     spark, part_columns = df.sparkSession, [version.part_column] if version.part_column else []
     for file_format in version.formats:
         rows = df if file_format == version.formats[0] else version.own_rows(spark)
-        _write_files(rows, version.folder(file_format), file_format, version.quote_all, part_columns)
+        with session_settings(spark, _side_by_side(spark, version.parts)):
+            _write_files(rows, version.folder(file_format), file_format, version.quote_all, part_columns)
         for folder in (version.folder(file_format, part) for part in version.parts):
             if not files.exists(spark, folder):
                 nothing = version.own_rows(spark).drop(version.part_column).limit(0)
